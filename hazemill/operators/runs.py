@@ -1,0 +1,24 @@
+"""Stretches of consecutive dates."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_run(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `run`, a number that a group's rows share exactly when no date between them is missing.
+
+    `days` has one row per group and `day`, so the calendar bounds the size of every group.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("day"))
+    return days.withColumn("run", F.unix_date("day") - place)
+
+
+def run_bounds() -> list[Column]:
+    """Aggregates for the first date, last date and length of a run."""
+    return [
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").cast("int").alias("day_count"),
+    ]

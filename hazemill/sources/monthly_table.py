@@ -1,0 +1,113 @@
+"""Parquet tables partitioned by calendar month, whose months can be rewritten safely."""
+
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hazemill.schemas import INT, extended
+from hazemill.sources.files import Folder
+
+PARTITION = "year_month"
+UNDATED = 0
+
+
+class MonthlyTable:
+    """A plain Parquet folder with partitions such as `year_month=202203`, for one writer at a time.
+
+    Overwriting partitions is not atomic, and the old rows are the input of the new ones. `rewrite`
+    therefore stages the new months in full under `_changes` before it touches the table, so that
+    `recover` can finish the job from there after a stop.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._time = time
+        self._folder = Folder(spark, path)
+        self._changes = Folder(spark, f"{self._folder.path}/_changes")
+
+    def exists(self) -> bool:
+        """Whether the path holds such a table, even an empty one, and no other data."""
+        own = ("_", ".", f"{PARTITION}=")
+        return self._folder.exists() and all(name.startswith(own) for name in self._folder.names())
+
+    def months(self) -> list[int]:
+        """The stored months in ascending order, as numbers such as 202203."""
+        parts = (name.partition("=") for name in self._folder.names())
+        return sorted(int(month) for column, _, month in parts if column == PARTITION)
+
+    def months_of(self, rows: DataFrame) -> list[int]:
+        """The months that `rows` belong to."""
+        return sorted(month for (month,) in rows.select(self._month()).distinct().collect())
+
+    def read(self, months: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or those of some months. A table that was never written is empty."""
+        if self._unpublished():
+            raise ValueError(f"{self.path} has an unfinished change; run the stopped job again")
+        if not self._folder.exists():
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self._scan(self.path)
+        if months is not None:
+            rows = rows.filter(f"{PARTITION} IN ({', '.join(map(str, months)) or 'NULL'})")
+        return rows.drop(PARTITION)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, which must not be read from this table, its whole content."""
+        self._write(self._arranged(rows), self.path, "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        self.recover()
+        self._write(self._arranged(rows), self.path, "append")
+
+    def rewrite(self, rows: DataFrame, change: str | None = None) -> None:
+        """Replace the months that occur in `rows`, which may be read from this table.
+
+        Name the `change` to be able to ask later whether it `has_applied`.
+        """
+        if change is not None and not re.fullmatch(r"[\w-]+", change):
+            raise ValueError(f"a change's name takes only letters, digits, _ and -; got {change!r}")
+        with self._changes.staging() as stage:
+            self._write(self._arranged(rows), f"{self._changes.path}/{stage}", "append")
+            label = f"{change or stage}.{stage}"
+            self._changes.mark(f"{label}.staged")
+            self._publish(label)
+
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped after its months had been staged."""
+        for label in self._unpublished():
+            self._publish(label)
+
+    def has_applied(self, change: str) -> bool:
+        return any(label.partition(".")[0] == change for label in self._marked("published"))
+
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(extended(self.schema, **{PARTITION: INT})).parquet(path)
+
+    def _month(self) -> Column:
+        return F.expr(f"coalesce(year({self._time}) * 100 + month({self._time}), {UNDATED})")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather each month into few files; Spark splits the large months over several tasks."""
+        rows = rows.select(*self.schema.names, self._month().alias(PARTITION))
+        return rows.hint("rebalance", PARTITION)
+
+    def _marked(self, state: str) -> set[str]:
+        parts = (name.rpartition(".") for name in self._changes.names())
+        return {label for label, _, suffix in parts if suffix == state}
+
+    def _unpublished(self) -> set[str]:
+        return self._marked("staged") - self._marked("published")
+
+    def _publish(self, label: str) -> None:
+        staged = self._scan(f"{self._changes.path}/{label.partition('.')[2]}")
+        self._write(staged, self.path, "overwrite", "dynamic")
+        self._changes.mark(f"{label}.published")
+
+    @staticmethod
+    def _write(rows: DataFrame, path: str, mode: str, overwrite: str = "static") -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
+        writer.partitionBy(PARTITION).parquet(path)
