@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.values import reaches
+from hazemill.operators.ordering import first_per_group
 from hazemill.scratch import materialize
 from hazemill.sources.files import Folder
 from hazemill.standards import DAYS_PER_YEAR, TR_LIMIT, VALUE_CAP
@@ -111,14 +112,20 @@ def _labelled(examples: DataFrame, label: Column) -> DataFrame:
     return examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), label.alias("label"))
 
 
-def predict_levels(days: DataFrame, model: LinearModel) -> DataFrame:
-    forecast = F.greatest(F.lit(0.0), F.least(F.expm1(model.score()), F.lit(VALUE_CAP)))
-    return days.select("location_id", "day", "actual", forecast.alias("forecast"))
+def _forecast(model: LinearModel) -> Column:
+    level = F.least(F.expm1(model.score()), F.lit(VALUE_CAP))
+    return F.greatest(level, F.lit(0.0)).alias("forecast")
 
 
-def predict_risks(days: DataFrame, model: LinearModel) -> DataFrame:
-    exceeded, risk = reaches("actual", TR_LIMIT), 1 / (1 + F.exp(-model.score()))
-    return days.select("location_id", "day", exceeded.alias("exceeded"), risk.alias("risk"))
+def _risk(model: LinearModel) -> Column:
+    return (1 / (1 + F.exp(-model.score()))).alias("risk")
+
+
+def warn_for_tomorrow(readings: DataFrame, level_model: str, risk_model: str) -> DataFrame:
+    """With two saved models, each station's `forecast` and `risk` for the day after its newest."""
+    level, risk = (LinearModel.load(readings.sparkSession, path) for path in (level_model, risk_model))
+    newest = first_per_group(outlooks(readings), ["location_id"], [F.desc("day")])
+    return newest.select("location_id", "day", _forecast(level), _risk(risk))
 
 
 def backtest_levels(readings: DataFrame, model_path: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -126,7 +133,7 @@ def backtest_levels(readings: DataFrame, model_path: str, cutoff: date = CUTOFF)
     spark = readings.sparkSession
     past, later = _split(readings, cutoff)
     fit_level(past).save(spark, model_path)
-    return predict_levels(later, LinearModel.load(spark, model_path))
+    return later.select("location_id", "day", "actual", _forecast(LinearModel.load(spark, model_path)))
 
 
 def backtest_risks(readings: DataFrame, model_path: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -134,7 +141,8 @@ def backtest_risks(readings: DataFrame, model_path: str, cutoff: date = CUTOFF)
     spark = readings.sparkSession
     past, later = _split(readings, cutoff)
     fit_risk(past).save(spark, model_path)
-    return predict_risks(later, LinearModel.load(spark, model_path))
+    exceeded = reaches("actual", TR_LIMIT).alias("exceeded")
+    return later.select("location_id", "day", exceeded, _risk(LinearModel.load(spark, model_path)))
 
 
 def _split(readings: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
