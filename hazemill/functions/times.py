@@ -39,10 +39,9 @@ def to_local(utc: Column, zone: Column | str = LOCAL_ZONE) -> Column:
 
 
 def is_zone_name(zone: Column) -> Column:
-    """Whether `zone` is `UTC` or a known IANA name of the form Area/Location."""
-    any_time = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
+    """Whether `zone` is `UTC` or an IANA name of the form Area/Location that Spark knows."""
     well_formed = zone.rlike(r"\A(?:UTC|(?!SystemV)[A-Za-z]+/[\w/+-]+)\z")
-    return well_formed & F.try_make_timestamp(*any_time, zone).isNotNull()
+    return well_formed & F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), zone).isNotNull()
 
 
 def day_of(time: Column | str = "timestamp") -> Column:

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import grid_index
-from hazemill.functions.times import day_of
 from hazemill.functions.values import plausible, sums
 from hazemill.operators.ordering import numbered
+from hazemill.operators.series import in_order, to_blocks, to_days
+from hazemill.operators.skew import balanced_join
 from hazemill.scratch import checkpoint, materialize
 from hazemill.spatial.positions import CELL_DEGREES, station_positions
+from hazemill.standards import DAYS_PER_YEAR
 
 # Each symptom with the least spread that a fleet is taken to have, so that in a flawless fleet a
 # trifle does not look alarming.
@@ -21,7 +23,7 @@ SYMPTOMS = {"drift": 0.05, "noise": 0.02, "stuck_share": 0.01, "invalid_share":
 # How many spreads above normal a symptom must be for it to be named.
 NOTABLE = 4.0
 
-_REGION_DEGREES = 8 * CELL_DEGREES
+_AREAS = {"cell": CELL_DEGREES, "region": 8 * CELL_DEGREES}
 _QUARTILES_PER_DEVIATION = 1.349
 
 
@@ -53,82 +55,88 @@ def fault_scores(readings: DataFrame, stations: DataFrame, min_days: int = 30) -
 def symptoms(readings: DataFrame, stations: DataFrame, min_days: int = 30) -> DataFrame:
     """Per sensor, its latest station, its `day_count` and four symptoms.
 
-    - `drift`: by how much its log level rose against its area's from its first day to its last.
-    - `noise`: its mean jump from day to day, in log units, that the area does not explain.
+    - `drift`: by how much its log level rose against the others' from its first day to its last.
+    - `noise`: its mean jump from day to day, in log units, that the others do not share.
     - `stuck_share`: the share of its days on which it repeated the level of the day before.
     - `invalid_share`: the share of its days without a plausible value.
 
-    Drift and noise are null for a sensor with fewer than `min_days` days to judge by.
+    The others are those in its map cell and those in its wider region, and the milder of the two
+    verdicts counts: a faulty neighbour, or a town with its own seasons, then blames no one. A
+    sensor alone in its cell needs a year to tell drift from seasons. Under `min_days`, drift and
+    noise are null and the shares are taken of `min_days`.
     """
     days = materialize(_sensor_days(readings, stations))
-    day = F.unix_date("day")
-    compared = F.when(F.isnotnull("residual"), day)
-    drift = F.regr_slope("residual", day) * (F.max(compared) - F.min(compared))
-    noise = F.least(F.avg(F.abs("jump")), F.avg(F.abs(F.col("jump") - _of_others("jump"))))
-    area = _area_totals(days)
+    date = F.unix_date("day")
+    span = F.max(date) - F.min(date)
+    trends = [
+        F.regr_slope(F.col("anomaly") - _of_others("anomaly", area), date) for area in _AREAS
+    ]
+    mildest = F.greatest(F.least(*trends), F.least(F.greatest(*trends), F.lit(0.0)))
+    has_peers = F.count_if(F.col("cell_sensors") > 1) >= min_days
+    has_year = (F.count_if(F.col("region_sensors") > 1) >= min_days) & (span >= DAYS_PER_YEAR)
+    expected_jumps = [F.lit(0.0), *[_of_others("jump", area) for area in _AREAS]]
+    noise = F.least(*[F.avg(F.abs(F.col("jump") - expected)) for expected in expected_jumps])
+    judged_days = F.greatest(F.count("*"), F.lit(min_days))
     return (
-        days.join(area.hint("shuffle_hash"), ["cell", "day"], "left")
-        .withColumn("residual", F.col("anomaly") - _of_others("anomaly"))
-        .groupBy("sensor_id")
+        days.join(_area_totals(days).hint("shuffle_hash"), ["cell", "day"], "left")
+        .groupBy("sensor_id", "location_id")
         .agg(
-            F.max_by("location_id", F.when(F.isnotnull("location_id"), day)).alias("location_id"),
             F.count("*").alias("day_count"),
-            F.when(F.count("residual") >= min_days, drift).alias("drift"),
+            F.when(has_peers | has_year, mildest * span).alias("drift"),
             F.when(F.count("jump") >= min_days, noise).alias("noise"),
-            (F.count_if(F.col("jump") == 0) / F.count("*")).alias("stuck_share"),
-            (F.count_if("invalid") / F.count("*")).alias("invalid_share"),
+            (F.count_if(F.col("jump") == 0) / judged_days).alias("stuck_share"),
+            (F.count_if("invalid") / judged_days).alias("invalid_share"),
         )
     )
 
 
 def _sensor_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per sensor and day: its place, its log level less its own mean, and the jump since yesterday.
+    """Per sensor and day: its areas, the `jump` of its log level, and that level's `anomaly`.
 
-    The last two are null unless the sensor has a level on both days.
+    The last two are null unless the sensor has a plausible value on that day and the one before.
     """
-
-    def area(degrees: float) -> Column:
-        return F.xxhash64(grid_index("latitude", degrees), grid_index("longitude", degrees))
-
-    sensor = Window.partitionBy("sensor_id")
-    series = sensor.orderBy("day")
-    level = F.col("level")
+    readings = readings.filter("sensor_id IS NOT NULL")
+    marked = readings.withColumn("value", F.when(plausible(), F.col("value")).otherwise(0.0))
+    blocks = to_blocks(marked, ["sensor_id"], "max(value)").repartition("sensor_id")
+    series, level = in_order("sensor_id"), F.col("level")
     follows = F.datediff("day", F.lag("day").over(series)) == 1
     jump = F.when(follows, level - F.lag(level).over(series))
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        readings.dropna(subset=["sensor_id", "timestamp"])
-        .groupBy("sensor_id", day_of())
-        .agg(
-            F.ln(F.avg(F.when(plausible(), F.col("value")))).alias("level"),
-            F.min("location_id").alias("location_id"),
-        )
+        to_days(blocks.join(_sensor_positions(readings, stations), "sensor_id", "left"), "value")
         .select(
             "sensor_id",
             "location_id",
             "day",
-            level.isNull().alias("invalid"),
-            jump.alias("jump"),
-            F.when(jump.isNotNull(), level - F.avg(level).over(sensor)).alias("anomaly"),
+            F.ln("value").alias("level"),
+            *[
+                F.xxhash64(grid_index("latitude", size), grid_index("longitude", size)).alias(area)
+                for area, size in _AREAS.items()
+            ],
+        )
+        .withColumns(
+            {
+                "invalid": level.isNull(),
+                "jump": jump,
+                "anomaly": F.when(jump.isNotNull(), level - F.avg(level).over(whole)),
+            }
         )
-        .join(_sensor_positions(readings, stations), "sensor_id", "left")
-        .withColumns({"cell": area(CELL_DEGREES), "region": area(_REGION_DEGREES)})
-        .drop("latitude", "longitude")
+        .drop("level")
     )
 
 
 def _sensor_positions(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each sensor's position: that of the station it last reported from."""
-    return (
-        readings.dropna(subset=["sensor_id", "location_id"])
+    """The station that each sensor last reported from, and its position."""
+    homes = checkpoint(
+        readings.filter("location_id IS NOT NULL")
         .groupBy("sensor_id")
         .agg(F.max_by("location_id", "id").alias("location_id"))
-        .join(station_positions(stations), "location_id")
-        .drop("location_id")
     )
+    return balanced_join(homes, station_positions(stations), ["location_id"], "left")
 
 
 def _area_totals(days: DataFrame) -> DataFrame:
-    """Per cell and day, the count and sums of the sensors in it and in its wider region."""
+    """Per cell and day, the count and sums of the sensors in it and in its region of 64 cells."""
     figures = ["sensors", "jump", "anomaly"]
     cells = (
         days.filter("jump IS NOT NULL")
@@ -144,7 +152,6 @@ def _area_totals(days: DataFrame) -> DataFrame:
     )
 
 
-def _of_others(name: str) -> Column:
-    """The mean of a figure over the cell's other sensors, with the region's counting as one more."""
-    region = f"try_divide(region_{name} - {name}, region_sensors - 1)"
-    return F.expr(f"(cell_{name} - {name} + {region}) / cell_sensors")
+def _of_others(name: str, area: str) -> Column:
+    """The mean of a figure over the other sensors of an area, without pairing any two of them."""
+    return F.expr(f"try_divide({area}_{name} - {name}, {area}_sensors - 1)")

@@ -16,24 +16,17 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.values import reaches
 from hazemill.operators.ordering import first_per_group
+from hazemill.operators.series import in_order, trailing_mean
 from hazemill.scratch import materialize
 from hazemill.sources.files import Folder
 from hazemill.standards import DAYS_PER_YEAR, TR_LIMIT, VALUE_CAP
-from hazemill.trends.stations import day_levels, station_series
+from hazemill.trends.stations import day_levels
 
 # Models learn from the dates before this one and are judged on the rest.
 CUTOFF = date(2022, 10, 1)
 
-FEATURES = (
-    "today",
-    "before",
-    "week",
-    "month",
-    "lifetime",
-    "surprise",
-    "season_sine",
-    "season_cosine",
-)
+FEATURES = "month today before week lifetime weather season_sine season_cosine".split()
+_LIKE_TODAY = {"month": 1.0, "today": 1.0}
 _MODEL_FILE = "model.json"
 
 
@@ -64,35 +57,40 @@ def outlooks(readings: DataFrame) -> DataFrame:
 
     `actual` is null where that day was not measured, as on the day after a station's newest.
     """
-    series = station_series()
+    series = in_order("location_id")
     today, tomorrow = F.col("today"), F.date_add("day", 1)
-    month = F.avg(today).over(series.rangeBetween(-29, 0))
-    season = F.dayofyear(tomorrow) * (math.tau / DAYS_PER_YEAR)
+    season = F.dayofyear("day") * (math.tau / DAYS_PER_YEAR)
     actual = F.when(F.lead("day").over(series) == tomorrow, F.lead("day_level").over(series))
+    history = {
+        "today": today,
+        "before": F.coalesce(F.lag(today).over(series), today),
+        "week": trailing_mean("today", series, 7),
+        "lifetime": F.avg(today).over(series),
+    }
     return (
         day_levels(readings)
         .withColumn("today", F.log1p("day_level"))
+        .withColumns({**history, "month": trailing_mean("today", series, 30), "actual": actual})
+        .withColumn("day", tomorrow)
         .select(
             "location_id",
-            tomorrow.alias("day"),
-            actual.alias("actual"),
-            today,
-            F.coalesce(F.lag(today).over(series), today).alias("before"),
-            F.avg(today).over(series.rangeBetween(-6, 0)).alias("week"),
-            month.alias("month"),
-            F.avg(today).over(series).alias("lifetime"),
+            "day",
+            "actual",
+            "month",
+            # As departures from the month's level they are nearly independent, and fit faster.
+            *[(F.col(name) - F.col("month")).alias(name) for name in history],
+            # A moderate departure is weather and lasts; an extreme one does not.
+            F.expr("greatest(-1, least(1, today - month)) AS weather"),
             F.sin(season).alias("season_sine"),
             F.cos(season).alias("season_cosine"),
         )
-        # Moderate departures from the month's level are weather and last; extreme ones do not.
-        .withColumn("surprise", F.expr("greatest(-1, least(1, today - month))"))
     )
 
 
 def fit_level(examples: DataFrame) -> LinearModel:
     """Regress the log of the `actual` level. Without examples, tomorrow is taken to be like today."""
     if examples.isEmpty():
-        return LinearModel(0.0, {"today": 1.0})
+        return LinearModel(0.0, _LIKE_TODAY)
     fit = LinearRegression(solver="normal", regParam=1e-6).fit(_labelled(examples, F.log1p("actual")))
     # Half the residual variance turns the log-normal median into the mean.
     intercept = fit.intercept + fit.summary.meanSquaredError / 2
@@ -102,7 +100,7 @@ def fit_level(examples: DataFrame) -> LinearModel:
 def fit_risk(examples: DataFrame) -> LinearModel:
     """Fit the log odds of reaching the limit. Without examples, they follow today's level."""
     if examples.isEmpty():
-        return LinearModel(-math.log1p(TR_LIMIT), {"today": 1.0})
+        return LinearModel(-math.log1p(TR_LIMIT), _LIKE_TODAY)
     exceeded = reaches("actual", TR_LIMIT).cast("double")
     fit = LogisticRegression(regParam=1e-4, tol=1e-4).fit(_labelled(examples, exceeded))
     return LinearModel(fit.intercept, dict(zip(FEATURES, fit.coefficients.toArray().tolist())))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.names import city
-from hazemill.functions.times import day_of, year_of
+from hazemill.functions.times import year_of
 from hazemill.functions.values import plausible
 from hazemill.operators.regression import least_squares
+from hazemill.operators.series import daily_series, slot_totals, to_blocks, to_days
 from hazemill.operators.skew import balanced_join
 from hazemill.scratch import checkpoint, materialize
 from hazemill.standards import DAYS_PER_YEAR, FLAT_SPAN, MIN_SAMPLES, TREND_YEARS
@@ -20,12 +21,9 @@ from hazemill.trends.stations import station_readings
 def city_trends(readings: DataFrame, min_days: int = 365) -> DataFrame:
     """Per city, a straight line plus a yearly sine wave fitted to its daily means."""
     years = F.datediff("day", F.expr(f"DATE'{TREND_YEARS[0]}-01-01'")) / DAYS_PER_YEAR
-    levels = (
-        readings.filter(plausible() & F.isnotnull("timestamp"))
-        .groupBy(city(), day_of())
-        .agg(F.avg("value").alias("level"))
-        .withColumns({"t": years, "sine": F.sin(years * math.tau), "cosine": F.cos(years * math.tau)})
-    )
+    terms = {"t": years, "sine": F.sin(years * math.tau), "cosine": F.cos(years * math.tau)}
+    used = readings.filter(plausible()).withColumn("city", city())
+    levels = daily_series(used, ["city"], "avg(value)", "level").withColumns(terms)
     return (
         least_squares(levels, ["city"], "level", ["t", "sine", "cosine"])
         .filter(F.col("row_count") >= min_days)
@@ -45,23 +43,20 @@ def calibrations(readings: DataFrame, min_days: int = 30) -> DataFrame:
     The mean of the others is the station's total less the sensor's own share, so the sensors of a
     hub are never paired with each other.
     """
-    station_day = ["location_id", "day"]
-    sensor_days = materialize(
-        station_readings(readings)
-        .filter("sensor_id IS NOT NULL")
-        .groupBy("location_id", "sensor_id", day_of())
-        .agg(F.avg("value").alias("x"))
-    )
+    sensor, station_block = ["location_id", "sensor_id"], ["location_id", "block"]
+    used = station_readings(readings).filter("sensor_id IS NOT NULL")
+    blocks = materialize(to_blocks(used, sensor, "avg(value)"))
     totals = checkpoint(
-        sensor_days.groupBy(*station_day)
-        .agg(F.count("*").alias("sensors"), F.sum("x").alias("total"))
-        .filter("sensors > 1")
+        blocks.groupBy(*station_block).agg(*slot_totals()).filter(F.array_max("counts") > 1)
+    )
+    compared = (
+        to_days(balanced_join(blocks, totals, station_block).repartition(*sensor), "x")
+        .filter("counts[slot] > 1")
+        .selectExpr(*sensor, "x", "(totals[slot] - x) / (counts[slot] - 1) AS y")
     )
-    compared = balanced_join(sensor_days, totals, station_day)
-    compared = compared.selectExpr("location_id", "sensor_id", "x", "(total - x) / (sensors - 1) AS y")
     span = (F.max("x") - F.min("x")).alias("span")
     return (
-        least_squares(compared, ["location_id", "sensor_id"], "y", ["x"], span)
+        least_squares(compared, sensor, "y", ["x"], span)
         .filter((F.col("row_count") >= min_days) & (F.col("span") >= FLAT_SPAN))
         .selectExpr(
             "location_id",

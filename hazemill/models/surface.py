@@ -1,8 +1,8 @@
 """A daily map of levels, with their uncertainty, for places without a station.
 
 The method is ordinary kriging of log levels. Stations are first averaged per map cell and day, and
-a cell draws on the ring of cells around it. No system of equations therefore grows with the number
-of stations, however they crowd.
+a cell draws on the ring of eight cells around it. No system of equations therefore grows with the
+number of stations, however they crowd.
 """
 
 import math
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import AXES, cartesian, grid_index
+from hazemill.operators.series import BLOCK_DAYS, each_slot, to_days
 from hazemill.operators.skew import spread
 from hazemill.scratch import materialize
 from hazemill.sources.files import Folder
 from hazemill.spatial.positions import CELL_DEGREES, station_positions
-from hazemill.trends.stations import day_levels
+from hazemill.trends.stations import level_blocks
 
+_RING = 8
 _LAG_KM = 2.0
 _RANGES_KM = np.geomspace(1.0, 1000.0, 61)
 _LEAST_NUGGET = 1e-4
@@ -47,28 +49,31 @@ def surface(
 ) -> DataFrame:
     """Learn and save the variogram, and estimate every unmeasured cell beside a measured one.
 
-    A row has the cell's lower corner, the `day`, the `station_count` behind it, the median
-    `estimate` at its centre, and `low` and `high`, between which nine levels in ten lie.
+    A row has the cell's lower corner, the `day`, the median `estimate` at its centre, and `low`
+    and `high`, between which nine levels in ten lie.
     """
     cells = spread(materialize(neighbourhoods(readings, stations, cell_degrees)))
     variogram = fit_variogram(cells)
     Folder(readings.sparkSession, model_path).write_json("variogram.json", asdict(variogram))
-    margin = F.col("log_error") * _NINETY_PERCENT
-    return krige(cells.filter("own IS NULL").drop("own"), variogram).select(
-        "cell_lat",
-        "cell_lon",
-        "day",
-        "station_count",
-        F.exp("log_level").alias("estimate"),
-        F.exp(F.col("log_level") - margin).alias("low"),
-        F.exp(F.col("log_level") + margin).alias("high"),
+    return (
+        to_days(krige(cells, variogram), "level")
+        .filter("own.days[slot] IS NULL")
+        .selectExpr(
+            "cell_lat",
+            "cell_lon",
+            "day",
+            "exp(level) AS estimate",
+            f"exp(level - errors[slot] * {_NINETY_PERCENT}) AS low",
+            f"exp(level + errors[slot] * {_NINETY_PERCENT}) AS high",
+        )
     )
 
 
 def neighbourhoods(readings: DataFrame, stations: DataFrame, cell_degrees: float) -> DataFrame:
-    """Per cell and day: its centre, its `own` observation if any, and those in the ring `around` it.
+    """Per cell and block of days: its centre, its `own` observation and those `around` it.
 
-    An observation is the mean log `level` of a cell's stations, at their mean position.
+    An observation has the mean log level of a cell's stations for each of the `days`, and lies at
+    the mean of their positions.
     """
     half_turn = round(180 / cell_degrees)
     if half_turn < 2 or not math.isclose(half_turn * cell_degrees, 180):
@@ -83,31 +88,35 @@ def neighbourhoods(readings: DataFrame, stations: DataFrame, cell_degrees: float
     )
     steps = F.explode(F.lit([-1, 0, 1]))
     is_own = F.expr("north = 0 AND east = 0")
-    observation = F.struct(*[F.col(name).cast("float").alias(name) for name in (*AXES, "level")])
+    observation = F.struct(*AXES, "days")
     return (
-        day_levels(readings)
+        level_blocks(readings)
         .join(places, "location_id")
-        .groupBy("row", "col", "day")
+        .groupBy("row", "col", "block")
         .agg(
-            F.count("*").alias("stations"),
-            F.avg(F.ln("day_level")).alias("level"),
+            each_slot("float(avg(ln(days[{slot}])))").alias("days"),
             *[F.avg(axis).alias(axis) for axis in AXES],
         )
         .withColumn("north", steps)
         .withColumn("east", steps)
-        .groupBy(
-            (F.expr("row + north") * cell_degrees).alias("cell_lat"),
-            (F.expr(wrapped.format("col + east")) * cell_degrees).alias("cell_lon"),
-            "day",
-        )
+        .withColumns({"row": F.expr("row + north"), "col": F.expr(wrapped.format("col + east"))})
+        # Nine rows at most meet in a group, so combining them before the shuffle would not pay.
+        .repartition("row", "col", "block")
+        .groupBy("row", "col", "block")
         .agg(
-            F.sum(F.when(~is_own, F.col("stations"))).alias("station_count"),
             F.first(F.when(is_own, observation), ignorenulls=True).alias("own"),
             F.collect_list(F.when(~is_own, observation)).alias("around"),
         )
-        .withColumn("latitude", F.col("cell_lat") + cell_degrees / 2)
-        .withColumn("longitude", F.col("cell_lon") + cell_degrees / 2)
-        .filter("station_count > 0 AND abs(latitude) <= 90")
+        .selectExpr(
+            f"row * {cell_degrees}D AS cell_lat",
+            f"col * {cell_degrees}D AS cell_lon",
+            f"(row + 0.5D) * {cell_degrees}D AS latitude",
+            f"(col + 0.5D) * {cell_degrees}D AS longitude",
+            "block",
+            "own",
+            "around",
+        )
+        .filter("size(around) > 0 AND abs(latitude) <= 90")
     )
 
 
@@ -118,10 +127,15 @@ def fit_variogram(cells: DataFrame) -> Variogram:
     best nugget and sill are a weighted linear fit, and the range with the least error wins.
     """
     squares = " + ".join(f"pow(own.{axis} - other.{axis}, 2)" for axis in AXES)
-    lags = (
+    pairs = (
         cells.filter("own IS NOT NULL")
-        .select("own", F.explode("around").alias("other"))
-        .selectExpr(f"sqrt({squares}) AS km", "pow(own.level - other.level, 2) / 2 AS semivariance")
+        .select("block", "own", F.explode("around").alias("other"))
+        .selectExpr("block", "own.days", "other.days AS other_days", f"sqrt({squares}) AS km")
+    )
+    lags = (
+        to_days(pairs, "level")
+        .selectExpr("km", "pow(level - other_days[slot], 2) / 2 AS semivariance")
+        .filter("semivariance IS NOT NULL")
         .groupBy(F.floor(F.col("km") / _LAG_KM))
         .agg(F.avg("km"), F.avg("semivariance"), F.sqrt(F.count("*")))
         .collect()
@@ -141,36 +155,57 @@ def fit_variogram(cells: DataFrame) -> Variogram:
 
 
 def krige(cells: DataFrame, variogram: Variogram) -> DataFrame:
-    """Replace the observations `around` each position by its `log_level` and `log_error`."""
+    """Replace the observations `around` each position by its log level for the `days`.
+
+    `errors` holds their standard errors. Kriging weights depend only on which cells of the ring
+    were measured, so the days of a block that agree on that share one solved system.
+    """
     nugget, sill, range_km = variogram.nugget, variogram.sill, variogram.range_km
     kept = [name for name in cells.columns if name != "around"]
 
     def semivariance(offsets: np.ndarray) -> np.ndarray:
         return nugget - sill * np.expm1(-np.linalg.norm(offsets, axis=-1) / range_km)
 
-    def solve(offsets: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Estimates and errors for many targets that have equally many observations."""
-        targets, size = levels.shape
-        system = np.ones((targets, size + 1, size + 1))
-        system[:, :size, :size] = semivariance(offsets[:, :, None] - offsets[:, None, :])
-        system[:, range(size + 1), range(size + 1)] = 0.0
-        wanted = np.column_stack([semivariance(offsets), np.ones(targets)])
+    def solve(offsets: np.ndarray, measured: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights and standard errors of many rings. An unmeasured cell's equation gives it none."""
+        system = np.zeros((len(offsets), _RING + 1, _RING + 1))
+        both = measured[:, :, None] & measured[:, None, :]
+        system[:, :-1, :-1] = both * semivariance(offsets[:, :, None] - offsets[:, None, :])
+        system[:, range(_RING), range(_RING)] = ~measured
+        system[:, :-1, -1] = system[:, -1, :-1] = measured
+        wanted = np.column_stack([measured * semivariance(offsets), np.ones(len(offsets))])
         weights = np.linalg.solve(system, wanted[..., None])[..., 0]
-        return (weights[:, :size] * levels).sum(axis=1), np.sqrt((weights * wanted).sum(axis=1))
+        return weights[:, :-1], np.sqrt((weights * wanted).sum(axis=1))
+
+    def rings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Padded arrays of offsets by target and cell, and of levels by target day and cell."""
+        sizes = batch["around"].value_lengths().to_numpy()
+        *position, days = batch["around"].flatten().flatten()
+        filled = np.arange(_RING) < sizes[:, None]
+        offsets = np.zeros((len(sizes), _RING, len(AXES)))
+        offsets[filled] = np.column_stack(position)
+        offsets -= np.column_stack([batch[axis] for axis in AXES])[:, None]
+        levels = np.full((len(sizes), _RING, BLOCK_DAYS), np.nan)
+        levels[filled] = days.flatten().to_numpy(zero_copy_only=False).reshape(-1, BLOCK_DAYS)
+        return offsets, levels.transpose(0, 2, 1).reshape(-1, _RING)
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["around"].value_lengths().to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            observed = np.column_stack(batch["around"].flatten().flatten())
-            centres = np.column_stack([batch[axis] for axis in AXES])
-            found = np.empty((2, len(sizes)))
-            for size in np.unique(sizes):
-                alike = np.flatnonzero(sizes == size)
-                around = observed[starts[alike, None] + np.arange(size)]
-                found[:, alike] = solve(around[..., :3] - centres[alike, None], around[..., 3])
-            result = batch.select(kept).append_column("log_level", pa.array(found[0]))
-            yield result.append_column("log_error", pa.array(found[1]))
-
-    schema = cells.selectExpr(*kept, "0D AS log_level", "0D AS log_error").schema
-    return cells.withColumns(cartesian()).mapInArrow(estimate, schema)
+            offsets, levels = rings(batch)
+            measured = ~np.isnan(levels)
+            blind = ~measured.any(axis=1)
+            measured[blind, 0] = True
+            target = np.arange(len(levels)) // BLOCK_DAYS
+            pattern = (target << _RING) + np.packbits(measured, axis=1)[:, 0]
+            _, distinct, case = np.unique(pattern, return_index=True, return_inverse=True)
+            weights, errors = solve(offsets[target[distinct]], measured[distinct])
+            found = {"days": np.nansum(weights[case] * levels, axis=1), "errors": errors[case]}
+            starts = np.arange(0, len(levels) + 1, BLOCK_DAYS, dtype=np.int32)
+            result = batch.select(kept)
+            for name, values in found.items():
+                slots = pa.ListArray.from_arrays(starts, pa.array(values, mask=blind))
+                result = result.append_column(name, slots)
+            yield result
+
+    added = [F.lit(None).cast("array<double>").alias(name) for name in ("days", "errors")]
+    return cells.withColumns(cartesian()).mapInArrow(estimate, cells.select(*kept, *added).schema)

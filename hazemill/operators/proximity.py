@@ -31,14 +31,20 @@ def as_other(rows: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
 
 
 def pairs_within(
-    points: DataFrame, others: DataFrame, radius_km: Column | float, by: Sequence[str] = ()
+    points: DataFrame,
+    others: DataFrame,
+    radius_km: Column | float,
+    by: Sequence[str] = (),
+    cube_radii: int = 2,
+    rows_per_key: int | None = None,
 ) -> DataFrame:
     """Each point with the `others` at most `radius_km` away that agree on the columns `by`.
 
     The result has the point's columns, the other's under the prefix `other_`, and `distance_km`.
-    A point looks only into the cubes, usually eight, that its surroundings touch.
+    A point is copied to the cubes that its surroundings touch. Their side is `cube_radii` times
+    the radius: larger cubes mean fewer copies of wide rows, but more candidates to measure.
     """
-    side, reach = F.lit(radius_km) * 2, F.lit(radius_km) + _SPOT_KM
+    side, reach = F.lit(radius_km) * cube_radii, F.lit(radius_km) + _SPOT_KM
     probes = points.withColumns(cartesian())
     for axis in AXES:
         first, last = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
@@ -47,7 +53,7 @@ def pairs_within(
     homes = others.withColumns(cartesian()).select(*others.columns, cube(side).alias("_cube"))
     keys = [*by, "_cube"]
     return (
-        balanced_join(probes, as_other(homes, keys), keys)
+        balanced_join(probes, as_other(homes, keys), keys, rows_per_key=rows_per_key)
         .drop("_cube")
         .withColumn("distance_km", distance_km())
         .filter(F.col("distance_km") <= radius_km)

@@ -110,7 +110,12 @@ def _quantiles_by_ranges(
     quantiles: Mapping[str, Fraction],
     counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Quantiles per `_group`, from running counts over a range-partitioned histogram."""
+    """Quantiles of a bounded number of `_group`s, from a range-partitioned histogram.
+
+    The sizes of a group's ranges tell which of them hold the wanted positions. Only those are read
+    again and sorted.
+    """
+    counts, copies = counts or {}, F.col("_copies")
     histogram = checkpoint(
         rows.groupBy("_group", column)
         .agg(F.count("*").alias("_copies"))
@@ -118,24 +123,24 @@ def _quantiles_by_ranges(
         .withColumn("_range", F.spark_partition_id())
     )
     group = Window.partitionBy("_group")
-    offsets = (
+    tallies = [F.sum(F.when(test, copies).otherwise(0)).alias(name) for name, test in counts.items()]
+    within = [_position(quantile) - F.col("_before") for quantile in quantiles.values()]
+    decisive = (
         histogram.groupBy("_group", "_range")
-        .agg(F.sum("_copies").alias("_size"))
+        .agg(F.sum(copies).alias("_size"), *tallies)
+        .withColumns({name: F.sum(name).over(group) for name in counts})
         .withColumn("sample_count", F.sum("_size").over(group))
         .withColumn("_before", F.sum("_size").over(group.orderBy("_range")) - F.col("_size"))
+        .filter(F.exists(F.array(*within), lambda place: place.between(1, F.col("_size"))))
     )
-    within_range = Window.partitionBy("_group", "_range").orderBy(column)
+    running = F.sum(copies).over(Window.partitionBy("_group", "_range").orderBy(column))
     picks = [
-        F.min(F.when(F.col("_reached") >= _position(q), F.col(column))).alias(name)
-        for name, q in quantiles.items()
-    ]
-    tallies = [
-        F.sum(F.when(condition, F.col("_copies")).otherwise(0)).alias(name)
-        for name, condition in (counts or {}).items()
+        F.min(F.when(F.col("_reached") >= place, F.col(column))).alias(name)
+        for name, place in zip(quantiles, within)
     ]
     return (
-        histogram.join(offsets, ["_group", "_range"])
-        .withColumn("_reached", F.col("_before") + F.sum("_copies").over(within_range))
-        .groupBy("_group", "sample_count")
-        .agg(*picks, *tallies)
+        histogram.join(F.broadcast(decisive), ["_group", "_range"])
+        .withColumn("_reached", running)
+        .groupBy("_group", "sample_count", *counts)
+        .agg(*picks)
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from hazemill.scratch import checkpoint
 from hazemill.validation import require_choice
@@ -18,6 +18,9 @@ BROADCAST_BYTES = ("spark.hazemill.broadcastBytes", str(32 << 20))
 # holds less than this fraction of the rows and takes the ordinary route, with the same result.
 MAX_HEAVY_KEYS = 100_000
 
+# With this many probes, the size of a key at the limit is estimated to within about a tenth.
+_PROBES_PER_HEAVY_KEY = 100
+
 _WORD_BYTES = 8
 
 
@@ -27,19 +30,27 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def heavy_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_key: int | None = None
+) -> DataFrame | None:
     """The keys with too many rows for one task, or None if there are none.
 
-    Each has its columns in the struct `_key` and the number of tasks it needs in `_shards`.
+    Each has its columns in the struct `_key` and the number of tasks it needs in `_shards`. Sizes
+    are estimated, so that finding them shuffles next to nothing. They only decide which route the
+    rows of a key take; every row is processed either way.
     """
     limit = int(rows.sparkSession.conf.get(*ROWS_PER_KEY))
+    limit = min(limit, rows_per_key or limit)
+    fraction = min(1.0, _PROBES_PER_HEAVY_KEY / limit)
     heavy = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .filter(F.col("_rows") > limit)
-        .orderBy(F.desc("_rows"))
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (fraction * limit)).alias("_shards"))
+        .filter("_shards > 1")
+        .orderBy(F.desc("_shards"))
         .limit(MAX_HEAVY_KEYS)
-        .select(F.struct(*keys).alias("_key"), F.ceil(F.col("_rows") / limit).alias("_shards"))
+        .select(F.struct(*keys).alias("_key"), "_shards")
     )
     return None if heavy.isEmpty() else heavy
 
@@ -65,9 +76,14 @@ def _bytes_of(path: str, kind: DataType) -> str:
     """SQL for the uncompressed size of a value."""
     if isinstance(kind, StructType):
         return " + ".join(_bytes_of(f"{path}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        parts = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        return " + ".join(_bytes_of(f"{of}({path})", ArrayType(part)) for of, part in parts.items())
     if isinstance(kind, ArrayType):
         item = _bytes_of("item", kind.elementType)
-        return f"{_WORD_BYTES} + coalesce(aggregate({path}, 0L, (n, item) -> n + {item}), 0)"
+        varying = f"aggregate({path}, 0L, (bytes, item) -> bytes + {item})"
+        items = f"bigint(array_size({path})) * {item}" if item.isdigit() else varying
+        return f"{_WORD_BYTES} + coalesce({items}, 0)"
     if isinstance(kind, StringType):
         return f"{_WORD_BYTES} + coalesce(octet_length({path}), 0)"
     return str(_WORD_BYTES)
@@ -81,27 +97,33 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_key: int | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which no task gets all rows of a heavy key.
 
     `right` is measured and broadcast if it is small. Otherwise both sides are shuffled, with each
     side's heavy keys cut into shards and the other side's rows of those keys copied to every
-    shard. Both sides are read more than once, so pass scans or materialized results.
+    shard; `rows_per_key` makes the shards smaller where every match is costly. Both sides are read
+    more than once, so pass scans or materialized results.
     """
     require_choice("how", how, ("inner", "left"))
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
 
     right = right.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    heavy_left, heavy_right = (heavy_keys(side, keys, rows_per_key) for side in (left, right))
     salts = []
-    if (heavy := heavy_keys(left, keys)) is not None:
-        left, right = _sharded(left, right, keys, heavy, "_left_salt")
+    if heavy_left is not None:
+        left, right = _sharded(left, right, keys, heavy_left, "_left_salt")
         salts.append("_left_salt")
-    if (heavy := heavy_keys(right, keys)) is None:
+    if heavy_right is None:
         return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
-    right, left = _sharded(right, left, keys, heavy, "_right_salt")
+    right, left = _sharded(right, left, keys, heavy_right, "_right_salt")
     salts.append("_right_salt")
     right = right.withColumn("_matched", F.lit(True))
     joined = left.join(right.hint("merge"), [*keys, *salts], how)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.functions.times import day_of, month_of
+from hazemill.functions.times import month_of
 from hazemill.functions.values import below_cap, has_value
 from hazemill.operators.quantiles import far_from_median
-from hazemill.operators.runs import run_bounds, with_run
+from hazemill.operators.series import BLOCK_DAYS, run_bounds, to_blocks, to_days, with_run
 from hazemill.reports.recency import window_end
+from hazemill.validation import require_between
 
 _ATTRIBUTABLE = "sensor_id IS NOT NULL AND timestamp IS NOT NULL"
 
@@ -37,11 +38,15 @@ def coverage(readings: DataFrame) -> DataFrame:
 
 
 def stuck_runs(readings: DataFrame, min_days: int = 5) -> DataFrame:
-    """Runs of at least `min_days` dates on which a sensor's last loaded value stayed the same."""
-    days = (
-        readings.filter(F.expr(_ATTRIBUTABLE) & has_value())
-        .groupBy("sensor_id", day_of())
-        .agg(F.max_by("value", "id").alias("value"))
+    """Runs of at least `min_days` dates on which a sensor's last loaded value stayed the same.
+
+    Most days differ from both neighbours inside their block, and are set apart before any sorting.
+    """
+    require_between("min_days", min_days, 2, 366)
+    used = readings.filter(F.expr(_ATTRIBUTABLE) & has_value())
+    blocks = to_blocks(used, ["sensor_id"], "max_by(value, id)").withColumn("beside", F.col("days"))
+    days = to_days(blocks, "value").filter(
+        f"slot IN (0, {BLOCK_DAYS - 1}) OR value IN (get(beside, slot - 1), get(beside, slot + 1))"
     )
     return (
         with_run(days, ["sensor_id", "value"])

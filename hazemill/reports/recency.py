@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.names import city
 from hazemill.functions.times import duration
+from hazemill.operators.skew import narrowed
 from hazemill.schemas import CLOCK_TIME, TEXT
+from hazemill.scratch import checkpoint
 from hazemill.standards import MAX_WINDOW_DAYS
 from hazemill.validation import require_between, require_choice
 
@@ -38,7 +40,7 @@ def trailing_window(readings: DataFrame, days: int) -> tuple[DataFrame, dict[str
     return readings.filter(in_window(end, days)), {"window_end": end, "window_days": F.lit(days)}
 
 
-def newest_by(readings: DataFrame, key: Column | str) -> DataFrame:
+def newest_by(readings: DataFrame, key: str) -> DataFrame:
     """Per `key`, the newest reading that has a value, as the struct `newest`.
 
     An undated reading counts as newest. Most readings are stamped at midnight, so ties are usual:
@@ -60,8 +62,18 @@ def newest_by(readings: DataFrame, key: Column | str) -> DataFrame:
 def latest(readings: DataFrame, scope: str = "location") -> DataFrame:
     """The one newest reading of every station (`location`), in order of id, or of every `city`."""
     require_choice("scope", scope, SCOPES)
-    details = ["location_name", "value", "timestamp"]
-    if scope == "city":
-        return newest_by(readings, city()).select("newest.*").select(city(), "location_id", *details)
-    newest = newest_by(readings, "location_id").select("newest.*")
-    return newest.select("location_id", city(), *details).orderBy(F.asc_nulls_last("location_id"))
+    key, other = ("city", "location_id") if scope == "city" else ("location_id", "city")
+    newest = newest_by(_at_newest_time(readings.withColumn("city", city()), key), key)
+    newest = newest.select("newest.*").withColumn("city", city())
+    newest = newest.select(key, other, "location_name", "value", "timestamp")
+    return newest.orderBy(F.asc_nulls_last(key)) if scope == "location" else newest
+
+
+def _at_newest_time(readings: DataFrame, key: str) -> DataFrame:
+    """Readings that include each key's newest, found without the sort that breaking ties takes."""
+    valued = readings.filter("value IS NOT NULL")
+    times = valued.groupBy(key).agg(F.max("timestamp").alias("timestamp"))
+    # An undated reading counts as newest, so all of those pass under one shared mark.
+    mark = F.when(F.isnull("timestamp"), 0).otherwise(F.xxhash64(key, "timestamp"))
+    wanted = checkpoint(times.select(F.explode(F.array(mark, F.lit(0))).alias("mark")))
+    return narrowed(valued.withColumn("mark", mark), wanted)

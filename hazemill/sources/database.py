@@ -1,6 +1,7 @@
 """The fact table in a relational database, through Spark's JDBC source."""
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,18 @@ from hazemill.validation import require_between
 
 NAME_LENGTH = 100
 BATCH_SIZE = 5_000
+_LOAD_ATTEMPTS = 3
 
 # Session setting: a database that all executors reach, in which queries may create tables.
 SCRATCH_URL = "spark.hazemill.scratchDatabaseUrl"
 
 
+class _Extent(NamedTuple):
+    lowest: int
+    highest: int
+    rows: int
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """Connection settings of a table of readings. `connections` bounds the load on the server."""
@@ -43,14 +51,31 @@ class DatabaseTable:
     def write(self, rows: DataFrame, append: bool = False, batch_size: int = BATCH_SIZE) -> None:
         """Insert rows under new ids, after dropping and recreating the table unless `append`.
 
-        Every connection commits on its own, so a stopped load leaves part of the rows behind.
+        Every connection commits on its own, so a task that is lost just after its commit inserts
+        its rows a second time. The rows are therefore counted afterwards. A full load is then
+        simply done again; an append fails and names the ids to take out.
         """
         require_between("batch_size", batch_size, 1, 1_000_000)
-        first_id = self._id_range(rows.sparkSession)[1] + 1 if append else 1
+        spark = rows.sparkSession
+        before = self._extent(spark) if append else _Extent(0, 0, 0)
+        expected = before.rows + rows.count()
+        for _ in range(1 if append else _LOAD_ATTEMPTS):
+            self._insert(rows, before.highest + 1, append, batch_size)
+            if self._extent(spark).rows == expected:
+                return
+        raise RuntimeError(f"{self.table} has repeated rows among the ids above {before.highest}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Scan the table in ranges of ids. Filters and column choices reach the database."""
+        lowest, highest, _ = self._extent(spark)
+        ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+        return spark.read.format("jdbc").load(**self._options(), partitionColumn="id", **ranges)
+
+    def _insert(self, rows: DataFrame, first_id: int, append: bool, batch_size: int) -> None:
         # Derby measures text in UTF-16 units, and a character can take two of them.
         width = NAME_LENGTH * 2 if self.is_derby else NAME_LENGTH
         (
-            rows.coalesce(self.connections)
+            rows.repartition(self.connections)
             .withColumn("id", F.monotonically_increasing_id() + first_id)
             .select(*READINGS.names)
             .write.format("jdbc")
@@ -60,16 +85,10 @@ class DatabaseTable:
             .save()
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Scan the table in ranges of ids. Filters and column choices reach the database."""
-        lowest, highest = self._id_range(spark)
-        ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
-        return spark.read.format("jdbc").load(**self._options(), partitionColumn="id", **ranges)
-
-    def _id_range(self, spark: SparkSession) -> tuple[int, int]:
-        bounds = f'(SELECT MIN("id") AS lowest, MAX("id") AS highest FROM {self.table}) bounds'
-        lowest, highest = spark.read.format("jdbc").load(**self._options(bounds)).first()
-        return lowest or 0, highest or 0
+    def _extent(self, spark: SparkSession) -> _Extent:
+        figures = 'MIN("id") AS lowest, MAX("id") AS highest, COUNT(*) AS total'
+        options = self._options(f"(SELECT {figures} FROM {self.table}) extent")
+        return _Extent(*[figure or 0 for figure in spark.read.format("jdbc").load(**options).first()])
 
     def _options(self, relation: str | None = None) -> dict[str, str]:
         login = {"user": self.user, "password": self.password} if self.user else {}
@@ -77,6 +96,7 @@ class DatabaseTable:
             "url": self.url,
             "dbtable": relation or self.table,
             "preferTimestampNTZ": "true",
+            "fetchsize": str(BATCH_SIZE),
             **login,
         }
 
@@ -94,4 +114,5 @@ def scratch_table(spark: SparkSession) -> DatabaseTable:
     Folder(spark, folder).mark("derby.log")
     path = urlparse(folder).path
     spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    return DatabaseTable(f"jdbc:derby:{path}/data;create=true", "readings")
+    # More connections would only queue for the one page that Derby appends to.
+    return DatabaseTable(f"jdbc:derby:{path}/data;create=true", "readings", connections=2)

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.functions.times import month_of
-from hazemill.functions.values import maxima, sums
-from hazemill.operators.proximity import POSITION, as_other, nearest, pairs_within
+from hazemill.operators.proximity import POSITION, nearest, pairs_within
+from hazemill.operators.series import each_slot, slot_totals, to_days
 from hazemill.operators.skew import balanced_join, spread
 from hazemill.scratch import checkpoint, materialize
 from hazemill.spatial.positions import station_nodes, station_positions
 from hazemill.standards import FLAT_SPAN, NEIGHBOUR_KM
-from hazemill.trends.stations import day_levels
+from hazemill.trends.stations import level_blocks
 
 # Nearer neighbours weigh as much as one at this distance, so that a twin has a finite weight.
 _CLOSEST_KM = 0.1
 
+# The most series of a crowd that one task pairs with as many others.
+_TILE_STATIONS = 500
+
 
 def stand_ins(stations: DataFrame, count: int = 3, radius_km: float = 25.0) -> DataFrame:
     """Every station's `count` nearest other stations within `radius_km`."""
@@ -27,25 +29,28 @@ def correlations(
 ) -> DataFrame:
     """Pearson's correlation of the day levels of every two neighbours with `min_days` in common.
 
-    It is null if either series is flat. Series travel through the joins a month to a row, and are
-    unpacked only in the task that adds them up.
+    It is null if either series is flat. Each station goes into the distance join with its whole
+    series, so pairs are formed and added up in one task and their days are never shuffled. A crowd
+    is cut into tiles, which spreads its pairs over many tasks.
     """
-    positions = station_positions(stations)
+    series = materialize(
+        level_blocks(readings)
+        .groupBy("location_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("block", "days"))).alias("series"))
+        .join(station_positions(stations), "location_id")
+    )
     ends = ["location_id", "other_location_id"]
-    pairs = pairs_within(spread(positions), positions, radius_km).select(*ends)
-    pairs = pairs.filter("location_id < other_location_id")
-    months = materialize(
-        day_levels(readings)
-        .groupBy("location_id", month_of("day"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "day_level"))).alias("levels"))
+    shared = (
+        pairs_within(spread(series), series, radius_km, cube_radii=8, rows_per_key=_TILE_STATIONS)
+        .filter("location_id < other_location_id")
+        .select(*ends, "other_series", F.explode("series").alias("block", "days"))
+        .selectExpr(*ends, "block", "days", "try_element_at(other_series, block) AS other_days")
     )
     varies = F.expr("least(max(x) - min(x), max(y) - min(y))") >= FLAT_SPAN
     pearson = F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))")
     return (
-        pairs.join(months.hint("shuffle_hash"), "location_id")
-        .join(as_other(months, ["month"]).hint("shuffle_hash"), ["other_location_id", "month"])
-        .select(*ends, "other_levels", F.explode("levels").alias("day", "x"))
-        .select(*ends, "x", F.try_element_at("other_levels", "day").alias("y"))
+        to_days(shared, "x")
+        .selectExpr(*ends, "x", "other_days[slot] AS y")
         .filter("y IS NOT NULL")
         .groupBy("location_id", F.col("other_location_id").alias("neighbour_id"))
         .agg(F.count("*").alias("shared_days"), F.when(varies, pearson).alias("correlation"))
@@ -73,33 +78,27 @@ def estimates(readings: DataFrame, stations: DataFrame, radius_km: float = NEIGH
         .select("location_id", "site", "shared", "other_site", weight.alias("weight"))
     )
     involved = draws.select("location_id", "site", "shared").distinct()
-    levels = materialize(day_levels(readings).join(involved, "location_id"))
-
-    site_days = levels.groupBy(F.col("site").alias("other_site"), "day").agg(
-        F.count("*").alias("stations"), F.sum("day_level").alias("total")
-    )
-    drawn = balanced_join(site_days, draws.drop("site", "shared"), ["other_site"]).selectExpr(
-        "location_id", "day", "stations", "weight * stations AS weights", "weight * total AS total"
-    )
-    itself = -F.col("shared").cast("long")
-    own = levels.select(
-        "location_id",
-        "day",
-        "day_level",
-        itself.alias("stations"),
-        (itself * _CLOSEST_KM**-2).alias("weights"),
-        (itself * _CLOSEST_KM**-2 * F.col("day_level")).alias("total"),
+    own = materialize(level_blocks(readings).join(involved, "location_id"))
+    site_blocks = own.groupBy(F.col("site").alias("other_site"), "block").agg(*slot_totals())
+    around = (
+        balanced_join(site_blocks, draws.drop("site", "shared"), ["other_site"])
+        .groupBy("location_id", "block")
+        .agg(
+            each_slot("sum(counts[{slot}])").alias("counts"),
+            each_slot("sum(weight * counts[{slot}])").alias("weights"),
+            each_slot("sum(weight * totals[{slot}])").alias("totals"),
+        )
     )
+    own_weight = f"if(shared, pow({_CLOSEST_KM}, -2), 0)"
     return (
-        own.unionByName(drawn, allowMissingColumns=True)
-        .groupBy("location_id", "day")
-        .agg(*maxima("day_level"), *sums("stations", "weights", "total"))
-        .filter("day_level IS NOT NULL AND stations > 0")
+        to_days(around.join(own.hint("shuffle_hash"), ["location_id", "block"]), "day_level")
         .selectExpr(
             "location_id",
             "day",
             "day_level",
-            "int(stations) AS neighbour_count",
-            "total / weights AS estimate",
+            "int(counts[slot]) - int(shared) AS neighbour_count",
+            f"try_divide(totals[slot] - {own_weight} * day_level, weights[slot] - {own_weight})"
+            " AS estimate",
         )
+        .filter("neighbour_count > 0")
     )

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.functions.times import day_of
 from hazemill.functions.values import maxima, sums
 from hazemill.operators.components import with_component
 from hazemill.operators.proximity import as_other, links_in_crowds, links_outside_crowds
-from hazemill.operators.runs import run_bounds, with_run
+from hazemill.operators.series import daily_series, run_bounds, with_run
 from hazemill.operators.skew import balanced_join
 from hazemill.scratch import checkpoint, materialize
 from hazemill.spatial.positions import station_nodes
@@ -44,12 +43,8 @@ def spreading_episodes(
     consecutive dates form a run, which is one node of the graph. Runs are linked where neighbours
     have a hit on the same date, and an episode is a connected set of runs.
     """
-    days = (
-        station_readings(readings)
-        .filter(F.col("value") >= limit_value)
-        .groupBy("location_id", day_of())
-        .agg(F.max("value").alias("worst_value"))
-    )
+    high = station_readings(readings).filter(F.col("value") >= limit_value)
+    days = daily_series(high, ["location_id"], "max(value)", "worst_value")
     hits = materialize(
         with_run(days, ["location_id"])
         .withColumn("node", F.monotonically_increasing_id())

@@ -17,7 +17,7 @@ from hazemill.functions.values import (
     sums,
 )
 from hazemill.operators.quantiles import MEDIAN, exact_quantiles
-from hazemill.operators.runs import with_run
+from hazemill.operators.series import with_run
 from hazemill.operators.skew import balanced_join
 from hazemill.schemas import DATE, DOUBLE, LONG, TEXT, record
 from hazemill.scratch import checkpoint

@@ -4,12 +4,21 @@ Readings are reduced to one row per station and date before any window is applie
 holds no more rows than the calendar has dates, even for a hub with a third of all sensors.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.names import city
-from hazemill.functions.times import day_of, year_of
+from hazemill.functions.times import year_of
 from hazemill.functions.values import plausible, reaches
+from hazemill.operators.series import (
+    daily_series,
+    each_slot,
+    in_order,
+    to_blocks,
+    to_days,
+    trailing_count,
+    trailing_mean,
+)
 from hazemill.standards import TR_LIMIT, WHO_LIMIT
 
 
@@ -20,28 +29,26 @@ def station_readings(readings: DataFrame) -> DataFrame:
 
 def day_levels(readings: DataFrame) -> DataFrame:
     """Per station and `day`, the `day_level`: the mean of its plausible readings."""
-    by_day = station_readings(readings).groupBy("location_id", day_of())
-    return by_day.agg(F.avg("value").alias("day_level"))
+    return daily_series(station_readings(readings), ["location_id"], "avg(value)", "day_level")
 
 
-def station_series() -> WindowSpec:
-    """A station's days in order, with ranges counted in calendar dates."""
-    return Window.partitionBy("location_id").orderBy(F.unix_date("day"))
+def level_blocks(readings: DataFrame) -> DataFrame:
+    """The day levels in blocks, for joins and further aggregation."""
+    return to_blocks(station_readings(readings), ["location_id"], "avg(value)")
 
 
 def rolling_means(readings: DataFrame, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Day levels with their trailing means over calendar windows; missing dates are skipped."""
-    means = []
+    series, means = in_order("location_id"), {}
     for length in lengths:
-        trailing = station_series().rangeBetween(1 - length, 0)
-        means.append(F.avg("day_level").over(trailing).alias(f"mean_{length}d"))
-        means.append(F.count("*").over(trailing).cast("int").alias(f"days_{length}d"))
-    return day_levels(readings).select("*", *means)
+        means[f"mean_{length}d"] = trailing_mean("day_level", series, length)
+        means[f"days_{length}d"] = trailing_count(series, length).cast("int")
+    return day_levels(readings).withColumns(means)
 
 
 def bridge_gaps(readings: DataFrame, longest: int = 3) -> DataFrame:
     """Day levels, with outages of up to `longest` dates `filled` along a straight line."""
-    series = station_series()
+    series = in_order("location_id")
     ahead = {
         "step": F.datediff(F.lead("day").over(series), "day"),
         "rise": F.lead("day_level").over(series) - F.col("day_level"),
@@ -65,7 +72,7 @@ def bridge_gaps(readings: DataFrame, longest: int = 3) -> DataFrame:
 def yearly_compliance(readings: DataFrame) -> DataFrame:
     """Per station and year, the days, rather than readings, at or above each limit."""
     return (
-        day_levels(readings)
+        to_days(level_blocks(readings), "day_level")
         .groupBy("location_id", year_of("day"))
         .agg(
             F.count("*").alias("days_measured"),
@@ -82,11 +89,18 @@ def name_history(readings: DataFrame) -> DataFrame:
 
     A date's name is the one loaded last. `valid_to` is the next period's start, or null.
     """
-    series = station_series()
+    series = in_order("location_id")
+    named = readings.filter("location_id IS NOT NULL AND location_name IS NOT NULL")
+    blocks = to_blocks(named, ["location_id", "location_name"], "max(id)")
+    last = blocks.groupBy("location_id", "block").agg(
+        each_slot("max(days[{slot}])").alias("last_ids"),
+        F.count("*").alias("names"),
+        F.expr("min(array_compact(days)[0]) AS opening_id"),
+    )
     return (
-        readings.dropna(subset=["location_id", "location_name", "timestamp"])
-        .groupBy("location_id", day_of())
-        .agg(F.max_by("location_name", "id").alias("location_name"))
+        to_days(blocks.join(last.hint("shuffle_hash"), ["location_id", "block"]), "id")
+        # In a block with a single name, only the first day can start a period.
+        .filter("id = if(names = 1, opening_id, last_ids[slot])")
         .withColumn("previous_name", F.lag("location_name").over(series))
         .filter("location_name IS DISTINCT FROM previous_name")
         .select(

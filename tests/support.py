@@ -8,6 +8,7 @@ from functools import cache
 
 import duckdb
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,16 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+AWKWARD_TEXT = st.text("a İş,;\"'\\#\r\n\t\U0001f332", max_size=6) | st.sampled_from(["NA", "null"])
+
+
+class Stopped(Exception):
+    """Stands for a job being killed at the point where it is raised."""
+
+
+def stop(*_: object) -> None:
+    raise Stopped
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
