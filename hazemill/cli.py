@@ -27,6 +27,7 @@ _INPUT_SCHEMAS = {
     "sensors": schemas.SENSORS,
     "daily": schemas.DAILY_ROWS,
     "clean": schemas.CLEAN_ROWS,
+    "feed": schemas.LIVE_FEED,
 }
 
 

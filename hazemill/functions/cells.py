@@ -1,5 +1,7 @@
 """Header names and cells of CSV files."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -24,8 +26,9 @@ def tidy_name(name: str) -> str:
 
 
 def tidy_header(name: Column) -> Column:
-    """`tidy_name` for headers that are data."""
-    return F.translate(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " ", "_")
+    """`tidy_name` for headers that are data. All known columns have ASCII names."""
+    stripped = F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")
+    return F.translate(stripped, f"{ascii_uppercase} ", f"{ascii_lowercase}_")
 
 
 def unless_missing(cell: Column) -> Column:

@@ -54,6 +54,12 @@ def mean_parts() -> list[Column]:
     return [F.sum(nonzero()).alias("nonzero_sum"), F.count(nonzero()).alias("nonzero_count")]
 
 
+def summary_parts() -> list[Column]:
+    """The aggregates of readings from which the figures of any larger group can be derived."""
+    samples, peak = F.count("*").alias("sample_count"), F.max("value").alias("max_pm10")
+    return [samples, *mean_parts(), *exceed_counts(), peak]
+
+
 def combined_mean() -> Column:
     """The mean of the non-zero values behind several rows of `mean_parts`."""
     return F.try_divide(F.sum("nonzero_sum"), F.sum("nonzero_count"))

@@ -1,13 +1,51 @@
 """The state of a crawl, as far as its landed responses show it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.values import maxima, sums
 from hazemill.ingest.catalogs import sensors_of
+from hazemill.sources.responses import STATUS_RATE_LIMITED
 from hazemill.standards import POLLUTANT
 
 
+def request_outcomes(listings: DataFrame, details: DataFrame, days: DataFrame) -> DataFrame:
+    """Per `endpoint`, how its parsed responses failed and how many requests a retry made good.
+
+    A request is a page or a station asked for, however often. It is `lost` if it never got a good
+    response, and `recovered` if it got both failed and good ones.
+    """
+    endpoints = {
+        "station_pages": listings.withColumn("request", F.array("page")),
+        "station_details": details.withColumn("request", F.array("location_id")),
+        "day_pages": days.withColumn("request", F.array("sensor_id", "page")),
+    }
+    attempts = [
+        responses.select(F.lit(name).alias("endpoint"), "request", "status", "failure")
+        for name, responses in endpoints.items()
+    ]
+    limited = F.when(F.col("status") == STATUS_RATE_LIMITED, "rate_limited")
+    causes = ["rate_limited", "error_status", "no_answer", "invalid_body"]
+    return (
+        reduce(DataFrame.unionByName, attempts)
+        .groupBy("endpoint", "request")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count("failure").alias("failed"),
+            *[F.count_if(F.coalesce(limited, "failure") == name).alias(name) for name in causes],
+        )
+        .groupBy("endpoint")
+        .agg(
+            *sums("responses", *causes),
+            F.count("*").alias("requests"),
+            F.expr("count_if(failed > 0 AND failed < responses) AS recovered"),
+            F.expr("count_if(failed = responses) AS lost"),
+        )
+    )
+
+
 def resume_plan(pages: DataFrame, sensors: DataFrame, pollutant: str = POLLUTANT) -> DataFrame:
     """For every sensor of a pollutant, whether its day pages are complete and which one is next.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.ingest import catalogs, crawl, handover, measurements
-from hazemill.schemas import DAY_RESULT, STATION_RESULT
+from hazemill.schemas import DAY_RESULT, DETAIL_RESULT, STATION_RESULT
 from hazemill.sources.responses import parse_responses
 from hazemill.sources.tables import read_dataset
 
@@ -19,6 +19,15 @@ def pm10_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.sensors_of(read_dataset(spark, data_dir, "sensors"))
 
 
+def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint, rate limits, errors and broken bodies, and the requests lost to them."""
+    return crawl.request_outcomes(
+        parse_responses(read_dataset(spark, data_dir, "station_pages"), STATION_RESULT),
+        parse_responses(read_dataset(spark, data_dir, "station_details"), DETAIL_RESULT),
+        parse_responses(read_dataset(spark, data_dir, "day_pages"), DAY_RESULT),
+    )
+
+
 def crawl_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every PM10 sensor, whether its day pages are complete and where fetching resumes."""
     pages = parse_responses(read_dataset(spark, data_dir, "day_pages"), DAY_RESULT)

@@ -21,6 +21,26 @@ FROM {results("station_pages")}
 
 PM10_SENSORS_SQL = "SELECT * FROM sensors WHERE parameter = 'pm10'"
 
+CRAWL_HEALTH_SQL = """
+WITH attempts AS (
+    SELECT *, (status = 200 AND json_valid(body)) IS TRUE AS good
+    FROM (
+        SELECT 'station_pages' AS endpoint, [page] AS request, status, body FROM station_pages
+        UNION ALL SELECT 'station_details', [location_id], status, body FROM station_details
+        UNION ALL SELECT 'day_pages', [sensor_id, page], status, body FROM day_pages
+    )
+)
+SELECT endpoint, count(*) AS responses, count(*) FILTER (status = 429) AS rate_limited,
+       count(*) FILTER (status NOT IN (200, 429)) AS error_status,
+       count(*) FILTER (status IS NULL) AS no_answer,
+       count(*) FILTER (status = 200 AND NOT good) AS invalid_body,
+       count(DISTINCT request) AS requests,
+       count(DISTINCT request) FILTER (answered AND NOT good) AS recovered,
+       count(DISTINCT request) FILTER (NOT answered) AS lost
+FROM (SELECT *, bool_or(good) OVER (PARTITION BY endpoint, request) AS answered FROM attempts)
+GROUP BY endpoint
+"""
+
 CRAWL_RESUME_PLAN_SQL = f"""
 WITH good AS {good_responses("day_pages")},
 filled AS (

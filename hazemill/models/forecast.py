@@ -88,10 +88,11 @@ def outlooks(readings: DataFrame) -> DataFrame:
 
 
 def fit_level(examples: DataFrame) -> LinearModel:
-    """Regress the log of the `actual` level. Without examples, tomorrow is taken to be like today."""
+    """Regress the log of the `actual` level. Without examples, tomorrow is like today."""
     if examples.isEmpty():
         return LinearModel(0.0, _LIKE_TODAY)
-    fit = LinearRegression(solver="normal", regParam=1e-6).fit(_labelled(examples, F.log1p("actual")))
+    regression = LinearRegression(solver="normal", regParam=1e-6)
+    fit = regression.fit(_labelled(examples, F.log1p("actual")))
     # Half the residual variance turns the log-normal median into the mean.
     intercept = fit.intercept + fit.summary.meanSquaredError / 2
     return LinearModel(intercept, dict(zip(FEATURES, fit.coefficients.toArray().tolist())))
@@ -107,23 +108,17 @@ def fit_risk(examples: DataFrame) -> LinearModel:
 
 
 def _labelled(examples: DataFrame, label: Column) -> DataFrame:
-    return examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), label.alias("label"))
+    features = array_to_vector(F.array(*FEATURES))
+    return examples.select(features.alias("features"), label.alias("label"))
 
 
-def _forecast(model: LinearModel) -> Column:
-    level = F.least(F.expm1(model.score()), F.lit(VALUE_CAP))
-    return F.greatest(level, F.lit(0.0)).alias("forecast")
+def _forecast(spark: SparkSession, model_path: str) -> Column:
+    level = F.expm1(LinearModel.load(spark, model_path).score())
+    return F.greatest(F.lit(0.0), F.least(level, F.lit(VALUE_CAP))).alias("forecast")
 
 
-def _risk(model: LinearModel) -> Column:
-    return (1 / (1 + F.exp(-model.score()))).alias("risk")
-
-
-def warn_for_tomorrow(readings: DataFrame, level_model: str, risk_model: str) -> DataFrame:
-    """With two saved models, each station's `forecast` and `risk` for the day after its newest."""
-    level, risk = (LinearModel.load(readings.sparkSession, path) for path in (level_model, risk_model))
-    newest = first_per_group(outlooks(readings), ["location_id"], [F.desc("day")])
-    return newest.select("location_id", "day", _forecast(level), _risk(risk))
+def _risk(spark: SparkSession, model_path: str) -> Column:
+    return (1 / (1 + F.exp(-LinearModel.load(spark, model_path).score()))).alias("risk")
 
 
 def backtest_levels(readings: DataFrame, model_path: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -131,7 +126,7 @@ def backtest_levels(readings: DataFrame, model_path: str, cutoff: date = CUTOFF)
     spark = readings.sparkSession
     past, later = _split(readings, cutoff)
     fit_level(past).save(spark, model_path)
-    return later.select("location_id", "day", "actual", _forecast(LinearModel.load(spark, model_path)))
+    return later.select("location_id", "day", "actual", _forecast(spark, model_path))
 
 
 def backtest_risks(readings: DataFrame, model_path: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -140,10 +135,18 @@ def backtest_risks(readings: DataFrame, model_path: str, cutoff: date = CUTOFF)
     past, later = _split(readings, cutoff)
     fit_risk(past).save(spark, model_path)
     exceeded = reaches("actual", TR_LIMIT).alias("exceeded")
-    return later.select("location_id", "day", exceeded, _risk(LinearModel.load(spark, model_path)))
+    return later.select("location_id", "day", exceeded, _risk(spark, model_path))
 
 
 def _split(readings: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     examples = materialize(outlooks(readings).filter("actual IS NOT NULL"))
     is_past = F.col("day") < F.lit(cutoff.isoformat()).cast("date")
     return examples.filter(is_past), examples.filter(~is_past)
+
+
+def warn_for_tomorrow(readings: DataFrame, level_model: str, risk_model: str) -> DataFrame:
+    """With two saved models, each station's `forecast` and `risk` for the day after its newest."""
+    spark = readings.sparkSession
+    predictions = _forecast(spark, level_model), _risk(spark, risk_model)
+    newest = first_per_group(outlooks(readings), ["location_id"], [F.desc("day")])
+    return newest.select("location_id", "day", *predictions)

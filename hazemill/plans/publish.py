@@ -1,36 +1,24 @@
 """Reports and exports written out for other systems."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.plans.outcome import Outcome, delivered, finished
-from hazemill.reports.alerts import alerts_for_every_window, exceedance_report
-from hazemill.reports.rankings import exceedances, rankings, year_means
-from hazemill.reports.recency import latest
+from hazemill.reports.alerts import alerts_for_every_window
+from hazemill.reports.bundle import HEADLINES, analyst_reports
 from hazemill.schemas import CLEAN_ROWS
 from hazemill.sources.fact_table import read_readings
 from hazemill.sources.tables import read_table, write_table
-from hazemill.standards import MAX_WINDOW_DAYS, TR_LIMIT, WHO_LIMIT
+from hazemill.standards import MAX_WINDOW_DAYS, WINDOW_DAYS
 from hazemill.trends.sketches import activity_by_period, activity_sketches
 from hazemill.validation import require_choice
 
 REPORT_FORMATS = ("csv", "json", "parquet")
 
-# The analysts' reports: how each is computed, what its rows are about and its headline figure.
-REPORTS = {
-    "dirtiest_cities": (partial(rankings, kind="dirtiest"), "city", "avg_pm10"),
-    "cleanest_cities": (partial(rankings, kind="cleanest"), "city", "avg_pm10"),
-    "exceedances_tr": (partial(exceedances, limit_value=TR_LIMIT), "city", "exceed_count"),
-    "exceedances_who": (partial(exceedances, limit_value=WHO_LIMIT), "city", "exceed_count"),
-    "yearly_trend": (year_means, "year", "avg_pm10"),
-    "latest_per_location": (latest, "location_id", "value"),
-    "alert_report": (exceedance_report, "city", "worst_value"),
-}
-
 
 def publish_reports(
     spark: SparkSession, readings: str, output: str, report_format: str = "csv"
@@ -41,23 +29,25 @@ def publish_reports(
     run side by side, so that the short last stages of one do not leave the cluster idle.
     """
     require_choice("report_format", report_format, REPORT_FORMATS)
-    rows = read_readings(spark, readings)
+    recent = read_readings(spark, readings, last_days=WINDOW_DAYS)
+    reports = analyst_reports(read_readings(spark, readings), recent)
 
     def publish(name: str) -> Outcome:
-        compute, subject, figure = REPORTS[name]
-        written = delivered(compute(rows), f"{output}/{name}.{report_format}")
-        index = written.rows.select(
+        return delivered(reports[name](), f"{output}/{name}.{report_format}")
+
+    with ThreadPoolExecutor(len(reports)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in reports]
+        written = {name: job.result() for name, job in zip(reports, jobs)}
+    entries = [
+        written[name].rows.select(
             F.lit(name).alias("report"),
             F.col(subject).cast("string").alias("subject"),
             F.col(figure).cast("double").alias("figure"),
         )
-        return Outcome(index, {name: written.counts["rows_written"]})
-
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in REPORTS]
-        outcomes = [job.result() for job in jobs]
-    index = reduce(DataFrame.unionByName, [outcome.rows for outcome in outcomes])
-    return finished(output, index, **{n: c for o in outcomes for n, c in o.counts.items()})
+        for name, (subject, figure) in HEADLINES.items()
+    ]
+    counts = {name: outcome.counts["rows_written"] for name, outcome in written.items()}
+    return finished(output, reduce(DataFrame.unionByName, entries), **counts)
 
 
 def export_readings(spark: SparkSession, readings: str, output: str) -> Outcome:

@@ -41,6 +41,11 @@ def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_health.coverage(read_dataset(spark, data_dir, "readings"))
 
 
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how long measurements took to arrive and how many came too late for alerts."""
+    return sensor_health.delivery_delays(read_dataset(spark, data_dir, "live_feed"))
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors that repeat exactly the same value for five or more days in a row."""
     return sensor_health.stuck_runs(read_dataset(spark, data_dir, "readings"))

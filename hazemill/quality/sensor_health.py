@@ -1,13 +1,18 @@
-"""Outages, stuck values and spikes of single sensors."""
+"""Outages, delays, stuck values and spikes of sensors."""
+
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.functions.times import month_of
+from hazemill.functions.times import day_of, month_of, seconds_between
 from hazemill.functions.values import below_cap, has_value
-from hazemill.operators.quantiles import far_from_median
+from hazemill.ingest.measurements import usable_days
+from hazemill.operators.quantiles import MEDIAN, exact_quantiles, far_from_median
 from hazemill.operators.series import BLOCK_DAYS, run_bounds, to_blocks, to_days, with_run
 from hazemill.reports.recency import window_end
+from hazemill.scratch import materialize
+from hazemill.standards import LATE_HOURS
 from hazemill.validation import require_between
 
 _ATTRIBUTABLE = "sensor_id IS NOT NULL AND timestamp IS NOT NULL"
@@ -37,6 +42,23 @@ def coverage(readings: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(feed: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
+    """Per UTC date of arrival, how many hours after their start new measurements first came in.
+
+    Resends and corrections are not new. `late_count` is how many took more than `late_hours`.
+    """
+    hours = seconds_between(F.col("utc"), F.col("received_at")).cast("double") / 3600
+    delays = (
+        usable_days(feed)
+        .groupBy("sensor_id", "utc")
+        .agg(F.min("received_at").alias("received_at"))
+        .select(day_of("received_at"), hours.alias("hours"))
+    )
+    quantiles = {"median_hours": MEDIAN, "p99_hours": Fraction(99, 100), "max_hours": Fraction(1)}
+    counts = {"late_count": F.col("hours") > late_hours}
+    return exact_quantiles(materialize(delays), ["day"], "hours", quantiles, counts)
+
+
 def stuck_runs(readings: DataFrame, min_days: int = 5) -> DataFrame:
     """Runs of at least `min_days` dates on which a sensor's last loaded value stayed the same.
 

@@ -92,6 +92,17 @@ FROM (
 GROUP BY sensor_id
 """
 
+FEED_DELAYS_SQL = f"""
+SELECT day, count(*) AS sample_count, quantile_disc(hours, 0.5) AS median_hours,
+       list(hours ORDER BY hours)[(99 * count(*) + 99) // 100] AS p99_hours,
+       max(hours) AS max_hours, count(*) FILTER (hours > 72) AS late_count
+FROM (
+    SELECT min(received_at)::DATE AS day, epoch(min(received_at) - utc) / 3600 AS hours
+    FROM {usable_days("live_feed")} GROUP BY sensor_id, utc
+)
+GROUP BY day
+"""
+
 STUCK_SENSOR_RUNS_SQL = f"""
 WITH days AS (
     SELECT sensor_id, timestamp::DATE AS day, arg_max(value, id) AS value

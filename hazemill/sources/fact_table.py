@@ -30,7 +30,7 @@ class FactTable(MonthlyTable):
 
     def is_at(self, location: str) -> bool:
         is_path = not location.startswith(CATALOG_PREFIX)
-        return is_path and Folder(self.spark, location).uri() == self._folder.uri()
+        return is_path and Folder(self.spark, location).address() == self._folder.address()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Ids are drawn after the last shuffle, so no retried task can repeat another's."""

@@ -2,13 +2,19 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 
+def is_data(name: str) -> bool:
+    """Whether Spark reads a file or folder of this name, or passes it over as a marker."""
+    return not name.startswith(("_", "."))
+
+
 class Folder:
     """A location on any Hadoop-compatible file system. It need not exist yet."""
 
@@ -22,9 +28,14 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
-    def uri(self) -> str:
-        """The path in full, equal for all spellings of it."""
-        return self._files.makeQualified(self._root).toString()
+    def address(self) -> tuple[str, str]:
+        """The host and the full path, equal for all spellings of the location."""
+        parts = urlparse(self._files.makeQualified(self._root).toUri().toString())
+        return parts.netloc, f"{parts.path.rstrip('/')}/"
+
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        host, path = self.address()
+        return any(uri.netloc == host and uri.path.startswith(path) for uri in map(urlparse, uris))
 
     def names(self) -> list[str]:
         """The names directly inside the folder."""

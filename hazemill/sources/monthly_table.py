@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemill.schemas import INT, extended
-from hazemill.sources.files import Folder
+from hazemill.sources.files import Folder, is_data
+from hazemill.sources.tables import require_replaceable
 
 PARTITION = "year_month"
 UNDATED = 0
@@ -32,8 +33,8 @@ class MonthlyTable:
 
     def exists(self) -> bool:
         """Whether the path holds such a table, even an empty one, and no other data."""
-        own = ("_", ".", f"{PARTITION}=")
-        return self._folder.exists() and all(name.startswith(own) for name in self._folder.names())
+        names = filter(is_data, self._folder.names())
+        return self._folder.exists() and all(name.startswith(f"{PARTITION}=") for name in names)
 
     def months(self) -> list[int]:
         """The stored months in ascending order, as numbers such as 202203."""
@@ -57,6 +58,7 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
+        require_replaceable(self.path, rows, f"{PARTITION}=")
         self._write(self._arranged(rows), self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:

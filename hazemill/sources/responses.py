@@ -8,6 +8,7 @@ from hazemill.operators.skew import spread
 from hazemill.schemas import TEXT, record
 
 STATUS_OK = 200
+STATUS_RATE_LIMITED = 429
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",

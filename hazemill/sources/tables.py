@@ -1,7 +1,7 @@
 """Reading and writing tables by location, with columns bound by name.
 
 A location is a Parquet, CSV or JSON-lines file or folder. For reading it can also be
-`table:<name>`, a table in Spark's catalog.
+`table:<name>`, a table in Spark's catalog, or `bodies:<folder>`, bare bodies of good responses.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from hazemill.functions.cells import tidy_name, typed, unless_missing
 from hazemill.schemas import TABLES, TEXT
-from hazemill.sources.files import Folder
+from hazemill.sources.files import Folder, is_data
 from hazemill.validation import require_columns
 
 # Rows that are already at hand, or their location.
 Source = DataFrame | str
 
 CATALOG_PREFIX = "table:"
+BODIES_PREFIX = "bodies:"
 _FORMATS = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json"}
 
 # Quotes are doubled inside quotes, a backslash is an ordinary character and spaces are kept.
@@ -73,6 +74,8 @@ def read_table(
 def _scan(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
+    if location.startswith(BODIES_PREFIX):
+        return _as_responses(spark, location.removeprefix(BODIES_PREFIX), schema)
     file_format = _stored_format(spark, location)
     if file_format == "parquet":
         return spark.read.parquet(location)
@@ -82,23 +85,50 @@ def _scan(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     return cells.select(*[unless_missing(cells[f"`{name}`"]).alias(name) for name in cells.columns])
 
 
+def _as_responses(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Files with one JSON body per line, in folders such as `sensor_id=7` that name the request."""
+    lines = spark.read.text(folder).selectExpr(
+        "*",
+        "value AS body",
+        "200 AS status",
+        "xxhash64(_metadata.file_path, value) AS response_id",
+        """TIMESTAMP_NTZ'1970-01-01'
+        + make_dt_interval(0, 0, 0, unix_seconds(_metadata.file_modification_time)) AS fetched_at""",
+    )
+    if "page" in schema.names and "page" not in lines.columns:
+        return lines.withColumn("page", F.lit(None))
+    return lines
+
+
 def version_of(spark: SparkSession, location: str) -> str:
     """Text that changes when the files at a location do. A catalog table is known by name only."""
     if location.startswith(CATALOG_PREFIX):
         return location
-    folder = _existing(spark, location)
+    folder = _existing(spark, location.removeprefix(BODIES_PREFIX))
     return f"{location} {folder.size()} {folder.modified()}"
 
 
+def require_replaceable(location: str, rows: DataFrame, own_prefix: str) -> None:
+    """Refuse to overwrite anything but an earlier output, or an output that `rows` still read."""
+    folder = Folder(rows.sparkSession, location)
+    names = [name for name in folder.names() if is_data(name)]
+    if not all(name.startswith(own_prefix) for name in names):
+        raise ValueError(f"{location} holds files that are not an earlier output of this kind")
+    if names and folder.holds_any(rows.inputFiles()):
+        raise ValueError(f"{location} cannot be overwritten while it is being read")
+
+
 def write_table(rows: DataFrame, location: str) -> int:
     """Overwrite a folder with `rows` and return their number.
 
     The folder's suffix picks the format: `.parquet`, `.json` or, for any other, CSV with headers.
     """
+    require_replaceable(location, rows, "part-")
     file_format = _named_format(location) or "csv"
+    options = _CSV_WRITING if file_format == "csv" else {}
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.format(file_format).options(**(_CSV_WRITING if file_format == "csv" else {})).save(location)
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.save(location, file_format, "overwrite", **options)
     return written.get["rows"]
 
 
@@ -119,7 +149,7 @@ def _stored_format(spark: SparkSession, location: str) -> str:
     if named := _named_format(location):
         return named
     names = _existing(spark, location).file_names()
-    formats = (_named_format(name) for name in names if not name.startswith(("_", ".")))
+    formats = (_named_format(name) for name in names if is_data(name))
     return next(formats, None) or "csv"
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.geo import grid_index
 from hazemill.functions.times import month_of
-from hazemill.functions.values import below_cap, combined_mean, exceed_counts, mean_parts, sums
+from hazemill.functions.values import below_cap, combined_mean, summary_parts, sums
 from hazemill.scratch import checkpoint
 
 CELL_DEGREES = 0.25
@@ -36,7 +36,7 @@ def monthly_grid(
     station_months = (
         readings.filter(below_cap() & F.isnotnull("timestamp"))
         .groupBy("location_id", month_of())
-        .agg(F.count("*").alias("sample_count"), *mean_parts(), *exceed_counts())
+        .agg(*summary_parts())
     )
     return (
         station_months.join(station_positions(stations), "location_id")

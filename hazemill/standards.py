@@ -19,6 +19,10 @@ MIN_SAMPLES = 5
 WINDOW_DAYS = 7
 MAX_WINDOW_DAYS = 60
 
+# A delivery is late this long after its day began; a sensor is silent this long after its last.
+LATE_HOURS = 72
+SILENCE_HOURS = 72
+
 # The two years that the trend reports compare.
 TREND_YEARS = (2016, 2022)
 

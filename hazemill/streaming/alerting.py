@@ -13,14 +13,11 @@ from hazemill.reports.recency import in_window
 from hazemill.schemas import CLOCK_TIME, DATE, DOUBLE, LIVE_FEED, LONG, TEXT, record
 from hazemill.scratch import cached
 from hazemill.sources.tables import Source
-from hazemill.standards import TR_LIMIT, WHO_LIMIT, WINDOW_DAYS
+from hazemill.standards import LATE_HOURS, SILENCE_HOURS, TR_LIMIT, WHO_LIMIT, WINDOW_DAYS
 from hazemill.streaming.job import Flow, StreamJob
 from hazemill.streaming.loading import judge_deliveries
 from hazemill.streaming.tables import KeyedTable, StreamTable
 
-LATE_HOURS = 72
-SILENCE_HOURS = 72
-
 _FIGURES = {"tr_exceed_count": LONG, "who_exceed_count": LONG, "worst_value": DOUBLE}
 WINDOW_PARTS = record(city=TEXT, timestamp=CLOCK_TIME, **_FIGURES, latest_exceed_ts=CLOCK_TIME)
 ALERTS = record(city=TEXT, **_FIGURES, latest_exceed_ts=CLOCK_TIME, window_end=CLOCK_TIME)
@@ -99,8 +96,10 @@ class SlidingAlerts(StreamJob):
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         usable = usable_days(stream).filter(below_cap() & F.isnotnull("location_id"))
         is_late = F.col("received_at") > F.col("utc") + duration(hours=LATE_HOURS)
+        # Stream state compares keys by their bytes; adding zero makes -0.0 the same as 0.0.
+        value = (F.col("value") + 0.0).alias("value")
         readings = usable.filter(~is_late).select(
-            "sensor_id", "location_id", "utc", "value", _event_time(to_local(F.col("utc")))
+            "sensor_id", "location_id", "utc", value, _event_time(to_local(F.col("utc")))
         )
         # Spark follows the slower of two watermarks. This one, which brings no rows, keeps a
         # reading that is dated in the future from making all punctual ones late.

@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.names import city
 from hazemill.functions.times import day_of, in_years, month_of
-from hazemill.functions.values import (
-    below_cap,
-    exceed_counts,
-    maxima,
-    mean_parts,
-    nonzero,
-    rounded,
-    sums,
-)
+from hazemill.functions.values import below_cap, maxima, nonzero, rounded, summary_parts, sums
 from hazemill.operators.quantiles import MEDIAN, exact_quantiles
 from hazemill.operators.series import with_run
 from hazemill.operators.skew import balanced_join
@@ -41,21 +33,13 @@ def _dated(readings: DataFrame) -> DataFrame:
 
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Per city and day, figures to which those of later readings can be added."""
-    return (
-        _dated(readings)
-        .groupBy(city(), day_of())
-        .agg(
-            F.count("*").alias("sample_count"),
-            *mean_parts(),
-            *exceed_counts(),
-            F.max("value").alias("max_pm10"),
-        )
-    )
+    return _dated(readings).groupBy(city(), day_of()).agg(*summary_parts())
 
 
 def add_daily_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
     additive = [name for name in DAILY_TOTALS.names if name.endswith(("_count", "_sum"))]
-    return totals.unionByName(more).groupBy("city", "day").agg(*sums(*additive), *maxima("max_pm10"))
+    both = totals.unionByName(more)
+    return both.groupBy("city", "day").agg(*sums(*additive), *maxima("max_pm10"))
 
 
 def daily_summary(totals: DataFrame) -> DataFrame:
@@ -151,4 +135,4 @@ def seasonal_profile(readings: DataFrame) -> DataFrame:
     quantiles = {"median_pm10": MEDIAN, "p90_pm10": Fraction(9, 10)}
     counts = {"exceeding": F.col("value") >= TR_LIMIT}
     profile = exact_quantiles(used, keys, "value", quantiles, counts)
-    return profile.selectExpr(*keys, "sample_count", *quantiles, "exceeding / sample_count AS tr_share")
+    return profile.withColumn("tr_share", F.expr("exceeding / sample_count")).drop("exceeding")

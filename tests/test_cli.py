@@ -21,6 +21,7 @@ INPUTS = {
     "daily": "daily_rows",
     "clean": "clean_rows",
     "batch": "clean_rows",
+    "feed": "live_feed",
     "files": "stage_files",
     "pages": "day_pages",
     "details": "station_details",

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from hazemill.commands import named_queries
 from hazemill.plans import extract, load, maintain, publish, refresh
 from hazemill.plans.outcome import set_aside_location
 from hazemill.plans.sql import REFRESHED_READINGS_SQL
+from hazemill.reports.bundle import HEADLINES
 from hazemill.schemas import CLEAN_ROWS, STAGE_FILES
 from hazemill.sources.database import scratch_table
 from hazemill.sources.fact_table import FactTable
@@ -278,13 +280,22 @@ def test_a_full_refresh_of_other_inputs_starts_over(
         assert_matches_sql(outcome.rows.drop("id"), REFRESHED_READINGS_SQL, data_dir)
 
 
+def test_every_published_report_equals_the_one_on_request(spark, awkward_dir, tmp_path):
+    publish.publish_reports(spark, dataset_path(awkward_dir, "readings"), str(tmp_path), "parquet")
+    for name in HEADLINES:
+        published = spark.read.parquet(str(tmp_path / f"{name}.parquet"))
+        requested = named_queries()[name](spark, awkward_dir)
+        assert published.dtypes == requested.dtypes
+        assert_same_rows(published, requested)
+
+
 def test_reports_are_published_in_order_and_replace_earlier_ones(
     spark, table, awkward_dir, tmp_path, any_size
 ):
     output = tmp_path / "reports"
     publish.publish_reports(spark, table.path, str(output))
     counts = publish.publish_reports(spark, dataset_path(awkward_dir, "readings"), str(output)).counts
-    for name in publish.REPORTS:
+    for name in HEADLINES:
         first_cells = [next(iter(record.values())) for record in csv_records(output / f"{name}.csv")]
         assert len(first_cells) == counts[name] > 0
         assert first_cells == sorted(set(first_cells), key=lambda cell: float(cell or "inf"))

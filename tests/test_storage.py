@@ -8,9 +8,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazemill import scratch
-from hazemill.schemas import CLEAN_ROWS, DOUBLE, LONG, READINGS, SENSORS, TEXT, record
+from hazemill.schemas import (
+    CLEAN_ROWS,
+    DAY_PAGES,
+    DAY_RESULT,
+    DOUBLE,
+    LONG,
+    READINGS,
+    SENSORS,
+    TEXT,
+    record,
+)
 from hazemill.sources.database import DatabaseTable, scratch_table
 from hazemill.sources.fact_table import FactTable, read_readings
+from hazemill.sources.responses import parse_responses
 from hazemill.sources.tables import read_back, read_table, write_table
 from tests import support
 from tests.support import AWKWARD_TEXT, assert_same_rows, at, frame, readings_of, tuples
@@ -53,6 +64,31 @@ def test_the_format_of_a_folder_without_suffix_is_found(spark, tmp_path, file_fo
     assert tuples(read_table(spark, location, CLEAN_ROWS)) == CLEAN[:1]
 
 
+def test_only_an_earlier_output_that_is_not_being_read_is_overwritten(spark, tmp_path):
+    rows, output = frame(spark, CLEAN, CLEAN_ROWS), str(tmp_path / "my rows.parquet")
+    table = FactTable(spark, str(tmp_path / "readings"))
+    write_table(rows, output)
+    table.replace(rows)
+    for refused in (
+        lambda: write_table(rows, str(tmp_path)),
+        lambda: write_table(rows, table.path),
+        lambda: write_table(spark.read.parquet(output), output),
+        lambda: FactTable(spark, output).replace(rows),
+        lambda: table.replace(table.read()),
+    ):
+        with pytest.raises(ValueError, match="earlier output|being read"):
+            refused()
+    assert table.read().count() == spark.read.parquet(output).count() == len(CLEAN)
+
+
+def test_bare_bodies_take_their_request_from_their_folder(spark, tmp_path):
+    (tmp_path / "sensor_id=7").mkdir()
+    (tmp_path / "sensor_id=7" / "pages.json").write_text('{"results": [{"value": 3}]}\n{}\n')
+    pages = parse_responses(read_table(spark, f"bodies:{tmp_path}", DAY_PAGES), DAY_RESULT)
+    found = pages.selectExpr("sensor_id", "failure", "results.value", "year(fetched_at) > 2020")
+    assert_same_rows(found, [(7, None, [3.0], True), (7, None, None, True)])
+
+
 def test_a_catalog_table_is_a_location(spark):
     frame(spark, CLEAN, CLEAN_ROWS).createOrReplaceTempView("waiting")
     assert_same_rows(read_table(spark, "table:waiting", CLEAN_ROWS), CLEAN)
