@@ -37,7 +37,9 @@ def unless_missing(cell: Column) -> Column:
 
 def typed(cell: Column, kind: DataType) -> Column:
     """The cell as `kind`, or null. Ids may end in `.0`, as integer columns with gaps often do."""
-    return (F.regexp_replace(cell, r"\.0\z", "") if kind == LONG else cell).try_cast(kind)
+    if kind == LONG:
+        cell = F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell)
+    return cell.try_cast(kind)
 
 
 def strictly_typed(cell: Column, kind: DataType) -> Column:

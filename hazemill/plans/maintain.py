@@ -63,18 +63,7 @@ def upsert_readings(spark: SparkSession, batch: Source, target: str) -> Outcome:
     rows, counts = read_batch(spark, batch)
     table = FactTable(spark, target)
     table.recover()
-    preferred = F.min(F.struct(-F.col("value"), *CONTENT)).dropFields("col1")
-    offers = checkpoint(rows.groupBy(*SLOT).agg(preferred.alias("offer")))
-
-    agrees = F.bool_and(F.struct(*CONTENT) == F.col("offer"))
-    matches = balanced_join(table.read(table.months_of(offers)), offers, SLOT)
-    action = F.expr("CASE agrees WHEN true THEN 'unchanged' WHEN false THEN 'updated' ELSE 'inserted' END")
-    verdicts = checkpoint(
-        offers.join(matches.groupBy(*SLOT).agg(agrees.alias("agrees")), SLOT, "left").select(
-            *SLOT, "offer.*", action.alias("action")
-        )
-    )
-
+    verdicts = checkpoint(_compared_with(table, rows))
     changes = verdicts.filter("action <> 'unchanged'")
     touched = table.read(table.months_of(changes))
     kept = balanced_join(touched, changes.select(*SLOT, "action"), SLOT, "left")
@@ -85,6 +74,20 @@ def upsert_readings(spark: SparkSession, batch: Source, target: str) -> Outcome:
     return finished(target, merged, **counts, **dict(verdicts.groupBy("action").count().collect()))
 
 
+def _compared_with(table: FactTable, batch: DataFrame) -> DataFrame:
+    """One row of the batch per sensor and time, with the `action` that it calls for."""
+    preferred = F.min_by(F.struct(*CONTENT), F.struct(-F.col("value"), *CONTENT))
+    offers = checkpoint(batch.groupBy(*SLOT).agg(preferred.alias("offer")))
+    stored = (
+        balanced_join(table.read(table.months_of(offers)), offers, SLOT)
+        .groupBy(*SLOT)
+        .agg(F.bool_and(F.struct(*CONTENT) == F.col("offer")).alias("agrees"))
+    )
+    agrees = F.col("agrees")
+    action = F.when(agrees, "unchanged").when(~agrees, "updated").otherwise("inserted")
+    return offers.join(stored, SLOT, "left").select(*SLOT, "offer.*", action.alias("action"))
+
+
 def backfill_readings(spark: SparkSession, batch: Source, target: str) -> Outcome:
     """Replace the periods that a batch covers, so that readings it no longer has are withdrawn.
 
@@ -105,9 +108,8 @@ def backfill_readings(spark: SparkSession, batch: Source, target: str) -> Outcom
         .filter("earliest IS NULL OR timestamp NOT BETWEEN earliest AND latest")
         .select(*READINGS.names)
     )
-    last_id = table.last_id()
     table.rewrite(kept.unionByName(rows, allowMissingColumns=True))
-    stored = table.read().select(*_WITHOUT_ID, (F.col("id") > last_id).alias("backfilled"))
+    stored = table.read().select(*_WITHOUT_ID, table.just_added().alias("backfilled"))
     return finished(target, stored, **counts)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.schemas import LONG, READINGS, record
@@ -17,6 +17,7 @@ class FactTable(MonthlyTable):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, READINGS, "timestamp")
+        self._first_fresh_id: int | None = None
 
     def last_id(self) -> int:
         """The largest id, or 0 without rows. It comes from file footers, not from a scan."""
@@ -28,6 +29,10 @@ class FactTable(MonthlyTable):
         ids = session.read.schema(record(id=LONG)).parquet(self.path)
         return ids.agg(F.max("id")).first()[0] or 0
 
+    def just_added(self) -> Column:
+        """Whether a row got its id from the last write through this object."""
+        return F.col("id") >= self._first_fresh_id
+
     def is_at(self, location: str) -> bool:
         is_path = not location.startswith(CATALOG_PREFIX)
         return is_path and Folder(self.spark, location).address() == self._folder.address()
@@ -36,7 +41,8 @@ class FactTable(MonthlyTable):
         """Ids are drawn after the last shuffle, so no retried task can repeat another's."""
         if "id" not in rows.columns:
             rows = rows.withColumn("id", F.lit(None).cast(LONG))
-        fresh = F.monotonically_increasing_id() + (self.last_id() + 1)
+        self._first_fresh_id = self.last_id() + 1
+        fresh = F.monotonically_increasing_id() + self._first_fresh_id
         return super()._arranged(rows).withColumn("id", F.coalesce("id", fresh))
 
 
@@ -54,6 +60,8 @@ def read_readings(
     table = None if location.startswith(CATALOG_PREFIX) else FactTable(spark, location)
     if table is None or not table.exists():
         return read_table(spark, location, READINGS)
+    if last_days is None and years is None:
+        return table.read()
     months = table.months()
     if last_days is not None and months and months[-1] != UNDATED:
         start = date(*divmod(months[-1], 100), 1) - timedelta(days=last_days)

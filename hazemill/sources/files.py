@@ -39,8 +39,9 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names directly inside the folder."""
-        entries = self._files.listStatus(self._root) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
     def file_names(self) -> Iterator[str]:
         """The names of the files at any depth, listed only as far as they are asked for."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hazemill.schemas import INT, extended
 from hazemill.sources.files import Folder, is_data
-from hazemill.sources.tables import require_replaceable
+from hazemill.sources.tables import read_parquet, require_replaceable
 
 PARTITION = "year_month"
 UNDATED = 0
@@ -46,15 +46,15 @@ class MonthlyTable:
         return sorted(month for (month,) in rows.select(self._month()).distinct().collect())
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
-        """All rows, or those of some months. A table that was never written is empty."""
+        """All rows, or those of some months; the files of the others are not even listed."""
         if self._unpublished():
             raise ValueError(f"{self.path} has an unfinished change; run the stopped job again")
-        if not self._folder.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(self.path)
-        if months is not None:
-            rows = rows.filter(f"{PARTITION} IN ({', '.join(map(str, months)) or 'NULL'})")
-        return rows.drop(PARTITION)
+        if months is None:
+            folders = [self.path] if self._folder.exists() else []
+        else:
+            chosen = sorted(set(months).intersection(self.months()))
+            folders = [f"{self.path}/{PARTITION}={month}" for month in chosen]
+        return read_parquet(self.spark, folders, self.schema).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
@@ -86,9 +86,6 @@ class MonthlyTable:
     def has_applied(self, change: str) -> bool:
         return any(label.partition(".")[0] == change for label in self._marked("published"))
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(extended(self.schema, **{PARTITION: INT})).parquet(path)
-
     def _month(self) -> Column:
         return F.expr(f"coalesce(year({self._time}) * 100 + month({self._time}), {UNDATED})")
 
@@ -105,7 +102,8 @@ class MonthlyTable:
         return self._marked("staged") - self._marked("published")
 
     def _publish(self, label: str) -> None:
-        staged = self._scan(f"{self._changes.path}/{label.partition('.')[2]}")
+        stage = f"{self._changes.path}/{label.partition('.')[2]}"
+        staged = read_parquet(self.spark, [stage], extended(self.schema, **{PARTITION: INT}))
         self._write(staged, self.path, "overwrite", "dynamic")
         self._changes.mark(f"{label}.published")
 

@@ -48,6 +48,13 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(dataset_path(data_dir, name))
 
 
+def read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows in any number of Parquet folders, even none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def read_table(
     spark: SparkSession, source: Source, schema: StructType, columns: Sequence[str] | None = None
 ) -> DataFrame:

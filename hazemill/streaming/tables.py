@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazemill.sources.files import Folder
+from hazemill.sources.tables import read_parquet
 
 # Bounds the folders that a reader of a keyed table has to list.
 MAX_PENDING_BATCHES = 256
@@ -17,6 +18,14 @@ class _Commit(NamedTuple):
     whole: bool
     size: int
 
+    @classmethod
+    def of_marker(cls, name: str) -> "_Commit":
+        batch_id, kind, size = name.split(".")
+        return cls(int(batch_id), kind == "whole", int(size))
+
+    def marker(self) -> str:
+        return f"{self.batch_id}.{'whole' if self.whole else 'added'}.{self.size}"
+
 
 class StreamTable:
     """One folder per batch, visible only once its marker is in `_commits`.
@@ -31,8 +40,7 @@ class StreamTable:
         self.path = path
         self.schema = schema
         self._markers = Folder(spark, f"{path}/_commits")
-        parts = (name.split(".") for name in self._markers.names())
-        self._commits = sorted(_Commit(int(n), kind == "whole", int(size)) for n, kind, size in parts)
+        self._commits = sorted(map(_Commit.of_marker, self._markers.names()))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._commit(rows, batch_id, whole=False)
@@ -43,9 +51,7 @@ class StreamTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was `before` a batch, which is what a retry must start from."""
         folders = [self._folder(commit.batch_id) for commit in self._live(before)]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return read_parquet(self.spark, folders, self.schema)
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a retry of the last batch needs any more."""
@@ -70,7 +76,7 @@ class StreamTable:
         folder = self._folder(batch_id)
         rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
         commit = _Commit(batch_id, whole, Folder(self.spark, folder).size())
-        self._markers.mark(f"{batch_id}.{'whole' if whole else 'added'}.{commit.size}")
+        self._markers.mark(commit.marker())
         self._commits.append(commit)
 
 
