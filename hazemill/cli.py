@@ -53,10 +53,11 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         if name in ANALYSES:
-            command.add_argument("--output", help="folder to write all rows to, instead of printing")
+            command.add_argument("--output", help="folder to write all rows to instead")
         if name in STREAMS:
             command.add_argument("--interval", help="keep running, such as every '1 minute'")
             command.add_argument("--files-per-batch", type=int)
+            command.add_argument("--partitions", type=int, help="shuffle and state partitions")
     return parser
 
 
@@ -78,7 +79,7 @@ def _run(spark: SparkSession, options: dict[str, Any]) -> None:
     parameters = inspect.signature(function).parameters.values()
     result = function(*[_argument(spark, function, parameter, options) for parameter in parameters])
     if name in STREAMS:
-        result.run(options["interval"], options["files_per_batch"])
+        result.run(**{key: options[key] for key in ("interval", "files_per_batch", "partitions")})
         result = result.result()
     elif name in JOBS:
         print(json.dumps(result.counts))

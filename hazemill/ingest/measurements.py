@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.functions.evaluation import once
 from hazemill.functions.times import is_zone_name, parse_utc, to_local
 from hazemill.functions.values import combined_mean, has_value, maxima, mean_parts, sums
 from hazemill.ingest.catalogs import sensors_of
@@ -54,8 +55,7 @@ def summarize_pollutants(pages: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def with_utc(daily: DataFrame) -> DataFrame:
     """Add `utc`, the parsed `date_utc`, which is null where that is missing or unreadable."""
-    # As a generator, the parse runs once rather than again in every filter on its result.
-    return daily.withColumn("utc", F.explode(F.array(parse_utc(F.col("date_utc")))))
+    return daily.withColumn("utc", once(parse_utc(F.col("date_utc"))))
 
 
 def is_measured() -> Column:
@@ -85,7 +85,9 @@ def clean_days(daily: DataFrame, sensors: DataFrame, zone: str = LOCAL_ZONE) ->
     return balanced_join(local, names, ["sensor_id"], "left").select(*CLEAN_ROWS.names)
 
 
-def in_station_zones(daily: DataFrame, stations: DataFrame, fallback: str = LOCAL_ZONE) -> DataFrame:
+def in_station_zones(
+    daily: DataFrame, stations: DataFrame, fallback: str = LOCAL_ZONE
+) -> DataFrame:
     """Usable daily rows in the clock time of their own station's zone, or else of `fallback`."""
     zones = checkpoint(
         stations.filter(is_zone_name(F.col("timezone")))
@@ -113,7 +115,7 @@ def is_complete() -> Column:
 
 
 def audit_batch(clean: DataFrame) -> DataFrame:
-    """One row that counts a clean batch's rows read, dropped and loadable, and its gaps by column."""
+    """Count a clean batch's rows read, dropped and loadable, and its gaps by column."""
     complete = is_complete()
     return clean.agg(
         F.count("*").alias("rows_read"),

@@ -53,4 +53,4 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hand-over file, the required columns it lacks and the records it holds."""
-    return handover.file_verdicts(handover.open_files(read_dataset(spark, data_dir, "stage_files")))
+    return handover.file_checks(handover.open_files(read_dataset(spark, data_dir, "stage_files")))

@@ -55,7 +55,7 @@ progress AS (
     FROM (SELECT DISTINCT sensor_id FROM sensors WHERE parameter = 'pm10') s
     WHERE sensor_id IS NOT NULL
 ),
-judged AS (
+checked AS (
     SELECT *, EXISTS (FROM good g WHERE g.sensor_id = p.sensor_id AND page = done + 1) AS ended
     FROM progress p
 )
@@ -65,7 +65,7 @@ SELECT sensor_id,
        done::INT AS pages_done,
        CASE WHEN NOT ended THEN done + 1 END::INT AS next_page,
        requests - answers AS failed_responses
-FROM judged
+FROM checked
 """
 
 POLLUTANT_SUMMARY_SQL = f"""

@@ -42,7 +42,8 @@ def fault_scores(readings: DataFrame, stations: DataFrame, min_days: int = 30) -
         lower, median, upper = found or (0.0, 0.0, 0.0)
         spread = max((upper - lower) / _QUARTILES_PER_DEVIATION, SYMPTOMS[name])
         excesses[name] = F.greatest((sizes[name] - median) / spread, F.lit(0.0))
-    worst = F.greatest(*[F.struct(e.alias("by"), F.lit(n).alias("name")) for n, e in excesses.items()])
+    named = [F.struct(by.alias("by"), F.lit(name).alias("name")) for name, by in excesses.items()]
+    worst = F.greatest(*named)
     scored = sensors.withColumns(
         {
             "fault_score": F.sqrt(sum(excess * excess for excess in excesses.values())),
@@ -61,7 +62,7 @@ def symptoms(readings: DataFrame, stations: DataFrame, min_days: int = 30) -> Da
     - `invalid_share`: the share of its days without a plausible value.
 
     The others are those in its map cell and those in its wider region, and the milder of the two
-    verdicts counts: a faulty neighbour, or a town with its own seasons, then blames no one. A
+    findings counts: a faulty neighbour, or a town with its own seasons, then blames no one. A
     sensor alone in its cell needs a year to tell drift from seasons. Under `min_days`, drift and
     noise are null and the shares are taken of `min_days`.
     """
@@ -76,16 +77,16 @@ def symptoms(readings: DataFrame, stations: DataFrame, min_days: int = 30) -> Da
     has_year = (F.count_if(F.col("region_sensors") > 1) >= min_days) & (span >= DAYS_PER_YEAR)
     expected_jumps = [F.lit(0.0), *[_of_others("jump", area) for area in _AREAS]]
     noise = F.least(*[F.avg(F.abs(F.col("jump") - expected)) for expected in expected_jumps])
-    judged_days = F.greatest(F.count("*"), F.lit(min_days))
+    counted_days = F.greatest(F.count("*"), F.lit(min_days))
     return (
-        days.join(_area_totals(days).hint("shuffle_hash"), ["cell", "day"], "left")
+        days.join(_area_totals(days).hint("merge"), ["cell", "day"], "left")
         .groupBy("sensor_id", "location_id")
         .agg(
             F.count("*").alias("day_count"),
             F.when(has_peers | has_year, mildest * span).alias("drift"),
             F.when(F.count("jump") >= min_days, noise).alias("noise"),
-            (F.count_if(F.col("jump") == 0) / judged_days).alias("stuck_share"),
-            (F.count_if("invalid") / judged_days).alias("invalid_share"),
+            (F.count_if(F.col("jump") == 0) / counted_days).alias("stuck_share"),
+            (F.count_if("invalid") / counted_days).alias("invalid_share"),
         )
     )
 

@@ -22,7 +22,7 @@ from hazemill.sources.files import Folder
 from hazemill.standards import DAYS_PER_YEAR, TR_LIMIT, VALUE_CAP
 from hazemill.trends.stations import day_levels
 
-# Models learn from the dates before this one and are judged on the rest.
+# Models learn from the dates before this one and are tested on the rest.
 CUTOFF = date(2022, 10, 1)
 
 FEATURES = "month today before week lifetime weather season_sine season_cosine".split()

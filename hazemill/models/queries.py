@@ -14,7 +14,7 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exceedance_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of reaching the national limit a day ahead, on dates the model has not seen."""
+    """The risk of reaching the national limit a day ahead, on dates the model has not seen."""
     readings = read_dataset(spark, data_dir, "readings")
     return forecast.backtest_risks(readings, new_folder(spark, "risk-model"))
 

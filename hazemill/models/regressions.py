@@ -38,7 +38,7 @@ def city_trends(readings: DataFrame, min_days: int = 365) -> DataFrame:
 
 
 def calibrations(readings: DataFrame, min_days: int = 30) -> DataFrame:
-    """Per sensor, the line that best turns its day levels into those of its station's other sensors.
+    """Per sensor, the line that best maps its day levels to those of its station's other sensors.
 
     The mean of the others is the station's total less the sensor's own share, so the sensors of a
     hub are never paired with each other.

@@ -167,7 +167,7 @@ def krige(cells: DataFrame, variogram: Variogram) -> DataFrame:
         return nugget - sill * np.expm1(-np.linalg.norm(offsets, axis=-1) / range_km)
 
     def solve(offsets: np.ndarray, measured: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weights and standard errors of many rings. An unmeasured cell's equation gives it none."""
+        """Weights and standard errors of many rings; an unmeasured cell gets the weight 0."""
         system = np.zeros((len(offsets), _RING + 1, _RING + 1))
         both = measured[:, :, None] & measured[:, None, :]
         system[:, :-1, :-1] = both * semivariance(offsets[:, :, None] - offsets[:, None, :])

@@ -19,15 +19,15 @@ LINKS_PER_TASK = ("spark.hazemill.linksPerTask", "1000000")
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add `component` to rows that have a `node`: one node that stands for all it is linked with.
 
-    `links` holds undirected pairs of 64-bit `node` and `other_node`. Each pass contracts whatever
-    is connected inside a partition, and only the links between the contracted parts go on to the
+    `links` holds undirected pairs of 64-bit `node` and `other_node`. Each pass collapses whatever
+    is connected inside a partition, and only the links between the collapsed parts go on to the
     next. Partition `links` so that neighbours lie together, and the first pass does most of it.
     """
     limit = int(links.sparkSession.conf.get(*LINKS_PER_TASK))
     links = links.select("node", "other_node")
     passes = []
     for seed in count():
-        stars = materialize(_contract_partitions(links, limit, seed))
+        stars = materialize(_collapse_partitions(links, limit, seed))
         parents = materialize(
             stars.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
         )
@@ -67,14 +67,14 @@ def _links_between_parents(stars: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def _contract_partitions(links: DataFrame, limit: int, seed: int) -> DataFrame:
+def _collapse_partitions(links: DataFrame, limit: int, seed: int) -> DataFrame:
     """Give every node of a chunk of links the `root` of its part of that chunk.
 
     The root is the node of lowest `priority`, a hash that changes with `seed`. Since the order is
     random, the nodes shrink by a constant factor per pass even along a chain of ascending ids.
     """
 
-    def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def collapse(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         node, other, priority, other_priority = (
             column.to_numpy() for column in pa.Table.from_batches(chunk).columns
         )
@@ -92,19 +92,19 @@ def _contract_partitions(links: DataFrame, limit: int, seed: int) -> DataFrame:
             ends = ends[:, ends[0] != ends[1]]
         return pa.record_batch({"node": names, "root": names[roots], "priority": priorities[roots]})
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
             size += batch.num_rows
             if size >= limit:
-                yield contract(chunk)
+                yield collapse(chunk)
                 chunk, size = [], 0
         if size:
-            yield contract(chunk)
+            yield collapse(chunk)
 
     # The hash of one 64-bit number is a bijection, so distinct nodes have distinct priorities.
     priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in links.columns]
     return links.select("*", *priorities).mapInArrow(
-        contract_chunks, "node long, root long, priority long"
+        collapse_chunks, "node long, root long, priority long"
     )

@@ -117,7 +117,7 @@ def links_outside_crowds(points: DataFrame, radius_km: float) -> tuple[DataFrame
     neighbouring links can be kept together. Pass the crowded points, if any, to `links_in_crowds`.
     """
     link = ["node", "other_node", "hash(floor(latitude), floor(longitude)) AS region"]
-    placed = points.withColumns(cartesian()).select("node", *POSITION, cube(radius_km / 2).alias("cube"))
+    placed = points.withColumns(cartesian()).withColumn("cube", cube(radius_km / 2)).drop(*AXES)
     crowds = checkpoint(placed.groupBy("cube").count().filter(F.col("count") > CROWD_SIZE))
     if crowds.isEmpty():
         pairs = pairs_within(points, points, radius_km).filter("node < other_node")

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazemill.functions.evaluation import once
 from hazemill.operators.skew import split_heavy
 from hazemill.scratch import checkpoint
 
@@ -53,7 +54,7 @@ def far_from_median(
     """The rows more than `factor` median absolute deviations from their group's median.
 
     They come with `median_value` and `median_deviation`. Groups with fewer than `min_rows` rows
-    or without any deviation are not judged.
+    or without any deviation are not checked.
     """
 
     def deviation(value: Column) -> Column:
@@ -62,7 +63,7 @@ def far_from_median(
     def is_far(value: Column) -> Column:
         return deviation(value) > F.col("median_deviation") * factor
 
-    judged = (F.col("sample_count") >= min_rows) & (F.col("median_deviation") > 0)
+    checked = (F.col("sample_count") >= min_rows) & (F.col("median_deviation") > 0)
     output = [*rows.columns, "median_value", "median_deviation"]
     light, heavy = split_heavy(rows, keys)
 
@@ -73,7 +74,7 @@ def far_from_median(
         .agg(F.count("*").alias("sample_count"), F.collect_list(member).alias("_members"))
         .withColumn("median_value", _median_of(values))
         .withColumn("median_deviation", _median_of(F.transform(values, deviation)))
-        .filter(judged)
+        .filter(checked)
         .select("*", F.inline(F.filter("_members", lambda row: is_far(row[column]))))
         .select(*output)
     )
@@ -86,7 +87,7 @@ def far_from_median(
     centred = heavy.join(F.broadcast(medians.drop("sample_count")), "_group")
     deviations = centred.withColumn("_deviation", deviation(F.col(column)))
     scales = _quantiles_by_ranges(deviations, "_deviation", {"median_deviation": MEDIAN})
-    far = centred.join(F.broadcast(scales), "_group").filter(judged & is_far(F.col(column)))
+    far = centred.join(F.broadcast(scales), "_group").filter(checked & is_far(F.col(column)))
     return result.unionByName(far.select(*output))
 
 
@@ -100,8 +101,7 @@ def _pick(ascending: Column, quantile: Fraction) -> Column:
 
 
 def _median_of(values: Column) -> Column:
-    """A group's median, as a generator so that later filters reuse it instead of sorting again."""
-    return F.explode(F.array(_pick(F.sort_array(values), MEDIAN)))
+    return once(_pick(F.sort_array(values), MEDIAN))
 
 
 def _quantiles_by_ranges(
@@ -123,7 +123,7 @@ def _quantiles_by_ranges(
         .withColumn("_range", F.spark_partition_id())
     )
     group = Window.partitionBy("_group")
-    tallies = [F.sum(F.when(test, copies).otherwise(0)).alias(name) for name, test in counts.items()]
+    tallies = [F.sum(copies * test.cast("long")).alias(name) for name, test in counts.items()]
     within = [_position(quantile) - F.col("_before") for quantile in quantiles.values()]
     decisive = (
         histogram.groupBy("_group", "_range")

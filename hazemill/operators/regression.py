@@ -30,7 +30,7 @@ def least_squares(
         columns = [response if name == replaced else name for name in predictors]
         return F.expr(_determinant([[covariance(a, b) for b in columns] for a in predictors]))
 
-    slopes = {f"slope_{name}": F.try_divide(determinant(name), determinant()) for name in predictors}
+    slopes = {f"slope_{n}": F.try_divide(determinant(n), determinant()) for n in predictors}
     intercept = " - ".join([f"_mean_{response}", *[f"slope_{n} * _mean_{n}" for n in predictors]])
     residual = " - ".join([response, "intercept", *[f"slope_{n} * {n}" for n in predictors]])
     return (

@@ -18,7 +18,7 @@ _GRAIN = 2.0**-20
 
 
 def each_slot(template: str) -> Column:
-    """An array of the SQL expression `template`, with `{slot}` filled in for each date of a block."""
+    """An array of the SQL `template`, with `{slot}` filled in for each date of a block."""
     return F.expr(f"array({', '.join(template.format(slot=n) for n in range(BLOCK_DAYS))})")
 
 
@@ -31,7 +31,7 @@ def slot_totals() -> list[Column]:
 
 
 def to_blocks(readings: DataFrame, keys: Sequence[Column | str], aggregate: str) -> DataFrame:
-    """Per key and block, `days`: the SQL `aggregate` of each date's readings, null if it has none."""
+    """Per key and block, `days`: the SQL `aggregate` of each date's readings, or null."""
     number = F.unix_date(F.to_date("timestamp"))
     slot = F.pmod(number, BLOCK_DAYS)
     return (
@@ -53,7 +53,7 @@ def to_days(blocks: DataFrame, name: str) -> DataFrame:
 
 
 def daily_series(readings: DataFrame, keys: Sequence[str], aggregate: str, name: str) -> DataFrame:
-    """The keys, `day` and the day's `aggregate` as `name`, partitioned for windows over the keys."""
+    """The keys, `day` and its `aggregate` as `name`, partitioned for windows over the keys."""
     blocks = to_blocks(readings, keys, aggregate).repartition(*keys)
     return to_days(blocks, name).select(*keys, "day", name)
 
@@ -87,7 +87,7 @@ def _so_far(series: WindowSpec, dates_back: int) -> WindowSpec:
 
 
 def with_run(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `run`, a number that a group's days share exactly when no date between them is missing."""
+    """Add `run`, a number that a group's days share unless a date between them is missing."""
     return days.withColumn("run", F.unix_date("day") - F.row_number().over(in_order(*keys)))
 
 

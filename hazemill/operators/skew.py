@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringType, StructType
 
 from hazemill.scratch import checkpoint
 from hazemill.validation import require_choice
@@ -21,6 +21,9 @@ MAX_HEAVY_KEYS = 100_000
 # With this many probes, the size of a key at the limit is estimated to within about a tenth.
 _PROBES_PER_HEAVY_KEY = 100
 
+# Enough shards for hashing to deal them out evenly; more would only copy the other side more often.
+_SHARDS_PER_TASK = 4
+
 _WORD_BYTES = 8
 
 
@@ -39,9 +42,11 @@ def heavy_keys(
     are estimated, so that finding them shuffles next to nothing. They only decide which route the
     rows of a key take; every row is processed either way.
     """
-    limit = int(rows.sparkSession.conf.get(*ROWS_PER_KEY))
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(*ROWS_PER_KEY))
     limit = min(limit, rows_per_key or limit)
     fraction = min(1.0, _PROBES_PER_HEAVY_KEY / limit)
+    most = _SHARDS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
     heavy = checkpoint(
         rows.select(*keys)
         .sample(fraction, seed=0)
@@ -50,7 +55,7 @@ def heavy_keys(
         .filter("_shards > 1")
         .orderBy(F.desc("_shards"))
         .limit(MAX_HEAVY_KEYS)
-        .select(F.struct(*keys).alias("_key"), "_shards")
+        .select(F.struct(*keys).alias("_key"), F.least("_shards", F.lit(most)).alias("_shards"))
     )
     return None if heavy.isEmpty() else heavy
 
@@ -136,12 +141,13 @@ def _sharded(
 ) -> tuple[DataFrame, DataFrame]:
     """Add `salt` to both sides: 0 for light keys, and 1 to the number of shards for heavy ones.
 
-    The shard follows from the input partition, not from the row. That separates exact copies of
-    a row too, and a task that is run again after a failure salts its rows as it did before.
+    The shard follows from a row's plain columns and its input partition. That separates exact
+    copies too, and a task that is run again after a failure salts its rows as it did before.
     """
     listed = F.struct(*keys) == F.col("_key")
     shards = F.col("_shards")
-    one = F.coalesce(F.spark_partition_id() % shards + 1, F.lit(0))
+    plain = [field.name for field in split.schema if isinstance(field.dataType, AtomicType)]
+    one = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *plain), shards) + 1, F.lit(0))
     every = F.explode(F.coalesce(F.sequence(F.lit(1), shards), F.array(F.lit(0))))
     split, copied = (side.join(F.broadcast(heavy), listed, "left") for side in (split, copied))
     return (

@@ -63,15 +63,15 @@ def upsert_readings(spark: SparkSession, batch: Source, target: str) -> Outcome:
     rows, counts = read_batch(spark, batch)
     table = FactTable(spark, target)
     table.recover()
-    verdicts = checkpoint(_compared_with(table, rows))
-    changes = verdicts.filter("action <> 'unchanged'")
+    actions = checkpoint(_compared_with(table, rows))
+    changes = actions.filter("action <> 'unchanged'")
     touched = table.read(table.months_of(changes))
     kept = balanced_join(touched, changes.select(*SLOT, "action"), SLOT, "left")
     table.rewrite(kept.filter("action IS NULL").unionByName(changes, allowMissingColumns=True))
 
-    merged = balanced_join(table.read(), verdicts.select(*SLOT, "action"), SLOT, "left")
+    merged = balanced_join(table.read(), actions.select(*SLOT, "action"), SLOT, "left")
     merged = merged.select(*_WITHOUT_ID, F.coalesce("action", F.lit("kept")).alias("action"))
-    return finished(target, merged, **counts, **dict(verdicts.groupBy("action").count().collect()))
+    return finished(target, merged, **counts, **dict(actions.groupBy("action").count().collect()))
 
 
 def _compared_with(table: FactTable, batch: DataFrame) -> DataFrame:

@@ -186,7 +186,8 @@ GROUP BY ALL
 """
 
 ANALYSIS_REPORTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, {subject}::TEXT AS subject, {figure}::DOUBLE AS figure FROM ({sql})"
+    f"SELECT '{name}' AS report, {subject}::TEXT AS subject, {figure}::DOUBLE AS figure"
+    f" FROM ({sql})"
     for name, subject, figure, sql in [
         ("dirtiest_cities", "city", "avg_pm10", reports.DIRTIEST_CITIES_SQL),
         ("cleanest_cities", "city", "avg_pm10", reports.CLEANEST_CITIES_SQL),

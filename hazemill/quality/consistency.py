@@ -75,8 +75,8 @@ def catalog_problems(readings: DataFrame, sensors: DataFrame, stations: DataFram
         .when(~F.col("right_pollutant"), f"not_{POLLUTANT}")
         .when(F.isnull("station_known"), "unknown_station")
     )
-    judged = reported.select(*ids, problem.alias("problem"), "reading_count", "first_ts", "last_ts")
-    return judged.filter("problem IS NOT NULL")
+    found = reported.select(*ids, problem.alias("problem"), "reading_count", "first_ts", "last_ts")
+    return found.filter("problem IS NOT NULL")
 
 
 def reconcile_extract(daily: DataFrame, readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -37,7 +37,7 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor: how completely it reported, its longest outage and how long it has been silent."""
+    """Per sensor: how completely it reported, its longest outage and its current silence."""
     return sensor_health.coverage(read_dataset(spark, data_dir, "readings"))
 
 

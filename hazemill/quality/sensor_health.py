@@ -83,4 +83,5 @@ def spikes(readings: DataFrame, factor: float = 8.0, min_readings: int = 10) ->
     """Readings under the cap that lie over `factor` median deviations from their sensor's month."""
     used = readings.filter(F.expr(_ATTRIBUTABLE) & below_cap() & (F.col("value") != 0))
     used = used.select("id", "sensor_id", "timestamp", "value", month_of())
-    return far_from_median(used, ["sensor_id", "month"], "value", factor, min_readings).drop("month")
+    far = far_from_median(used, ["sensor_id", "month"], "value", factor, min_readings)
+    return far.drop("month")

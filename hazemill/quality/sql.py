@@ -16,8 +16,8 @@ GROUP BY ALL
 
 DAILY_SUMMARY_CHECKS_SQL = """
 WITH known AS (
-    SELECT sensor_id, location_id, date_utc, nullif(value, 'NaN') AS value,
-           nullif(avg, 'NaN') AS mean, nullif(min, 'NaN') AS low, nullif(max, 'NaN') AS high, std_dev
+    SELECT sensor_id, location_id, date_utc, std_dev, nullif(value, 'NaN') AS value,
+           nullif(avg, 'NaN') AS mean, nullif(min, 'NaN') AS low, nullif(max, 'NaN') AS high
     FROM daily_rows
 )
 SELECT sensor_id, location_id, date_utc, rule
@@ -35,7 +35,7 @@ WITH reported AS (
            max(timestamp) AS last_ts
     FROM readings GROUP BY ALL
 ),
-judged AS (
+checked AS (
     SELECT sensor_id, location_id,
            CASE WHEN sensor_id IS NULL OR location_id IS NULL THEN 'missing_id'
                 WHEN NOT EXISTS (FROM sensors WHERE sensor_id = r.sensor_id) THEN 'unknown_sensor'
@@ -51,7 +51,7 @@ judged AS (
            reading_count, first_ts, last_ts
     FROM reported r
 )
-FROM judged WHERE problem IS NOT NULL
+FROM checked WHERE problem IS NOT NULL
 """
 
 EXTRACT_RECONCILIATION_SQL = f"""

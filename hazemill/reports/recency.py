@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.names import city
 from hazemill.functions.times import duration
+from hazemill.functions.values import maxima
 from hazemill.operators.skew import narrowed
 from hazemill.schemas import CLOCK_TIME, TEXT
 from hazemill.scratch import checkpoint
@@ -71,9 +72,9 @@ def latest(readings: DataFrame, scope: str = "location") -> DataFrame:
 
 def _at_newest_time(readings: DataFrame, key: str) -> DataFrame:
     """Readings that include each key's newest, found without the sort that breaking ties takes."""
-    valued = readings.filter("value IS NOT NULL")
-    times = valued.groupBy(key).agg(F.max("timestamp").alias("timestamp"))
-    # An undated reading counts as newest, so all of those pass under one shared mark.
-    mark = F.when(F.isnull("timestamp"), 0).otherwise(F.xxhash64(key, "timestamp"))
-    wanted = checkpoint(times.select(F.explode(F.array(mark, F.lit(0))).alias("mark")))
-    return narrowed(valued.withColumn("mark", mark), wanted)
+    recency = F.expr("coalesce(timestamp, TIMESTAMP_NTZ'9999-12-31 23:59:59.999999')")
+    valued = readings.filter("value IS NOT NULL").withColumn("recency", recency)
+    # A hash is small to broadcast and matches null keys too; a collision only lets more rows in.
+    mark = F.xxhash64(key, "recency").alias("mark")
+    wanted = checkpoint(valued.groupBy(key).agg(*maxima("recency")).select(mark))
+    return narrowed(valued.select("*", mark), wanted)

@@ -88,7 +88,8 @@ class DatabaseTable:
     def _extent(self, spark: SparkSession) -> _Extent:
         figures = 'MIN("id") AS lowest, MAX("id") AS highest, COUNT(*) AS total'
         options = self._options(f"(SELECT {figures} FROM {self.table}) extent")
-        return _Extent(*[figure or 0 for figure in spark.read.format("jdbc").load(**options).first()])
+        found = spark.read.format("jdbc").load(**options).first()
+        return _Extent(*[figure or 0 for figure in found])
 
     def _options(self, relation: str | None = None) -> dict[str, str]:
         login = {"user": self.user, "password": self.password} if self.user else {}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
+from hazemill.functions.evaluation import once
 from hazemill.operators.skew import spread
 from hazemill.schemas import TEXT, record
 
@@ -40,10 +41,9 @@ def parse_responses(responses: DataFrame, result: StructType) -> DataFrame:
         .when(status != STATUS_OK, "error_status")
         .when(~good, "invalid_body")
     )
-    # A generator keeps later filters from being pushed below the parse, where they would repeat it.
     return (
         spread(responses)
-        .withColumn("parsed", F.explode(F.array(parsed)))
+        .withColumn("parsed", once(parsed))
         .withColumns(
             {
                 "body": F.when(~good, F.col("body")),

@@ -94,13 +94,13 @@ def _scan(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
 
 def _as_responses(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Files with one JSON body per line, in folders such as `sensor_id=7` that name the request."""
+    written = "unix_seconds(_metadata.file_modification_time)"
     lines = spark.read.text(folder).selectExpr(
         "*",
         "value AS body",
         "200 AS status",
         "xxhash64(_metadata.file_path, value) AS response_id",
-        """TIMESTAMP_NTZ'1970-01-01'
-        + make_dt_interval(0, 0, 0, unix_seconds(_metadata.file_modification_time)) AS fetched_at""",
+        f"TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, {written}) AS fetched_at",
     )
     if "page" in schema.names and "page" not in lines.columns:
         return lines.withColumn("page", F.lit(None))

@@ -58,7 +58,9 @@ def correlations(
     )
 
 
-def estimates(readings: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+def estimates(
+    readings: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM
+) -> DataFrame:
     """Each station's day level next to the mean of its neighbours', weighted by 1 / distance².
 
     Stations at one position form a site, whose levels are added up once per day. A station draws
@@ -91,7 +93,7 @@ def estimates(readings: DataFrame, stations: DataFrame, radius_km: float = NEIGH
     )
     own_weight = f"if(shared, pow({_CLOSEST_KM}, -2), 0)"
     return (
-        to_days(around.join(own.hint("shuffle_hash"), ["location_id", "block"]), "day_level")
+        to_days(around.join(own.hint("merge"), ["location_id", "block"]), "day_level")
         .selectExpr(
             "location_id",
             "day",

@@ -15,7 +15,7 @@ from hazemill.trends.stations import station_readings
 
 
 def networks(stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
-    """Each positioned station's network: all stations it reaches in steps of at most `radius_km`."""
+    """Each positioned station's network: all that it reaches in steps of up to `radius_km`."""
     nodes = station_nodes(stations)
     links, crowded = links_outside_crowds(nodes, radius_km)
     links = links.hint("rebalance", "region").drop("region")
@@ -87,7 +87,7 @@ def _same_day_links(hits: DataFrame, stations: DataFrame, radius_km: float) -> D
     pairs = checkpoint(pairs.withColumnsRenamed(as_stations))
     links = (
         balanced_join(hits, pairs, ["location_id"])
-        .join(as_other(hits, ["day"]).hint("shuffle_hash"), ["other_location_id", "day"])
+        .join(as_other(hits, ["day"]).hint("merge"), ["other_location_id", "day"])
         .hint("rebalance", "region")
         .select("node", "other_node")
     )

@@ -29,7 +29,7 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbour_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily level as its neighbours suggest it, to tell local from wide pollution."""
+    """Each station's daily level as its neighbours suggest it, which shows local pollution."""
     readings = read_dataset(spark, data_dir, "readings")
     return neighbours.estimates(readings, read_dataset(spark, data_dir, "stations"))
 

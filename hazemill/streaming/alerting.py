@@ -15,7 +15,7 @@ from hazemill.scratch import cached
 from hazemill.sources.tables import Source
 from hazemill.standards import LATE_HOURS, SILENCE_HOURS, TR_LIMIT, WHO_LIMIT, WINDOW_DAYS
 from hazemill.streaming.job import Flow, StreamJob
-from hazemill.streaming.loading import judge_deliveries
+from hazemill.streaming.loading import screen_deliveries
 from hazemill.streaming.tables import KeyedTable, StreamTable
 
 _FIGURES = {"tr_exceed_count": LONG, "who_exceed_count": LONG, "worst_value": DOUBLE}
@@ -58,7 +58,7 @@ class LiveAlerts(StreamJob):
         # A reading over the cap has no figures, but it still moves the end of the window.
         usable = below_cap()
         arrived = (
-            judge_deliveries(batch, self.sensors)
+            screen_deliveries(batch, self.sensors)
             .filter("reason IS NULL")
             .select(
                 city(),
@@ -103,8 +103,11 @@ class SlidingAlerts(StreamJob):
         )
         # Spark follows the slower of two watermarks. This one, which brings no rows, keeps a
         # reading that is dated in the future from making all punctual ones late.
-        arrivals = stream.select(_event_time(F.col("received_at")))
-        arrivals = arrivals.withWatermark("event_time", self._WATERMARK).filter("event_time IS NULL")
+        arrivals = (
+            stream.select(_event_time(F.col("received_at")))
+            .withWatermark("event_time", self._WATERMARK)
+            .filter("event_time IS NULL")
+        )
         first_date = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
         windows = (
             readings.withWatermark("event_time", self._WATERMARK)
@@ -191,7 +194,8 @@ class AlertChanges(StreamJob):
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("sensor_id").agg(*maxima("utc"), F.max_by("level", "utc").alias("level"))
+        level = F.max_by("level", "utc").alias("level")
+        return rows.groupBy("sensor_id").agg(*maxima("utc"), level)
 
 
 class SilentSensors(StreamJob):
@@ -218,8 +222,8 @@ class SilentSensors(StreamJob):
             F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
         )
         known = self.last_seen.read(before=batch_id)
-        with cached(spells):
-            history = spells.unionByName(known, allowMissingColumns=True)
+        with cached(spells.unionByName(known, allowMissingColumns=True)) as history:
+            known, spells = history.filter("day IS NULL"), history.filter("day IS NOT NULL")
             then, now = (rows.agg(F.max("last_seen")).scalar() for rows in (known, history))
             overdue_at = F.col("last_seen") + duration(hours=SILENCE_HOURS)
             published = F.isnull("resumed_at") & (overdue_at < then).eqNullSafe(True)

@@ -11,9 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hazemill.schemas import LIVE_FEED
+from hazemill.session import configured
 
 REPLAY_BATCHES = 3
 
+# Every partition of a stream's state costs files in every batch, so a replay takes only as many as
+# its input needs, up to the session's number.
+_ROWS_PER_PARTITION = 100_000
+_FEWEST_PARTITIONS = 4
+
+_STREAM_SETTINGS = {
+    # All results are published as they change, so a batch without data would have nothing to add.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Lets Spark merge the partitions of a small batch before it is cached and written.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Flow(NamedTuple):
     """A stream, and what stores each of its batches."""
@@ -46,25 +60,34 @@ class StreamJob(ABC):
         """What the job has published so far."""
 
     def start(
-        self, interval: str | None = None, files_per_batch: int | None = None
+        self,
+        interval: str | None = None,
+        files_per_batch: int | None = None,
+        partitions: int | None = None,
     ) -> list[StreamingQuery]:
-        """Run a batch every `interval`, such as `1 minute`, or else until nothing is waiting."""
+        """Run a batch every `interval`, such as `1 minute`, or else until nothing is waiting.
+
+        `partitions` overrides the session's number of shuffle partitions for this job alone.
+        """
         reader = self.spark.readStream.schema(self.source)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            flow.rows.writeStream.foreachBatch(flow.store)
-            .outputMode("update")
-            .option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, flow in self.flows(reader.parquet(self.landing)).items()
-        ]
-
-    def run(self, interval: str | None = None, files_per_batch: int | None = None) -> None:
-        """Start, and wait until all queries have ended or one of them has failed."""
-        queries = self.start(interval, files_per_batch)
+        sizing = {} if partitions is None else {_PARTITIONS: str(partitions)}
+        # A query takes its own copy of the session's settings when it starts.
+        with configured(self.spark, _STREAM_SETTINGS | sizing):
+            return [
+                flow.rows.writeStream.foreachBatch(flow.store)
+                .outputMode("update")
+                .option("checkpointLocation", f"{self.output}/checkpoints/{name}")
+                .trigger(**trigger)
+                .start()
+                for name, flow in self.flows(reader.parquet(self.landing)).items()
+            ]
+
+    def run(self, **options: str | int | None) -> None:
+        """`start` with the given options, and wait until all queries end or one of them fails."""
+        queries = self.start(**options)
         try:
             while not all([query.awaitTermination(1) for query in queries]):
                 continue
@@ -78,13 +101,15 @@ class StreamJob(ABC):
         The job is resumed from its checkpoint for each period.
         """
         arrival, kind = F.col(self.arrival), self.source[self.arrival].dataType
-        first, last = history.agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
+        first, last, size = history.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
+        if size == 0:
             return self.result()
+        needed = max(size // _ROWS_PER_PARTITION, _FEWEST_PARTITIONS)
+        partitions = min(needed, int(self.spark.conf.get(_PARTITIONS)))
         cuts = [first + (last - first) * step // batches for step in range(batches)]
         starts = [F.lit(str(cut)).cast(kind) for cut in cuts]
         periods = [(arrival >= start) & (arrival < end) for start, end in pairwise(starts)]
         for period in [*periods, arrival >= starts[-1]]:
             history.filter(period).write.mode("append").parquet(self.landing)
-            self.run()
+            self.run(partitions=partitions)
         return self.result()

@@ -38,6 +38,7 @@ DELIVERED_READINGS = record(
     value=DOUBLE,
     timestamp=CLOCK_TIME,
 )
+REFUSED_DELIVERIES = extended(LIVE_FEED, reason=TEXT)
 CURRENT_READINGS = record(
     sensor_id=LONG,
     timestamp=CLOCK_TIME,
@@ -54,9 +55,10 @@ STORED_PAGES = record(
     response_id=LONG,
     days=ArrayType(record(date_utc=TEXT, value=DOUBLE)),
 )
+FAILED_PAGES = extended(DAY_PAGES, failure=TEXT)
 
 
-def judge_deliveries(deliveries: DataFrame, sensors: Source) -> DataFrame:
+def screen_deliveries(deliveries: DataFrame, sensors: Source) -> DataFrame:
     """Deliveries with local `timestamp` and `location_name`, or the `reason` they are no readings.
 
     A delivery comes once per named catalog row of its sensor. A catalog given by its location is
@@ -79,7 +81,7 @@ class CleanLoad(StreamJob):
         super().__init__(spark, landing, output)
         self.sensors = sensors
         self.readings = StreamTable(spark, f"{output}/readings", DELIVERED_READINGS)
-        self.set_aside = StreamTable(spark, f"{output}/set_aside", extended(LIVE_FEED, reason=TEXT))
+        self.set_aside = StreamTable(spark, f"{output}/set_aside", REFUSED_DELIVERIES)
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         return {"load": Flow(stream, self._load)}
@@ -88,10 +90,10 @@ class CleanLoad(StreamJob):
         return self.readings.read()
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(judge_deliveries(batch, self.sensors)) as judged:
-            refused = judged.filter("reason IS NOT NULL").select(*self.set_aside.schema.names)
+        with cached(screen_deliveries(batch, self.sensors)) as screened:
+            refused = screened.filter("reason IS NOT NULL").select(*self.set_aside.schema.names)
             self.set_aside.append(refused.distinct(), batch_id)
-            self.readings.append(judged.filter("reason IS NULL"), batch_id)
+            self.readings.append(screened.filter("reason IS NULL"), batch_id)
 
 
 class FeedUpsert(StreamJob):
@@ -127,7 +129,7 @@ class DayPageLoad(StreamJob):
     def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
         super().__init__(spark, landing, output)
         self.pages = KeyedTable(spark, f"{output}/pages", STORED_PAGES, self._merge)
-        self.set_aside = StreamTable(spark, f"{output}/set_aside", extended(DAY_PAGES, failure=TEXT))
+        self.set_aside = StreamTable(spark, f"{output}/set_aside", FAILED_PAGES)
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         return {"load": Flow(stream, self._load)}
@@ -137,7 +139,9 @@ class DayPageLoad(StreamJob):
         return days.selectExpr("sensor_id", "page", "index + 1 AS position", "fetched_at", "day.*")
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        days = F.expr("transform(results, d -> struct(d.period.datetimeFrom.utc AS date_utc, d.value))")
+        days = F.expr(
+            "transform(results, day -> struct(day.period.datetimeFrom.utc AS date_utc, day.value))"
+        )
         with cached(parse_responses(batch, DAY_RESULT)) as parsed:
             self.set_aside.append(failed_responses(parsed), batch_id)
             self.pages.upsert(good_responses(parsed).withColumn("days", days), batch_id)
@@ -165,7 +169,8 @@ class LatestReadings(StreamJob):
         return {"latest": Flow(self._newest(stream), self.latest.upsert)}
 
     def result(self) -> DataFrame:
-        return self.latest.read().select("location_id", city(), "location_name", "value", "timestamp")
+        newest = self.latest.read()
+        return newest.select("location_id", city(), "location_name", "value", "timestamp")
 
     @staticmethod
     def _newest(readings: DataFrame) -> DataFrame:

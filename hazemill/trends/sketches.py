@@ -46,8 +46,8 @@ def activity_by_period(sketches: DataFrame) -> DataFrame:
     def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(column))
 
-    year, month = F.year("month"), F.month("month")
-    periods = [F.format_string("%04d-%02d", year, month), F.format_string("%04d", year), F.lit("all")]
+    first_date = F.col("month").cast("string")
+    periods = [first_date.substr(1, 7), first_date.substr(1, 4), F.lit("all")]
     return (
         sketches.withColumn("period", F.explode(F.array(*periods)))
         .groupBy("period")

@@ -98,7 +98,7 @@ def name_history(readings: DataFrame) -> DataFrame:
         F.expr("min(array_compact(days)[0]) AS opening_id"),
     )
     return (
-        to_days(blocks.join(last.hint("shuffle_hash"), ["location_id", "block"]), "id")
+        to_days(blocks.join(last.hint("merge"), ["location_id", "block"]), "id")
         # In a block with a single name, only the first day can start a period.
         .filter("id = if(names = 1, opening_id, last_ids[slot])")
         .withColumn("previous_name", F.lag("location_name").over(series))

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hazemill.session import session_builder
+from hazemill.session import configured, session_builder
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -46,5 +46,5 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["small", "large"])
 def any_size(request, spark) -> Iterator[None]:
     """Run a test once as it is, and once on the routes meant for very large inputs."""
-    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
+    with configured(spark, AS_IF_LARGE if request.param == "large" else {}):
         yield

@@ -1,8 +1,7 @@
 """Builders of small inputs, and comparisons of results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import cache
 
@@ -37,21 +36,6 @@ def stop(*_: object) -> None:
     raise Stopped
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def at(text: str | None) -> datetime | None:
     return datetime.fromisoformat(text) if text else None
 

@@ -36,8 +36,11 @@ def tiny_dir(spark):
 
 
 def run(command, **options):
-    pairs = [(f"--{name.replace('_', '-')}", *str(value).split()) for name, value in options.items()]
-    main([command, *[part for pair in pairs for part in pair]])
+    arguments = [command]
+    for name, value in options.items():
+        values = value if isinstance(value, list) else [value]
+        arguments += [f"--{name.replace('_', '-')}", *map(str, values)]
+    main(arguments)
 
 
 @pytest.mark.parametrize("command", [name for name in JOBS | ANALYSES if name not in TESTED_APART])
@@ -47,7 +50,10 @@ def test_every_command_runs_with_only_its_locations(tiny_dir, tmp_path, capsys,
         del tables["clean"]
     parameters = inspect.signature((JOBS | ANALYSES)[command]).parameters.values()
     required = [p.name for p in parameters if p.default is p.empty and p.name != "spark"]
-    places = {n: dataset_path(tiny_dir, tables[n]) if n in tables else tmp_path / n for n in required}
+    places = {
+        name: dataset_path(tiny_dir, tables[name]) if name in tables else tmp_path / name
+        for name in required
+    }
     run(command, **places | ({"kind": "cleanest"} if command == "rankings" else {}))
     assert "+--" in capsys.readouterr().out
 
@@ -61,8 +67,9 @@ def test_options_reach_the_report_and_pruning_changes_nothing(spark, tiny_dir, t
     assert_same_rows(spark.read.parquet(str(tmp_path / "alerts.parquet")), expected)
     assert json.loads(capsys.readouterr().out) == {"rows_written": expected.count()}
 
-    run("yearly-trend", readings=table, years="2017 2019", output=tmp_path / "trend.json")
-    assert [row.year for row in spark.read.json(str(tmp_path / "trend.json")).collect()] == [2017, 2019]
+    run("yearly-trend", readings=table, years=[2017, 2019], output=tmp_path / "trend.json")
+    trend = spark.read.json(str(tmp_path / "trend.json"))
+    assert [row.year for row in trend.collect()] == [2017, 2019]
 
 
 def test_a_refused_request_exits_with_its_reason(tiny_dir, capsys):
@@ -90,8 +97,8 @@ def test_a_folder_of_files_is_imported_by_each_files_header(spark, tmp_path):
     (tmp_path / "in" / "a.csv").write_text("sensor_id,location_name\n1,Van\n", encoding="utf-8-sig")
     (tmp_path / "in" / "b.csv").write_text('Location Name,Sensor Id\n"Kars\nKale",2.0\n')
     run("import-sensors", files=tmp_path / "in", output=tmp_path / "sensors.parquet")
-    found = spark.read.parquet(str(tmp_path / "sensors.parquet")).select("sensor_id", "location_name")
-    assert_same_rows(found, [(1, "Van"), (2, "Kars\nKale")])
+    found = spark.read.parquet(str(tmp_path / "sensors.parquet"))
+    assert_same_rows(found.select("sensor_id", "location_name"), [(1, "Van"), (2, "Kars\nKale")])
 
 
 @pytest.mark.parametrize("command", ["stream-alerts", "stream-upsert"])

@@ -99,7 +99,7 @@ def test_a_catalog_can_be_merged_onto_itself(spark, awkward_dir, tmp_path):
 
 
 def test_unreadable_dates_are_set_aside_or_stop_a_strict_run(spark, tmp_path):
-    daily, sensors, output = tmp_path / "daily.csv", tmp_path / "sensors.csv", tmp_path / "clean.csv"
+    daily, sensors, output = (tmp_path / f"{name}.csv" for name in ("daily", "sensors", "clean"))
     daily.write_text(
         "value,date_utc,sensor_id,location_id\n"
         "5,2022-01-14T21:00:00.75Z,1,9\n6,pending,1,9\nNaN,pending,1,9\n7,,1,9\n"
@@ -131,10 +131,15 @@ def test_an_import_accounts_for_every_file_and_record(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [load.replace_readings, load.append_readings, maintain.upsert_readings, maintain.backfill_readings],
+    [
+        load.replace_readings,
+        load.append_readings,
+        maintain.upsert_readings,
+        maintain.backfill_readings,
+    ],
 )
 def test_a_batch_without_required_columns_leaves_the_target_alone(spark, table, tmp_path, job):
-    (tmp_path / "short.csv").write_text("sensor_id,location_id,timestamp\n1,1,2022-01-01 00:00:00\n")
+    (tmp_path / "short.csv").write_text("sensor_id,location_id,timestamp\n1,1,2022-01-01\n")
     before = data_files(table.path)
     with pytest.raises(ValueError, match="location_name, value"):
         job(spark, str(tmp_path / "short.csv"), table.path)
@@ -163,7 +168,8 @@ def test_rows_that_the_database_cannot_hold_are_set_aside(spark, tmp_path):
     rejects = str(tmp_path / "rejects.parquet")
     outcome = load.load_into_database(spark, rows, scratch_table(spark), rejects)
     assert values(outcome.rows) == [1.0]
-    assert [outcome.counts[f"rows_{what}"] for what in ("dropped", "set_aside", "loaded")] == [1, 2, 1]
+    expected = {"rows_dropped": 1, "rows_set_aside": 2, "rows_loaded": 1}
+    assert expected.items() <= outcome.counts.items()
     reasons = {row.reason for row in spark.read.parquet(rejects).collect()}
     assert reasons == {"name_too_long", "infinite_value"}
 
@@ -230,7 +236,7 @@ def test_a_table_can_be_compacted_in_place(spark, table, batch):
     assert values(table.read()) == [10.0, 11.0, 12.0, 14.0, 15.0, 20.0, 99.0]
 
 
-def test_a_retried_batch_counts_once_in_the_city_summary(spark, table, batch, tmp_path, monkeypatch):
+def test_a_retried_batch_counts_once_in_the_summary(spark, table, batch, tmp_path, monkeypatch):
     summary = str(tmp_path / "city_days")
     maintain.build_city_days(spark, table.path, summary)
 
@@ -248,7 +254,11 @@ def test_a_retried_batch_counts_once_in_the_city_summary(spark, table, batch, tm
 
 @pytest.mark.parametrize(
     ("module", "stage", "finished"),
-    [(extract, "extract_sensors", 1), (extract, "clean_daily_rows", 3), (refresh, "replace_readings", 4)],
+    [
+        (extract, "extract_sensors", 1),
+        (extract, "clean_daily_rows", 3),
+        (refresh, "replace_readings", 4),
+    ],
 )
 def test_a_full_refresh_resumes_without_redoing_stages(
     spark, awkward_dir, tmp_path, monkeypatch, module, stage, finished
@@ -275,8 +285,8 @@ def test_a_full_refresh_of_other_inputs_starts_over(
 ):
     folders = str(tmp_path), str(tmp_path / "readings")
     for data_dir in (empty_dir, awkward_dir):
-        inputs = landed(data_dir)
-        outcome = refresh.refresh_from_responses(spark, *inputs, *folders, stage_format=stage_format)
+        places = [*landed(data_dir), *folders]
+        outcome = refresh.refresh_from_responses(spark, *places, stage_format=stage_format)
         assert_matches_sql(outcome.rows.drop("id"), REFRESHED_READINGS_SQL, data_dir)
 
 
@@ -294,8 +304,8 @@ def test_reports_are_published_in_order_and_replace_earlier_ones(
 ):
     output = tmp_path / "reports"
     publish.publish_reports(spark, table.path, str(output))
-    counts = publish.publish_reports(spark, dataset_path(awkward_dir, "readings"), str(output)).counts
+    outcome = publish.publish_reports(spark, dataset_path(awkward_dir, "readings"), str(output))
     for name in HEADLINES:
-        first_cells = [next(iter(record.values())) for record in csv_records(output / f"{name}.csv")]
-        assert len(first_cells) == counts[name] > 0
+        first_cells = [next(iter(row.values())) for row in csv_records(output / f"{name}.csv")]
+        assert len(first_cells) == outcome.counts[name] > 0
         assert first_cells == sorted(set(first_cells), key=lambda cell: float(cell or "inf"))

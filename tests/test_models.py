@@ -50,11 +50,11 @@ def with_previous_level(scored, readings):
 
 
 def test_city_trends_equal_a_direct_fit(spark, data_dir):
-    expected = []
-    for city, days in database(data_dir).sql(sql.CITY_DAY_LEVELS_SQL).df().groupby("city", dropna=False):
+    levels, expected = database(data_dir).sql(sql.CITY_DAY_LEVELS_SQL).df(), []
+    for city, days in levels.groupby("city", dropna=False):
         if len(days) >= 365:
             t = (days.day - datetime(2016, 1, 1)).dt.days.to_numpy() / 365.25
-            design = np.column_stack([np.ones(len(t)), t, np.sin(math.tau * t), np.cos(math.tau * t)])
+            design = np.column_stack([t**0, t, np.sin(math.tau * t), np.cos(math.tau * t)])
             (_, trend, *wave), [squares], *_ = np.linalg.lstsq(design, days.level)
             name = city if isinstance(city, str) else None
             expected.append((name, len(t), trend, math.hypot(*wave), math.sqrt(squares / len(t))))
@@ -69,13 +69,13 @@ def test_the_adjusted_trend_equals_a_fit_with_a_term_for_every_station(spark, da
     terms += [cells.location_id == station for station in set(cells.location_id)]
     effects = np.linalg.lstsq(np.column_stack(terms).astype(float), np.log(cells.level))[0]
     indexes = {2016: 1.0, **dict(zip(years, np.exp(effects)))}
-    expected = [(y, len(group), group.level.mean(), indexes[y]) for y, group in cells.groupby("year")]
+    expected = [(y, len(own), own.level.mean(), indexes[y]) for y, own in cells.groupby("year")]
     assert_same_rows(queries.network_adjusted_trend(spark, data_dir), expected)
 
 
 def test_the_adjusted_trend_has_only_years_connected_to_its_base(spark):
     cells = [(1, 2016, 10.0), (1, 2017, 20.0), (2, 2017, 90.0), (2, 2019, 45.0), (3, 2021, 5.0)]
-    rows = readings_of(spark, *[(n, n, "A", level, f"{year}-05-01") for n, year, level in cells] * 5)
+    rows = readings_of(spark, *[(n, n, "A", level, f"{y}-05-01") for n, y, level in cells] * 5)
     expected = [(2016, 1, 10.0, 1.0), (2017, 2, 55.0, 2.0), (2019, 1, 45.0, 1.0)]
     assert_same_rows(adjusted_trend(rows), expected)
     assert tuples(adjusted_trend(rows, base_year=2021)) == [(2021, 1, 5.0, 1.0)]
@@ -85,7 +85,7 @@ def test_the_adjusted_trend_has_only_years_connected_to_its_base(spark):
 def test_forecasts_beat_repeating_yesterday(spark, sample_dir):
     readings = read_dataset(spark, sample_dir, "readings")
     days = with_previous_level(queries.next_day_forecast(spark, sample_dir), readings)
-    error, baseline = (np.linalg.norm(days[name] - days.actual) for name in ("forecast", "day_level"))
+    error, baseline = (np.linalg.norm(days[n] - days.actual) for n in ("forecast", "day_level"))
     assert days.forecast.between(0, 1000).all()
     assert error <= 0.9 * baseline
 
@@ -166,7 +166,7 @@ def test_the_surface_recovers_a_hidden_field_across_the_180th_meridian(spark, tm
 
     found = {row[:3]: row[3:] for row in tuples(surface.surface(readings, stations, str(tmp_path)))}
     dates = [date(2022, 1, 1) + timedelta(n) for n in range(80)]
-    truths = {(*corners[n], day): field[n, d] for n in range(len(km)) for d, day in enumerate(dates)}
+    truths = {(*corners[cell], dates[day]): level for (cell, day), level in np.ndenumerate(field)}
     mapped = [key for key in truths if key in found]
     unmeasured = len(truths) - readings.count()
     assert 0.98 * unmeasured <= len(mapped) <= unmeasured

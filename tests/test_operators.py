@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from hazemill.operators.components import with_component
 from hazemill.operators.ordering import numbered
-from hazemill.operators.proximity import links_in_crowds, links_outside_crowds, nearest, pairs_within
+from hazemill.operators.proximity import (
+    links_in_crowds,
+    links_outside_crowds,
+    nearest,
+    pairs_within,
+)
 from hazemill.operators.quantiles import exact_quantiles
 from hazemill.operators.series import in_order, trailing_mean
 from hazemill.operators.skew import BROADCAST_BYTES, balanced_join, fits_broadcast, heavy_keys
 from hazemill.schemas import DATE, DOUBLE, LONG, record
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings, tuples
+from hazemill.session import configured
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, tuples
 
 POINTS = record(node=LONG, latitude=DOUBLE, longitude=DOUBLE)
 
@@ -48,12 +54,12 @@ def points():
     patches += [(10, 20, 0, 150), (10, 20, 1e-7, 40), (10, 20.2, 0.2, 40)]
     patches += [(0, 180, 0.1, 60), (89.95, 0, 0.05, 20), (89.95, 170, 0.05, 20), (-40, 0, 5, 20)]
     spots = [
-        (latitude + rng.uniform(-size, size), (longitude + rng.uniform(-size, size) + 180) % 360 - 180)
+        (latitude + rng.uniform(-size, size), longitude + rng.uniform(-size, size))
         for latitude, longitude, size, count in patches
         for _ in range(count)
     ]
     rng.shuffle(spots)
-    return [(node, *spot) for node, spot in enumerate(spots)]
+    return [(node, north, (east + 180) % 360 - 180) for node, (north, east) in enumerate(spots)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -68,8 +74,9 @@ def test_a_balanced_join_equals_a_plain_one(spark, any_size, how):
 def test_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark):
     left = spark.range(0, 6000, 1, 24).selectExpr("if(id % 3 = 0, id, 1) AS key")
     right = spark.range(6000).selectExpr("id AS key")
-    with settings(spark, AS_IF_LARGE):
-        sizes = balanced_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    with configured(spark, AS_IF_LARGE):
+        joined = balanced_join(left, right, ["key"])
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert sum(size for _, size in sizes) == 6000
     assert max(size for _, size in sizes) < 2000
 
@@ -84,7 +91,7 @@ def test_heavy_keys_are_found_among_very_many_light_ones(spark):
 def test_the_size_of_a_broadcast_includes_nested_text(spark):
     nested = spark.range(10).selectExpr("map(id, array(struct(repeat('x', 1000)))) AS payload")
     for limit, fits in [("20000", True), ("10000", False)]:
-        with settings(spark, {BROADCAST_BYTES[0]: limit}):
+        with configured(spark, {BROADCAST_BYTES[0]: limit}):
             assert fits_broadcast(nested) is fits
 
 

@@ -2,7 +2,7 @@
 
 import csv
 import io
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from hypothesis import given, settings
@@ -60,14 +60,17 @@ def test_other_spellings_of_dates_are_unreadable(spark):
 
 
 OFFSETS = st.integers(-14 * 60, 14 * 60).map(lambda minutes: timezone(timedelta(minutes=minutes)))
-INSTANTS = st.datetimes(datetime(1990, 1, 1), datetime(2035, 1, 1), timezones=OFFSETS | st.just(UTC))
+INSTANTS = st.datetimes(datetime(1990, 1, 1), datetime(2035, 1, 1), timezones=OFFSETS)
 
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(INSTANTS, min_size=30, max_size=60))
 def test_dates_agree_with_the_standard_library(spark, instants):
     zone = ZoneInfo("Europe/Istanbul")
-    expected = {t.isoformat(): t.astimezone(zone).replace(tzinfo=None, microsecond=0) for t in instants}
+    expected = {
+        instant.isoformat(): instant.astimezone(zone).replace(tzinfo=None, microsecond=0)
+        for instant in instants
+    }
     assert evaluate(spark, local_time, expected) == expected
 
 

@@ -73,7 +73,7 @@ def test_a_city_of_zeros_is_first_among_the_dirtiest_and_last_among_the_cleanest
 
 
 def test_a_zero_counts_as_a_sample(readings):
-    assert [row.city for row in rankings(readings, "dirtiest", min_samples=4).collect()] == ["Ankara"]
+    assert tuples(rankings(readings, "dirtiest", min_samples=4).select("city")) == [("Ankara",)]
 
 
 def test_recent_rankings_include_the_first_day_of_their_window(readings):

@@ -19,11 +19,11 @@ from hazemill.schemas import (
     TEXT,
     record,
 )
+from hazemill.session import configured
 from hazemill.sources.database import DatabaseTable, scratch_table
 from hazemill.sources.fact_table import FactTable, read_readings
 from hazemill.sources.responses import parse_responses
 from hazemill.sources.tables import read_back, read_table, write_table
-from tests import support
 from tests.support import AWKWARD_TEXT, assert_same_rows, at, frame, readings_of, tuples
 
 CLEAN = [(1, 2, "Van - Kale", at("2022-03-13 02:30"), 7.5), (3, 4, "", at("2016-01-01"), -0.1)]
@@ -112,7 +112,7 @@ def test_readers_open_only_the_months_they_need(spark, tmp_path):
 
 def test_a_full_load_replaces_all_months_whatever_the_session_prefers(spark, tmp_path):
     table = FactTable(spark, str(tmp_path / "readings"))
-    with support.settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table.replace(frame(spark, CLEAN, CLEAN_ROWS))
         table.replace(frame(spark, CLEAN[:1], CLEAN_ROWS))
     assert tuples(table.read().select(*CLEAN_ROWS.names)) == CLEAN[:1]

@@ -144,7 +144,11 @@ def test_a_reading_from_the_future_makes_no_other_late(deliver):
 def test_sliding_windows_let_go_of_past_days(spark, tmp_path):
     job = job_of(SlidingAlerts, spark, tmp_path)
     days = [START + timedelta(days=n) for n in range(200)]
-    land(job, [(n, day + timedelta(days=1), 1, 1, str(day), 60.0) for n, day in enumerate(days)])
+    rows = [(n, day + timedelta(days=1), 1, 1, str(day), 60.0) for n, day in enumerate(days)]
+    land(job, rows[:-1])
+    job.run(partitions=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    land(job, rows[-1:])
     queries = job.start()
     for query in queries:
         query.awaitTermination()
