@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.ingest import catalogs, crawl, handover, measurements
-from hazemill.schemas import DAY_RESULT, DETAIL_RESULT, STATION_RESULT
+from hazemill.schemas import DAY_VALUE, DETAIL_RESULT, STATION_RESULT
 from hazemill.sources.responses import parse_responses
 from hazemill.sources.tables import read_dataset
 
@@ -24,19 +24,19 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.request_outcomes(
         parse_responses(read_dataset(spark, data_dir, "station_pages"), STATION_RESULT),
         parse_responses(read_dataset(spark, data_dir, "station_details"), DETAIL_RESULT),
-        parse_responses(read_dataset(spark, data_dir, "day_pages"), DAY_RESULT),
+        parse_responses(read_dataset(spark, data_dir, "day_pages"), DAY_VALUE),
     )
 
 
 def crawl_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every PM10 sensor, whether its day pages are complete and where fetching resumes."""
-    pages = parse_responses(read_dataset(spark, data_dir, "day_pages"), DAY_RESULT)
+    pages = parse_responses(read_dataset(spark, data_dir, "day_pages"), DAY_VALUE)
     return crawl.resume_plan(pages, read_dataset(spark, data_dir, "sensors"))
 
 
 def pollutant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed days of every pollutant, summarised by parameter and units."""
-    pages = parse_responses(read_dataset(spark, data_dir, "day_pages"), DAY_RESULT)
+    pages = parse_responses(read_dataset(spark, data_dir, "day_pages"), DAY_VALUE)
     return measurements.summarize_pollutants(pages, read_dataset(spark, data_dir, "sensors"))
 
 

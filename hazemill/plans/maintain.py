@@ -10,8 +10,8 @@ from hazemill.functions.times import month_of
 from hazemill.operators.skew import balanced_join
 from hazemill.plans.load import read_batch
 from hazemill.plans.outcome import Outcome, finished
-from hazemill.schemas import READINGS
-from hazemill.scratch import checkpoint, materialize
+from hazemill.schemas import FLAG, LONG, READINGS, extended
+from hazemill.scratch import checkpoint
 from hazemill.sources.fact_table import FactTable, read_readings
 from hazemill.sources.monthly_table import MonthlyTable
 from hazemill.sources.tables import Source
@@ -22,6 +22,9 @@ SLOT = ["sensor_id", "timestamp"]
 CONTENT = ["value", "location_id", "location_name"]
 _WITHOUT_ID = READINGS.names[1:]
 
+# A compacted table is still a fact table; its readers pass over the two extra columns.
+COMPACTED_READINGS = extended(READINGS, copies=LONG, conflicting=FLAG)
+
 
 def last_loaded(readings: DataFrame) -> DataFrame:
     """The last loaded reading per sensor and time, with its `copies` and if they are `conflicting`.
@@ -37,19 +40,17 @@ def last_loaded(readings: DataFrame) -> DataFrame:
             (~F.min("value").eqNullSafe(F.max("value"))).alias("conflicting"),
         )
         .select(*SLOT, "last.*", "copies", "conflicting")
-        .select(*READINGS.names, "copies", "conflicting")
+        .select(*COMPACTED_READINGS.names)
     )
 
 
 def compact_readings(spark: SparkSession, readings: str, target: str) -> Outcome:
     """Write the fact table without its repeated readings, to a new location or onto itself."""
-    table = FactTable(spark, target)
+    table = MonthlyTable(spark, target, COMPACTED_READINGS, "timestamp")
     table.recover()
-    compacted = materialize(last_loaded(read_readings(spark, readings)))
-    if table.is_at(readings):
-        table.rewrite(compacted)
-    else:
-        table.replace(compacted)
+    store = table.rewrite if table.is_at(readings) else table.replace
+    store(last_loaded(read_readings(spark, readings)))
+    compacted = table.read()
     kept, removed = compacted.selectExpr("count(*)", "coalesce(sum(copies - 1), 0)").first()
     return finished(target, compacted, rows_kept=kept, rows_removed=removed)
 

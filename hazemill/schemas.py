@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -17,6 +18,7 @@ LONG = LongType()
 INT = IntegerType()
 DOUBLE = DoubleType()
 TEXT = StringType()
+FLAG = BooleanType()
 DATE = DateType()
 CLOCK_TIME = TimestampNTZType()
 
@@ -59,6 +61,8 @@ DAY_RESULT = record(
     period=record(datetimeFrom=record(utc=TEXT)),
     summary=record(avg=DOUBLE, max=DOUBLE, min=DOUBLE, sd=DOUBLE),
 )
+# Enough of a day for jobs that only count or average; the parser skips over the rest.
+DAY_VALUE = record(value=DOUBLE)
 
 # The stages from the catalogs to the fact table.
 STATIONS = record(id=LONG, name=TEXT, city=TEXT, timezone=TEXT, latitude=DOUBLE, longitude=DOUBLE)

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemill.schemas import READINGS
+from hazemill.schemas import READINGS, TEXT
 from hazemill.scratch import new_folder
 from hazemill.session import is_local
 from hazemill.sources.files import Folder
@@ -16,6 +16,12 @@ from hazemill.validation import require_between
 NAME_LENGTH = 100
 BATCH_SIZE = 5_000
 _LOAD_ATTEMPTS = 3
+_TYPES = f"location_name VARCHAR({NAME_LENGTH})"
+
+# Derby measures text in UTF-16 units, of which a character can take two. It would also shift clock
+# times by the zone of the JVM, so they go into its timestamp column as text and come out in parts.
+_DERBY_TYPES = f"location_name VARCHAR({NAME_LENGTH * 2}), timestamp TIMESTAMP"
+_TIME_PARTS = ("year", "month", "day", "hour", "minute", "second")
 
 # Session setting: a database that all executors reach, in which queries may create tables.
 SCRATCH_URL = "spark.hazemill.scratchDatabaseUrl"
@@ -29,7 +35,10 @@ class _Extent(NamedTuple):
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """Connection settings of a table of readings. `connections` bounds the load on the server."""
+    """Connection settings of a table of readings. `connections` bounds the load on the server.
+
+    A server needs a login, given either here or in the URL.
+    """
 
     url: str = field(repr=False)
     table: str
@@ -38,7 +47,8 @@ class DatabaseTable:
     connections: int = 8
 
     def __post_init__(self) -> None:
-        needed = ["url", "table"] + (["user", "password"] if self.user or self.password else [])
+        needs_login = bool(self.url) and not self.is_derby and "user=" not in self.url
+        needed = ["url", "table"] + (["user", "password"] if needs_login else [])
         missing = [name for name in needed if not getattr(self, name)]
         if missing:
             raise ValueError(f"missing connection settings: {', '.join(missing)}")
@@ -69,18 +79,24 @@ class DatabaseTable:
         """Scan the table in ranges of ids. Filters and column choices reach the database."""
         lowest, highest, _ = self._extent(spark)
         ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
-        return spark.read.format("jdbc").load(**self._options(), partitionColumn="id", **ranges)
+        reader = spark.read.format("jdbc").options(partitionColumn="id", **ranges)
+        if not self.is_derby:
+            return reader.load(**self._options())
+        parts = ", ".join(f'{part}("timestamp") AS "{part}"' for part in _TIME_PARTS)
+        rows = reader.load(**self._options(f"(SELECT t.*, {parts} FROM {self.table} t) parted"))
+        clock = F.make_timestamp_ntz(*_TIME_PARTS)
+        return rows.withColumn("timestamp", clock).select(*READINGS.names)
 
     def _insert(self, rows: DataFrame, first_id: int, append: bool, batch_size: int) -> None:
-        # Derby measures text in UTF-16 units, and a character can take two of them.
-        width = NAME_LENGTH * 2 if self.is_derby else NAME_LENGTH
+        if self.is_derby:
+            rows = rows.withColumn("timestamp", F.col("timestamp").cast(TEXT))
         (
             rows.repartition(self.connections)
             .withColumn("id", F.monotonically_increasing_id() + first_id)
             .select(*READINGS.names)
             .write.format("jdbc")
             .options(**self._options(), batchsize=batch_size)
-            .option("createTableColumnTypes", f"location_name VARCHAR({width})")
+            .option("createTableColumnTypes", _DERBY_TYPES if self.is_derby else _TYPES)
             .mode("append" if append else "overwrite")
             .save()
         )
@@ -92,7 +108,7 @@ class DatabaseTable:
         return _Extent(*[figure or 0 for figure in found])
 
     def _options(self, relation: str | None = None) -> dict[str, str]:
-        login = {"user": self.user, "password": self.password} if self.user else {}
+        login = {"user": self.user, "password": self.password} if self.password else {}
         return {
             "url": self.url,
             "dbtable": relation or self.table,

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.schemas import LONG, READINGS, record
-from hazemill.sources.files import Folder
 from hazemill.sources.monthly_table import UNDATED, MonthlyTable
 from hazemill.sources.tables import CATALOG_PREFIX, read_table
 
@@ -33,10 +32,6 @@ class FactTable(MonthlyTable):
         """Whether a row got its id from the last write through this object."""
         return F.col("id") >= self._first_fresh_id
 
-    def is_at(self, location: str) -> bool:
-        is_path = not location.startswith(CATALOG_PREFIX)
-        return is_path and Folder(self.spark, location).address() == self._folder.address()
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Ids are drawn after the last shuffle, so no retried task can repeat another's."""
         if "id" not in rows.columns:

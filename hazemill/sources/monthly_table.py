@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hazemill.schemas import INT, extended
 from hazemill.sources.files import Folder, is_data
-from hazemill.sources.tables import read_parquet, require_replaceable
+from hazemill.sources.tables import CATALOG_PREFIX, read_parquet, require_replaceable
 
 PARTITION = "year_month"
 UNDATED = 0
@@ -36,6 +36,10 @@ class MonthlyTable:
         names = filter(is_data, self._folder.names())
         return self._folder.exists() and all(name.startswith(f"{PARTITION}=") for name in names)
 
+    def is_at(self, location: str) -> bool:
+        is_path = not location.startswith(CATALOG_PREFIX)
+        return is_path and Folder(self.spark, location).address() == self._folder.address()
+
     def months(self) -> list[int]:
         """The stored months in ascending order, as numbers such as 202203."""
         parts = (name.partition("=") for name in self._folder.names())

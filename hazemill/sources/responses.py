@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from hazemill.functions.evaluation import once
 from hazemill.operators.skew import spread
-from hazemill.schemas import TEXT, record
+from hazemill.schemas import FLAG, TEXT, record
 
 STATUS_OK = 200
 STATUS_RATE_LIMITED = 429
@@ -29,7 +29,7 @@ def parse_responses(responses: DataFrame, result: StructType) -> DataFrame:
     # the body is an error too.
     enveloped = F.concat(F.lit('{"pages":['), "body", F.lit('],"closed":true}'))
     pages = ArrayType(record(results=ArrayType(result)))
-    envelope = record(pages=pages, closed=BooleanType(), corrupt=TEXT)
+    envelope = record(pages=pages, closed=FLAG, corrupt=TEXT)
     status = F.col("status")
     parsed = F.when(status == STATUS_OK, F.from_json(enveloped, envelope, _STRICT_JSON))
     good = F.expr(

@@ -131,6 +131,20 @@ def test_a_database_table_is_recreated_or_appended_to(spark):
     assert both.select("id").distinct().count() == 4
 
 
+def test_clock_times_pass_through_a_database_whatever_the_zone_of_the_jvm(spark):
+    times = ["2022-10-30 00:00", "2022-10-30 02:30:00.000001", "2022-03-27 02:30", "2022-06-01"]
+    rows = [(1, 1, "Van", at(time), 1.0) for time in times]
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        database = scratch_table(spark)
+        database.write(frame(spark, rows, CLEAN_ROWS))
+        assert_same_rows(database.read(spark).select(*CLEAN_ROWS.names), rows)
+    finally:
+        zones.setDefault(usual)
+
+
 def test_a_database_load_is_redone_if_a_task_inserted_twice(spark, monkeypatch):
     insert, attempts = DatabaseTable._insert, []
 
@@ -151,7 +165,9 @@ def test_missing_connection_settings_are_named_and_secrets_are_not_shown():
     url = "jdbc:postgresql://db.invalid/air"
     with pytest.raises(ValueError, match="url, table"):
         DatabaseTable("", "")
-    with pytest.raises(ValueError, match="password"):
+    with pytest.raises(ValueError, match="user, password"):
+        DatabaseTable(url, "readings")
+    with pytest.raises(ValueError, match=": password"):
         DatabaseTable(url, "readings", user="loader")
     assert "not-a-secret" not in repr(DatabaseTable(url, "readings", "loader", "not-a-secret"))
 
