@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--interval", help="keep running, such as every '1 minute'")
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--partitions", type=int, help="shuffle and state partitions")
+            command.add_argument("--export", help="folder to write the result to at the end")
     return parser
 
 
@@ -80,15 +81,19 @@ def _run(spark: SparkSession, options: dict[str, Any]) -> None:
     result = function(*[_argument(spark, function, parameter, options) for parameter in parameters])
     if name in STREAMS:
         result.run(**{key: options[key] for key in ("interval", "files_per_batch", "partitions")})
-        result = result.result()
+        _deliver(result.result(), options["export"], options["show"])
     elif name in JOBS:
         print(json.dumps(result.counts))
-        result = result.rows
-    elif options["output"]:
-        print(json.dumps({"rows_written": write_table(result, options["output"])}))
-        return
-    if options["show"]:
-        result.show(options["show"], truncate=False)
+        _deliver(result.rows, None, options["show"])
+    else:
+        _deliver(result, options["output"], options["show"])
+
+
+def _deliver(rows: DataFrame, location: str | None, shown: int) -> None:
+    if location:
+        print(json.dumps({"rows_written": write_table(rows, location)}))
+    elif shown:
+        rows.show(shown, truncate=False)
 
 
 def _argument(

@@ -1,20 +1,48 @@
 """Runs that chain several jobs."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hazemill.plans import extract
 from hazemill.plans.load import replace_readings
 from hazemill.plans.outcome import Outcome, finished, log
 from hazemill.reports.alerts import alerts
+from hazemill.schemas import CLEAN_ROWS, DAILY_ROWS, SENSORS, STATIONS
 from hazemill.sources.fact_table import FactTable, read_readings
 from hazemill.sources.files import Folder
-from hazemill.sources.tables import version_of
+from hazemill.sources.tables import Source, read_back, version_of
 from hazemill.standards import LOCAL_ZONE, POLLUTANT, WINDOW_DAYS
 from hazemill.validation import require_choice
 
 STAGE_FORMATS = ("parquet", "csv")
+_RECEIPT = "_receipt"
+
+
+class _ResumableRun:
+    """Steps that are skipped as long as each has a receipt from a run with the same `identity`.
+
+    A receipt lies inside the folder that it vouches for, so overwriting the folder voids it.
+    """
+
+    def __init__(self, spark: SparkSession, identity: list[str]) -> None:
+        self.counts: dict[str, int] = {}
+        self._spark = spark
+        self._identity = identity
+        self._resuming = True
+
+    def step(self, name: str, output: str, job: Callable[[], Outcome]) -> None:
+        folder = Folder(self._spark, output)
+        receipt = folder.read_json(_RECEIPT) if self._resuming else None
+        self._resuming = receipt is not None and receipt["run"] == self._identity
+        if self._resuming:
+            log.info("%s: already finished", output)
+        else:
+            receipt = {"run": self._identity, "counts": job().counts}
+            folder.write_json(_RECEIPT, receipt)
+        self.counts |= {f"{name}_{what}": number for what, number in receipt["counts"].items()}
 
 
 def refresh_from_responses(
@@ -34,36 +62,22 @@ def refresh_from_responses(
     same inputs and settings continues at the first stage without a receipt.
     """
     require_choice("stage_format", stage_format, STAGE_FORMATS)
-    stations, sensors, daily, clean = (
-        f"{work}/{name}.{stage_format}" for name in ("stations", "sensors", "daily", "clean")
-    )
-    # A receipt lies inside the folder that it vouches for, so overwriting the folder voids it.
-    stages: list[tuple[str, str, Callable[[], Outcome]]] = [
-        ("stations", stations, lambda: extract.extract_stations(spark, station_pages, stations)),
-        (
-            "sensors",
-            sensors,
-            lambda: extract.extract_sensors(spark, stations, station_details, sensors),
-        ),
-        ("daily", daily, lambda: extract.extract_days(spark, sensors, day_pages, daily, pollutant)),
-        ("clean", clean, lambda: extract.clean_daily_rows(spark, daily, sensors, clean, zone)),
-        ("load", target, lambda: replace_readings(spark, clean, target)),
-    ]
     inputs = [version_of(spark, source) for source in (station_pages, station_details, day_pages)]
-    run = [*inputs, work, pollutant, zone]
-
-    counts, resuming = {}, True
-    for name, output, job in stages:
-        folder = Folder(spark, output)
-        receipt = folder.read_json("_receipt") if resuming else None
-        resuming = receipt is not None and receipt["run"] == run
-        if resuming:
-            log.info("%s: already finished", output)
-        else:
-            receipt = {"run": run, "counts": job().counts}
-            folder.write_json("_receipt", receipt)
-        counts.update({f"{name}_{what}": number for what, number in receipt["counts"].items()})
-    return finished(target, FactTable(spark, target).read(), **counts)
+    run = _ResumableRun(spark, [*inputs, work, pollutant, zone])
+
+    def stage(name: str, schema: StructType, job: Callable, *sources: Source) -> DataFrame:
+        output = f"{work}/{name}.{stage_format}"
+        run.step(name, output, partial(job, spark, *sources, output))
+        return read_back(spark, output, schema)
+
+    extract_days = partial(extract.extract_days, pollutant=pollutant)
+    clean_days = partial(extract.clean_daily_rows, zone=zone)
+    stations = stage("stations", STATIONS, extract.extract_stations, station_pages)
+    sensors = stage("sensors", SENSORS, extract.extract_sensors, stations, station_details)
+    daily = stage("daily", DAILY_ROWS, extract_days, sensors, day_pages)
+    clean = stage("clean", CLEAN_ROWS, clean_days, daily, sensors)
+    run.step("load", target, partial(replace_readings, spark, clean, target))
+    return finished(target, FactTable(spark, target).read(), **run.counts)
 
 
 def run_daily(

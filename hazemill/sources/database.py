@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemill.schemas import READINGS, TEXT
+from hazemill.functions.times import to_local
+from hazemill.schemas import CLOCK_TIME, READINGS, TEXT
 from hazemill.scratch import new_folder
 from hazemill.session import is_local
 from hazemill.sources.files import Folder
@@ -19,9 +20,12 @@ _LOAD_ATTEMPTS = 3
 _TYPES = f"location_name VARCHAR({NAME_LENGTH})"
 
 # Derby measures text in UTF-16 units, of which a character can take two. It would also shift clock
-# times by the zone of the JVM, so they go into its timestamp column as text and come out in parts.
+# times by the zone of the JVM, so they travel to and from its timestamp column as text.
 _DERBY_TYPES = f"location_name VARCHAR({NAME_LENGTH * 2}), timestamp TIMESTAMP"
-_TIME_PARTS = ("year", "month", "day", "hour", "minute", "second")
+_DERBY_COLUMNS = """
+    "id", "sensor_id", "location_id", "location_name", "value",
+    CAST("timestamp" AS VARCHAR(29)) AS "timestamp"
+"""
 
 # Session setting: a database that all executors reach, in which queries may create tables.
 SCRATCH_URL = "spark.hazemill.scratchDatabaseUrl"
@@ -68,7 +72,7 @@ class DatabaseTable:
         require_between("batch_size", batch_size, 1, 1_000_000)
         spark = rows.sparkSession
         before = self._extent(spark) if append else _Extent(0, 0, 0)
-        expected = before.rows + rows.count()
+        expected = before.rows + _count_storable(rows)
         for _ in range(1 if append else _LOAD_ATTEMPTS):
             self._insert(rows, before.highest + 1, append, batch_size)
             if self._extent(spark).rows == expected:
@@ -79,13 +83,10 @@ class DatabaseTable:
         """Scan the table in ranges of ids. Filters and column choices reach the database."""
         lowest, highest, _ = self._extent(spark)
         ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
-        reader = spark.read.format("jdbc").options(partitionColumn="id", **ranges)
-        if not self.is_derby:
-            return reader.load(**self._options())
-        parts = ", ".join(f'{part}("timestamp") AS "{part}"' for part in _TIME_PARTS)
-        rows = reader.load(**self._options(f"(SELECT t.*, {parts} FROM {self.table} t) parted"))
-        clock = F.make_timestamp_ntz(*_TIME_PARTS)
-        return rows.withColumn("timestamp", clock).select(*READINGS.names)
+        relation = f"(SELECT {_DERBY_COLUMNS} FROM {self.table}) texts" if self.is_derby else None
+        reader = spark.read.format("jdbc").options(**self._options(relation), **ranges)
+        rows = reader.load(partitionColumn="id")
+        return rows.withColumn("timestamp", F.col("timestamp").cast(CLOCK_TIME))
 
     def _insert(self, rows: DataFrame, first_id: int, append: bool, batch_size: int) -> None:
         if self.is_derby:
@@ -118,6 +119,16 @@ class DatabaseTable:
         }
 
 
+def _count_storable(rows: DataFrame) -> int:
+    """Count rows, refusing times in an hour that the JVM's zone skips, which JDBC would move."""
+    zone = rows.sparkSession._jvm.java.time.ZoneId.systemDefault().getId()
+    carried = to_local(F.convert_timezone(F.lit(zone), F.lit("UTC"), "timestamp"), zone)
+    total, moved = rows.agg(F.count("*"), F.count_if(carried != F.col("timestamp"))).first()
+    if moved:
+        raise ValueError(f"{moved} times do not exist in {zone}; run with -Duser.timezone=UTC")
+    return total
+
+
 def scratch_table(spark: SparkSession) -> DatabaseTable:
     """A new table in the session's scratch database, or else in a new embedded one.
 

@@ -22,6 +22,10 @@ CATALOG_PREFIX = "table:"
 BODIES_PREFIX = "bodies:"
 _FORMATS = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json"}
 
+# Session setting, with its default: whether quoted CSV cells may span lines. Without that, Spark
+# can split one large file over many tasks.
+CSV_LINE_BREAKS = ("spark.hazemill.csvLineBreaks", "true")
+
 # Quotes are doubled inside quotes, a backslash is an ordinary character and spaces are kept.
 _CSV_DIALECT = {
     "header": True,
@@ -87,8 +91,11 @@ def _scan(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     if file_format == "parquet":
         return spark.read.parquet(location)
     if file_format == "json":
-        return spark.read.schema(schema).json(location, mode="FAILFAST")
-    cells = spark.read.options(**_CSV_READING).csv(location)
+        # Under a declared schema an absent field would pass for a column of nulls.
+        absent = set(schema.names) - set(spark.read.json(location).columns)
+        return spark.read.schema(schema).json(location, mode="FAILFAST").drop(*absent)
+    line_breaks = spark.conf.get(*CSV_LINE_BREAKS)
+    cells = spark.read.options(**_CSV_READING).csv(location, multiLine=line_breaks)
     return cells.select(*[unless_missing(cells[f"`{name}`"]).alias(name) for name in cells.columns])
 
 
@@ -132,7 +139,7 @@ def write_table(rows: DataFrame, location: str) -> int:
     """
     require_replaceable(location, rows, "part-")
     file_format = _named_format(location) or "csv"
-    options = _CSV_WRITING if file_format == "csv" else {}
+    options = {"csv": _CSV_WRITING, "json": {"ignoreNullFields": False}}.get(file_format, {})
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     counted.write.save(location, file_format, "overwrite", **options)

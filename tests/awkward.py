@@ -148,7 +148,8 @@ class _Maker:
                 for sensor, home in self.placements
                 if home == station
             ]
-            names = {"name": self.pick(NAMES), "locality": self.pick(NAMES)}
+            name = self.pick(NAMES)
+            names = {"name": name if response % 2 else "NA", "locality": self.pick(NAMES)}
             result = self.gappy(id=station, **names, country={"code": "NA"}, sensors=sensors)
             yield response, station, *self.answer([result] * self.sometimes(1, [0, 2], 0.2))
 

@@ -32,7 +32,7 @@ class Stopped(Exception):
     """Stands for a job being killed at the point where it is raised."""
 
 
-def stop(*_: object) -> None:
+def stop(*_arguments: object, **_options: object) -> None:
     raise Stopped
 
 

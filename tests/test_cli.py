@@ -108,3 +108,6 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, tiny_dir, tmp_path,
     catalog = {"sensors": dataset_path(tiny_dir, "sensors")} if needs_catalog else {}
     run(command, landing=tmp_path / "landing", output=tmp_path / "output", **catalog)
     assert "|2023-01-" in capsys.readouterr().out
+    folders = {name: tmp_path / name for name in ("landing", "output", "export")}
+    run(command, **folders, **catalog)
+    assert json.loads(capsys.readouterr().out)["rows_written"] > 0

@@ -23,7 +23,7 @@ from hazemill.session import configured
 from hazemill.sources.database import DatabaseTable, scratch_table
 from hazemill.sources.fact_table import FactTable, read_readings
 from hazemill.sources.responses import parse_responses
-from hazemill.sources.tables import read_back, read_table, write_table
+from hazemill.sources.tables import CSV_LINE_BREAKS, read_back, read_table, write_table
 from tests.support import AWKWARD_TEXT, assert_same_rows, at, frame, readings_of, tuples
 
 CLEAN = [(1, 2, "Van - Kale", at("2022-03-13 02:30"), 7.5), (3, 4, "", at("2016-01-01"), -0.1)]
@@ -64,6 +64,24 @@ def test_the_format_of_a_folder_without_suffix_is_found(spark, tmp_path, file_fo
     assert tuples(read_table(spark, location, CLEAN_ROWS)) == CLEAN[:1]
 
 
+def test_json_lines_that_lack_a_field_are_refused(spark, tmp_path):
+    location = str(tmp_path / "batch.json")
+    write_table(frame(spark, CLEAN, CLEAN_ROWS).drop("value"), location)
+    with pytest.raises(ValueError, match="lacks required columns: value"):
+        read_table(spark, location, CLEAN_ROWS)
+
+
+def test_a_large_csv_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "sensors.csv"
+    path.write_text("\n".join(["sensor_id", *map(str, range(5000))]), encoding="utf-8-sig")
+    small_splits = {CSV_LINE_BREAKS[0]: "false", "spark.sql.files.maxPartitionBytes": "4k"}
+    with configured(spark, small_splits):
+        ids = read_table(spark, str(path), SENSORS, ["sensor_id"])
+        placed = tuples(ids.selectExpr("sensor_id", "spark_partition_id()"))
+    assert sorted(sensor for sensor, _ in placed) == list(range(5000))
+    assert len({task for _, task in placed}) > 4
+
+
 def test_only_an_earlier_output_that_is_not_being_read_is_overwritten(spark, tmp_path):
     rows, output = frame(spark, CLEAN, CLEAN_ROWS), str(tmp_path / "my rows.parquet")
     table = FactTable(spark, str(tmp_path / "readings"))
@@ -131,16 +149,19 @@ def test_a_database_table_is_recreated_or_appended_to(spark):
     assert both.select("id").distinct().count() == 4
 
 
-def test_clock_times_pass_through_a_database_whatever_the_zone_of_the_jvm(spark):
-    times = ["2022-10-30 00:00", "2022-10-30 02:30:00.000001", "2022-03-27 02:30", "2022-06-01"]
-    rows = [(1, 1, "Van", at(time), 1.0) for time in times]
-    zones = spark._jvm.java.util.TimeZone
+def test_the_zone_of_the_jvm_never_moves_a_time_in_a_database(spark):
+    times = ["2022-10-30 00:00", "2022-10-30 02:30:00.000001", "2022-06-01", "2022-03-27 02:30"]
+    *existing, skipped = [(1, 1, "Van", at(time), 1.0) for time in times]
+    database, zones = scratch_table(spark), spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
     try:
-        database = scratch_table(spark)
-        database.write(frame(spark, rows, CLEAN_ROWS))
-        assert_same_rows(database.read(spark).select(*CLEAN_ROWS.names), rows)
+        for zone, rows in {"UTC": [*existing, skipped], "Europe/Berlin": existing}.items():
+            zones.setDefault(zones.getTimeZone(zone))
+            database.write(frame(spark, rows, CLEAN_ROWS))
+            assert_same_rows(database.read(spark).select(*CLEAN_ROWS.names), rows)
+        with pytest.raises(ValueError, match="do not exist in Europe/Berlin"):
+            database.write(frame(spark, [skipped], CLEAN_ROWS))
+        assert database.read(spark).count() == len(existing)
     finally:
         zones.setDefault(usual)
 
