@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import grid_index
-from hazemill.functions.values import plausible, sums
+from hazemill.functions.names import city
+from hazemill.functions.times import month_of
+from hazemill.functions.values import maxima, plausible, sums
 from hazemill.operators.ordering import numbered
 from hazemill.operators.series import in_order, to_blocks, to_days
 from hazemill.operators.skew import balanced_join
 from hazemill.scratch import checkpoint, materialize
 from hazemill.spatial.positions import CELL_DEGREES, station_positions
-from hazemill.standards import DAYS_PER_YEAR
 
 # Each symptom with the least spread that a fleet is taken to have, so that in a flawless fleet a
 # trifle does not look alarming.
@@ -23,7 +24,12 @@ SYMPTOMS = {"drift": 0.05, "noise": 0.02, "stuck_share": 0.01, "invalid_share":
 # How many spreads above normal a symptom must be for it to be named.
 NOTABLE = 4.0
 
-_AREAS = {"cell": CELL_DEGREES, "region": 8 * CELL_DEGREES}
+# A sensor is compared with its town, the part of its city in one map cell, and with its region.
+_AREAS = ("town", "region")
+_REGION_DEGREES = 8 * CELL_DEGREES
+
+_DAYS_FOR_GAP = 7
+_MONTHS_FOR_DRIFT = 3
 _QUARTILES_PER_DEVIATION = 1.349
 
 
@@ -56,37 +62,61 @@ def fault_scores(readings: DataFrame, stations: DataFrame, min_days: int = 30) -
 def symptoms(readings: DataFrame, stations: DataFrame, min_days: int = 30) -> DataFrame:
     """Per sensor, its latest station, its `day_count` and four symptoms.
 
-    - `drift`: by how much its log level rose against the others' from its first day to its last.
+    - `drift`: by how much its log level rose against the others' from its first month to its last.
     - `noise`: its mean jump from day to day, in log units, that the others do not share.
     - `stuck_share`: the share of its days on which it repeated the level of the day before.
     - `invalid_share`: the share of its days without a plausible value.
 
-    The others are those in its map cell and those in its wider region, and the milder of the two
+    The others are those in its town and those in its wider region, and the milder of the two
     findings counts: a faulty neighbour, or a town with its own seasons, then blames no one. A
-    sensor alone in its cell needs a year to tell drift from seasons. Under `min_days`, drift and
-    noise are null and the shares are taken of `min_days`.
+    sensor alone in its town is compared with its region in like months of different years. Drift
+    and noise are null without enough to compare, and shares are taken of `min_days` at least.
     """
-    days = materialize(_sensor_days(readings, stations))
-    date = F.unix_date("day")
-    span = F.max(date) - F.min(date)
-    trends = [
-        F.regr_slope(F.col("anomaly") - _of_others("anomaly", area), date) for area in _AREAS
-    ]
+    months = _sensor_months(materialize(_sensor_days(readings, stations)))
+    compared = F.when(F.isnotnull("region_gap"), F.col("date"))
+    like_months = Window.partitionBy("sensor_id", F.month("month"))
+
+    trends = [F.regr_slope(f"{area}_gap", "date") for area in _AREAS]
     mildest = F.greatest(F.least(*trends), F.least(F.greatest(*trends), F.lit(0.0)))
-    has_peers = F.count_if(F.col("cell_sensors") > 1) >= min_days
-    has_year = (F.count_if(F.col("region_sensors") > 1) >= min_days) & (span >= DAYS_PER_YEAR)
-    expected_jumps = [F.lit(0.0), *[_of_others("jump", area) for area in _AREAS]]
-    noise = F.least(*[F.avg(F.abs(F.col("jump") - expected)) for expected in expected_jumps])
-    counted_days = F.greatest(F.count("*"), F.lit(min_days))
+    has_peers = F.count("town_gap") >= _MONTHS_FOR_DRIFT
+    has_years = F.count_if(F.col("across_years") > 0) >= _MONTHS_FOR_DRIFT
+    daily = F.when(has_peers, mildest).when(has_years, F.regr_slope("region_gap", "across_years"))
+    unshared = F.least(F.sum("jumps"), *[F.sum(f"{area}_jumps") for area in _AREAS])
+    counted_days = F.greatest(F.sum("day_count"), F.lit(min_days))
     return (
-        days.join(_area_totals(days).hint("merge"), ["cell", "day"], "left")
+        months.withColumn("across_years", compared - F.avg(compared).over(like_months))
         .groupBy("sensor_id", "location_id")
+        .agg(
+            *sums("day_count"),
+            (daily * (F.max("date") - F.min("date"))).alias("drift"),
+            F.when(F.sum("steps") >= min_days, unshared / F.sum("steps")).alias("noise"),
+            (F.sum("stuck_days") / counted_days).alias("stuck_share"),
+            (F.sum("invalid_days") / counted_days).alias("invalid_share"),
+        )
+    )
+
+
+def _sensor_months(days: DataFrame) -> DataFrame:
+    """Per sensor and month: counts of days, its mean gap to each area, and its unshared jumps."""
+    jump, against_areas = F.col("jump"), []
+    for area in _AREAS:
+        gap = F.col("anomaly") - _of_others("anomaly", area)
+        unshared = jump - F.coalesce(_of_others("jump", area), F.lit(0.0))
+        against_areas += [
+            F.when(F.count(gap) >= _DAYS_FOR_GAP, F.avg(gap)).alias(f"{area}_gap"),
+            F.sum(F.abs(unshared)).alias(f"{area}_jumps"),
+        ]
+    return (
+        days.join(_area_totals(days).hint("merge"), ["town", "day"], "left")
+        .groupBy("sensor_id", "location_id", month_of("day"))
         .agg(
             F.count("*").alias("day_count"),
-            F.when(has_peers | has_year, mildest * span).alias("drift"),
-            F.when(F.count("jump") >= min_days, noise).alias("noise"),
-            (F.count_if(F.col("jump") == 0) / counted_days).alias("stuck_share"),
-            (F.count_if("invalid") / counted_days).alias("invalid_share"),
+            F.avg(F.unix_date("day")).alias("date"),
+            F.count(jump).alias("steps"),
+            F.sum(F.abs(jump)).alias("jumps"),
+            F.count_if(jump == 0).alias("stuck_days"),
+            F.count_if("invalid").alias("invalid_days"),
+            *against_areas,
         )
     )
 
@@ -104,17 +134,8 @@ def _sensor_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
     jump = F.when(follows, level - F.lag(level).over(series))
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        to_days(blocks.join(_sensor_positions(readings, stations), "sensor_id", "left"), "value")
-        .select(
-            "sensor_id",
-            "location_id",
-            "day",
-            F.ln("value").alias("level"),
-            *[
-                F.xxhash64(grid_index("latitude", size), grid_index("longitude", size)).alias(area)
-                for area, size in _AREAS.items()
-            ],
-        )
+        to_days(blocks.join(_sensor_areas(readings, stations), "sensor_id"), "value")
+        .select("sensor_id", "location_id", *_AREAS, "day", F.ln("value").alias("level"))
         .withColumns(
             {
                 "invalid": level.isNull(),
@@ -126,31 +147,40 @@ def _sensor_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _sensor_positions(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The station that each sensor last reported from, and its position."""
+def _sensor_areas(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The station that each sensor last reported from, and numbers for its town and region."""
+    newest = F.struct(F.isnotnull("location_id"), F.isnotnull("city"), "id")
     homes = checkpoint(
-        readings.filter("location_id IS NOT NULL")
+        readings.groupBy("sensor_id", "location_id", city())
+        .agg(*maxima("id"))
         .groupBy("sensor_id")
-        .agg(F.max_by("location_id", "id").alias("location_id"))
+        .agg(F.max_by(F.struct("location_id", "city"), newest).alias("home"))
+        .select("sensor_id", "home.*")
+    )
+
+    def square(degrees: float) -> list[Column]:
+        return [grid_index("latitude", degrees), grid_index("longitude", degrees)]
+
+    return balanced_join(homes, station_positions(stations), ["location_id"], "left").select(
+        "sensor_id",
+        "location_id",
+        F.xxhash64(*square(CELL_DEGREES), "city").alias("town"),
+        F.xxhash64(*square(_REGION_DEGREES)).alias("region"),
     )
-    return balanced_join(homes, station_positions(stations), ["location_id"], "left")
 
 
 def _area_totals(days: DataFrame) -> DataFrame:
-    """Per cell and day, the count and sums of the sensors in it and in its region of 64 cells."""
-    figures = ["sensors", "jump", "anomaly"]
-    cells = (
+    """Per town and day, the count and sums of the sensors in it and in its region."""
+    figures = {"sensors": F.count("*"), "jump": F.sum("jump"), "anomaly": F.sum("anomaly")}
+    towns = (
         days.filter("jump IS NOT NULL")
-        .groupBy("region", "cell", "day")
-        .agg(F.count("*").alias("sensors"), *sums("jump", "anomaly"))
+        .groupBy("region", "town", "day")
+        .agg(*[figure.alias(f"town_{name}") for name, figure in figures.items()])
     )
-    region = Window.partitionBy("region", "day")
-    return cells.select(
-        "cell",
-        "day",
-        *[F.col(name).alias(f"cell_{name}") for name in figures],
-        *[F.sum(name).over(region).alias(f"region_{name}") for name in figures],
+    regions = towns.groupBy("region", "day").agg(
+        *[F.sum(f"town_{name}").alias(f"region_{name}") for name in figures]
     )
+    return towns.join(regions, ["region", "day"]).drop("region")
 
 
 def _of_others(name: str, area: str) -> Column:

@@ -1,17 +1,18 @@
 """A daily map of levels, with their uncertainty, for places without a station.
 
-The method is ordinary kriging of log levels. Stations are first averaged per map cell and day, and
-a cell draws on the ring of eight cells around it. No system of equations therefore grows with the
-number of stations, however they crowd.
+The method is ordinary kriging of log levels. Stations are first averaged per map cell and day. A
+cell draws on the ring of eight cells around it and, for what those leave open, on the mean of its
+wider region. No system of equations therefore grows with the number of stations.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import AXES, cartesian, grid_index
@@ -23,9 +24,10 @@ from hazemill.spatial.positions import CELL_DEGREES, station_positions
 from hazemill.trends.stations import level_blocks
 
 _RING = 8
+_REGION_CELLS = 16
 _LAG_KM = 2.0
 _RANGES_KM = np.geomspace(1.0, 1000.0, 61)
-_LEAST_NUGGET = 1e-4
+_NUGGET_SHARES = np.linspace(0.01, 1.0, 100)
 
 # Nine in ten normal errors lie within this many standard deviations.
 _NINETY_PERCENT = 1.6449
@@ -43,6 +45,9 @@ class Variogram:
     sill: float = 0.5
     range_km: float = 25.0
 
+    def at(self, km: np.ndarray) -> np.ndarray:
+        return self.nugget - self.sill * np.expm1(-km / self.range_km)
+
 
 def surface(
     readings: DataFrame, stations: DataFrame, model_path: str, cell_degrees: float = CELL_DEGREES
@@ -73,40 +78,47 @@ def neighbourhoods(readings: DataFrame, stations: DataFrame, cell_degrees: float
     """Per cell and block of days: its centre, its `own` observation and those `around` it.
 
     An observation has the mean log level of a cell's stations for each of the `days`, and lies at
-    the mean of their positions.
+    the mean of their positions. `region_days` is the mean of the `region_cells` observations in
+    the cell's region.
     """
     half_turn = round(180 / cell_degrees)
     if half_turn < 2 or not math.isclose(half_turn * cell_degrees, 180):
         raise ValueError(f"cell_degrees must divide 180 into equal parts; got {cell_degrees}")
-    wrapped = f"pmod({{}} + {half_turn}, {2 * half_turn}) - {half_turn}"
-    places = (
-        station_positions(stations)
-        .withColumns(cartesian())
-        .withColumn("row", grid_index("latitude", cell_degrees))
-        .withColumn("col", grid_index("longitude", cell_degrees))
-        .withColumn("col", F.expr(wrapped.format("col")))
+
+    def wrapped(column: Column) -> Column:
+        return F.pmod(column + half_turn, 2 * half_turn) - half_turn
+
+    row, col = grid_index("latitude", cell_degrees), wrapped(grid_index("longitude", cell_degrees))
+    observed = materialize(
+        level_blocks(readings)
+        .join(station_positions(stations), "location_id")
+        .groupBy(row.alias("row"), col.alias("col"), "block")
+        .agg(
+            each_slot("float(avg(ln(days[{slot}])))").alias("days"),
+            *[F.avg(position).alias(axis) for axis, position in cartesian().items()],
+        )
+    )
+    region = F.array(*[F.floor(F.col(index) / _REGION_CELLS) for index in ("row", "col")])
+    regions = observed.groupBy(region.alias("region"), "block").agg(
+        each_slot("float(avg(days[{slot}]))").alias("region_days"),
+        F.count("*").alias("region_cells"),
     )
     steps = F.explode(F.lit([-1, 0, 1]))
     is_own = F.expr("north = 0 AND east = 0")
     observation = F.struct(*AXES, "days")
     return (
-        level_blocks(readings)
-        .join(places, "location_id")
-        .groupBy("row", "col", "block")
-        .agg(
-            each_slot("float(avg(ln(days[{slot}])))").alias("days"),
-            *[F.avg(axis).alias(axis) for axis in AXES],
-        )
-        .withColumn("north", steps)
+        observed.withColumn("north", steps)
         .withColumn("east", steps)
-        .withColumns({"row": F.expr("row + north"), "col": F.expr(wrapped.format("col + east"))})
-        # Nine rows at most meet in a group, so combining them before the shuffle would not pay.
-        .repartition("row", "col", "block")
-        .groupBy("row", "col", "block")
+        .withColumns({"row": F.expr("row + north"), "col": wrapped(F.expr("col + east"))})
+        .withColumn("region", region)
+        # A region has a fixed number of cells, and this one shuffle serves the join as well.
+        .repartition("region", "block")
+        .groupBy("region", "block", "row", "col")
         .agg(
             F.first(F.when(is_own, observation), ignorenulls=True).alias("own"),
             F.collect_list(F.when(~is_own, observation)).alias("around"),
         )
+        .join(regions, ["region", "block"], "left")
         .selectExpr(
             f"row * {cell_degrees}D AS cell_lat",
             f"col * {cell_degrees}D AS cell_lon",
@@ -115,90 +127,96 @@ def neighbourhoods(readings: DataFrame, stations: DataFrame, cell_degrees: float
             "block",
             "own",
             "around",
+            f"coalesce(region_days, array_repeat(float(NULL), {BLOCK_DAYS})) AS region_days",
+            "coalesce(region_cells, 1) AS region_cells",
         )
         .filter("size(around) > 0 AND abs(latitude) <= 90")
     )
 
 
 def fit_variogram(cells: DataFrame) -> Variogram:
-    """Fit the model to the same-day differences between adjacent measured cells.
+    """Fit the model to the same-day differences between measured cells.
 
-    Spark averages them by distance, into as many lags as a ring is wide. For each trial range the
-    best nugget and sill are a weighted linear fit, and the range with the least error wins.
+    The variance of cells around their region's mean gives its height. The differences between
+    adjacent cells, which Spark averages into as many lags as a ring is wide, give its shape.
     """
+    measured = cells.filter("own IS NOT NULL").withColumn("days", F.col("own.days"))
+    scatter = "pow(level - region_days[slot], 2) * try_divide(region_cells, region_cells - 1)"
+    height = to_days(measured, "level").agg(F.avg(F.expr(scatter))).first()[0]
+
     squares = " + ".join(f"pow(own.{axis} - other.{axis}, 2)" for axis in AXES)
-    pairs = (
-        cells.filter("own IS NOT NULL")
-        .select("block", "own", F.explode("around").alias("other"))
-        .selectExpr("block", "own.days", "other.days AS other_days", f"sqrt({squares}) AS km")
-    )
+    pairs = measured.withColumn("other", F.explode("around"))
     lags = (
-        to_days(pairs, "level")
-        .selectExpr("km", "pow(level - other_days[slot], 2) / 2 AS semivariance")
+        to_days(pairs.withColumn("km", F.sqrt(F.expr(squares))), "level")
+        .selectExpr("km", "pow(level - other.days[slot], 2) / 2 AS semivariance")
         .filter("semivariance IS NOT NULL")
         .groupBy(F.floor(F.col("km") / _LAG_KM))
-        .agg(F.avg("km"), F.avg("semivariance"), F.sqrt(F.count("*")))
+        .agg(F.avg("km"), F.avg("semivariance"), F.count("*"))
         .collect()
     )
-    if not lags:
+    if not lags or not height:
         return Variogram()
     _, km, semivariance, weight = np.array(sorted(lags), dtype=float).T
-
-    def trial(range_km: float) -> tuple[float, Variogram]:
-        design = np.column_stack([weight, weight * -np.expm1(-km / range_km)])
-        best = np.linalg.lstsq(design, weight * semivariance, rcond=None)[0]
-        best = np.maximum(best, [_LEAST_NUGGET, 0.0])
-        error = np.linalg.norm(design @ best - weight * semivariance)
-        return error, Variogram(*best.tolist(), float(range_km))
-
-    return min(map(trial, _RANGES_KM), key=lambda found: found[0])[1]
+    trials = (
+        Variogram(height * share, height * (1 - share), range_km)
+        for share, range_km in product(_NUGGET_SHARES.tolist(), _RANGES_KM.tolist())
+    )
+    return min(trials, key=lambda trial: weight @ (trial.at(km) - semivariance) ** 2)
 
 
 def krige(cells: DataFrame, variogram: Variogram) -> DataFrame:
-    """Replace the observations `around` each position by its log level for the `days`.
+    """Replace each position's observations by its log level for the `days`, and their `errors`.
 
-    `errors` holds their standard errors. Kriging weights depend only on which cells of the ring
-    were measured, so the days of a block that agree on that share one solved system.
+    Kriging weights depend only on which observations there are, so the days of a block that agree
+    on that share one solved system.
     """
-    nugget, sill, range_km = variogram.nugget, variogram.sill, variogram.range_km
-    kept = [name for name in cells.columns if name != "around"]
-
-    def semivariance(offsets: np.ndarray) -> np.ndarray:
-        return nugget - sill * np.expm1(-np.linalg.norm(offsets, axis=-1) / range_km)
-
-    def solve(offsets: np.ndarray, measured: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weights and standard errors of many rings; an unmeasured cell gets the weight 0."""
-        system = np.zeros((len(offsets), _RING + 1, _RING + 1))
-        both = measured[:, :, None] & measured[:, None, :]
-        system[:, :-1, :-1] = both * semivariance(offsets[:, :, None] - offsets[:, None, :])
-        system[:, range(_RING), range(_RING)] = ~measured
-        system[:, :-1, -1] = system[:, -1, :-1] = measured
-        wanted = np.column_stack([measured * semivariance(offsets), np.ones(len(offsets))])
+    sill, variance, range_km = variogram.sill, variogram.nugget + variogram.sill, variogram.range_km
+    kept = ["cell_lat", "cell_lon", "block", "own"]
+    sources = _RING + 1
+
+    def covariance(offsets: np.ndarray) -> np.ndarray:
+        return sill * np.exp(-np.linalg.norm(offsets, axis=-1) / range_km)
+
+    def solve(offsets: np.ndarray, region_cells: np.ndarray, known: np.ndarray) -> tuple:
+        """Weights of the ring and the region, which are 0 where not `known`, and the error."""
+        ring = known[:, :_RING]
+        system = np.zeros((len(known), sources + 1, sources + 1))
+        between = covariance(offsets[:, :, None] - offsets[:, None, :])
+        system[:, :_RING, :_RING] = between * ring[:, :, None] * ring[:, None, :]
+        system[:, range(_RING), range(_RING)] = variance
+        system[:, _RING, _RING] = variance / region_cells
+        system[:, :-1, -1] = system[:, -1, :-1] = known
+        wanted = np.zeros(system.shape[:2])
+        wanted[:, :_RING], wanted[:, -1] = covariance(offsets) * ring, 1
         weights = np.linalg.solve(system, wanted[..., None])[..., 0]
-        return weights[:, :-1], np.sqrt((weights * wanted).sum(axis=1))
+        return weights[:, :-1], np.sqrt(variance - (weights * wanted).sum(axis=1))
+
+    def padded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Offsets by target and ring cell, and levels by target day and source."""
+
+        def by_day(days: pa.ListArray) -> np.ndarray:
+            return days.flatten().to_numpy(zero_copy_only=False).reshape(-1, BLOCK_DAYS)
 
-    def rings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Padded arrays of offsets by target and cell, and of levels by target day and cell."""
-        sizes = batch["around"].value_lengths().to_numpy()
         *position, days = batch["around"].flatten().flatten()
-        filled = np.arange(_RING) < sizes[:, None]
-        offsets = np.zeros((len(sizes), _RING, len(AXES)))
+        filled = np.arange(_RING) < batch["around"].value_lengths().to_numpy()[:, None]
+        offsets = np.zeros((len(batch), _RING, len(AXES)))
         offsets[filled] = np.column_stack(position)
         offsets -= np.column_stack([batch[axis] for axis in AXES])[:, None]
-        levels = np.full((len(sizes), _RING, BLOCK_DAYS), np.nan)
-        levels[filled] = days.flatten().to_numpy(zero_copy_only=False).reshape(-1, BLOCK_DAYS)
-        return offsets, levels.transpose(0, 2, 1).reshape(-1, _RING)
+        levels = np.full((len(batch), sources, BLOCK_DAYS), np.nan)
+        levels[:, :_RING][filled], levels[:, _RING] = by_day(days), by_day(batch["region_days"])
+        return offsets, levels.transpose(0, 2, 1).reshape(-1, sources)
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            offsets, levels = rings(batch)
-            measured = ~np.isnan(levels)
-            blind = ~measured.any(axis=1)
-            measured[blind, 0] = True
+            offsets, levels = padded(batch)
+            known = ~np.isnan(levels)
+            blind = ~known[:, :_RING].any(axis=1)
+            known[blind, _RING] = True
             target = np.arange(len(levels)) // BLOCK_DAYS
-            pattern = (target << _RING) + np.packbits(measured, axis=1)[:, 0]
+            pattern = (target << sources) + known @ (1 << np.arange(sources))
             _, distinct, case = np.unique(pattern, return_index=True, return_inverse=True)
-            weights, errors = solve(offsets[target[distinct]], measured[distinct])
+            region_cells = batch["region_cells"].to_numpy()[target[distinct]]
+            weights, errors = solve(offsets[target[distinct]], region_cells, known[distinct])
             found = {"days": np.nansum(weights[case] * levels, axis=1), "errors": errors[case]}
             starts = np.arange(0, len(levels) + 1, BLOCK_DAYS, dtype=np.int32)
             result = batch.select(kept)
