@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.session import is_local
+from hazemill.sources.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,11 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table and read them from there.
 
     Unlike a checkpoint, the table is compressed, can be read by column and has true size
-    statistics, which suits large results and the steps of a loop.
+    statistics, which suits large results and the steps of a loop. It lasts as long as the
+    application.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    path = Folder(spark, shared_folder(spark)).temporary("step")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

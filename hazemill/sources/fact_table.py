@@ -7,9 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.schemas import LONG, READINGS, record
+from hazemill.session import configured
 from hazemill.sources.monthly_table import UNDATED, MonthlyTable
 from hazemill.sources.tables import CATALOG_PREFIX, read_table
 
+# Settings under which Spark answers a maximum from the statistics of Parquet files.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class FactTable(MonthlyTable):
     """Readings by month. Rows written without an `id` get one above all ids in the table."""
@@ -22,11 +29,9 @@ class FactTable(MonthlyTable):
         """The largest id, or 0 without rows. It comes from file footers, not from a scan."""
         if not self._folder.exists():
             return 0
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.sources.useV1SourceList", "")
-        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-        ids = session.read.schema(record(id=LONG)).parquet(self.path)
-        return ids.agg(F.max("id")).first()[0] or 0
+        with configured(self.spark, _FROM_FOOTERS):
+            ids = self.spark.read.schema(record(id=LONG)).parquet(self.path)
+            return ids.agg(F.max("id")).first()[0] or 0
 
     def just_added(self) -> Column:
         """Whether a row got its id from the last write through this object."""

@@ -80,6 +80,14 @@ class Folder:
         finally:
             stream.close()
 
+    def temporary(self, label: str) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its path."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        made = self._path_of(self._root, name)
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return f"{self.path}/{name}"
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Make a new subfolder, yield its name, and remove it if the block succeeds.

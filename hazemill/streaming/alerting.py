@@ -149,7 +149,7 @@ class AlertChanges(StreamJob):
     corrections and stragglers are ignored. Files must land in the order of arrival.
 
     Levels are kept in a table rather than in per-key stream state, so that a batch can first be
-    reduced to one delivery per sensor and time. A sensor that floods the feed then costs no more.
+    reduced to one delivery per sensor and time. A flood of resends then never reaches one task.
     """
 
     def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
