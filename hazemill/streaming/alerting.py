@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.names import city
-from hazemill.functions.times import SECONDS_PER_DAY, duration, epoch_seconds, to_local
-from hazemill.functions.values import below_cap, exceed_counts, maxima
+from hazemill.functions.times import day_of, duration, epoch_seconds, to_local
+from hazemill.functions.values import below_cap, exceed_counts, maxima, sums
 from hazemill.ingest.measurements import usable_days
 from hazemill.operators.skew import narrowed
 from hazemill.reports.alerts import ANY_EXCEEDANCE, combined_figures
@@ -85,21 +85,32 @@ class SlidingAlerts(StreamJob):
     watermark discard the state of past days. Files must land in the order of arrival, to a day.
     """
 
-    # A day covers the offset of the local clock from UTC, and another one files that overtake.
-    _WATERMARK = f"{LATE_HOURS + 48} hours"
+    # The extra day is for files that overtake each other.
+    _WATERMARK = f"{LATE_HOURS + 24} hours"
 
     def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
         super().__init__(spark, landing, output)
-        self.windows = KeyedTable(spark, f"{output}/windows", STATION_WINDOWS, self._fullest)
+        self.windows = KeyedTable(spark, f"{output}/windows", STATION_WINDOWS, self._add_up)
         self.late = StreamTable(spark, f"{output}/late", LIVE_FEED)
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         usable = usable_days(stream).filter(below_cap() & F.isnotnull("location_id"))
         is_late = F.col("received_at") > F.col("utc") + duration(hours=LATE_HOURS)
-        # Stream state compares keys by their bytes; adding zero makes -0.0 the same as 0.0.
-        value = (F.col("value") + 0.0).alias("value")
-        readings = usable.filter(~is_late).select(
-            "sensor_id", "location_id", "utc", value, _event_time(to_local(F.col("utc")))
+        return {
+            "windows": Flow(self._first_copies(usable.filter(~is_late), stream), self._count),
+            "late": Flow(usable.filter(is_late), self.late.append),
+        }
+
+    def result(self) -> DataFrame:
+        return self.windows.read().filter(ANY_EXCEEDANCE)
+
+    def _first_copies(self, punctual: DataFrame, stream: DataFrame) -> DataFrame:
+        """Each distinct reading, in the one batch that brings it first.
+
+        Unlike `dropDuplicates`, an aggregation merges a flood of resends before the shuffle.
+        """
+        readings = punctual.select(
+            "sensor_id", "location_id", "utc", "value", _event_time(F.col("utc"))
         )
         # Spark follows the slower of two watermarks. This one, which brings no rows, keeps a
         # reading that is dated in the future from making all punctual ones late.
@@ -108,37 +119,33 @@ class SlidingAlerts(StreamJob):
             .withWatermark("event_time", self._WATERMARK)
             .filter("event_time IS NULL")
         )
-        first_date = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
-        windows = (
+        # In a stream, the current time is the batch's own, and stays so when the batch is retried.
+        return (
             readings.withWatermark("event_time", self._WATERMARK)
             .unionByName(arrivals, allowMissingColumns=True)
-            .dropDuplicates()
-            .groupBy("location_id", F.window("event_time", f"{WINDOW_DAYS} days", "1 day"))
-            .agg(
-                F.count("*").alias("sample_count"),
-                *exceed_counts(),
-                F.max("value").alias("worst_value"),
-            )
-            .filter(ANY_EXCEEDANCE)
-            .withColumn("window_start", F.date_from_unix_date(first_date))
+            .withColumn("batch", F.current_timestamp())
+            .groupBy(*readings.columns)
+            .agg((F.min("batch") == F.max("batch")).alias("in_one_batch"))
+            .filter("in_one_batch")
         )
-        return {
-            "windows": Flow(windows, self.windows.upsert),
-            "late": Flow(usable.filter(is_late), self.late.append),
-        }
 
-    def result(self) -> DataFrame:
-        return self.windows.read()
+    def _count(self, readings: DataFrame, batch_id: int) -> None:
+        days = readings.groupBy("location_id", day_of(to_local(F.col("utc")))).agg(
+            F.count("*").alias("sample_count"),
+            *exceed_counts(),
+            F.max("value").alias("worst_value"),
+        )
+        starts = F.explode(F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)]))
+        self.windows.upsert(days.withColumn("window_start", starts), batch_id)
 
     @staticmethod
-    def _fullest(rows: DataFrame) -> DataFrame:
-        keys = ["location_id", "window_start"]
-        fullest = F.max(F.struct("sample_count", *_FIGURES)).alias("fullest")
-        return rows.groupBy(*keys).agg(fullest).select(*keys, "fullest.*")
+    def _add_up(rows: DataFrame) -> DataFrame:
+        counts = sums("sample_count", "tr_exceed_count", "who_exceed_count")
+        return rows.groupBy("location_id", "window_start").agg(*counts, *maxima("worst_value"))
 
 
 def _event_time(clock: Column) -> Column:
-    """A clock time as the zoned type that watermarks need, such that its midnights cut windows."""
+    """A UTC clock time as the zoned type that watermarks need."""
     return F.timestamp_seconds(epoch_seconds(clock)).alias("event_time")
 
 

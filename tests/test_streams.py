@@ -141,6 +141,12 @@ def test_a_reading_from_the_future_makes_no_other_late(deliver):
     assert [row.value for row in job.late.read().collect()] == [30.0]
 
 
+def test_resends_count_once_within_and_across_batches(deliver):
+    deliver(SlidingAlerts, *[(24, 1, 0, 60.0)] * 50, (24, 1, 0, 0.0))
+    job = deliver(SlidingAlerts, (25, 1, "2023-01-01T03:00:00.5+03:00", 60.0), (25, 1, 0, -0.0))
+    assert tuples(job.result().select("sample_count", "tr_exceed_count")) == [(2, 1)] * 7
+
+
 def test_sliding_windows_let_go_of_past_days(spark, tmp_path):
     job = job_of(SlidingAlerts, spark, tmp_path)
     days = [START + timedelta(days=n) for n in range(200)]
