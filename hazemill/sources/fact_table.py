@@ -30,18 +30,18 @@ class FactTable(MonthlyTable):
         if not self._folder.exists():
             return 0
         with configured(self.spark, _FROM_FOOTERS):
-            ids = self.spark.read.schema(record(id=LONG)).parquet(self.path)
+            ids = self._scan([self.path], record(id=LONG))
             return ids.agg(F.max("id")).first()[0] or 0
 
     def just_added(self) -> Column:
         """Whether a row got its id from the last write through this object."""
         return F.col("id") >= self._first_fresh_id
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, replacing: bool = False) -> DataFrame:
         """Ids are drawn after the last shuffle, so no retried task can repeat another's."""
         if "id" not in rows.columns:
             rows = rows.withColumn("id", F.lit(None).cast(LONG))
-        self._first_fresh_id = self.last_id() + 1
+        self._first_fresh_id = 1 if replacing else self.last_id() + 1
         fresh = F.monotonically_increasing_id() + self._first_fresh_id
         return super()._arranged(rows).withColumn("id", F.coalesce("id", fresh))
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemill.schemas import INT, extended
+from hazemill.session import configured
 from hazemill.sources.files import Folder, is_data
 from hazemill.sources.tables import CATALOG_PREFIX, read_parquet, require_replaceable
 
 PARTITION = "year_month"
 UNDATED = 0
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class MonthlyTable:
     """A plain Parquet folder with partitions such as `year_month=202203`, for one writer at a time.
@@ -58,12 +61,12 @@ class MonthlyTable:
         else:
             chosen = sorted(set(months).intersection(self.months()))
             folders = [f"{self.path}/{PARTITION}={month}" for month in chosen]
-        return read_parquet(self.spark, folders, self.schema).select(*self.schema.names)
+        return self._scan(folders, self.schema).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
         require_replaceable(self.path, rows, f"{PARTITION}=")
-        self._write(self._arranged(rows), self.path, "overwrite")
+        self._write(self._arranged(rows, replacing=True), self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
@@ -90,10 +93,16 @@ class MonthlyTable:
     def has_applied(self, change: str) -> bool:
         return any(label.partition(".")[0] == change for label in self._marked("published"))
 
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        """List the months with one task per core, where Spark would start one per folder."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with configured(self.spark, {_LISTING_TASKS: cores}):
+            return read_parquet(self.spark, folders, schema)
+
     def _month(self) -> Column:
         return F.expr(f"coalesce(year({self._time}) * 100 + month({self._time}), {UNDATED})")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, replacing: bool = False) -> DataFrame:
         """Gather each month into few files; Spark splits the large months over several tasks."""
         rows = rows.select(*self.schema.names, self._month().alias(PARTITION))
         return rows.hint("rebalance", PARTITION)
@@ -107,7 +116,7 @@ class MonthlyTable:
 
     def _publish(self, label: str) -> None:
         stage = f"{self._changes.path}/{label.partition('.')[2]}"
-        staged = read_parquet(self.spark, [stage], extended(self.schema, **{PARTITION: INT}))
+        staged = self._scan([stage], extended(self.schema, **{PARTITION: INT}))
         self._write(staged, self.path, "overwrite", "dynamic")
         self._changes.mark(f"{label}.published")
 

@@ -8,9 +8,6 @@ from hazemill.session import configured, session_builder
 from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.support import AS_IF_LARGE
 
-# Thousands of tiny jobs end before an optimising compiler could pay for itself.
-SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -19,7 +16,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", SHORT_JOBS)
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

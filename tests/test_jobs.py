@@ -153,6 +153,12 @@ def test_loading_twice_leaves_one_copy(spark, table, batch):
     assert (outcome.counts["rows_dropped"], outcome.counts["rows_loaded"]) == (1, 3)
 
 
+def test_a_load_replaces_whatever_a_stopped_one_left(spark, table, batch):
+    for path in data_files(table.path):
+        path.write_bytes(b"cut short")
+    assert values(load.replace_readings(spark, batch, table.path).rows) == [11.0, 20.0, 99.0]
+
+
 def test_appending_leaves_old_files_alone_and_takes_larger_ids(spark, table, batch):
     before = data_files(table.path)
     for loads in (1, 2):
