@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,39 +9,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.operators.skew import balanced_join
-from hazemill.scratch import materialize
+from hazemill.scratch import materialize, materialize_counted
 
 # Session setting, with its default: the most links that a task holds in memory at once.
 LINKS_PER_TASK = ("spark.hazemill.linksPerTask", "1000000")
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `component` to rows that have a `node`: one node that stands for all it is linked with.
+    """Add `component` to rows that have a `node`. A node without links is its own component."""
+    return _relabelled(nodes.withColumn("component", F.col("node")), components(links))
+
+
+def components(links: DataFrame, link_count: float = math.inf) -> DataFrame:
+    """Every linked `node` with its `component`: one node that stands for all it is linked with.
 
     `links` holds undirected pairs of 64-bit `node` and `other_node`. Each pass collapses whatever
     is connected inside a partition, and only the links between the collapsed parts go on to the
     next. Partition `links` so that neighbours lie together, and the first pass does most of it.
+    For stored links, give `link_count`, their number or more: few enough need only the last pass.
     """
     limit = int(links.sparkSession.conf.get(*LINKS_PER_TASK))
     links = links.select("node", "other_node")
     passes = []
-    for seed in count():
-        stars = materialize(_collapse_partitions(links, limit, seed))
+    while link_count > limit:
+        if passes:
+            links = links.repartitionByRange(math.ceil(link_count / limit), "node", "other_node")
+        stars = materialize(_collapse_partitions(links, limit, len(passes)))
         parents = materialize(
             stars.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
         )
         passes.append(parents)
-        links = materialize(_links_between_parents(stars, parents))
-        remaining = links.count()
-        if remaining == 0:
-            break
-        links = links.repartitionByRange(math.ceil(remaining / limit), "node", "other_node")
+        links, link_count = materialize_counted(_links_between_parents(stars, parents))
+    if link_count or not passes:
+        stars = _collapse_partitions(links.coalesce(1), limit, len(passes))
+        passes.append(materialize(stars.selectExpr("node", "root AS component")))
 
     labels = passes.pop()
     while passes:
-        labels = _relabelled(passes.pop(), labels)
-        labels = materialize(labels)
-    return _relabelled(nodes.withColumn("component", F.col("node")), labels)
+        labels = materialize(_relabelled(passes.pop(), labels))
+    return labels
 
 
 def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
-def numbered(rows: DataFrame, order: Order) -> DataFrame:
-    """All rows in order, with their `position` from 1.
+def numbered(rows: DataFrame, order: Order, kind: str = "int") -> DataFrame:
+    """All rows in order, with their `position` from 1, of the SQL type `kind`.
 
     Every range of the order is numbered by its own task, and shifted by the sizes of the ranges
     before it. Range bounds come from a sample, so a checkpoint pins them between the two steps.
@@ -48,5 +48,5 @@ def numbered(rows: DataFrame, order: Order) -> DataFrame:
         for index, first_slot, size in sorted(extents):
             shifts[index] = next_position - first_slot
             next_position += size
-    position = F.expr(f"int(_slot + array({', '.join(map(str, shifts))})[_range])")
+    position = F.expr(f"{kind}(_slot + array({', '.join(map(str, shifts))})[_range])")
     return ranges.select(position.alias("position"), *rows.columns)

@@ -4,7 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from hazemill.scratch import checkpoint
 from hazemill.validation import require_choice
@@ -28,9 +36,13 @@ _WORD_BYTES = 8
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan with fewer partitions than cores out to all of them, ahead of costly work."""
+    """Deal a scan of a few small files out to all cores, ahead of costly work.
+
+    Spark may cut such a file into a split per core, but all rows of a row group go to one split.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    small = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if small else rows
 
 
 def heavy_keys(
@@ -89,11 +101,16 @@ def _bytes_of(path: str, kind: DataType) -> str:
         varying = f"aggregate({path}, 0L, (bytes, item) -> bytes + {item})"
         items = f"bigint(array_size({path})) * {item}" if item.isdigit() else varying
         return f"{_WORD_BYTES} + coalesce({items}, 0)"
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"{_WORD_BYTES} + coalesce(octet_length({path}), 0)"
     return str(_WORD_BYTES)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A join side that is broadcast if it measures small enough, and shuffled otherwise."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare a later shuffle the rows whose keys are not `wanted`, if a broadcast can do that."""
     if fits_broadcast(wanted):
