@@ -4,5 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need not have it installed.
+from hazemill import validation
+
+# Tasks carry the code that they run with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(validation)

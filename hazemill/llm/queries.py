@@ -1,14 +1,18 @@
 """The corpus operators with their production settings, on a folder of corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.llm.decontamination import find_contamination
+from hazemill.llm.embedding_dedup import embedding_classes
+from hazemill.llm.html_extraction import extract_main_text, fit_block_labeller
+from hazemill.llm.jaccard_join import jaccard_join
 from hazemill.llm.packing import pack_documents
 from hazemill.llm.sharding import assign_shards
 from hazemill.llm.tables import read_corpus
 from hazemill.llm.token_counts import count_tokens
 from hazemill.llm.token_matrices import write_token_matrices
+from hazemill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from hazemill.operators.skew import spread
 from hazemill.scratch import new_folder
 
@@ -35,11 +39,34 @@ def token_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_token_matrices(_documents(spark, sf_dir), new_folder(spark, "token-matrices"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join(_documents(spark, sf_dir))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return pack_documents(_documents(spark, sf_dir))
 
 
+def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, by a labeller that is trained on some of these pages."""
+    pages = read_corpus(spark, sf_dir, "pages")
+    return extract_main_text(spread(pages), fit_block_labeller(pages))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    return score_toxicity(_documents(spark, sf_dir), toxicity_model(spark, sf_dir)).select(
+        "doc_id", _held_out(), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.95."""
+    return embedding_classes(read_corpus(spark, sf_dir, "embeddings"))
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 40 shards of nearly equal bytes, with equal texts together."""
     return assign_shards(read_corpus(spark, sf_dir, "documents"), SHARDS).selectExpr(
@@ -54,5 +81,15 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model fitted to a folder's labels, of which a fifth is held out to judge it by."""
+    labels = read_corpus(spark, data_dir, "labels").filter(~_held_out())
+    return fit_toxicity(read_corpus(spark, data_dir, "documents"), labels)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus(spark, data_dir, "documents"))
