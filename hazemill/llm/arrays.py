@@ -68,6 +68,8 @@ def portions(
         before = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         for start, end in pairwise(run_bounds(before // limit)):
             yield batch.slice(start, end - start)
+    # An idle Python worker would otherwise keep all that its last task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(

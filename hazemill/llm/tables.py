@@ -15,9 +15,17 @@ TABLES = {
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
+# At Spark's default of 64 MiB, batches of text leave much memory in use outside the JVM's heap.
+ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables of a data folder, with the types that it was stored with."""
+    """One of the corpus tables of a data folder, with the types that it was stored with.
+
+    A session that has not chosen the size of its Arrow batches gets one that suits long texts.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*ARROW_BATCH_BYTES)
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
