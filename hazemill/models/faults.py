@@ -19,7 +19,21 @@ from hazemill.spatial.positions import CELL_DEGREES, station_positions
 
 # Each symptom with the least spread that a fleet is taken to have, so that in a flawless fleet a
 # trifle does not look alarming.
-SYMPTOMS = {"drift": 0.05, "noise": 0.02, "stuck_share": 0.01, "invalid_share": 0.01}
+SYMPTOMS = {
+    "drift": 0.05,
+    "noise": 0.02,
+    "stuck_share": 0.01,
+    "invalid_share": 0.01,
+    "missed_share": 0.01,
+    "silent_days": 1.0,
+}
+
+# A silence grows more urgent for two months. After a year the sensor is more likely retired than
+# broken: it is still named, but ranks like one that fell silent ten days ago.
+_SILENCE_SIZE = "if(silent_days > 365, 10, least(silent_days, 60))"
+
+# For so many days after its last report, a sensor still counts as part of the fleet.
+_GRACE_DAYS = 30
 
 # How many spreads above normal a symptom must be for it to be named.
 NOTABLE = 4.0
@@ -41,7 +55,7 @@ def fault_scores(readings: DataFrame, stations: DataFrame, min_days: int = 30) -
     is notable.
     """
     sensors = checkpoint(symptoms(readings, stations, min_days))
-    sizes = {name: F.abs(name) for name in SYMPTOMS}
+    sizes = {name: F.abs(name) for name in SYMPTOMS} | {"silent_days": F.expr(_SILENCE_SIZE)}
     quartiles = sensors.agg(*[F.percentile_approx(s, [0.25, 0.5, 0.75]) for s in sizes.values()])
     excesses = {}
     for name, found in zip(SYMPTOMS, quartiles.first()):
@@ -60,19 +74,22 @@ def fault_scores(readings: DataFrame, stations: DataFrame, min_days: int = 30) -
 
 
 def symptoms(readings: DataFrame, stations: DataFrame, min_days: int = 30) -> DataFrame:
-    """Per sensor, its latest station, its `day_count` and four symptoms.
+    """Per sensor, its latest station, its `day_count` and six symptoms.
 
     - `drift`: by how much its log level rose against the others' from its first month to its last.
     - `noise`: its mean jump from day to day, in log units, that the others do not share.
     - `stuck_share`: the share of its days on which it repeated the level of the day before.
     - `invalid_share`: the share of its days without a plausible value.
+    - `missed_share`: the share of the due days between its first and last that it did not report.
+    - `silent_days`: the due days since its last. A day is due if half of the fleet reported on it.
 
     The others are those in its town and those in its wider region, and the milder of the two
     findings counts: a faulty neighbour, or a town with its own seasons, then blames no one. A
     sensor alone in its town is compared with its region in like months of different years. Drift
     and noise are null without enough to compare, and shares are taken of `min_days` at least.
     """
-    months = _sensor_months(materialize(_sensor_days(readings, stations)))
+    days = materialize(_sensor_days(readings, stations))
+    months = _sensor_months(days.join(F.broadcast(_calendar(days)), "day"))
     compared = F.when(F.isnotnull("region_gap"), F.col("date"))
     like_months = Window.partitionBy("sensor_id", F.month("month"))
 
@@ -83,6 +100,8 @@ def symptoms(readings: DataFrame, stations: DataFrame, min_days: int = 30) -> Da
     daily = F.when(has_peers, mildest).when(has_years, F.regr_slope("region_gap", "across_years"))
     unshared = F.least(F.sum("jumps"), *[F.sum(f"{area}_jumps") for area in _AREAS])
     counted_days = F.greatest(F.sum("day_count"), F.lit(min_days))
+    due_days = F.max("due_from") - F.min("due_after")
+    missed_days = due_days - F.sum("due_days")
     return (
         months.withColumn("across_years", compared - F.avg(compared).over(like_months))
         .groupBy("sensor_id", "location_id")
@@ -92,10 +111,28 @@ def symptoms(readings: DataFrame, stations: DataFrame, min_days: int = 30) -> Da
             F.when(F.sum("steps") >= min_days, unshared / F.sum("steps")).alias("noise"),
             (F.sum("stuck_days") / counted_days).alias("stuck_share"),
             (F.sum("invalid_days") / counted_days).alias("invalid_share"),
+            (missed_days / F.greatest(due_days, F.lit(min_days))).alias("missed_share"),
+            F.min("due_after").alias("silent_days"),
         )
     )
 
 
+def _calendar(days: DataFrame) -> DataFrame:
+    """Per date, of which there are few: whether it is `due`, and how many are `due_from` it on."""
+    spans = days.groupBy("sensor_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    turnover = spans.selectExpr(
+        f"stack(2, first, 1, date_add(last, {_GRACE_DAYS}), -1) AS (day, joined)", "0 AS reported"
+    )
+    fleet = F.sum("joined").over(Window.orderBy("day"))
+    return (
+        turnover.union(days.selectExpr("day", "0", "1"))
+        .groupBy("day")
+        .agg(*sums("joined", "reported"))
+        .select("day", ((F.col("reported") > 0) & (2 * F.col("reported") >= fleet)).alias("due"))
+        .withColumn("due_from", F.count_if("due").over(Window.orderBy(F.desc("day"))))
+    )
+
+
 def _sensor_months(days: DataFrame) -> DataFrame:
     """Per sensor and month: counts of days, its mean gap to each area, and its unshared jumps."""
     jump, against_areas = F.col("jump"), []
@@ -116,6 +153,9 @@ def _sensor_months(days: DataFrame) -> DataFrame:
             F.sum(F.abs(jump)).alias("jumps"),
             F.count_if(jump == 0).alias("stuck_days"),
             F.count_if("invalid").alias("invalid_days"),
+            F.count_if("due").alias("due_days"),
+            F.expr("min(due_from - int(due)) AS due_after"),
+            *maxima("due_from"),
             *against_areas,
         )
     )
@@ -161,11 +201,14 @@ def _sensor_areas(readings: DataFrame, stations: DataFrame) -> DataFrame:
     def square(degrees: float) -> list[Column]:
         return [grid_index("latitude", degrees), grid_index("longitude", degrees)]
 
+    # Without a position, only a shared city or station says that two sensors breathe the same air.
+    nameless = F.when(F.isnull("city"), F.coalesce("location_id", "sensor_id"))
+    unplaced = F.when(F.isnull("latitude"), F.struct("city", nameless))
     return balanced_join(homes, station_positions(stations), ["location_id"], "left").select(
         "sensor_id",
         "location_id",
-        F.xxhash64(*square(CELL_DEGREES), "city").alias("town"),
-        F.xxhash64(*square(_REGION_DEGREES)).alias("region"),
+        F.xxhash64(*square(CELL_DEGREES), "city", unplaced).alias("town"),
+        F.xxhash64(*square(_REGION_DEGREES), unplaced).alias("region"),
     )
 
 

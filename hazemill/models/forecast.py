@@ -4,6 +4,7 @@ Both models are linear in a station's own recent log levels and the calendar. Th
 by its id, so they serve new stations too.
 """
 
+import logging
 import math
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -22,6 +23,8 @@ from hazemill.sources.files import Folder
 from hazemill.standards import DAYS_PER_YEAR, TR_LIMIT, VALUE_CAP
 from hazemill.trends.stations import day_levels
 
+_LOG = logging.getLogger(__name__)
+
 # Models learn from the dates before this one and are tested on the rest.
 CUTOFF = date(2022, 10, 1)
 
@@ -32,16 +35,22 @@ _MODEL_FILE = "model.json"
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Fitted weights. They are stored as JSON and applied as an ordinary column expression."""
+    """Weights that are stored as JSON and applied as an ordinary column expression.
+
+    A model that had nothing to learn from is a rule of thumb, and not `fitted`.
+    """
 
     intercept: float
     weights: dict[str, float]
+    fitted: bool = True
 
     def score(self) -> Column:
         terms = (F.col(name) * weight for name, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        if not self.fitted:
+            _LOG.warning("%s: nothing to learn from; saving a rule of thumb", path)
         Folder(spark, path).write_json(_MODEL_FILE, asdict(self))
 
     @classmethod
@@ -76,6 +85,7 @@ def outlooks(readings: DataFrame) -> DataFrame:
             "location_id",
             "day",
             "actual",
+            F.col("day_level").alias("last_level"),
             "month",
             # As departures from the month's level they are nearly independent, and fit faster.
             *[(F.col(name) - F.col("month")).alias(name) for name in history],
@@ -90,7 +100,7 @@ def outlooks(readings: DataFrame) -> DataFrame:
 def fit_level(examples: DataFrame) -> LinearModel:
     """Regress the log of the `actual` level. Without examples, tomorrow is like today."""
     if examples.isEmpty():
-        return LinearModel(0.0, _LIKE_TODAY)
+        return LinearModel(0.0, _LIKE_TODAY, fitted=False)
     regression = LinearRegression(solver="normal", regParam=1e-6)
     fit = regression.fit(_labelled(examples, F.log1p("actual")))
     # Half the residual variance turns the log-normal median into the mean.
@@ -101,7 +111,7 @@ def fit_level(examples: DataFrame) -> LinearModel:
 def fit_risk(examples: DataFrame) -> LinearModel:
     """Fit the log odds of reaching the limit. Without examples, they follow today's level."""
     if examples.isEmpty():
-        return LinearModel(-math.log1p(TR_LIMIT), _LIKE_TODAY)
+        return LinearModel(-math.log1p(TR_LIMIT), _LIKE_TODAY, fitted=False)
     exceeded = reaches("actual", TR_LIMIT).cast("double")
     fit = LogisticRegression(regParam=1e-4, tol=1e-4).fit(_labelled(examples, exceeded))
     return LinearModel(fit.intercept, dict(zip(FEATURES, fit.coefficients.toArray().tolist())))
@@ -139,14 +149,23 @@ def backtest_risks(readings: DataFrame, model_path: str, cutoff: date = CUTOFF)
 
 
 def _split(readings: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    examples = materialize(outlooks(readings).filter("actual IS NOT NULL"))
+    examples = materialize(outlooks(readings).filter("actual IS NOT NULL").drop("last_level"))
     is_past = F.col("day") < F.lit(cutoff.isoformat()).cast("date")
     return examples.filter(is_past), examples.filter(~is_past)
 
 
+def fit_warning_models(
+    readings: DataFrame, level_model: str, risk_model: str, cutoff: date = CUTOFF
+) -> None:
+    """Fit and save both models, from one set of examples, as the two backtests would."""
+    past, _ = _split(readings, cutoff)
+    fit_level(past).save(readings.sparkSession, level_model)
+    fit_risk(past).save(readings.sparkSession, risk_model)
+
+
 def warn_for_tomorrow(readings: DataFrame, level_model: str, risk_model: str) -> DataFrame:
     """With two saved models, each station's `forecast` and `risk` for the day after its newest."""
     spark = readings.sparkSession
     predictions = _forecast(spark, level_model), _risk(spark, risk_model)
     newest = first_per_group(outlooks(readings), ["location_id"], [F.desc("day")])
-    return newest.select("location_id", "day", *predictions)
+    return newest.select("location_id", "day", "last_level", *predictions)

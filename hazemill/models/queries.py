@@ -19,6 +19,14 @@ def exceedance_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_risks(readings, new_folder(spark, "risk-model"))
 
 
+def tomorrow_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's forecast and risk for the day after its newest level, from saved models."""
+    readings = read_dataset(spark, data_dir, "readings")
+    models = new_folder(spark, "level-model"), new_folder(spark, "risk-model")
+    forecast.fit_warning_models(readings, *models)
+    return forecast.warn_for_tomorrow(readings, *models)
+
+
 def station_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations in four groups by the shape of their pollution year."""
     return clusters.season_clusters(read_dataset(spark, data_dir, "readings"))

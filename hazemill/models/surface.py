@@ -1,14 +1,14 @@
 """A daily map of levels, with their uncertainty, for places without a station.
 
-The method is ordinary kriging of log levels. Stations are first averaged per map cell and day. A
-cell draws on the ring of eight cells around it and, for what those leave open, on the mean of its
-wider region. No system of equations therefore grows with the number of stations.
+The method is ordinary kriging of log levels. Stations are averaged per map cell and day. A cell
+draws on the ring of eight cells around it and, for what those leave open, on the mean of its wider
+region. No system of equations therefore grows with the number of stations.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import AXES, cartesian, grid_index
-from hazemill.operators.series import BLOCK_DAYS, each_slot, to_days
-from hazemill.operators.skew import spread
-from hazemill.scratch import materialize
+from hazemill.operators.series import BLOCK_DAYS, each_slot, slot_totals, to_days
+from hazemill.operators.skew import balanced_join
+from hazemill.scratch import checkpoint, materialize
 from hazemill.sources.files import Folder
 from hazemill.spatial.positions import CELL_DEGREES, station_positions
 from hazemill.trends.stations import level_blocks
 
+_LOG = logging.getLogger(__name__)
+
 _RING = 8
-_REGION_CELLS = 16
+_REGION_CELLS = 8
 _LAG_KM = 2.0
-_RANGES_KM = np.geomspace(1.0, 1000.0, 61)
-_NUGGET_SHARES = np.linspace(0.01, 1.0, 100)
+_RANGES_KM = np.geomspace(1.0, 1000.0, 121)
+_LEAST_VARIANCE = 1e-4
+
+# The steps north and east from a cell to those whose stations it is paired with for the variogram.
+_PAIRED_CELLS = [[0, 0], [0, 1], [1, 0], [1, 1], [0, 3], [3, 0]]
 
 # Nine in ten normal errors lie within this many standard deviations.
 _NINETY_PERCENT = 1.6449
@@ -37,141 +42,195 @@ _NINETY_PERCENT = 1.6449
 class Variogram:
     """Half the expected squared difference of the log levels of two places `d` km apart.
 
-    It is `nugget + sill * (1 - exp(-d / range_km))`. The defaults are a vague prior, for networks
-    too sparse to learn from.
+    It is `nugget + sill * (1 - exp(-d / range_km))`. `regional` is the variance of the regions'
+    means. The defaults are a vague prior for networks too sparse to learn from, and not `fitted`.
     """
 
     nugget: float = 0.5
     sill: float = 0.5
     range_km: float = 25.0
+    regional: float = 0.5
+    fitted: bool = False
+
+
+@dataclass(frozen=True)
+class _Map:
+    """Cells by `row` and `col`, of which the latter wraps round at the 180th meridian."""
+
+    degrees: float
+
+    def __post_init__(self) -> None:
+        half_turn = round(180 / self.degrees)
+        if half_turn < 2 or not math.isclose(half_turn * self.degrees, 180):
+            raise ValueError(f"cell_degrees must divide 180 into equal parts; got {self.degrees}")
+
+    def wrapped(self, col: Column) -> Column:
+        half_turn = round(180 / self.degrees)
+        return F.pmod(col + half_turn, 2 * half_turn) - half_turn
 
-    def at(self, km: np.ndarray) -> np.ndarray:
-        return self.nugget - self.sill * np.expm1(-km / self.range_km)
+    def stepped(self, cells: DataFrame, steps: list[list[int]]) -> DataFrame:
+        """Every row once for each `step`, moved by it."""
+        moved = {"row": F.expr("row + step[0]"), "col": self.wrapped(F.expr("col + step[1]"))}
+        listed = ", ".join(f"array({north}, {east})" for north, east in steps)
+        return cells.withColumn("step", F.expr(f"explode(array({listed}))")).withColumns(moved)
 
 
 def surface(
     readings: DataFrame, stations: DataFrame, model_path: str, cell_degrees: float = CELL_DEGREES
 ) -> DataFrame:
-    """Learn and save the variogram, and estimate every unmeasured cell beside a measured one.
+    """Learn and save the variogram, and estimate all unmeasured cells in or by a measured region.
 
     A row has the cell's lower corner, the `day`, the median `estimate` at its centre, and `low`
     and `high`, between which nine levels in ten lie.
     """
-    cells = spread(materialize(neighbourhoods(readings, stations, cell_degrees)))
-    variogram = fit_variogram(cells)
+    grid = _Map(cell_degrees)
+    places = station_positions(stations).select(
+        "location_id",
+        grid_index("latitude", cell_degrees).alias("row"),
+        grid.wrapped(grid_index("longitude", cell_degrees)).alias("col"),
+        *[position.alias(axis) for axis, position in cartesian().items()],
+    )
+    logs = level_blocks(readings).withColumn("days", each_slot("float(ln(days[{slot}]))"))
+    levels = materialize(logs.join(places, "location_id"))
+    cells = materialize(_cell_means(levels))
+    regions = checkpoint(cells.groupBy(_region(), "block").agg(*slot_totals()))
+    whole = each_slot("try_divide(sum(totals[{slot}]), sum(counts[{slot}]))").alias("network")
+    network = F.broadcast(regions.groupBy("block").agg(whole))
+
+    variogram = _fit_variogram(levels, regions.join(network, "block"), grid)
+    if not variogram.fitted:
+        _LOG.warning("%s: too few neighbouring stations to learn from; saving a prior", model_path)
     Folder(readings.sparkSession, model_path).write_json("variogram.json", asdict(variogram))
-    return (
-        to_days(krige(cells, variogram), "level")
-        .filter("own.days[slot] IS NULL")
-        .selectExpr(
-            "cell_lat",
-            "cell_lon",
-            "day",
-            "exp(level) AS estimate",
-            f"exp(level - errors[slot] * {_NINETY_PERCENT}) AS low",
-            f"exp(level + errors[slot] * {_NINETY_PERCENT}) AS high",
-        )
+    targets = _neighbourhoods(cells, regions, grid).join(network, "block")
+    return to_days(krige(_with_background(targets, variogram), variogram), "level").selectExpr(
+        "cell_lat",
+        "cell_lon",
+        "day",
+        "exp(level) AS estimate",
+        f"exp(level - errors[slot] * {_NINETY_PERCENT}) AS low",
+        f"exp(level + errors[slot] * {_NINETY_PERCENT}) AS high",
     )
 
 
-def neighbourhoods(readings: DataFrame, stations: DataFrame, cell_degrees: float) -> DataFrame:
-    """Per cell and block of days: its centre, its `own` observation and those `around` it.
+def _region() -> Column:
+    corner = [F.col(index) - F.pmod(index, F.lit(_REGION_CELLS)) for index in ("row", "col")]
+    return F.array(*corner).alias("region")
+
 
-    An observation has the mean log level of a cell's stations for each of the `days`, and lies at
-    the mean of their positions. `region_days` is the mean of the `region_cells` observations in
-    the cell's region.
+def _cell_means(levels: DataFrame) -> DataFrame:
+    """Per cell and block: the mean log level of its stations, at the mean of their positions.
+
+    Each station's lasting offset from the network is kept apart from its day's anomaly. A cell has
+    the offsets of all its stations, so that it does not look cleaner when its dirtiest one is out.
     """
-    half_turn = round(180 / cell_degrees)
-    if half_turn < 2 or not math.isclose(half_turn * cell_degrees, 180):
-        raise ValueError(f"cell_degrees must divide 180 into equal parts; got {cell_degrees}")
-
-    def wrapped(column: Column) -> Column:
-        return F.pmod(column + half_turn, 2 * half_turn) - half_turn
-
-    row, col = grid_index("latitude", cell_degrees), wrapped(grid_index("longitude", cell_degrees))
-    observed = materialize(
-        level_blocks(readings)
-        .join(station_positions(stations), "location_id")
-        .groupBy(row.alias("row"), col.alias("col"), "block")
-        .agg(
-            each_slot("float(avg(ln(days[{slot}])))").alias("days"),
-            *[F.avg(position).alias(axis) for axis, position in cartesian().items()],
-        )
+    network = levels.groupBy("block").agg(each_slot("avg(days[{slot}])").alias("network"))
+    offsets = checkpoint(
+        to_days(levels.join(F.broadcast(network), "block"), "level")
+        .groupBy("location_id", "row", "col", *AXES)
+        .agg(F.expr("avg(level - network[slot]) AS offset"))
     )
-    region = F.array(*[F.floor(F.col(index) / _REGION_CELLS) for index in ("row", "col")])
-    regions = observed.groupBy(region.alias("region"), "block").agg(
-        each_slot("float(avg(days[{slot}]))").alias("region_days"),
-        F.count("*").alias("region_cells"),
+    lasting = offsets.groupBy("row", "col").agg(*[F.avg(n).alias(n) for n in (*AXES, "offset")])
+    return (
+        balanced_join(levels, offsets.select("location_id", "offset"), ["location_id"])
+        .groupBy("row", "col", "block")
+        .agg(each_slot("avg(days[{slot}] - offset)").alias("days"))
+        .join(lasting, ["row", "col"])
+        .withColumn("days", each_slot("float(days[{slot}] + offset)"))
+        .drop("offset")
     )
-    steps = F.explode(F.lit([-1, 0, 1]))
-    is_own = F.expr("north = 0 AND east = 0")
-    observation = F.struct(*AXES, "days")
+
+
+def _neighbourhoods(cells: DataFrame, regions: DataFrame, grid: _Map) -> DataFrame:
+    """Per cell and block: its place, `own` levels, those `around` it and its region's totals."""
+    ring = [[north, east] for north in (-1, 0, 1) for east in (-1, 0, 1)]
+    square = [[north, east] for north in range(_REGION_CELLS) for east in range(_REGION_CELLS)]
+    corners = regions.selectExpr("region[0] AS row", "region[1] AS col", "block")
+    is_own = F.expr("step = array(0, 0)")
     return (
-        observed.withColumn("north", steps)
-        .withColumn("east", steps)
-        .withColumns({"row": F.expr("row + north"), "col": wrapped(F.expr("col + east"))})
-        .withColumn("region", region)
+        grid.stepped(cells, ring)
+        .unionByName(grid.stepped(corners, square).drop("step"), allowMissingColumns=True)
+        .withColumn("region", _region())
         # A region has a fixed number of cells, and this one shuffle serves the join as well.
         .repartition("region", "block")
         .groupBy("region", "block", "row", "col")
         .agg(
-            F.first(F.when(is_own, observation), ignorenulls=True).alias("own"),
-            F.collect_list(F.when(~is_own, observation)).alias("around"),
+            F.first(F.when(is_own, F.col("days")), ignorenulls=True).alias("own"),
+            F.collect_list(F.when(~is_own, F.struct(*AXES, "days"))).alias("around"),
         )
         .join(regions, ["region", "block"], "left")
-        .selectExpr(
-            f"row * {cell_degrees}D AS cell_lat",
-            f"col * {cell_degrees}D AS cell_lon",
-            f"(row + 0.5D) * {cell_degrees}D AS latitude",
-            f"(col + 0.5D) * {cell_degrees}D AS longitude",
-            "block",
-            "own",
-            "around",
-            f"coalesce(region_days, array_repeat(float(NULL), {BLOCK_DAYS})) AS region_days",
-            "coalesce(region_cells, 1) AS region_cells",
+        .withColumns(
+            {
+                "own": F.coalesce("own", each_slot("float(NULL)")),
+                "cell_lat": F.col("row") * grid.degrees,
+                "cell_lon": F.col("col") * grid.degrees,
+                "latitude": (F.col("row") + 0.5) * grid.degrees,
+                "longitude": (F.col("col") + 0.5) * grid.degrees,
+            }
         )
-        .filter("size(around) > 0 AND abs(latitude) <= 90")
+        .filter("abs(latitude) <= 90")
     )
 
 
-def fit_variogram(cells: DataFrame) -> Variogram:
-    """Fit the model to the same-day differences between measured cells.
+def _with_background(cells: DataFrame, variogram: Variogram) -> DataFrame:
+    """Add `region_days`, the region's mean drawn towards the network's, and its worth in cells."""
+    pull = (variogram.nugget + variogram.sill) / variogram.regional
+    total = f"coalesce(totals[{{slot}}], 0) + {pull}D * network[{{slot}}]"
+    mean = each_slot(f"({total}) / (coalesce(counts[{{slot}}], 0) + {pull}D)")
+    worth = F.coalesce(F.array_max("counts"), F.lit(0)) + pull
+    return cells.withColumns({"region_days": mean, "region_cells": worth})
 
-    The variance of cells around their region's mean gives its height. The differences between
-    adjacent cells, which Spark averages into as many lags as a ring is wide, give its shape.
-    """
-    measured = cells.filter("own IS NOT NULL").withColumn("days", F.col("own.days"))
-    scatter = "pow(level - region_days[slot], 2) * try_divide(region_cells, region_cells - 1)"
-    height = to_days(measured, "level").agg(F.avg(F.expr(scatter))).first()[0]
 
-    squares = " + ".join(f"pow(own.{axis} - other.{axis}, 2)" for axis in AXES)
-    pairs = measured.withColumn("other", F.explode("around"))
+def _fit_variogram(levels: DataFrame, regions: DataFrame, grid: _Map) -> Variogram:
+    """Fit the model to the same-day differences of pairs of stations, averaged into short lags.
+
+    In each block a cell puts forward two of its stations, drawn anew, to be paired with each other
+    and with those of cells nearby. So the closest stations count, and a crowd makes few pairs.
+    """
+    draw, station = F.xxhash64("location_id", "block"), F.struct("location_id", *AXES, "days")
+    drawn = levels.groupBy("row", "col", "block").agg(
+        F.min_by(station, draw).alias("one"), F.max_by(station, draw).alias("other")
+    )
+    squares = " + ".join(f"pow(one.{axis} - other.{axis}, 2)" for axis in AXES)
+    pairs = (
+        grid.stepped(drawn.drop("other"), _PAIRED_CELLS)
+        .join(drawn.drop("one"), ["row", "col", "block"])
+        .filter("one.location_id <> other.location_id")
+        .selectExpr("block", f"sqrt({squares}) AS km", "one.days", "other.days AS others")
+    )
     lags = (
-        to_days(pairs.withColumn("km", F.sqrt(F.expr(squares))), "level")
-        .selectExpr("km", "pow(level - other.days[slot], 2) / 2 AS semivariance")
+        to_days(pairs, "level")
+        .selectExpr("km", "pow(level - others[slot], 2) / 2 AS semivariance")
         .filter("semivariance IS NOT NULL")
         .groupBy(F.floor(F.col("km") / _LAG_KM))
         .agg(F.avg("km"), F.avg("semivariance"), F.count("*"))
         .collect()
     )
-    if not lags or not height:
+    if len(lags) < 3:
         return Variogram()
     _, km, semivariance, weight = np.array(sorted(lags), dtype=float).T
-    trials = (
-        Variogram(height * share, height * (1 - share), range_km)
-        for share, range_km in product(_NUGGET_SHARES.tolist(), _RANGES_KM.tolist())
-    )
-    return min(trials, key=lambda trial: weight @ (trial.at(km) - semivariance) ** 2)
+
+    def fit(range_km: float) -> tuple[float, float, float, float]:
+        terms = np.column_stack([np.ones_like(km), -np.expm1(-km / range_km)])
+        sizes = np.linalg.lstsq(terms * weight[:, None] ** 0.5, semivariance * weight**0.5)[0]
+        sizes = sizes.clip(_LEAST_VARIANCE)
+        return weight @ (terms @ sizes - semivariance) ** 2, *sizes.tolist(), range_km
+
+    _, nugget, sill, range_km = min(map(fit, _RANGES_KM.tolist()))
+    by_chance = f"{nugget + sill}D / counts[slot]"
+    beyond_chance = f"pow(total / counts[slot] - network[slot], 2) - {by_chance}"
+    region_days = to_days(regions.withColumnRenamed("totals", "days"), "total")
+    regional = region_days.agg(F.avg(F.expr(beyond_chance))).first()[0]
+    return Variogram(nugget, sill, range_km, max(regional, _LEAST_VARIANCE), fitted=True)
 
 
 def krige(cells: DataFrame, variogram: Variogram) -> DataFrame:
-    """Replace each position's observations by its log level for the `days`, and their `errors`.
+    """Replace each position's observations by its log level and `errors` on unmeasured `days`.
 
     Kriging weights depend only on which observations there are, so the days of a block that agree
     on that share one solved system.
     """
     sill, variance, range_km = variogram.sill, variogram.nugget + variogram.sill, variogram.range_km
-    kept = ["cell_lat", "cell_lon", "block", "own"]
+    kept = ["cell_lat", "cell_lon", "block"]
     sources = _RING + 1
 
     def covariance(offsets: np.ndarray) -> np.ndarray:
@@ -191,12 +250,11 @@ def krige(cells: DataFrame, variogram: Variogram) -> DataFrame:
         weights = np.linalg.solve(system, wanted[..., None])[..., 0]
         return weights[:, :-1], np.sqrt(variance - (weights * wanted).sum(axis=1))
 
+    def by_day(days: pa.ListArray) -> np.ndarray:
+        return days.flatten().to_numpy(zero_copy_only=False).reshape(-1, BLOCK_DAYS)
+
     def padded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Offsets by target and ring cell, and levels by target day and source."""
-
-        def by_day(days: pa.ListArray) -> np.ndarray:
-            return days.flatten().to_numpy(zero_copy_only=False).reshape(-1, BLOCK_DAYS)
-
         *position, days = batch["around"].flatten().flatten()
         filled = np.arange(_RING) < batch["around"].value_lengths().to_numpy()[:, None]
         offsets = np.zeros((len(batch), _RING, len(AXES)))
@@ -210,8 +268,8 @@ def krige(cells: DataFrame, variogram: Variogram) -> DataFrame:
         for batch in batches:
             offsets, levels = padded(batch)
             known = ~np.isnan(levels)
-            blind = ~known[:, :_RING].any(axis=1)
-            known[blind, _RING] = True
+            skipped = ~known[:, _RING] | ~np.isnan(by_day(batch["own"])).ravel()
+            known[skipped] = np.arange(sources) == _RING
             target = np.arange(len(levels)) // BLOCK_DAYS
             pattern = (target << sources) + known @ (1 << np.arange(sources))
             _, distinct, case = np.unique(pattern, return_index=True, return_inverse=True)
@@ -221,9 +279,11 @@ def krige(cells: DataFrame, variogram: Variogram) -> DataFrame:
             starts = np.arange(0, len(levels) + 1, BLOCK_DAYS, dtype=np.int32)
             result = batch.select(kept)
             for name, values in found.items():
-                slots = pa.ListArray.from_arrays(starts, pa.array(values, mask=blind))
+                slots = pa.ListArray.from_arrays(starts, pa.array(values, mask=skipped))
                 result = result.append_column(name, slots)
             yield result
 
     added = [F.lit(None).cast("array<double>").alias(name) for name in ("days", "errors")]
-    return cells.withColumns(cartesian()).mapInArrow(estimate, cells.select(*kept, *added).schema)
+    given = [*kept, *AXES, "own", "around", "region_days", "region_cells"]
+    placed = cells.withColumns(cartesian()).select(*given)
+    return placed.mapInArrow(estimate, cells.select(*kept, *added).schema)

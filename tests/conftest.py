@@ -1,4 +1,3 @@
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -6,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from hazemill.session import configured, session_builder
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, data_folder
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +30,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

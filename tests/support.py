@@ -1,12 +1,17 @@
 """Builders of small inputs, and comparisons of results."""
 
+import io
 import math
+import os
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from contextlib import redirect_stdout
+from datetime import datetime, timedelta
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,16 +59,39 @@ def readings_of(spark: SparkSession, *rows: tuple) -> DataFrame:
     return frame(spark, [(n, *row[:4], at(row[4])) for n, row in enumerate(rows, 1)], READINGS)
 
 
+def daily_values(
+    values: Iterable[float | None], start: str = "2022-01-01", station: int = 1, name: str = "Van"
+) -> list[tuple]:
+    """Rows for `readings_of`: one value a day, from a sensor that has its station's id."""
+    days = ((value, at(start) + timedelta(number)) for number, value in enumerate(values))
+    return [(station, station, name, value, str(day)) for value, day in days]
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_text(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem not in TABLES:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazemill.functions.sql import DAY_LEVELS
 from hazemill.models import faults, forecast, queries, sql, surface
 from hazemill.models.regressions import adjusted_trend
 from hazemill.plans.queries import approx_active_sensors
@@ -14,11 +15,12 @@ from hazemill.plans.sql import EXACT_ACTIVE_SENSORS_SQL
 from hazemill.schemas import STATIONS
 from hazemill.sources.files import Folder
 from hazemill.sources.tables import read_dataset
+from hazemill.spatial.positions import station_positions
 from hazemill.trends.queries import approx_city_percentiles
 from hazemill.trends.sketches import activity_by_period, activity_sketches
 from hazemill.trends.sql import SORTED_CITY_VALUES_SQL
 from hazemill.trends.stations import day_levels
-from tests.support import assert_same_rows, database, frame, readings_of, tuples
+from tests.support import assert_same_rows, data_folder, database, frame, readings_of, tuples
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -121,6 +123,18 @@ def test_saved_models_warn_for_tomorrow_even_with_nothing_to_learn(spark, tmp_pa
     warnings = forecast.warn_for_tomorrow(readings, *paths).collect()
     assert [row.day for row in warnings] == [date.fromisoformat(first_day) + timedelta(30)] * 2
     assert all(row.forecast == pytest.approx(10) and 0 <= row.risk < 0.2 for row in warnings)
+    had_examples = date.fromisoformat(first_day) < forecast.CUTOFF
+    assert [forecast.LinearModel.load(spark, path).fitted for path in paths] == [had_examples] * 2
+
+
+def test_warnings_follow_each_stations_newest_level(spark, sample_dir):
+    warnings = queries.tomorrow_warnings(spark, sample_dir)
+    levels = database(sample_dir).sql(f"FROM {DAY_LEVELS}")
+    newest = levels.aggregate("location_id, max(day) + 1, max_by(day_level, day)").fetchall()
+    assert_same_rows(warnings.drop("forecast", "risk"), newest)
+    found = warnings.drop("day").toPandas()
+    assert (found.forecast / found.last_level).between(0.5, 2).mean() >= 0.8
+    assert found.corr("spearman").last_level[["forecast", "risk"]].min() >= 0.7
 
 
 def test_season_clusters_are_tight_and_settled(spark, sample_dir):
@@ -153,6 +167,50 @@ def test_planted_faults_rank_first_and_are_named(spark, any_size):
     assert next(row.drift for row in ranked if row.sensor_id == 3) == pytest.approx(0.8, abs=0.1)
 
 
+def test_dead_and_intermittent_sensors_rank_first_but_a_common_outage_blames_no_one(spark):
+    rng = np.random.default_rng(4)
+    levels = np.exp(3 + np.cumsum(rng.normal(0, 0.08, 200)) + rng.normal(0, 0.04, (20, 200)))
+    readings = series_of(spark, levels).filter(
+        """month(timestamp) <> 3
+        AND NOT (sensor_id = 4 AND dayofyear(timestamp) > 150)
+        AND NOT (sensor_id = 9 AND dayofyear(timestamp) % 10 IN (3, 4, 5, 6))
+        AND NOT (sensor_id = 13 AND dayofyear(timestamp) < 120)"""
+    )
+    ranked = faults.fault_scores(readings, stations_at(spark, [(40.1, 30.1)] * 20)).collect()
+    dead, intermittent, *healthy = ranked
+    assert (dead.sensor_id, dead.main_symptom, dead.silent_days) == (4, "silent_days", 50)
+    assert (intermittent.sensor_id, intermittent.main_symptom) == (9, "missed_share")
+    assert intermittent.missed_share == pytest.approx(68 / 169)
+    assert {(row.main_symptom, row.missed_share) for row in healthy} == {(None, 0)}
+
+
+def test_the_surface_covers_held_out_cells_and_beats_the_flat_daily_mean(spark, tmp_path):
+    data_dir = data_folder("sf0.1")
+    readings, stations = (read_dataset(spark, data_dir, name) for name in ("readings", "stations"))
+    corners = ["floor(latitude * 4) / 4 AS cell_lat", "floor(longitude * 4) / 4 AS cell_lon"]
+    places = station_positions(stations).selectExpr("*", *corners)
+    places = places.selectExpr("*", "pmod(xxhash64(cell_lat, cell_lon), 10) = 0 AS held_out")
+    kept = places.filter("NOT held_out").withColumnRenamed("location_id", "id")
+    mapped = surface.surface(readings, kept, str(tmp_path))
+    levels = day_levels(readings).join(places, "location_id").selectExpr("*", "ln(day_level) AS y")
+    flat = levels.filter("NOT held_out").groupBy("day").avg("y").toDF("day", "flat")
+    covered, inside, error, flat_error = (
+        levels.filter("held_out")
+        .join(flat, "day")
+        .join(mapped, ["cell_lat", "cell_lon", "day"], "left")
+        .selectExpr(
+            "count(estimate) / count(*)",
+            "avg(int(day_level BETWEEN low AND high))",
+            "sqrt(avg(pow(y - ln(estimate), 2)))",
+            "sqrt(avg(pow(y - flat, 2)))",
+        )
+        .first()
+    )
+    assert covered > 0.999
+    assert inside == pytest.approx(0.9, abs=0.05)
+    assert error < flat_error
+
+
 def test_the_surface_recovers_a_hidden_field_across_the_180th_meridian(spark, tmp_path):
     rng = np.random.default_rng(3)
     corners = np.array([(row / 4, 178.5 + col / 4) for row in range(-6, 6) for col in range(12)])
