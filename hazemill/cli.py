@@ -85,6 +85,8 @@ def _run(spark: SparkSession, options: dict[str, Any]) -> None:
     elif name in JOBS:
         print(json.dumps(result.counts))
         _deliver(result.rows, None, options["show"])
+        if result.failure:
+            raise SystemExit(f"{name}: {result.failure}")
     else:
         _deliver(result, options["output"], options["show"])
 

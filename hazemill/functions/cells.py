@@ -1,5 +1,6 @@
 """Header names and cells of CSV files."""
 
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -19,6 +20,13 @@ _STRICT_PATTERNS = {
     CLOCK_TIME: f"{DATE_PATTERN} {TIME_PATTERN}",
 }
 
+# A load also takes all that an export can hold, and other spellings of a time that lose nothing.
+LOAD_PATTERNS = {
+    LONG: f"-?{_STRICT_PATTERNS[LONG]}",
+    DOUBLE: f"(?:{_STRICT_PATTERNS[DOUBLE]}|-?Infinity)",
+    CLOCK_TIME: rf"{DATE_PATTERN}(?:[T ]{TIME_PATTERN}(?:\.\d{{1,6}})?)?",
+}
+
 
 def tidy_name(name: str) -> str:
     """A header such as ` Sensor Id ` as `sensor_id`."""
@@ -42,8 +50,10 @@ def typed(cell: Column, kind: DataType) -> Column:
     return cell.try_cast(kind)
 
 
-def strictly_typed(cell: Column, kind: DataType) -> Column:
+def strictly_typed(
+    cell: Column, kind: DataType, patterns: Mapping[DataType, str] = _STRICT_PATTERNS
+) -> Column:
     """Like `typed`, but without the padding, signs and short forms that a cast would accept."""
-    if kind not in _STRICT_PATTERNS:
+    if kind not in patterns:
         return cell
-    return F.when(cell.rlike(rf"\A{_STRICT_PATTERNS[kind]}\z"), typed(cell, kind))
+    return F.when(cell.rlike(rf"\A{patterns[kind]}\z"), typed(cell, kind))

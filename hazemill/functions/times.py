@@ -73,8 +73,3 @@ def duration(days: int = 0, hours: int = 0) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact number of seconds from one clock time to another."""
     return (end - start).cast("decimal(20,6)")
-
-
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds on the clock since 1970."""
-    return (time - F.expr("TIMESTAMP_NTZ'1970-01-01'")).cast("long")

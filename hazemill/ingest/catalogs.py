@@ -71,17 +71,19 @@ def merge_stations(stations: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def station_sensors(stations: DataFrame, details: DataFrame, limit: int | None = None) -> DataFrame:
+def first_stations(stations: DataFrame, limit: int) -> DataFrame:
+    """The `limit` catalog rows with the smallest ids, for a trial run."""
+    require_between("limit", limit, 1, _MAX_TRIAL_STATIONS)
+    return stations.filter("id IS NOT NULL").orderBy("id").limit(limit)
+
+
+def station_sensors(stations: DataFrame, details: DataFrame) -> DataFrame:
     """The sensors in the detail responses of catalogued stations, with their station's details.
 
     Only a response's first result counts. Nothing is deduplicated: a station that is catalogued
-    or answered twice gives its sensors twice. For a trial, `limit` keeps the stations with the
-    smallest ids.
+    or answered twice gives its sensors twice.
     """
     requested = stations.filter("id IS NOT NULL").select(F.col("id").alias("location_id"))
-    if limit is not None:
-        require_between("limit", limit, 1, _MAX_TRIAL_STATIONS)
-        requested = requested.orderBy("location_id").limit(limit)
     answers = details.select("location_id", F.get("results", 0).alias("station"))
     return (
         balanced_join(answers, requested, ["location_id"])

@@ -31,16 +31,18 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
 
 
 def numbered(rows: DataFrame, order: Order, kind: str = "int") -> DataFrame:
-    """All rows in order, with their `position` from 1, of the SQL type `kind`.
+    """All rows in order, with their `position` from 1, of the SQL type `kind`."""
+    return numbered_in_place(rows.repartitionByRange(*order).sortWithinPartitions(*order), kind)
 
-    Every range of the order is numbered by its own task, and shifted by the sizes of the ranges
-    before it. Range bounds come from a sample, so a checkpoint pins them between the two steps.
+
+def numbered_in_place(rows: DataFrame, kind: str = "int") -> DataFrame:
+    """All rows with a gapless `position` from 1, by partition and by their order in it.
+
+    Every partition is numbered by its own task, and shifted by the sizes of those before it. A
+    checkpoint pins the rows to their partitions between the two steps.
     """
-    ranges = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    ranges = checkpoint(rows.withColumns(places))
     shifts = [1] * max(ranges.rdd.getNumPartitions(), 1)
     if len(shifts) > 1:
         extents = ranges.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()

@@ -111,11 +111,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare a later shuffle the rows whose keys are not `wanted`, if a broadcast can do that."""
-    if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return rows
+def narrowed(rows: DataFrame, *wanted: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows whose keys are not `wanted`, if a broadcast can do that.
+
+    Give ever coarser lists of distinct keys; the first that is small enough is used.
+    """
+    keys = next(filter(fits_broadcast, wanted), None)
+    return rows if keys is None else rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def balanced_join(

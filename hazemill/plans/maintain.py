@@ -10,10 +10,10 @@ from hazemill.functions.times import month_of
 from hazemill.operators.skew import balanced_join
 from hazemill.plans.load import read_batch
 from hazemill.plans.outcome import Outcome, finished
-from hazemill.schemas import FLAG, LONG, READINGS, extended
-from hazemill.scratch import checkpoint
+from hazemill.schemas import FLAG, LONG, READINGS, TRACED_READINGS, extended
+from hazemill.scratch import checkpoint, materialize
 from hazemill.sources.fact_table import FactTable, read_readings
-from hazemill.sources.monthly_table import MonthlyTable
+from hazemill.sources.partitioned_table import PartitionedTable, by_month
 from hazemill.sources.tables import Source
 from hazemill.trends.cities import DAILY_TOTALS, add_daily_totals, daily_summary, daily_totals
 
@@ -26,27 +26,36 @@ _WITHOUT_ID = READINGS.names[1:]
 COMPACTED_READINGS = extended(READINGS, copies=LONG, conflicting=FLAG)
 
 
-def last_loaded(readings: DataFrame) -> DataFrame:
-    """The last loaded reading per sensor and time, with its `copies` and if they are `conflicting`.
+def with_repeats(readings: DataFrame) -> DataFrame:
+    """Add the `last_id` loaded for a reading's sensor and time, their `copies` and `conflicting`.
 
-    A reading without a sensor or a time cannot be a repeat of another, and stays.
+    A reading without a sensor or a time cannot be a repeat of another. Only keys and numbers are
+    shuffled to find the few repeated slots, which are then joined back.
     """
-    alone = F.when(F.isnull("sensor_id") | F.isnull("timestamp"), F.col("id"))
-    return (
-        readings.groupBy(*SLOT, alone.alias("alone"))
+    repeated = materialize(
+        readings.dropna(subset=SLOT)
+        .groupBy(*SLOT)
         .agg(
-            F.max(F.struct("id", *CONTENT)).alias("last"),
+            F.max("id").alias("last_id"),
             F.count("*").alias("copies"),
             (~F.min("value").eqNullSafe(F.max("value"))).alias("conflicting"),
         )
-        .select(*SLOT, "last.*", "copies", "conflicting")
-        .select(*COMPACTED_READINGS.names)
+        .filter("copies > 1")
+    )
+    joined = balanced_join(readings, repeated, SLOT, "left")
+    return joined.withColumn("last_id", F.coalesce("last_id", "id")).fillna(
+        {"copies": 1, "conflicting": False}
     )
 
 
+def last_loaded(readings: DataFrame) -> DataFrame:
+    """The last loaded reading per sensor and time, with its `copies` and if they conflict."""
+    return with_repeats(readings).filter("id <=> last_id").select(*COMPACTED_READINGS.names)
+
+
 def compact_readings(spark: SparkSession, readings: str, target: str) -> Outcome:
     """Write the fact table without its repeated readings, to a new location or onto itself."""
-    table = MonthlyTable(spark, target, COMPACTED_READINGS, "timestamp")
+    table = PartitionedTable(spark, target, COMPACTED_READINGS, by_month("timestamp"))
     table.recover()
     store = table.rewrite if table.is_at(readings) else table.replace
     store(last_loaded(read_readings(spark, readings)))
@@ -55,24 +64,29 @@ def compact_readings(spark: SparkSession, readings: str, target: str) -> Outcome
     return finished(target, compacted, rows_kept=kept, rows_removed=removed)
 
 
-def upsert_readings(spark: SparkSession, batch: Source, target: str) -> Outcome:
+def upsert_readings(
+    spark: SparkSession, batch: Source, target: str, strict: bool = False
+) -> Outcome:
     """Merge a batch into the fact table by sensor and time.
 
     The outcome gives every row's `action`: `inserted`, `updated`, `unchanged`, or `kept` if the
     batch does not mention it. Where the batch contradicts itself, its largest value wins.
     """
-    rows, counts = read_batch(spark, batch)
-    table = FactTable(spark, target)
+    table = FactTable(spark, target, TRACED_READINGS)
     table.recover()
+    rows, counts = read_batch(spark, batch, target, strict)
     actions = checkpoint(_compared_with(table, rows))
-    changes = actions.filter("action <> 'unchanged'")
-    touched = table.read(table.months_of(changes))
-    kept = balanced_join(touched, changes.select(*SLOT, "action"), SLOT, "left")
-    table.rewrite(kept.filter("action IS NULL").unionByName(changes, allowMissingColumns=True))
-
+    tally = actions.groupBy(table.partition, "action").count().collect()
+    if changed := {month for month, action, _ in tally if action != "unchanged"}:
+        changes = actions.filter("action <> 'unchanged'")
+        kept = balanced_join(table.read(changed), changes.select(*SLOT, "action"), SLOT, "left")
+        table.rewrite(kept.filter("action IS NULL").unionByName(changes, allowMissingColumns=True))
+
+    for _, action, number in tally:
+        counts[action] = counts.get(action, 0) + number
     merged = balanced_join(table.read(), actions.select(*SLOT, "action"), SLOT, "left")
     merged = merged.select(*_WITHOUT_ID, F.coalesce("action", F.lit("kept")).alias("action"))
-    return finished(target, merged, **counts, **dict(actions.groupBy("action").count().collect()))
+    return finished(target, merged, **counts)
 
 
 def _compared_with(table: FactTable, batch: DataFrame) -> DataFrame:
@@ -80,7 +94,7 @@ def _compared_with(table: FactTable, batch: DataFrame) -> DataFrame:
     preferred = F.min_by(F.struct(*CONTENT), F.struct(-F.col("value"), *CONTENT))
     offers = checkpoint(batch.groupBy(*SLOT).agg(preferred.alias("offer")))
     stored = (
-        balanced_join(table.read(table.months_of(offers)), offers, SLOT)
+        balanced_join(table.read(table.partitions_of(offers)), offers, SLOT)
         .groupBy(*SLOT)
         .agg(F.bool_and(F.struct(*CONTENT) == F.col("offer")).alias("agrees"))
     )
@@ -89,25 +103,27 @@ def _compared_with(table: FactTable, batch: DataFrame) -> DataFrame:
     return offers.join(stored, SLOT, "left").select(*SLOT, "offer.*", action.alias("action"))
 
 
-def backfill_readings(spark: SparkSession, batch: Source, target: str) -> Outcome:
+def backfill_readings(
+    spark: SparkSession, batch: Source, target: str, strict: bool = False
+) -> Outcome:
     """Replace the periods that a batch covers, so that readings it no longer has are withdrawn.
 
     In each month, the batch covers a sensor from its first to its last timestamp there. The
     outcome marks the batch's rows `backfilled`.
     """
-    rows, counts = read_batch(spark, batch)
-    table = FactTable(spark, target)
+    table = FactTable(spark, target, TRACED_READINGS)
     table.recover()
+    rows, counts = read_batch(spark, batch, target, strict)
     periods = checkpoint(
         rows.groupBy("sensor_id", month_of()).agg(
             F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest")
         )
     )
-    touched = table.read(table.months_of(rows)).select("*", month_of())
+    touched = table.read(table.partitions_of(rows)).select("*", month_of())
     kept = (
         balanced_join(touched, periods, ["sensor_id", "month"], "left")
         .filter("earliest IS NULL OR timestamp NOT BETWEEN earliest AND latest")
-        .select(*READINGS.names)
+        .select(*TRACED_READINGS.names)
     )
     table.rewrite(kept.unionByName(rows, allowMissingColumns=True))
     stored = table.read().select(*_WITHOUT_ID, table.just_added().alias("backfilled"))
@@ -116,7 +132,7 @@ def backfill_readings(spark: SparkSession, batch: Source, target: str) -> Outcom
 
 def build_city_days(spark: SparkSession, readings: str, target: str) -> Outcome:
     """Store the summary of all readings by city and day."""
-    table = MonthlyTable(spark, target, DAILY_TOTALS, "day")
+    table = PartitionedTable(spark, target, DAILY_TOTALS, by_month("day"))
     table.replace(daily_totals(read_readings(spark, readings)))
     return finished(target, daily_summary(table.read()))
 
@@ -129,14 +145,14 @@ def refresh_city_days(
     A batch counts once however often it is offered. It is known by `batch_name`, or else by a
     fingerprint of its rows.
     """
-    rows, counts = read_batch(spark, batch)
-    table = MonthlyTable(spark, target, DAILY_TOTALS, "day")
+    rows, counts = read_batch(spark, batch, target)
+    table = PartitionedTable(spark, target, DAILY_TOTALS, by_month("day"))
     table.recover()
     change = batch_name or _fingerprint(rows)
     if table.has_applied(change):
         counts["rows_loaded"] = 0
     else:
-        stored = table.read(table.months_of(rows.select(F.col("timestamp").alias("day"))))
+        stored = table.read(table.partitions_of(rows.select(F.col("timestamp").alias("day"))))
         table.rewrite(add_daily_totals(stored, daily_totals(rows)), change)
     return finished(target, daily_summary(table.read()), **counts)
 

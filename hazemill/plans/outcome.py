@@ -12,10 +12,14 @@ log = logging.getLogger("hazemill")
 
 @dataclass(frozen=True)
 class Outcome:
-    """A job's output as read back from storage, and the counts that account for its input."""
+    """A job's output as read back from storage, and the counts that account for its input.
+
+    `failure` says what a job had to refuse, although it finished the rest.
+    """
 
     rows: DataFrame
     counts: dict[str, int]
+    failure: str | None = None
 
 
 def finished(target: str, rows: DataFrame, **counts: int) -> Outcome:

@@ -1,14 +1,14 @@
 """Reports and exports written out for other systems."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.plans.outcome import Outcome, delivered, finished
-from hazemill.reports.alerts import alerts_for_every_window
+from hazemill.reports.alerts import alerts, alerts_for_every_window
 from hazemill.reports.bundle import HEADLINES, analyst_reports
 from hazemill.schemas import CLEAN_ROWS
 from hazemill.sources.fact_table import read_readings
@@ -21,16 +21,25 @@ REPORT_FORMATS = ("csv", "json", "parquet")
 
 
 def publish_reports(
-    spark: SparkSession, readings: str, output: str, report_format: str = "csv"
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    report_format: str = "csv",
+    with_alerts: bool = False,
 ) -> Outcome:
     """Write each of the seven analyst reports, in its own order, to its own folder in `output`.
 
     The outcome lists every written row's `report`, `subject` and headline `figure`. The reports
     run side by side, so that the short last stages of one do not leave the cluster idle.
+    `with_alerts` adds the default alert request as an eighth report.
     """
     require_choice("report_format", report_format, REPORT_FORMATS)
     recent = read_readings(spark, readings, last_days=WINDOW_DAYS)
     reports = analyst_reports(read_readings(spark, readings), recent)
+    headlines = dict(HEADLINES)
+    if with_alerts:
+        reports["alerts_both"] = partial(alerts, recent)
+        headlines["alerts_both"] = HEADLINES["alert_report"]
 
     def publish(name: str) -> Outcome:
         return delivered(reports[name](), f"{output}/{name}.{report_format}")
@@ -44,7 +53,7 @@ def publish_reports(
             F.col(subject).cast("string").alias("subject"),
             F.col(figure).cast("double").alias("figure"),
         )
-        for name, (subject, figure) in HEADLINES.items()
+        for name, (subject, figure) in headlines.items()
     ]
     counts = {name: outcome.counts["rows_written"] for name, outcome in written.items()}
     return finished(output, reduce(DataFrame.unionByName, entries), **counts)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.plans import extract, load, maintain, publish, refresh
+from hazemill.plans import extract, load, maintain, publish, refresh, screening
 from hazemill.reports.rankings import city_stats
 from hazemill.scratch import new_folder
 from hazemill.sources.database import scratch_table
@@ -93,6 +93,30 @@ def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_into_database(spark, batch, scratch_table(spark), rejects).rows
 
 
+def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A relational table filled from the clean files, with the clean batch appended to it."""
+    table, batch = scratch_table(spark), dataset_path(data_dir, "clean_rows")
+    imported = import_clean_files(spark, data_dir)
+    first = load.load_into_database(spark, imported, table, _output(spark, "rejects.parquet"))
+    rejects = _output(spark, "rejects.parquet")
+    both = load.load_into_database(spark, batch, table, rejects, append=True).rows
+    appended = both.id > first.counts["rows_loaded"]
+    return both.withColumns({"id": both.id.cast("int"), "appended": appended})
+
+
+def load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each clean file when it was loaded wholly or not at all."""
+    files = read_dataset(spark, data_dir, "stage_files")
+    return load.load_whole_files(files, _output(spark, "readings")).rows.drop("missing_columns")
+
+
+def screen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its verdict, from the screened table and the quarantine."""
+    outputs = _output(spark, "readings"), _output(spark, "quarantine.parquet")
+    screened = screening.publish_screened(spark, dataset_path(data_dir, "readings"), *outputs)
+    return screened.rows.select("id", "sensor_id", "timestamp", "value", "verdict")
+
+
 def database_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of all cities, answered from a relational fact table."""
     return city_stats(load_database(spark, data_dir))

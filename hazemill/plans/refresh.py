@@ -1,5 +1,6 @@
 """Runs that chain several jobs."""
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -19,30 +20,44 @@ from hazemill.validation import require_choice
 
 STAGE_FORMATS = ("parquet", "csv")
 _RECEIPT = "_receipt"
+_OPEN_RUN = "_open_run"
 
 
 class _ResumableRun:
-    """Steps that are skipped as long as each has a receipt from a run with the same `identity`.
+    """A run that takes over from an unfinished one of the same `identity`, and from no other.
 
-    A receipt lies inside the folder that it vouches for, so overwriting the folder voids it.
+    Its steps are skipped as long as each has that run's receipt. A receipt lies inside the folder
+    that it vouches for, so overwriting the folder voids it.
     """
 
-    def __init__(self, spark: SparkSession, identity: list[str]) -> None:
+    def __init__(self, spark: SparkSession, work: str, identity: list[str]) -> None:
         self.counts: dict[str, int] = {}
         self._spark = spark
-        self._identity = identity
-        self._resuming = True
+        self._work = Folder(spark, work)
+        stopped = self._work.read_json(_OPEN_RUN)
+        self._resuming = stopped is not None and stopped["identity"] == identity
+        self._id = stopped["id"] if self._resuming else uuid.uuid4().hex
+        if not self._resuming:
+            self._work.write_json(_OPEN_RUN, {"id": self._id, "identity": identity})
 
     def step(self, name: str, output: str, job: Callable[[], Outcome]) -> None:
         folder = Folder(self._spark, output)
         receipt = folder.read_json(_RECEIPT) if self._resuming else None
-        self._resuming = receipt is not None and receipt["run"] == self._identity
+        self._resuming = receipt is not None and receipt["run"] == self._id
         if self._resuming:
             log.info("%s: already finished", output)
         else:
-            receipt = {"run": self._identity, "counts": job().counts}
+            receipt = {"run": self._id, "counts": job().counts}
             folder.write_json(_RECEIPT, receipt)
-        self.counts |= {f"{name}_{what}": number for what, number in receipt["counts"].items()}
+        self._note(name, receipt["counts"])
+
+    def finish(self, name: str, job: Callable[[], Outcome]) -> None:
+        """Do the last step, which is never skipped, and close the run."""
+        self._note(name, job().counts)
+        self._work.write_json(_OPEN_RUN, None)
+
+    def _note(self, step: str, counts: dict[str, int]) -> None:
+        self.counts |= {f"{step}_{what}": number for what, number in counts.items()}
 
 
 def refresh_from_responses(
@@ -58,12 +73,12 @@ def refresh_from_responses(
 ) -> Outcome:
     """Rebuild the fact table from landed responses: stations, sensors, days, cleaning and load.
 
-    Every stage leaves its output and a receipt under `work`. A run that is started again with the
-    same inputs and settings continues at the first stage without a receipt.
+    Every stage leaves its output and a receipt under `work`. After a stop, a run with the same
+    inputs and settings continues at the first stage without a receipt. Any other run does it all.
     """
     require_choice("stage_format", stage_format, STAGE_FORMATS)
     inputs = [version_of(spark, source) for source in (station_pages, station_details, day_pages)]
-    run = _ResumableRun(spark, [*inputs, work, pollutant, zone])
+    run = _ResumableRun(spark, work, [*inputs, pollutant, zone, stage_format])
 
     def stage(name: str, schema: StructType, job: Callable, *sources: Source) -> DataFrame:
         output = f"{work}/{name}.{stage_format}"
@@ -76,7 +91,7 @@ def refresh_from_responses(
     sensors = stage("sensors", SENSORS, extract.extract_sensors, stations, station_details)
     daily = stage("daily", DAILY_ROWS, extract_days, sensors, day_pages)
     clean = stage("clean", CLEAN_ROWS, clean_days, daily, sensors)
-    run.step("load", target, partial(replace_readings, spark, clean, target))
+    run.finish("load", partial(replace_readings, spark, clean, target))
     return finished(target, FactTable(spark, target).read(), **run.counts)
 
 

@@ -11,6 +11,7 @@ from hazemill.functions.sql import (
     usable_days,
 )
 from hazemill.ingest.sql import LOCATED, OPENED_FILES
+from hazemill.quality.sql import SPIKE_READINGS_SQL, STUCK_SENSOR_RUNS_SQL
 from hazemill.reports import sql as reports
 
 _LISTINGS = f"""(
@@ -74,7 +75,7 @@ FROM {usable_days("daily_rows")} AS days LEFT JOIN sensors USING (sensor_id)
 
 def _records(stage: str) -> str:
     return f"""(
-    SELECT file_id, header, unnest(records) AS cells
+    SELECT file_id, header, unnest(records) AS cells, generate_subscripts(records, 1) AS number
     FROM {OPENED_FILES} WHERE stage = '{stage}' AND len(missing) = 0)"""
 
 
@@ -112,6 +113,27 @@ FROM (
 WHERE COLUMNS(*) IS NOT NULL
 """
 
+_CLEAN_TYPES = dict(sensor_id="BIGINT", location_id="BIGINT", value="DOUBLE", timestamp="TIMESTAMP")
+_UNREADABLE = " OR ".join(
+    f"{_text(name)} IS NOT NULL AND {_typed(name, kind)} IS NULL"
+    for name, kind in _CLEAN_TYPES.items()
+)
+_INCOMPLETE = " OR ".join(f"{_text(name)} IS NULL" for name in [*_CLEAN_TYPES, "location_name"])
+
+LOAD_STRICT_SQL = f"""
+WITH checked AS (
+    SELECT file_id, number, {_UNREADABLE} AS bad, {_INCOMPLETE} AS gappy FROM {_records("clean")}
+)
+SELECT file_id,
+       CASE WHEN any_value(len(missing)) > 0 THEN 'missing_columns'
+            WHEN bool_or(bad) THEN 'unreadable' ELSE 'loaded' END AS outcome,
+       if(outcome = 'loaded', count(*) FILTER (NOT gappy), 0) AS rows_loaded,
+       if(outcome = 'loaded', count(*) FILTER (gappy), 0) AS rows_dropped,
+       count(*) FILTER (bad) AS bad_records, min(number) FILTER (bad) AS first_bad_record
+FROM {OPENED_FILES} LEFT JOIN checked USING (file_id)
+WHERE stage = 'clean' GROUP BY file_id
+"""
+
 REPLACED_READINGS_SQL = f"FROM {COMPLETE_ROWS}"
 
 APPENDED_READINGS_SQL = f"""
@@ -122,6 +144,15 @@ SELECT *, true FROM {COMPLETE_ROWS}
 
 DATABASE_READINGS_SQL = f"FROM {COMPLETE_ROWS} WHERE length(location_name) <= 100"
 
+TWICE_LOADED_DATABASE_SQL = f"""
+FROM (
+    SELECT * EXCLUDE (file_id), false AS appended FROM ({IMPORT_CLEAN_FILES_SQL})
+    UNION ALL
+    SELECT *, true FROM {COMPLETE_ROWS}
+)
+WHERE length(location_name) <= 100
+"""
+
 DATABASE_CITY_STATS_SQL = reports.city_stats(f"({DATABASE_READINGS_SQL})")
 
 REFRESHED_READINGS_SQL = f"""
@@ -145,6 +176,28 @@ UNION ALL
 SELECT *, 1, false FROM readings WHERE sensor_id IS NULL OR timestamp IS NULL
 """
 
+SCREEN_READINGS_SQL = f"""
+WITH checked AS (
+    SELECT *, CASE
+        WHEN sensor_id IS NOT NULL AND timestamp IS NOT NULL
+         AND id < max(id) OVER (PARTITION BY sensor_id, timestamp) THEN 'superseded'
+        WHEN sensor_id IS NULL OR location_id IS NULL OR location_name IS NULL
+          OR timestamp IS NULL OR value IS NULL OR isnan(value) THEN 'incomplete'
+        WHEN value <= 0 OR value >= 1000 THEN 'out_of_range' END AS failed
+    FROM readings
+),
+runs AS (WITH readings AS (FROM checked WHERE failed IS NULL) FROM ({STUCK_SENSOR_RUNS_SQL})),
+unstuck AS (
+    SELECT c.* REPLACE (coalesce(failed, if(first_day IS NULL, NULL, 'stuck')) AS failed)
+    FROM checked c LEFT JOIN runs r
+      ON c.sensor_id = r.sensor_id AND timestamp::DATE BETWEEN first_day AND last_day
+),
+spikes AS (WITH readings AS (FROM unstuck WHERE failed IS NULL) FROM ({SPIKE_READINGS_SQL}))
+SELECT id, sensor_id, timestamp, value,
+       coalesce(failed, if(id IN (SELECT id FROM spikes), 'spike', 'accepted')) AS verdict
+FROM unstuck
+"""
+
 READINGS_UPSERT_SQL = f"""
 WITH stored AS (
     SELECT * EXCLUDE (id) FROM readings WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.names import city, folded
-from hazemill.functions.times import to_local, year_of
+from hazemill.functions.times import month_of, to_local, year_of
 from hazemill.functions.values import maxima
 from hazemill.ingest.measurements import usable_days
 from hazemill.operators.skew import balanced_join, narrowed
+from hazemill.schemas import CLOCK_TIME, TEXT
 from hazemill.scratch import checkpoint
 from hazemill.standards import LOCAL_ZONE, POLLUTANT, VALUE_CAP
 
@@ -83,12 +84,19 @@ def reconcile_extract(daily: DataFrame, readings: DataFrame, zone: str = LOCAL_Z
     """Per sensor, how many of an extract's measurements are stored, stored differently or missing.
 
     The two tables are stacked and grouped rather than joined, so repeats on either side collapse
-    before the shuffle. A small extract first narrows the readings down to its own days.
+    before the shuffle. The readings are first narrowed to the extract's time range, in the scan,
+    and then to its days, its sensors' months, its sensors or its times, whichever can be broadcast.
     """
     slot = ["sensor_id", "timestamp"]
     timestamp = to_local(F.col("utc"), zone).alias("timestamp")
     extract = checkpoint(usable_days(daily).select("sensor_id", timestamp, "value"))
-    stored = narrowed(readings.select(*slot, "value"), extract.select(*slot))
+    ends = extract.agg(*[end("timestamp").cast(TEXT) for end in (F.min, F.max)]).first()
+    in_range = F.col("timestamp").between(*[F.lit(end).cast(CLOCK_TIME) for end in ends])
+    keys = (slot, ["sensor_id", month_of()], ["sensor_id"], ["timestamp"])
+    stored = narrowed(
+        readings.filter(in_range).select(*slot, "value", month_of()),
+        *[extract.select(*key).distinct() for key in keys],
+    ).drop("month")
     return (
         extract.selectExpr("*", "true AS extracted", "false AS stored")
         .unionByName(stored.selectExpr("*", "false AS extracted", "true AS stored"))

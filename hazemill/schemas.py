@@ -98,6 +98,8 @@ READINGS = record(
     value=DOUBLE,
     timestamp=CLOCK_TIME,
 )
+# In the fact table, a reading from the live feed also names the delivery that it came from.
+TRACED_READINGS = extended(READINGS, delivery_id=LONG)
 
 STAGE_FILES = record(file_id=LONG, stage=TEXT, content=TEXT)
 LIVE_FEED = record(

@@ -4,11 +4,14 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.times import to_local
-from hazemill.schemas import CLOCK_TIME, READINGS, TEXT
+from hazemill.operators.ordering import numbered_in_place
+from hazemill.schemas import CLOCK_TIME, LONG, READINGS, TEXT
 from hazemill.scratch import new_folder
 from hazemill.session import is_local
 from hazemill.sources.files import Folder
@@ -17,11 +20,18 @@ from hazemill.validation import require_between
 NAME_LENGTH = 100
 BATCH_SIZE = 5_000
 _LOAD_ATTEMPTS = 3
-_TYPES = f"location_name VARCHAR({NAME_LENGTH})"
+MAX_ID = 2**31 - 1
+
+_COLUMNS = """
+    "id" INTEGER GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, "sensor_id" BIGINT,
+    "location_id" BIGINT, "location_name" VARCHAR({name_length}), "value" DOUBLE PRECISION,
+    "timestamp" TIMESTAMP
+"""
 
 # Derby measures text in UTF-16 units, of which a character can take two. It would also shift clock
 # times by the zone of the JVM, so they travel to and from its timestamp column as text.
-_DERBY_TYPES = f"location_name VARCHAR({NAME_LENGTH * 2}), timestamp TIMESTAMP"
+_DERBY_NAME_LENGTH = 2 * NAME_LENGTH
+_DERBY_NO_SUCH_TABLE = "42Y55"
 _DERBY_COLUMNS = """
     "id", "sensor_id", "location_id", "location_name", "value",
     CAST("timestamp" AS VARCHAR(29)) AS "timestamp"
@@ -34,7 +44,6 @@ SCRATCH_URL = "spark.hazemill.scratchDatabaseUrl"
 class _Extent(NamedTuple):
     lowest: int
     highest: int
-    rows: int
 
 
 @dataclass(frozen=True)
@@ -63,47 +72,77 @@ class DatabaseTable:
         return self.url.startswith("jdbc:derby:")
 
     def write(self, rows: DataFrame, append: bool = False, batch_size: int = BATCH_SIZE) -> None:
-        """Insert rows under new ids, after dropping and recreating the table unless `append`.
+        """Insert rows under the next ids, after dropping and recreating the table unless `append`.
 
-        Every connection commits on its own, so a task that is lost just after its commit inserts
-        its rows a second time. The rows are therefore counted afterwards. A full load is then
-        simply done again; an append fails and names the ids to take out.
+        Ids are a gapless 32-bit primary key, and the table's own sequence is moved past them first.
+        Every connection commits on its own, and a task that is lost just after its commit collides
+        with its own ids. A failed attempt is therefore taken out again, and the load repeated.
         """
         require_between("batch_size", batch_size, 1, 1_000_000)
         spark = rows.sparkSession
-        before = self._extent(spark) if append else _Extent(0, 0, 0)
-        expected = before.rows + _count_storable(rows)
-        for _ in range(1 if append else _LOAD_ATTEMPTS):
-            self._insert(rows, before.highest + 1, append, batch_size)
-            if self._extent(spark).rows == expected:
-                return
-        raise RuntimeError(f"{self.table} has repeated rows among the ids above {before.highest}")
+        first_id = self._extent(spark).highest + 1 if append else 1
+        last_id = first_id + _count_storable(rows) - 1
+        if last_id >= MAX_ID:
+            raise ValueError(f"{self.table} has too few 32-bit ids left for this load")
+        numbered = numbered_in_place(rows.repartition(self.connections))
+        numbered = numbered.withColumn("id", F.col("position") + (first_id - 1))
+        if not append:
+            self._recreate(spark)
+        self._continue_ids_at(spark, last_id + 1)
+        for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
+            try:
+                return self._insert(numbered.select(*READINGS.names), batch_size)
+            except (Py4JJavaError, PySparkException):
+                own_ids = f'"id" BETWEEN {first_id} AND {last_id}'
+                self.execute(spark, f"DELETE FROM {self.table} WHERE {own_ids}")
+                if not attempts_left:
+                    raise
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one SQL statement, for which Spark's JDBC source has no way."""
+        login = [self.user, self.password] if self.password else []
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, *login)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Scan the table in ranges of ids. Filters and column choices reach the database."""
-        lowest, highest, _ = self._extent(spark)
+        lowest, highest = self._extent(spark)
         ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
         relation = f"(SELECT {_DERBY_COLUMNS} FROM {self.table}) texts" if self.is_derby else None
         reader = spark.read.format("jdbc").options(**self._options(relation), **ranges)
         rows = reader.load(partitionColumn="id")
-        return rows.withColumn("timestamp", F.col("timestamp").cast(CLOCK_TIME))
-
-    def _insert(self, rows: DataFrame, first_id: int, append: bool, batch_size: int) -> None:
+        kinds = {"id": LONG, "timestamp": CLOCK_TIME}
+        return rows.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+
+    def _recreate(self, spark: SparkSession) -> None:
+        try:
+            self.execute(spark, f"DROP TABLE {'' if self.is_derby else 'IF EXISTS '}{self.table}")
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() != _DERBY_NO_SUCH_TABLE:
+                raise
+        columns = _COLUMNS.format(name_length=_DERBY_NAME_LENGTH if self.is_derby else NAME_LENGTH)
+        self.execute(spark, f"CREATE TABLE {self.table} ({columns})")
+
+    def _continue_ids_at(self, spark: SparkSession, next_id: int) -> None:
+        if self.url.startswith("jdbc:postgresql:"):
+            # Unlike the standard statement, this also reaches the sequence of a SERIAL column.
+            sequence = f"pg_get_serial_sequence('{self.table}', 'id')"
+            statement = f"SELECT setval({sequence}, {next_id}, false)"
+        else:
+            statement = f'ALTER TABLE {self.table} ALTER COLUMN "id" RESTART WITH {next_id}'
+        self.execute(spark, statement)
+
+    def _insert(self, rows: DataFrame, batch_size: int) -> None:
         if self.is_derby:
             rows = rows.withColumn("timestamp", F.col("timestamp").cast(TEXT))
-        (
-            rows.repartition(self.connections)
-            .withColumn("id", F.monotonically_increasing_id() + first_id)
-            .select(*READINGS.names)
-            .write.format("jdbc")
-            .options(**self._options(), batchsize=batch_size)
-            .option("createTableColumnTypes", _DERBY_TYPES if self.is_derby else _TYPES)
-            .mode("append" if append else "overwrite")
-            .save()
-        )
+        writer = rows.write.format("jdbc").options(**self._options(), batchsize=batch_size)
+        writer.mode("append").save()
 
     def _extent(self, spark: SparkSession) -> _Extent:
-        figures = 'MIN("id") AS lowest, MAX("id") AS highest, COUNT(*) AS total'
+        figures = 'MIN("id") AS lowest, MAX("id") AS highest'
         options = self._options(f"(SELECT {figures} FROM {self.table}) extent")
         found = spark.read.format("jdbc").load(**options).first()
         return _Extent(*[figure or 0 for figure in found])

@@ -1,14 +1,15 @@
 """The stored table of readings."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazemill.schemas import LONG, READINGS, record
 from hazemill.session import configured
-from hazemill.sources.monthly_table import UNDATED, MonthlyTable
+from hazemill.sources.partitioned_table import UNDATED, PartitionedTable, by_month
 from hazemill.sources.tables import CATALOG_PREFIX, read_table
 
 # Settings under which Spark answers a maximum from the statistics of Parquet files.
@@ -18,20 +19,24 @@ _FROM_FOOTERS = {
 }
 
 
-class FactTable(MonthlyTable):
-    """Readings by month. Rows written without an `id` get one above all ids in the table."""
+class FactTable(PartitionedTable):
+    """Readings by month. Rows written without an `id` get one above all ids in the table.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, READINGS, "timestamp")
+    A `schema` may add columns to those of readings; other readers pass over them. A writer that
+    knows which months hold the largest id can say so in `newest_ids_in`, to spare listing the rest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = READINGS) -> None:
+        super().__init__(spark, path, schema, by_month("timestamp"))
+        self.newest_ids_in: list[int] | None = None
         self._first_fresh_id: int | None = None
 
-    def last_id(self) -> int:
+    def last_id(self, months: Iterable[int] | None = None) -> int:
         """The largest id, or 0 without rows. It comes from file footers, not from a scan."""
-        if not self._folder.exists():
+        if not self.partitions():
             return 0
         with configured(self.spark, _FROM_FOOTERS):
-            ids = self._scan([self.path], record(id=LONG))
-            return ids.agg(F.max("id")).first()[0] or 0
+            return self._scan(months, record(id=LONG)).agg(F.max("id")).first()[0] or 0
 
     def just_added(self) -> Column:
         """Whether a row got its id from the last write through this object."""
@@ -41,7 +46,7 @@ class FactTable(MonthlyTable):
         """Ids are drawn after the last shuffle, so no retried task can repeat another's."""
         if "id" not in rows.columns:
             rows = rows.withColumn("id", F.lit(None).cast(LONG))
-        self._first_fresh_id = 1 if replacing else self.last_id() + 1
+        self._first_fresh_id = 1 if replacing else self.last_id(self.newest_ids_in) + 1
         fresh = F.monotonically_increasing_id() + self._first_fresh_id
         return super()._arranged(rows).withColumn("id", F.coalesce("id", fresh))
 
@@ -62,7 +67,7 @@ def read_readings(
         return read_table(spark, location, READINGS)
     if last_days is None and years is None:
         return table.read()
-    months = table.months()
+    months = table.partitions()
     if last_days is not None and months and months[-1] != UNDATED:
         start = date(*divmod(months[-1], 100), 1) - timedelta(days=last_days)
         months = [month for month in months if divmod(month, 100) >= (start.year, start.month)]

@@ -1,5 +1,6 @@
 """Listings and small marker files, on whichever file system a path names."""
 
+import copy
 import json
 import uuid
 from collections.abc import Iterable, Iterator
@@ -21,10 +22,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
-        self._path_of = self._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_of(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, name: str) -> "Folder":
+        """The file or folder of that name inside this one."""
+        inner = copy.copy(self)
+        inner.path, inner._root = f"{self.path}/{name}", self._path_of(self._root, name)
+        return inner
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
@@ -56,6 +63,24 @@ class Folder:
     def modified(self) -> int:
         return self._files.getFileStatus(self._root).getModificationTime()
 
+    def make(self) -> None:
+        self._files.mkdirs(self._root)
+
+    def rename(self, target: "Folder") -> None:
+        if not self._files.rename(self._root, target._root):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
+    def move(self, subfolders: Iterable[str], target: "Folder") -> None:
+        """Move subfolders into `target`, adding their files to those of the same name there."""
+        target.make()
+        taken = set(target.names())
+        for name in subfolders:
+            if name in taken:
+                for file in (self / name).names():
+                    (self / name / file).rename(target / name / file)
+            else:
+                (self / name).rename(target / name)
+
     def mark(self, name: str) -> None:
         """Create an empty file, which either exists or does not however the job ends."""
         self._files.create(self._path_of(self._root, name), True).close()

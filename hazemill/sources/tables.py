@@ -4,6 +4,8 @@ A location is a Parquet, CSV or JSON-lines file or folder. For reading it can al
 `table:<name>`, a table in Spark's catalog, or `bodies:<folder>`, bare bodies of good responses.
 """
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -67,10 +69,7 @@ def read_table(
     Headers are tidied and may come in any order; a table that lacks a column is refused. In CSV,
     tokens such as `NA` and cells that do not fit their type are null.
     """
-    rows = source if isinstance(source, DataFrame) else _scan(spark, source, schema)
-    rows = rows.toDF(*map(tidy_name, rows.columns))
-    columns = columns or schema.names
-    require_columns(rows, columns, source if isinstance(source, str) else "the input")
+    rows = read_as_stored(spark, source, schema, columns)
 
     def bound(name: str) -> Column:
         stored, declared = rows.schema[name].dataType, schema[name].dataType
@@ -79,7 +78,18 @@ def read_table(
         cell = typed(F.col(name), declared) if stored == TEXT else F.col(name).try_cast(declared)
         return cell.alias(name)
 
-    return rows.select(*map(bound, columns))
+    return rows.select(*map(bound, rows.columns))
+
+
+def read_as_stored(
+    spark: SparkSession, source: Source, schema: StructType, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Like `read_table`, but every column keeps its stored type, which in CSV is text."""
+    rows = source if isinstance(source, DataFrame) else _scan(spark, source, schema)
+    rows = rows.toDF(*map(tidy_name, rows.columns))
+    columns = columns or schema.names
+    require_columns(rows, columns, source if isinstance(source, str) else "the input")
+    return rows.select(*columns)
 
 
 def _scan(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -115,9 +125,13 @@ def _as_responses(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 
 def version_of(spark: SparkSession, location: str) -> str:
-    """Text that changes when the files at a location do. A catalog table is known by name only."""
+    """Text that changes when the data at a location does, and every time if that is unknown."""
     if location.startswith(CATALOG_PREFIX):
-        return location
+        name = location.removeprefix(CATALOG_PREFIX)
+        is_stored = spark.catalog.getTable(name).tableType in ("MANAGED", "EXTERNAL")
+        files = sorted(spark.table(name).inputFiles()) if is_stored else []
+        listing = "\n".join(files or [uuid.uuid4().hex])
+        return f"{location} {hashlib.sha256(listing.encode()).hexdigest()}"
     folder = _existing(spark, location.removeprefix(BODIES_PREFIX))
     return f"{location} {folder.size()} {folder.modified()}"
 

@@ -1,10 +1,10 @@
 """Streams that watch the live feed for exceedances and for sensors that fall silent."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.names import city
-from hazemill.functions.times import day_of, duration, epoch_seconds, to_local
+from hazemill.functions.times import day_of, duration, to_local
 from hazemill.functions.values import below_cap, exceed_counts, maxima, sums
 from hazemill.ingest.measurements import usable_days
 from hazemill.operators.skew import narrowed
@@ -12,16 +12,18 @@ from hazemill.reports.alerts import ANY_EXCEEDANCE, combined_figures
 from hazemill.reports.recency import in_window
 from hazemill.schemas import CLOCK_TIME, DATE, DOUBLE, LIVE_FEED, LONG, TEXT, record
 from hazemill.scratch import cached
+from hazemill.sources.partitioned_table import by_id, by_month, by_week
 from hazemill.sources.tables import Source
 from hazemill.standards import LATE_HOURS, SILENCE_HOURS, TR_LIMIT, WHO_LIMIT, WINDOW_DAYS
 from hazemill.streaming.job import Flow, StreamJob
-from hazemill.streaming.loading import screen_deliveries
+from hazemill.streaming.loading import BY_ARRIVAL, screen_deliveries
 from hazemill.streaming.tables import KeyedTable, StreamTable
 
 _FIGURES = {"tr_exceed_count": LONG, "who_exceed_count": LONG, "worst_value": DOUBLE}
 WINDOW_PARTS = record(city=TEXT, timestamp=CLOCK_TIME, **_FIGURES, latest_exceed_ts=CLOCK_TIME)
 ALERTS = record(city=TEXT, **_FIGURES, latest_exceed_ts=CLOCK_TIME, window_end=CLOCK_TIME)
 STATION_WINDOWS = record(location_id=LONG, window_start=DATE, sample_count=LONG, **_FIGURES)
+COUNTED_READINGS = record(sensor_id=LONG, location_id=LONG, utc=CLOCK_TIME, value=DOUBLE)
 SENSOR_LEVELS = record(sensor_id=LONG, utc=CLOCK_TIME, level=TEXT)
 LEVEL_CHANGES = record(
     delivery_id=LONG,
@@ -55,6 +57,8 @@ class LiveAlerts(StreamJob):
         return self.alerts.read()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.window.pending(batch_id):
+            return
         # A reading over the cap has no figures, but it still moves the end of the window.
         usable = below_cap()
         arrived = (
@@ -69,74 +73,54 @@ class LiveAlerts(StreamJob):
                 F.when(usable, F.col("timestamp")).alias("latest_exceed_ts"),
             )
         )
-        parts = arrived.unionByName(self.window.read(before=batch_id))
+        parts = arrived.unionByName(self.window.read())
         with cached(parts.groupBy("city", "timestamp").agg(*combined_figures())) as parts:
             end = parts.agg(F.max("timestamp")).scalar()
             inside = parts.filter(in_window(end, WINDOW_DAYS))
-            self.window.replace(inside, batch_id)
             alerting = inside.groupBy("city").agg(*combined_figures()).filter(ANY_EXCEEDANCE)
             self.alerts.replace(alerting.withColumn("window_end", end), batch_id)
+            self.window.replace(inside, batch_id)
 
 
 class SlidingAlerts(StreamJob):
     """Counts exceedances per station in windows of seven local dates, one starting every day.
 
-    Resends count once. Deliveries more than 72 hours old on arrival are set aside, which lets a
-    watermark discard the state of past days. Files must land in the order of arrival, to a day.
+    Deliveries more than 72 hours old on arrival are set aside. That follows from the delivery
+    alone, so files may land in any order. Resends count once: each batch is checked against the
+    readings already counted in the weeks that it touches.
     """
 
-    # The extra day is for files that overtake each other.
-    _WATERMARK = f"{LATE_HOURS + 24} hours"
-
     def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
         super().__init__(spark, landing, output)
-        self.windows = KeyedTable(spark, f"{output}/windows", STATION_WINDOWS, self._add_up)
-        self.late = StreamTable(spark, f"{output}/late", LIVE_FEED)
+        self.windows = KeyedTable(
+            spark, f"{output}/windows", STATION_WINDOWS, by_week("window_start"), self._add_up
+        )
+        self.counted = StreamTable(spark, f"{output}/counted", COUNTED_READINGS, by_week("utc"))
+        self.late = StreamTable(spark, f"{output}/late", LIVE_FEED, BY_ARRIVAL)
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         usable = usable_days(stream).filter(below_cap() & F.isnotnull("location_id"))
-        is_late = F.col("received_at") > F.col("utc") + duration(hours=LATE_HOURS)
-        return {
-            "windows": Flow(self._first_copies(usable.filter(~is_late), stream), self._count),
-            "late": Flow(usable.filter(is_late), self.late.append),
-        }
+        return {"windows": Flow(usable, self._advance)}
 
     def result(self) -> DataFrame:
         return self.windows.read().filter(ANY_EXCEEDANCE)
 
-    def _first_copies(self, punctual: DataFrame, stream: DataFrame) -> DataFrame:
-        """Each distinct reading, in the one batch that brings it first.
-
-        Unlike `dropDuplicates`, an aggregation merges a flood of resends before the shuffle.
-        """
-        readings = punctual.select(
-            "sensor_id", "location_id", "utc", "value", _event_time(F.col("utc"))
-        )
-        # Spark follows the slower of two watermarks. This one, which brings no rows, keeps a
-        # reading that is dated in the future from making all punctual ones late.
-        arrivals = (
-            stream.select(_event_time(F.col("received_at")))
-            .withWatermark("event_time", self._WATERMARK)
-            .filter("event_time IS NULL")
-        )
-        # In a stream, the current time is the batch's own, and stays so when the batch is retried.
-        return (
-            readings.withWatermark("event_time", self._WATERMARK)
-            .unionByName(arrivals, allowMissingColumns=True)
-            .withColumn("batch", F.current_timestamp())
-            .groupBy(*readings.columns)
-            .agg((F.min("batch") == F.max("batch")).alias("in_one_batch"))
-            .filter("in_one_batch")
-        )
-
-    def _count(self, readings: DataFrame, batch_id: int) -> None:
-        days = readings.groupBy("location_id", day_of(to_local(F.col("utc")))).agg(
-            F.count("*").alias("sample_count"),
-            *exceed_counts(),
-            F.max("value").alias("worst_value"),
-        )
-        starts = F.explode(F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)]))
-        self.windows.upsert(days.withColumn("window_start", starts), batch_id)
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.counted.pending(batch_id):
+            return
+        is_late = F.col("received_at") > F.col("utc") + duration(hours=LATE_HOURS)
+        self.late.append(batch.filter(is_late), batch_id)
+        punctual = batch.filter(~is_late).select(*COUNTED_READINGS.names)
+        counted = self.counted.read(self.counted.stored.partitions_of(punctual))
+        with cached(punctual.distinct().join(counted, punctual.columns, "left_anti")) as new:
+            days = new.groupBy("location_id", day_of(to_local(F.col("utc")))).agg(
+                F.count("*").alias("sample_count"),
+                *exceed_counts(),
+                F.max("value").alias("worst_value"),
+            )
+            starts = F.explode(F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)]))
+            self.windows.upsert(days.withColumn("window_start", starts), batch_id)
+            self.counted.append(new, batch_id)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -144,11 +128,6 @@ class SlidingAlerts(StreamJob):
         return rows.groupBy("location_id", "window_start").agg(*counts, *maxima("worst_value"))
 
 
-def _event_time(clock: Column) -> Column:
-    """A UTC clock time as the zoned type that watermarks need."""
-    return F.timestamp_seconds(epoch_seconds(clock)).alias("event_time")
-
-
 class AlertChanges(StreamJob):
     """Logs each change of a sensor's level between `none`, `who` and `tr`, once.
 
@@ -161,8 +140,9 @@ class AlertChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
         super().__init__(spark, landing, output)
-        self.levels = KeyedTable(spark, f"{output}/levels", SENSOR_LEVELS, self._newest)
-        self.changes = StreamTable(spark, f"{output}/changes", LEVEL_CHANGES)
+        by_sensor = by_id("sensor_id")
+        self.levels = KeyedTable(spark, f"{output}/levels", SENSOR_LEVELS, by_sensor, self._newest)
+        self.changes = StreamTable(spark, f"{output}/changes", LEVEL_CHANGES, by_month("timestamp"))
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         return {"changes": Flow(usable_days(stream).filter(below_cap()), self._advance)}
@@ -171,6 +151,8 @@ class AlertChanges(StreamJob):
         return self.changes.read()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.levels.pending(batch_id):
+            return
         value = F.col("value")
         level = F.when(value >= TR_LIMIT, "tr").when(value >= WHO_LIMIT, "who").otherwise("none")
         firsts = (
@@ -179,7 +161,7 @@ class AlertChanges(StreamJob):
             .select("sensor_id", "utc", "first.*")
             .withColumn("level", level)
         )
-        known = narrowed(self.levels.read(before=batch_id), batch.select("sensor_id"))
+        known = narrowed(self.levels.read(), batch.select("sensor_id").distinct())
         # A stored level has no arrival: it sorts first, and beats a resend of its own time.
         earlier = Window.partitionBy("sensor_id").orderBy("received_at", "delivery_id")
         standing = F.max(F.struct("utc", F.isnull("received_at"), "level"))
@@ -214,8 +196,12 @@ class SilentSensors(StreamJob):
 
     def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
         super().__init__(spark, landing, output)
-        self.last_seen = KeyedTable(spark, f"{output}/last_seen", LAST_SEEN, self._last)
-        self.silences = KeyedTable(spark, f"{output}/silences", SILENCES, self._closed_if_resumed)
+        self.last_seen = KeyedTable(
+            spark, f"{output}/last_seen", LAST_SEEN, by_id("sensor_id"), self._last
+        )
+        self.silences = KeyedTable(
+            spark, f"{output}/silences", SILENCES, by_month("last_seen"), self._closed_if_resumed
+        )
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         return {"silences": Flow(stream.select("sensor_id", "received_at"), self._advance)}
@@ -224,11 +210,13 @@ class SilentSensors(StreamJob):
         return self.silences.read()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.last_seen.pending(batch_id):
+            return
         # No silence fits inside a day, so a day's first and last arrival stand for all of them.
         spells = batch.groupBy("sensor_id", F.to_date("received_at").alias("day")).agg(
             F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
         )
-        known = self.last_seen.read(before=batch_id)
+        known = self.last_seen.read()
         with cached(spells.unionByName(known, allowMissingColumns=True)) as history:
             known, spells = history.filter("day IS NULL"), history.filter("day IS NOT NULL")
             then, now = (rows.agg(F.max("last_seen")).scalar() for rows in (known, history))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from hazemill.schemas import LIVE_FEED
 from hazemill.session import configured
+from hazemill.sources.files import Folder
 
 REPLAY_BATCHES = 3
 
@@ -59,6 +60,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def stream_id(self, name: str) -> str:
+        """What identifies a flow that has started: the same across restarts, and for no other."""
+        return Folder(self.spark, f"{self.output}/checkpoints/{name}").read_json("metadata")["id"]
+
     def start(
         self,
         interval: str | None = None,
@@ -69,6 +74,7 @@ class StreamJob(ABC):
 
         `partitions` overrides the session's number of shuffle partitions for this job alone.
         """
+        Folder(self.spark, self.landing).make()
         reader = self.spark.readStream.schema(self.source)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from hazemill.functions.names import city
@@ -21,10 +22,13 @@ from hazemill.schemas import (
     READINGS,
     SENSORS,
     TEXT,
+    TRACED_READINGS,
     extended,
     record,
 )
 from hazemill.scratch import cached
+from hazemill.sources.fact_table import FactTable
+from hazemill.sources.partitioned_table import by_id, by_month, by_week
 from hazemill.sources.responses import failed_responses, good_responses, parse_responses
 from hazemill.sources.tables import Source, read_table
 from hazemill.streaming.job import Flow, StreamJob
@@ -39,6 +43,8 @@ DELIVERED_READINGS = record(
     timestamp=CLOCK_TIME,
 )
 REFUSED_DELIVERIES = extended(LIVE_FEED, reason=TEXT)
+BY_ARRIVAL = by_month("received_at")
+UNNAMED = "unnamed_sensor"
 CURRENT_READINGS = record(
     sensor_id=LONG,
     timestamp=CLOCK_TIME,
@@ -68,32 +74,59 @@ def screen_deliveries(deliveries: DataFrame, sensors: Source) -> DataFrame:
     reason = (
         F.when(~is_measured() | F.isnull("location_id"), "incomplete")
         .when(F.isnull("utc"), "unreadable_date")
-        .when(F.isnull("location_name"), "unnamed_sensor")
+        .when(F.isnull("location_name"), UNNAMED)
     )
     named = balanced_join(with_utc(deliveries), names.dropna(), ["sensor_id"], "left")
     return named.withColumns({"timestamp": to_local(F.col("utc")), "reason": reason})
 
 
+def refused_deliveries(screened: DataFrame) -> DataFrame:
+    """Each screened delivery that gives no reading, once."""
+    return screened.filter("reason IS NOT NULL").select(*REFUSED_DELIVERIES.names).distinct()
+
+
 class CleanLoad(StreamJob):
-    """Cleans the live feed and appends it to a table of readings; nothing is too late."""
+    """Cleans the live feed and appends it to a fact table, exactly once; nothing is too late.
 
-    def __init__(self, spark: SparkSession, landing: str, output: str, sensors: Source) -> None:
+    The table is `target`, which may already hold history, or else `readings` under `output`. The
+    reports can read it after every batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        output: str,
+        sensors: Source,
+        target: str | None = None,
+    ) -> None:
         super().__init__(spark, landing, output)
         self.sensors = sensors
-        self.readings = StreamTable(spark, f"{output}/readings", DELIVERED_READINGS)
-        self.set_aside = StreamTable(spark, f"{output}/set_aside", REFUSED_DELIVERIES)
+        self.readings = FactTable(spark, target or f"{output}/readings", TRACED_READINGS)
+        self.set_aside = StreamTable(spark, f"{output}/set_aside", REFUSED_DELIVERIES, BY_ARRIVAL)
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         return {"load": Flow(stream, self._load)}
 
     def result(self) -> DataFrame:
-        return self.readings.read()
+        delivered = self.readings.read().filter("delivery_id IS NOT NULL")
+        return delivered.select(*DELIVERED_READINGS.names)
+
+    def start(self, **options: str | int | None) -> list[StreamingQuery]:
+        self.readings.recover()
+        self.readings.newest_ids_in = None
+        return super().start(**options)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
+        # Other streams may have fed the same table, so the batch number alone is not a name.
+        change = f"{self.stream_id('load')}-{batch_id}"
         with cached(screen_deliveries(batch, self.sensors)) as screened:
-            refused = screened.filter("reason IS NOT NULL").select(*self.set_aside.schema.names)
-            self.set_aside.append(refused.distinct(), batch_id)
-            self.readings.append(screened.filter("reason IS NULL"), batch_id)
+            self.set_aside.append(refused_deliveries(screened), batch_id)
+            readings = screened.filter("reason IS NULL")
+            months = self.readings.partitions_of(readings)
+            if months and not self.readings.has_applied(change):
+                self.readings.append(readings, change)
+                self.readings.newest_ids_in = months
 
 
 class FeedUpsert(StreamJob):
@@ -104,7 +137,9 @@ class FeedUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
         super().__init__(spark, landing, output)
-        self.readings = KeyedTable(spark, f"{output}/readings", CURRENT_READINGS, self._merge)
+        self.readings = KeyedTable(
+            spark, f"{output}/readings", CURRENT_READINGS, by_week("timestamp"), self._merge
+        )
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         added = {"timestamp": to_local(F.col("utc")), "delivery_count": F.lit(1).cast(LONG)}
@@ -121,15 +156,20 @@ class FeedUpsert(StreamJob):
 
 
 class DayPageLoad(StreamJob):
-    """Keeps the days of the newest good fetch of every page, in whatever order fetches land."""
+    """Keeps the days of the newest good fetch of every page, in whatever order fetches land.
+
+    Pages lie in `buckets` by sensor. Choose their number for the size of the whole crawl; it
+    cannot change later.
+    """
 
     source = DAY_PAGES
     arrival = "response_id"
 
-    def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
+    def __init__(self, spark: SparkSession, landing: str, output: str, buckets: int = 64) -> None:
         super().__init__(spark, landing, output)
-        self.pages = KeyedTable(spark, f"{output}/pages", STORED_PAGES, self._merge)
-        self.set_aside = StreamTable(spark, f"{output}/set_aside", FAILED_PAGES)
+        by_sensor, by_fetch = by_id("sensor_id", buckets), by_month("fetched_at")
+        self.pages = KeyedTable(spark, f"{output}/pages", STORED_PAGES, by_sensor, self._merge)
+        self.set_aside = StreamTable(spark, f"{output}/set_aside", FAILED_PAGES, by_fetch)
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         return {"load": Flow(stream, self._load)}
@@ -163,7 +203,8 @@ class LatestReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
         super().__init__(spark, landing, output)
-        self.latest = KeyedTable(spark, f"{output}/latest", READINGS[1:], self._newest)
+        by_station = by_id("location_id")
+        self.latest = KeyedTable(spark, f"{output}/latest", READINGS[1:], by_station, self._newest)
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         return {"latest": Flow(self._newest(stream), self.latest.upsert)}

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazemill.plans.extract import extract_sensors
 from hazemill.scratch import new_folder
+from hazemill.sources.fact_table import FactTable
 from hazemill.sources.tables import read_dataset
 from hazemill.streaming.alerting import AlertChanges, LiveAlerts, SilentSensors, SlidingAlerts
+from hazemill.streaming.follow_up import feed_and_report, hold_refused, replay_held
 from hazemill.streaming.loading import CleanLoad, DayPageLoad, FeedUpsert, LatestReadings
 
 
@@ -19,6 +22,27 @@ def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.replay(read_dataset(spark, data_dir, "live_feed"))
 
 
+def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts and analyst reports, after the live feed has run into a copy of the fact table."""
+    target, sensors = new_folder(spark, "readings"), read_dataset(spark, data_dir, "sensors")
+    FactTable(spark, target).replace(read_dataset(spark, data_dir, "readings"))
+    settings = spark, *_folders(spark), sensors, target
+    CleanLoad(*settings).replay(read_dataset(spark, data_dir, "live_feed"))
+    return feed_and_report(*settings).rows
+
+
+def replay_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that the stored catalog cannot name, replayed after a new sensor crawl."""
+    feed, sensors, stations, details = (
+        read_dataset(spark, data_dir, name)
+        for name in ("live_feed", "sensors", "stations", "station_details")
+    )
+    work = new_folder(spark, "job")
+    hold_refused(spark, feed, sensors, f"{work}/held")
+    crawled = extract_sensors(spark, stations, details, f"{work}/sensors.parquet").rows
+    return replay_held(spark, f"{work}/held", crawled, f"{work}/readings").rows
+
+
 def stream_day_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day pages ingested as they land, a newer fetch of a page replacing the older one."""
     return DayPageLoad(spark, *_folders(spark)).replay(read_dataset(spark, data_dir, "day_pages"))

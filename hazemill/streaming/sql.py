@@ -1,7 +1,8 @@
 """DuckDB SQL for what each stream has published once it has seen all of its input."""
 
 from hazemill.functions.sql import CITY, DATA_END, EXCEED_COUNTS, good_responses, local, usable_days
-from hazemill.reports.sql import ALERT_FIGURES, LATEST_PER_LOCATION_SQL
+from hazemill.plans.sql import ANALYSIS_REPORTS_SQL, SENSOR_CATALOG_SQL
+from hazemill.reports.sql import ALERT_FIGURES, ALERTS_BOTH_SQL, LATEST_PER_LOCATION_SQL
 
 _DELIVERIES = usable_days("live_feed")
 
@@ -11,6 +12,25 @@ FROM {_DELIVERIES} feed JOIN sensors USING (sensor_id)
 WHERE feed.location_id IS NOT NULL AND location_name IS NOT NULL
 """
 
+STREAM_REPORTS_SQL = f"""
+WITH fed AS (FROM readings UNION ALL BY NAME FROM ({STREAM_CLEAN_LOAD_SQL}))
+FROM (
+    WITH readings AS (FROM fed)
+    {ANALYSIS_REPORTS_SQL}
+    UNION ALL SELECT 'alerts_both', city, worst_value FROM ({ALERTS_BOTH_SQL})
+    UNION ALL SELECT 'fact_table', unnest(['rows', 'ids']), count(*) FROM readings
+)
+"""
+
+REPLAY_SET_ASIDE_SQL = f"""
+SELECT delivery_id, sensor_id, feed.location_id, location_name, value, {local()} AS timestamp,
+       location_name IS NOT NULL AS recovered
+FROM {_DELIVERIES} feed
+ANTI JOIN (SELECT sensor_id FROM sensors WHERE location_name IS NOT NULL) USING (sensor_id)
+LEFT JOIN (FROM ({SENSOR_CATALOG_SQL}) WHERE location_name IS NOT NULL) USING (sensor_id)
+WHERE feed.location_id IS NOT NULL
+"""
+
 STREAM_DAY_PAGES_SQL = f"""
 WITH newest AS (
     FROM {good_responses("day_pages")}

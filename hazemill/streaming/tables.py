@@ -1,91 +1,56 @@
-"""Parquet tables that a stream changes exactly once per micro-batch."""
+"""Partitioned Parquet tables that a stream changes exactly once per micro-batch."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hazemill.scratch import cached
 from hazemill.sources.files import Folder
-from hazemill.sources.tables import read_parquet
+from hazemill.sources.partitioned_table import WHOLE, PartitionedTable, Partitioning
 
-# Bounds the folders that a reader of a keyed table has to list.
-MAX_PENDING_BATCHES = 256
-
-
-class _Commit(NamedTuple):
-    batch_id: int
-    whole: bool
-    size: int
-
-    @classmethod
-    def of_marker(cls, name: str) -> "_Commit":
-        batch_id, kind, size = name.split(".")
-        return cls(int(batch_id), kind == "whole", int(size))
-
-    def marker(self) -> str:
-        return f"{self.batch_id}.{'whole' if self.whole else 'added'}.{self.size}"
+_LAST_BATCH = "_last_batch"
 
 
 class StreamTable:
-    """One folder per batch, visible only once its marker is in `_commits`.
+    """A table in which every batch is a named change, so one that is delivered again has no effect.
 
-    A batch that is delivered again after a restart finds its marker and changes nothing; one that
-    was cut short is overwritten. Readers never see part of a batch. A table object reads the
-    markers once, so make a new one to see what another process has committed since.
+    A job that derives its output from a table of its own must change that table last. A retry then
+    either finds that table as it was before the batch, or has nothing left to do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self._markers = Folder(spark, f"{path}/_commits")
-        self._commits = sorted(map(_Commit.of_marker, self._markers.names()))
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning = WHOLE
+    ) -> None:
+        self.stored = PartitionedTable(spark, path, schema, partitioning)
+        self._folder = Folder(spark, path)
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        return self.stored.read(partitions)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, batch_id, whole=False)
+        if change := self.pending(batch_id):
+            self.stored.append(rows, change)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, batch_id, whole=True)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was `before` a batch, which is what a retry must start from."""
-        folders = [self._folder(commit.batch_id) for commit in self._live(before)]
-        return read_parquet(self.spark, folders, self.schema)
-
-    def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a retry of the last batch needs any more."""
-        needed = self._live(self._commits[-1].batch_id) if self._commits else []
-        return [self._folder(old.batch_id) for old in self._commits if needed and old < needed[0]]
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id:010d}"
-
-    def _live(self, before: int | None) -> list[_Commit]:
-        commits = [c for c in self._commits if before is None or c.batch_id < before]
-        start = max((index for index, commit in enumerate(commits) if commit.whole), default=0)
-        return commits[start:]
-
-    def _commit(self, rows: DataFrame, batch_id: int, whole: bool) -> None:
-        if self._commits and batch_id < self._commits[-1].batch_id:
-            raise ValueError(f"{self.path} is past batch {batch_id}; was the checkpoint lost?")
-        if self._commits and batch_id == self._commits[-1].batch_id:
-            # Spark saves a stateful operator's state only when the batch is consumed.
-            rows.write.format("noop").mode("overwrite").save()
-            return
-        folder = self._folder(batch_id)
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
-        commit = _Commit(batch_id, whole, Folder(self.spark, folder).size())
-        self._markers.mark(commit.marker())
-        self._commits.append(commit)
+        if change := self.pending(batch_id):
+            self.stored.rewrite(rows, change, self.stored.partitions())
+
+    def pending(self, batch_id: int) -> str | None:
+        """Make the table ready for a batch, and name its change unless that has been applied."""
+        self.stored.recover()
+        if batch_id < (self._folder.read_json(_LAST_BATCH) or 0):
+            raise ValueError(f"{self.stored.path} is ahead of its checkpoint at batch {batch_id}")
+        self._folder.write_json(_LAST_BATCH, batch_id)
+        change = f"batch-{batch_id}"
+        return None if self.stored.has_applied(change) else change
 
 
 class KeyedTable(StreamTable):
     """A table with one row per key, where `merge` reduces any rows to one per key.
 
-    A batch stores only its own keys, and readers merge them in. Once the stored batches outweigh
-    the table, it is rewritten with them. A batch thus costs in proportion to its own size on
-    average, however large the table is and however late the keys it touches are.
+    The partition must follow from the key. A batch is merged into just the partitions that it
+    touches, so readers do a plain scan.
     """
 
     def __init__(
@@ -93,19 +58,15 @@ class KeyedTable(StreamTable):
         spark: SparkSession,
         path: str,
         schema: StructType,
+        partitioning: Partitioning,
         merge: Callable[[DataFrame], DataFrame],
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partitioning)
         self._merge = merge
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(*self.schema.names)
-        table_size, *pending = [commit.size for commit in self._live(batch_id)] or [0]
-        if sum(pending) >= table_size or len(pending) >= MAX_PENDING_BATCHES:
-            self.replace(self._merge(rows.unionByName(super().read(batch_id))), batch_id)
-        else:
-            self.append(self._merge(rows), batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        rows = super().read(before)
-        return self._merge(rows).select(*self.schema.names) if len(self._live(before)) > 1 else rows
+        with cached(rows.select(*self.stored.schema.names)) as arrived:
+            # This also runs a batch that comes again, without which Spark would not save its state.
+            touched = self.stored.partitions_of(arrived)
+            if (change := self.pending(batch_id)) and touched:
+                self.stored.rewrite(self._merge(arrived.unionByName(self.read(touched))), change)

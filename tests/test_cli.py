@@ -2,7 +2,6 @@
 
 import inspect
 import json
-import os
 
 import pytest
 
@@ -12,7 +11,7 @@ from hazemill.reports.alerts import alerts
 from hazemill.sources.database import scratch_table
 from hazemill.sources.fact_table import FactTable
 from hazemill.sources.tables import dataset_path, read_dataset
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_folder
 
 INPUTS = {
     "readings": "readings",
@@ -27,12 +26,12 @@ INPUTS = {
     "details": "station_details",
     **{name: name for name in ("station_pages", "station_details", "day_pages")},
 }
-TESTED_APART = {"query", "tomorrow", "load-database"}
+TESTED_APART = {"query", "tomorrow", "load-database", "load-files"}
 
 
 @pytest.fixture(scope="module")
 def tiny_dir(spark):
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 def run(command, **options):
@@ -92,6 +91,18 @@ def test_reports_can_be_answered_from_a_database(spark, tiny_dir, tmp_path, caps
         assert json.loads(capsys.readouterr().out)["rows_written"] > 0
 
 
+def test_a_load_of_files_fails_if_one_was_refused(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    header = "sensor_id,location_id,location_name,timestamp,value"
+    (tmp_path / "in" / "a.csv").write_text(f"{header}\n1,1,Van,2022-01-01 00:00:00,7\n")
+    run("load-files", files=tmp_path / "in", target=tmp_path / "readings", show=0)
+    assert json.loads(capsys.readouterr().out)["files_refused"] == 0
+    (tmp_path / "in" / "b.csv").write_text("value\n7\n")
+    with pytest.raises(SystemExit, match="1 files were refused"):
+        run("load-files", files=tmp_path / "in", target=tmp_path / "readings", show=0)
+    assert json.loads(capsys.readouterr().out)["rows_loaded"] == 1
+
+
 def test_a_folder_of_files_is_imported_by_each_files_header(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("sensor_id,location_name\n1,Van\n", encoding="utf-8-sig")

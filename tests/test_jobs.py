@@ -6,15 +6,15 @@ from pathlib import Path
 import pytest
 
 from hazemill.commands import named_queries
-from hazemill.plans import extract, load, maintain, publish, refresh
+from hazemill.plans import extract, load, maintain, publish, refresh, screening
 from hazemill.plans.outcome import set_aside_location
 from hazemill.plans.sql import REFRESHED_READINGS_SQL
 from hazemill.reports.bundle import HEADLINES
 from hazemill.schemas import CLEAN_ROWS, STAGE_FILES
 from hazemill.sources.database import scratch_table
-from hazemill.sources.fact_table import FactTable
+from hazemill.sources.fact_table import FactTable, read_readings
 from hazemill.sources.files import Folder
-from hazemill.sources.monthly_table import MonthlyTable
+from hazemill.sources.partitioned_table import PartitionedTable
 from hazemill.sources.tables import dataset_path, read_dataset, write_table
 from tests.support import (
     Stopped,
@@ -23,6 +23,7 @@ from tests.support import (
     at,
     database,
     frame,
+    plan_text,
     readings_of,
     stop,
     tuples,
@@ -146,6 +147,88 @@ def test_a_batch_without_required_columns_leaves_the_target_alone(spark, table,
     assert data_files(table.path) == before
 
 
+@pytest.mark.parametrize(
+    "job", [load.append_readings, maintain.upsert_readings, maintain.backfill_readings]
+)
+def test_an_unpartitioned_target_is_refused_until_it_is_converted(spark, batch, tmp_path, job):
+    flat, converted = tmp_path / "flat", tmp_path / "converted"
+    history = readings_of(spark, *STORED)
+    history.write.parquet(str(flat))
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="not partitioned by year_month"):
+        job(spark, batch, str(flat))
+    assert sorted(tmp_path.rglob("*")) == before
+    assert_same_rows(load.convert_readings(spark, str(flat), str(converted)).rows, history)
+    assert {10.0, 14.0, 15.0, 20.0} <= set(values(job(spark, batch, str(converted)).rows))
+
+
+def test_unreadable_cells_are_set_aside_or_stop_a_strict_load(spark, table, tmp_path):
+    time = "2022-01-14 00:00:00"
+    # Made up: cells that a lenient cast would misread or lose.
+    unreadable = [(time, "7d"), ("2022", "7"), ("2022-01-14T21:00:00Z", "7"), (time, "12,5")]
+    cells = [*unreadable, (time, "1e1"), (time, "Infinity"), (time, "NA")]
+    path = tmp_path / "batch.csv"
+    lines = [",".join(CLEAN_ROWS.names), *(f'-1,2.0,Van,{at},"{value}"' for at, value in cells)]
+    path.write_text("\n".join(lines))
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="unreadable record.*7d"):
+        load.replace_readings(spark, str(path), table.path, strict=True)
+    assert sorted(tmp_path.rglob("*")) == before
+
+    outcome = load.replace_readings(spark, str(path), table.path)
+    assert values(outcome.rows) == [10.0, float("inf")]
+    expected = {"rows_read": 7, "rows_unreadable": 4, "rows_dropped": 1, "rows_loaded": 2}
+    assert expected.items() <= outcome.counts.items()
+    kept = spark.read.parquet(set_aside_location(table.path, "unreadable_records"))
+    assert_same_rows(kept.select("timestamp", "value"), unreadable)
+
+
+def test_a_file_is_loaded_wholly_or_not_at_all(spark, tmp_path):
+    header, good = ",".join(CLEAN_ROWS.names), "1,2,A,2022-01-01 00:00:00,3"
+    contents = [[header, good, "1,NA", good], [header, good, "", 'NA,2,"A",,"12,5"'], ["value"]]
+    files = [(n, "clean", "\n".join(lines)) for n, lines in enumerate([*contents, [header]])]
+    target = str(tmp_path / "readings")
+    for _ in range(2):
+        outcome = load.load_whole_files(frame(spark, files, STAGE_FILES), target)
+    assert_same_rows(
+        outcome.rows,
+        [
+            (0, "loaded", 2, 1, 0, None, ""),
+            (1, "unreadable", 0, 0, 1, 2, ""),
+            (2, "missing_columns", 0, 0, 0, None, "location_id,location_name,sensor_id,timestamp"),
+            (3, "loaded", 0, 0, 0, None, ""),
+        ],
+    )
+    assert outcome.failure == "2 files were refused"
+    assert values(read_readings(spark, target).dropDuplicates(["id"])) == [3.0, 3.0]
+    bad_records = spark.read.parquet(set_aside_location(target, "bad_records"))
+    assert tuples(bad_records) == [(1, 2, contents[1][-1])]
+
+
+def test_screening_judges_each_reading_by_the_first_test_that_it_fails(spark, tmp_path):
+    series = [7.0] * 5 + [10.0 + n for n in range(10)] + [500.0, 0.0, None]
+    rows = [(1, 1, "Van", value, f"2022-01-{day:02d}") for day, value in enumerate(series, 1)]
+    source, *outputs = (str(tmp_path / name) for name in ("all", "screened", "quarantine.parquet"))
+    FactTable(spark, source).replace(readings_of(spark, (1, 1, "Van", 9.0, "2022-01-03"), *rows))
+    for _ in range(2):
+        outcome = screening.publish_screened(spark, source, *outputs)
+    verdicts = [row.verdict for row in outcome.rows.orderBy("id").collect()]
+    last = ["spike", "out_of_range", "incomplete"]
+    assert verdicts == ["superseded", *["stuck"] * 5, *["accepted"] * 10, *last]
+    assert values(read_readings(spark, outputs[0])) == series[5:15]
+    with pytest.raises(ValueError, match="to be screened"):
+        screening.publish_screened(spark, source, source, outputs[1])
+
+
+def test_a_trial_parses_only_its_stations_responses(spark, sample_dir, tmp_path, monkeypatch):
+    parse, given = extract.parse_responses, []
+    monkeypatch.setattr(extract, "parse_responses", lambda *a: given.append(a[0]) or parse(*a))
+    inputs = [dataset_path(sample_dir, name) for name in ("stations", "station_details")]
+    extract.extract_sensors(spark, *inputs, str(tmp_path / "sensors.csv"), limit=5)
+    assert 0 < given[0].select("location_id").distinct().count() <= 6
+    assert "LessThanOrEqual(location_id" in plan_text(given[0])
+
+
 def test_loading_twice_leaves_one_copy(spark, table, batch):
     for _ in range(2):
         outcome = load.replace_readings(spark, batch, table.path)
@@ -217,13 +300,33 @@ def test_a_change_stopped_with_a_month_half_replaced_is_finished(
         stop()
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(MonthlyTable, "_publish", lose_january)
+        patch.setattr(PartitionedTable, "_publish", lose_january)
         job(spark, batch, table.path)
     with pytest.raises(ValueError, match="unfinished change"):
         table.read()
     assert values(job(spark, batch, table.path).rows) == expected
 
 
+@pytest.mark.parametrize(("job", "expected"), CHANGES)
+def test_a_change_writes_its_months_once(spark, table, batch, monkeypatch, job, expected):
+    write, writes = PartitionedTable._write, []
+    monkeypatch.setattr(PartitionedTable, "_write", lambda *a: writes.append(a) or write(*a))
+    assert values(job(spark, batch, table.path).rows) == expected
+    assert len(writes) == 1
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_change_stopped_between_any_two_moves_is_finished(spark, table, monkeypatch, moves):
+    rename, allowed = Folder.rename, iter([True] * moves + [False])
+    new = readings_of(spark, (1, 1, "Van", 1.0, "2022-01-05"), (1, 1, "Van", 2.0, "2022-02-05"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "rename", lambda *a: rename(*a) if next(allowed) else stop())
+        table.rewrite(new, "mended")
+    table.recover()
+    assert values(table.read()) == [1.0, 2.0, 10.0, 15.0]
+    assert table.has_applied("mended")
+
+
 def test_merging_a_batch_again_rewrites_nothing(spark, table, batch):
     first = maintain.upsert_readings(spark, batch, table.path).counts
     assert (first["inserted"], first["updated"], first["unchanged"]) == (1, 1, 1)
@@ -251,7 +354,7 @@ def test_a_retried_batch_counts_once_in_the_summary(spark, table, batch, tmp_pat
         return sum(row.sample_count for row in rows.collect())
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(MonthlyTable, "_publish", stop)
+        patch.setattr(PartitionedTable, "_publish", stop)
         samples(batch)
     assert samples(batch) == 5 + 3
     assert samples(frame(spark, BATCH[::-1], CLEAN_ROWS)) == 5 + 3
@@ -285,6 +388,30 @@ def test_a_full_refresh_resumes_without_redoing_stages(
     assert outcome.counts["stations_rows_written"] > 0
 
 
+def test_a_finished_refresh_is_never_resumed(spark, awkward_dir, batch, tmp_path):
+    places = [*landed(awkward_dir), str(tmp_path / "work"), str(tmp_path / "readings")]
+    refresh.refresh_from_responses(spark, *places)
+    load.append_readings(spark, batch, places[-1])
+    stages = data_files(places[-2])
+    outcome = refresh.refresh_from_responses(spark, *places)
+    assert_matches_sql(outcome.rows.drop("id"), REFRESHED_READINGS_SQL, awkward_dir)
+    assert not stages.keys() & data_files(places[-2]).keys()
+
+
+def test_a_stopped_refresh_notices_that_a_catalog_table_grew(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    pages = read_dataset(spark, awkward_dir, "day_pages")
+    places = [*landed(awkward_dir)[:2], "table:pages", str(tmp_path), str(tmp_path / "readings")]
+    pages.filter("response_id % 2 = 0").write.saveAsTable("pages", mode="overwrite")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(refresh, "replace_readings", stop)
+        refresh.refresh_from_responses(spark, *places)
+    pages.filter("response_id % 2 <> 0").write.saveAsTable("pages", mode="append")
+    outcome = refresh.refresh_from_responses(spark, *places)
+    assert_matches_sql(outcome.rows.drop("id"), REFRESHED_READINGS_SQL, awkward_dir)
+
+
 @pytest.mark.parametrize("stage_format", refresh.STAGE_FORMATS)
 def test_a_full_refresh_of_other_inputs_starts_over(
     spark, empty_dir, awkward_dir, tmp_path, stage_format

@@ -6,9 +6,14 @@ import pytest
 
 from hazemill.commands import named_queries
 from hazemill.ingest.queries import pollutant_summary
+from hazemill.operators.skew import BROADCAST_BYTES
 from hazemill.plans.queries import database_city_stats
+from hazemill.quality.queries import extract_reconciliation
+from hazemill.quality.sql import EXTRACT_RECONCILIATION_SQL
 from hazemill.reports import queries as reports
+from hazemill.session import configured
 from hazemill.trends.queries import station_rolling_means
+from tests.support import assert_matches_sql, plan_text
 
 READ_ONLY = {
     name: query
@@ -18,12 +23,8 @@ READ_ONLY = {
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, capsys):
-    def explained(query):
-        query(spark, awkward_dir).explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
+def plan_of(spark, awkward_dir):
+    return lambda query: plan_text(query(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
@@ -50,6 +51,15 @@ def test_the_cap_and_the_columns_reach_the_database(plan_of):
     assert "ReadSchema: struct<value:double,location_name:string>" in plan
 
 
+def test_reconciliation_narrows_the_readings_when_its_exact_keys_are_too_many(spark, sample_dir):
+    with configured(spark, {BROADCAST_BYTES[0]: "4000"}):
+        reconciled = extract_reconciliation(spark, sample_dir)
+    plan = plan_text(reconciled)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp.*LessThanOrEqual", plan)
+    assert "BroadcastHashJoin LeftSemi" in plan
+    assert_matches_sql(reconciled, EXTRACT_RECONCILIATION_SQL, sample_dir)
+
+
 def test_bodies_are_parsed_once(plan_of):
     assert plan_of(pollutant_summary).count("from_json") == 1
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 
 from hazemill import scratch
 from hazemill.schemas import (
@@ -20,7 +21,7 @@ from hazemill.schemas import (
     record,
 )
 from hazemill.session import configured
-from hazemill.sources.database import DatabaseTable, scratch_table
+from hazemill.sources.database import MAX_ID, DatabaseTable, scratch_table
 from hazemill.sources.fact_table import FactTable, read_readings
 from hazemill.sources.responses import parse_responses
 from hazemill.sources.tables import CSV_LINE_BREAKS, read_back, read_table, write_table
@@ -146,7 +147,21 @@ def test_a_database_table_is_recreated_or_appended_to(spark):
     assert both.dtypes == frame(spark, [], READINGS).dtypes
     assert_same_rows(both.select(*CLEAN_ROWS.names), CLEAN * 2)
     assert sorted(both.collect())[:2] == sorted(first)
-    assert both.select("id").distinct().count() == 4
+    assert sorted(row.id for row in both.collect()) == [1, 2, 3, 4]
+
+
+def test_the_database_guards_its_key_and_continues_it(spark):
+    database, rows = scratch_table(spark), frame(spark, CLEAN, CLEAN_ROWS)
+    database.write(rows)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.execute(spark, 'INSERT INTO readings ("id") VALUES (2)')
+    for _ in range(2):
+        database.execute(spark, 'INSERT INTO readings ("value") VALUES (1)')
+        database.write(rows, append=True)
+    assert sorted(row.id for row in database.read(spark).collect()) == list(range(1, 9))
+    database.execute(spark, f'INSERT INTO readings ("id") VALUES ({MAX_ID - 1})')
+    with pytest.raises(ValueError, match="32-bit"):
+        database.write(rows, append=True)
 
 
 def test_the_zone_of_the_jvm_never_moves_a_time_in_a_database(spark):
@@ -166,19 +181,22 @@ def test_the_zone_of_the_jvm_never_moves_a_time_in_a_database(spark):
         zones.setDefault(usual)
 
 
-def test_a_database_load_is_redone_if_a_task_inserted_twice(spark, monkeypatch):
+@pytest.mark.parametrize("append", [False, True])
+def test_a_database_load_is_redone_if_a_task_inserted_twice(spark, monkeypatch, append):
     insert, attempts = DatabaseTable._insert, []
 
-    def insert_twice_at_first(self, rows, first_id, append, batch_size):
-        attempts.append(first_id)
-        insert(self, rows, first_id, append, batch_size)
+    def insert_twice_at_first(self, rows, batch_size):
+        attempts.append(rows)
+        insert(self, rows, batch_size)
         if len(attempts) == 1:
-            insert(self, rows.limit(1), first_id, True, batch_size)
+            insert(self, rows.limit(1), batch_size)
 
+    database, rows = scratch_table(spark), frame(spark, CLEAN, CLEAN_ROWS)
+    database.write(rows)
     monkeypatch.setattr(DatabaseTable, "_insert", insert_twice_at_first)
-    database = scratch_table(spark)
-    database.write(frame(spark, CLEAN, CLEAN_ROWS))
-    assert_same_rows(database.read(spark).select(*CLEAN_ROWS.names), CLEAN)
+    database.write(rows, append)
+    assert len(attempts) == 2
+    assert_same_rows(database.read(spark).select(*CLEAN_ROWS.names), CLEAN * (1 + append))
 
 
 def test_missing_connection_settings_are_named_and_secrets_are_not_shown():

@@ -6,14 +6,29 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazemill.reports.alerts import alerts
+from hazemill.reports.rankings import rankings
 from hazemill.schemas import LONG, SENSORS, record
+from hazemill.sources.fact_table import FactTable, read_readings
 from hazemill.sources.files import Folder
+from hazemill.sources.partitioned_table import PartitionedTable, by_id
 from hazemill.sources.tables import dataset_path, read_dataset
 from hazemill.streaming import sql
 from hazemill.streaming.alerting import AlertChanges, LiveAlerts, SilentSensors, SlidingAlerts
+from hazemill.streaming.follow_up import replay_held
 from hazemill.streaming.loading import CleanLoad, DayPageLoad, FeedUpsert, LatestReadings
 from hazemill.streaming.tables import KeyedTable, StreamTable
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, stop, tuples
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    plan_text,
+    readings_of,
+    stop,
+    tuples,
+)
 
 STREAMS = {
     CleanLoad: ("live_feed", sql.STREAM_CLEAN_LOAD_SQL),
@@ -86,7 +101,7 @@ def test_stops_just_before_and_just_after_a_commit_leave_no_trace(
     assert_matches_sql(restarted().result(), expected, awkward_dir)
 
 
-@pytest.mark.parametrize("kind", [FeedUpsert, DayPageLoad, LatestReadings, LiveAlerts])
+@pytest.mark.parametrize("kind", [k for k in STREAMS if k not in (AlertChanges, SilentSensors)])
 def test_the_order_of_arrival_does_not_matter(spark, awkward_dir, tmp_path, kind):
     table, expected = STREAMS[kind]
     rows = tuples(read_dataset(spark, awkward_dir, table).orderBy(kind.arrival, ascending=False))
@@ -105,6 +120,34 @@ def test_deliveries_that_cannot_be_loaded_are_set_aside_with_a_reason(deliver):
     assert_same_rows(job.set_aside.read().select("delivery_id", "reason"), reasons)
 
 
+def test_reports_read_history_and_feed_from_one_table_after_every_batch(spark, deliver, tmp_path):
+    target = str(tmp_path / "output" / "readings")
+    FactTable(spark, target).replace(readings_of(spark, (7, 7, "Kars - Kale", 90.0, "2023-01-01")))
+    history = read_readings(spark, target).inputFiles()
+    for delivery, cities in [((0, 1, 0, 60.0), ["Van"]), ((30, 2, 1, 70.0), ["Muş", "Van"])]:
+        deliver(CleanLoad, delivery)
+        readings = read_readings(spark, target)
+        for report in (alerts(readings), rankings(readings, "dirtiest", min_samples=1)):
+            assert [row.city for row in report.collect()] == ["Kars", *cities]
+    assert [row.sensor_id for row in readings.orderBy("id").collect()] == [7, 1, 2]
+    assert readings.select("id").distinct().count() == 3
+    assert set(history) < set(readings.inputFiles())
+
+
+def test_a_replay_of_what_the_stream_set_aside_survives_a_stop(spark, deliver, monkeypatch):
+    job = deliver(CleanLoad, (0, 1, 0, 1.0), (0, 8, 0, 2.0), (0, 9, 0, 3.0), (0, 8, "soon", 4.0))
+    crawled = frame(spark, [(8, "no2", "", 8, "Kars - Kale", "", "")] * 2, SENSORS)
+    places = job.set_aside.stored.path, crawled, job.readings.path
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(PartitionedTable, "rewrite", stop)
+        replay_held(spark, *places)
+    for _ in range(2):
+        assert replay_held(spark, *places).counts == {"recovered": 0, "unnamed": 1}
+    assert_same_rows(job.readings.read().dropDuplicates(["id"]).select("value"), [(1,), (2,), (2,)])
+    held = job.set_aside.read().select("value", "reason")
+    assert_same_rows(held, [(3.0, "unnamed_sensor"), (4.0, "unreadable_date")])
+
+
 def test_an_alert_is_withdrawn_when_its_readings_leave_the_window(deliver):
     def alerting(*deliveries):
         return {row.city for row in deliver(LiveAlerts, *deliveries).result().collect()}
@@ -147,36 +190,44 @@ def test_resends_count_once_within_and_across_batches(deliver):
     assert tuples(job.result().select("sample_count", "tr_exceed_count")) == [(2, 1)] * 7
 
 
-def test_sliding_windows_let_go_of_past_days(spark, tmp_path):
-    job = job_of(SlidingAlerts, spark, tmp_path)
+@pytest.mark.parametrize(("kind", "rows_out"), [(SlidingAlerts, 206), (FeedUpsert, 200)])
+def test_a_small_batch_neither_reads_nor_writes_past_weeks(spark, tmp_path, kind, rows_out):
+    job = job_of(kind, spark, tmp_path)
     days = [START + timedelta(days=n) for n in range(200)]
     rows = [(n, day + timedelta(days=1), 1, 1, str(day), 60.0) for n, day in enumerate(days)]
     land(job, rows[:-1])
     job.run(partitions=2)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    files = sorted(tmp_path.glob("output/*/week=*/part-*"), key=lambda path: path.parent.name)
+    past = {path: path.read_bytes() for path in files[:-6]}
+    for path in past:
+        path.write_bytes(b"made up: unreadable for now")
     land(job, rows[-1:])
-    queries = job.start()
-    for query in queries:
-        query.awaitTermination()
-    assert job.result().count() == 206
-    assert 0 < sum(state.numRowsTotal for state in queries[0].lastProgress.stateOperators) < 25
+    job.run()
+    for path, content in past.items():
+        assert path.read_bytes().startswith(b"made up")
+        path.write_bytes(content)
+    assert job.result().count() == rows_out
+    assert "Exchange" not in plan_text(job.result())
 
 
-def test_a_keyed_table_stores_small_batches_alone_and_folds_them_in_later(spark, tmp_path):
+def test_a_keyed_table_merges_each_batch_once_into_the_same_few_folders(spark, tmp_path):
     def add_up(rows):
-        return rows.groupBy("key").sum("total").toDF(*COUNTS.names).coalesce(1)
+        return rows.groupBy("key").sum("total").toDF(*COUNTS.names)
+
+    def listed():
+        return sorted(path.name for path in (*tmp_path.glob("*"), *tmp_path.glob("_changes/*")))
 
-    table = KeyedTable(spark, str(tmp_path), COUNTS, add_up)
-    table.upsert(frame(spark, [(key, 1) for key in range(500)], COUNTS), 0)
-    for batch_id in range(1, 9):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, by_id("key"), add_up)
+    table.upsert(frame(spark, [(key, 1) for key in range(5000)], COUNTS), 0)
+    listings = []
+    for batch_id in range(1, 5):
         for _ in range(2):
             table.upsert(frame(spark, [(7, 1)], COUNTS), batch_id)
-    sizes = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("batch-*"))]
-    assert sizes[:3] == [500, 1, 1] and 500 in sizes[3:]
-    assert table.read().filter("key = 7").first().total == 9
-    assert table.read(before=3).filter("key = 7").first().total == 3
-    assert table.superseded()
-    assert not any(old in name for old in table.superseded() for name in table.read().inputFiles())
+        listings.append(listed())
+    assert listings == listings[:1] * 4
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read(), [(key, 5 if key == 7 else 1) for key in range(5000)])
 
 
 def test_a_table_that_is_ahead_of_its_checkpoint_refuses_old_batch_numbers(spark, tmp_path):
