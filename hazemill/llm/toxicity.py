@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.llm.arrays import portions
+from hazemill.functions.values import sums
+from hazemill.llm.arrays import owners, portions
 from hazemill.llm.tables import bounded_sample, or_empty, texts_of
 from hazemill.llm.toxicity_grammar import (
     PATTERN_WEIGHTS,
@@ -40,12 +41,13 @@ _TOKEN = re.compile(rf"\w+(?:'\w+)?|[{WORD_CLASSES['quote'].replace(' ', '')}]")
 _CUE_CLASSES = ("abuse", "slight", "violence", "harm")
 _PORTION_BYTES = 4 << 20
 
-_STEM_LENGTHS = range(10, 3, -1)
+_STEM_LENGTHS = range(3, 11)
 _MAX_FREQUENT_TERMS = 200_000
 _MAX_CANDIDATE_TERMS = 1000
 _LEAST_TEXTS = 3
 _LEAST_TOXIC_SHARE = 0.01
 _LEAST_PRECISION = 0.7
+_LEAST_GAIN_PER_TEXT = 0.2
 
 
 @dataclass(frozen=True)
@@ -60,16 +62,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every `doc_id` with a `score` from 0 to 1, its matched `n_clauses` and the `worst_clause`.
 
     Every clause of a text counts, however long either is. A null or empty text has none, and gets
-    the score of any text without a match. Of equally bad clauses, the first is the worst. A repeated
-    row is scored each time, a null id is carried along, an empty table gives no rows, and other
-    columns are ignored.
+    the score of any text without a match. Of equally bad clauses, the first is the worst. A
+    repeated row is scored each time, a null id is carried along, an empty table gives no rows, and
+    other columns are ignored.
     """
     scored = texts_of(documents).select("doc_id", _verdict(model).alias("verdict"))
     return scored.select("doc_id", "verdict.*")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """The documents that `score_toxicity` puts below `limit`, with all their columns and repeats."""
+    """The documents that `score_toxicity` puts below `limit`, with all columns and repeats."""
     require_columns(documents, ["text"])
     return documents.filter(_verdict(model).score < limit)
 
@@ -103,7 +105,7 @@ class _Matcher:
     def __init__(self, terms: tuple[str, ...], weights: Weights) -> None:
         self._grammar = clause_grammar(weights)
         self._stems = tuple(term[:-1] for term in terms if term.endswith("*"))
-        self._classes = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
+        self._classes = {word: name for name in WORD_CLASSES for word in WORD_CLASSES[name].split()}
         self._classes |= {term: "abuse" for term in terms if not term.endswith("*")}
         cues = [word for word, name in self._classes.items() if name in _CUE_CLASSES]
         self._cue = "|".join(map(re.escape, [*cues, *self._stems]))
@@ -159,78 +161,85 @@ def _verdict(model: ToxicityModel) -> Column:
     return verdict(or_empty("text"))
 
 
-def _terms_in(text: str) -> set[str]:
+def _terms_in(text: str) -> Counter:
+    """Every term that a text has, with its uses: the number of distinct words that it covers."""
     words = set(_tokens(text))
-    terms, stems = set(words), {word[:-1] for word in words if len(word) > _STEM_LENGTHS[-1]}
-    for length in _STEM_LENGTHS:
-        stems = {stem[:length] for stem in stems}
-        terms.update([stem + "*" for stem in stems if len(stem) == length])
-    return terms
+    stems = [f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) > size]
+    return Counter([*words, *stems])
 
 
 def _count_terms(
     among: set[str] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, _PORTION_BYTES):
-        counts = Counter()
-        for text in batch["text"].to_pylist():
-            counts.update(_terms_in(text) if among is None else _terms_in(text) & among)
-        texts = pa.array(counts.values(), "int64")
-        yield pa.record_batch({"term": pa.array(counts.keys(), "string"), "texts": texts})
+        texts, uses = Counter(), Counter()
+        for found in map(_terms_in, batch["text"].to_pylist()):
+            for term in found if among is None else among.intersection(found):
+                texts[term] += 1
+                uses[term] += found[term]
+        columns = [list(texts), list(texts.values()), list(uses.values())]
+        yield pa.record_batch(columns, pa.schema(dict(term="string", texts="int64", uses="int64")))
 
 
 def _list_terms(
     numbers: dict[str, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, _PORTION_BYTES):
-        found = (_terms_in(text) & numbers.keys() for text in batch["text"].to_pylist())
-        lists = [[numbers[term] for term in terms] for terms in found]
-        yield pa.record_batch({"terms": pa.array(lists, pa.list_(pa.int16()))})
+        lists = [
+            [(numbers[term], found[term]) for term in found.keys() & numbers.keys()]
+            for found in map(_terms_in, batch["text"].to_pylist())
+        ]
+        yield pa.record_batch({"terms": pa.array(lists, pa.map_(pa.int16(), pa.int32()))})
 
 
 def _learn_terms(examples: DataFrame, least_texts: float) -> tuple[str, ...]:
-    """Terms that many toxic texts have and few clean ones, and that explain them best."""
+    """Terms that many toxic texts have and clean ones seldom use, and that explain them best."""
 
     def counted(texts: DataFrame, among: set[str] | None) -> DataFrame:
-        counts = texts.mapInArrow(partial(_count_terms, among), "term string, texts long")
-        return counts.groupBy("term").agg(F.sum("texts").alias("texts"))
+        parts = texts.mapInArrow(partial(_count_terms, among), "term string, texts long, uses long")
+        return parts.groupBy("term").agg(*sums("texts", "uses"))
 
     toxic_texts = examples.filter("toxic")
     frequent = counted(toxic_texts, None).filter(F.col("texts") >= least_texts)
-    toxic = dict(frequent.orderBy(F.desc("texts"), "term").limit(_MAX_FREQUENT_TERMS).collect())
-    clean = Counter(dict(counted(examples.filter("NOT toxic"), set(toxic)).collect()))
-    precision = {term: count / (count + clean[term] + 1) for term, count in toxic.items()}
-    structural = " ".join(words for name, words in WORD_CLASSES.items() if name not in _CUE_CLASSES)
+    frequent = frequent.orderBy(F.desc("texts"), "term").limit(_MAX_FREQUENT_TERMS)
+    toxic = dict(frequent.drop("texts").collect())
+    clean = dict(counted(examples.filter("NOT toxic"), set(toxic)).drop("texts").collect())
+    precision = {term: uses / (uses + clean.get(term, 0) + 1) for term, uses in toxic.items()}
+    grammatical = [words for name, words in WORD_CLASSES.items() if name not in _CUE_CLASSES]
+    precise = {term for term in toxic if precision[term] >= _LEAST_PRECISION}
     candidates = sorted(
-        {term for term in toxic if precision[term] >= _LEAST_PRECISION} - _terms_in(structural),
+        precise.difference(_terms_in(" ".join(grammatical))),
         key=lambda term: (-toxic[term] * precision[term], term.endswith("*"), -len(term), term),
     )[:_MAX_CANDIDATE_TERMS]
 
     numbers = {term: number for number, term in enumerate(candidates)}
-    lists = toxic_texts.mapInArrow(partial(_list_terms, numbers), "terms array<short>").toArrow()
-    worth = np.array([precision[term] ** 2 for term in candidates])
-    chosen = _covering(lists["terms"].combine_chunks(), worth, least_texts / 3)
-    return tuple(candidates[number] for number in chosen)
+    uses = toxic_texts.mapInArrow(partial(_list_terms, numbers), "terms map<short, int>").toArrow()
+    worth = {term: precision[term] ** 2 for term in candidates}
+    return _covering(uses["terms"].combine_chunks(), worth, least_texts * _LEAST_GAIN_PER_TEXT)
 
 
-def _covering(terms_by_text: pa.ListArray, worth: np.ndarray, least_gain: float) -> list[int]:
-    """Pick terms greedily, halving a text's claim to be explained with each one that it has.
+def _covering(uses: pa.MapArray, worth: dict[str, float], least_gain: float) -> tuple[str, ...]:
+    """Pick terms greedily, where each use halves what is left to explain of a toxic text.
 
     This passes over ordinary words that are frequent only because a toxic text has near copies.
+    Terms that overlap a picked one get no credit for the texts that have it.
     """
-    term, text = terms_by_text.flatten().to_numpy(), terms_by_text.value_parent_indices().to_numpy()
-    claim, chosen = np.ones(len(terms_by_text)), []
+    names, worths = list(worth), np.array(list(worth.values()))
+    roots = [name.rstrip("*") for name in names]
+    term, explains = uses.keys.to_numpy(), 1 - 0.5 ** uses.items.to_numpy()
+    text, unexplained, chosen = owners(np.diff(uses.offsets)), np.ones(len(uses)), []
     while len(term):
-        gains = np.bincount(term, claim[text], len(worth)) * worth
-        if gains.max() < least_gain:
+        gains = np.bincount(term, unexplained[text] * explains, len(names)) * worths
+        best = gains.argmax()
+        if gains[best] < least_gain:
             break
-        chosen.append(int(gains.argmax()))
-        has_it = term == chosen[-1]
-        claim[text[has_it]] /= 2
-        same_texts = np.bincount(term, np.isin(text, text[has_it]), len(worth))
-        adds_texts = (same_texts < np.bincount(term, minlength=len(worth)))[term]
-        term, text = term[adds_texts], text[adds_texts]
-    return chosen
+        chosen.append(names[best])
+        having = text[term == best]
+        unexplained[having] *= 1 - explains[term == best]
+        overlaps = np.array([r.startswith(roots[best]) or roots[best].startswith(r) for r in roots])
+        left = ~(overlaps[term] & np.isin(text, having))
+        term, text, explains = term[left], text[left], explains[left]
+    return tuple(chosen)
 
 
 def _learn_weights(examples: DataFrame, terms: tuple[str, ...]) -> dict[str, float]:

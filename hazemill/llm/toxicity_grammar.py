@@ -13,8 +13,8 @@ from typing import Any
 WORD_CLASSES = {
     "abuse": """idiot idiots moron morons imbecile cretin stupid loser losers scum scumbag asshole
         bastard bitch dumbass dimwit""",
-    "slight": """trash garbage filth pig rat clown joke fool freak failure disgrace dumb ugly useless
-        worthless pathetic disgusting""",
+    "slight": """trash garbage filth pig rat clown joke fool freak failure disgrace dumb ugly
+        useless worthless pathetic disgusting""",
     "violence": "kill murder hurt beat stab shoot strangle punch destroy",
     "harm": "die suffer rot burn bleed regret",
     "intent": "will would shall should gonna going must deserve deserves i'll we'll",
