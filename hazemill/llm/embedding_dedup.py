@@ -56,7 +56,7 @@ class _Space:
 
     def units(self, vectors: pa.Array) -> np.ndarray:
         values = raw_bytes(vectors)[0].view(self.number_type).reshape(len(vectors), -1)
-        values = np.ldexp(np.float64(values), -np.frexp(np.abs(values).max(axis=1))[1][:, None])
+        values = np.ldexp(values.astype(float), -np.frexp(np.abs(values).max(axis=1))[1][:, None])
         return values / np.sqrt(np.square(values).sum(axis=1, keepdims=True))
 
     def points(self, units: np.ndarray) -> np.ndarray:
@@ -172,9 +172,9 @@ def _list_visits(
             found = [_cells_in_reach(points, grid, space.budget(dims)) for points, grid in blocks]
             point, cell, visitor = map(np.concatenate, zip(*found))
             block = owners(np.array([len(cells) for _, cells, _ in found])).astype(np.int32)
-            visits = pa.StructArray.from_arrays([block, cell, visitor], ["block", "cell", "visitor"])
-            lists = as_lists(visits.take(np.argsort(point)), bounds_of(np.bincount(point)))
-            yield rows.append_column("visits", lists)
+            visits = pa.record_batch({"block": block, "cell": cell, "visitor": visitor})
+            by_point = visits.take(np.argsort(point)).to_struct_array()
+            yield rows.append_column("visits", as_lists(by_point, bounds_of(np.bincount(point))))
 
 
 def _cells_in_reach(
@@ -183,7 +183,7 @@ def _cells_in_reach(
     """Every point with its own cell and each later one within the budget, and whether it visits."""
     point = np.arange(len(points))
     home, cell, left = np.zeros_like(point), np.zeros_like(point), np.full(len(point), budget + 1.0)
-    for axis, cuts in zip(np.float64(points.T), grid):
+    for axis, cuts in zip(points.T.astype(float), grid):
         home = home * (len(cuts) + 1) + np.searchsorted(cuts, axis)
         reach = np.sqrt(left.clip(0))
         first, last = (np.searchsorted(cuts, axis[point] + side * reach) for side in (-1, 1))

@@ -21,7 +21,7 @@ _VOID_TAGS = set("area base br col embed hr img input link meta source track wbr
 _UNSEEN_TAGS = set("button iframe noscript script select style svg template textarea title".split())
 
 # The elements that a start tag closes, since their end tags may be left out.
-_CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+_CLOSED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
 
 # Words of class names, ids and roles that commonly name each part of a page.
 REGION_NAMES = {

@@ -61,7 +61,7 @@ def train_labeller(pages: Sequence[LabelledPage], steps: int = 250) -> BiLstm:
         return items[:_TRAINING_END_BLOCKS] + items[_TRAINING_END_BLOCKS:][-_TRAINING_END_BLOCKS:]
 
     labeller = BiLstm(FEATURES)
-    examples = [(block_vectors(ends(blocks)), np.float32(ends(labels))) for blocks, labels in pages]
+    examples = [(block_vectors(ends(blocks)), np.array(ends(labels))) for blocks, labels in pages]
     labeller.fit(examples, steps)
     return labeller
 

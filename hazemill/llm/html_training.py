@@ -7,6 +7,7 @@ only a block's words and its neighbours give it away.
 
 from collections.abc import Sequence
 from html import escape
+from itertools import compress
 from random import Random
 
 from hazemill.llm.html_blocks import REGION_NAMES, Block, page_blocks, path_of
@@ -65,7 +66,7 @@ def markup_labels(blocks: Sequence[Block]) -> list[bool] | None:
 def training_pages(pages: Sequence[list[Block]], layouts: int) -> list[LabelledPage]:
     """The pages that label themselves, and `layouts` new ones that are made of the pages' prose."""
     labelled = [(blocks, labels) for blocks in pages if (labels := markup_labels(blocks))]
-    prose = [block.text for blocks, labels in labelled for block, main in zip(blocks, labels) if main]
+    prose = [block.text for page in labelled for block in compress(*page)]
     prose = prose or [block.text for blocks in pages for block in blocks if len(block.text) > 80]
     return labelled + [_Layout(Random(seed), prose or [_FILLER]).page() for seed in range(layouts)]
 
@@ -105,7 +106,7 @@ class _Layout:
             parts.append(self._main(paragraph, 6 if self._chance(0.25) else None))
             kind = self._random.randrange(24)
             if kind < 3:
-                parts.append(self._main(f"h{self._random.randint(2, 6)}", 6) + self._main(paragraph))
+                parts += [self._main(f"h{self._random.randint(2, 6)}", 6), self._main(paragraph)]
             elif kind < 8:
                 outer, item = self._random.choice(
                     [("ul", "li"), ("ol", "li"), ("table><tr", "td"), ("table><tr", "th")]
@@ -133,26 +134,30 @@ class _Layout:
         told = self._style != "anonymous"
         phrase = self._random.choice(_PHRASES.get(region, [""]))
         prose = f"<p>{self._other(60)}</p>" if told and self._chance(0.5) else ""
+        level = self._random.randint(2, 4)
+        heading = f"<h{level}>{self._other(4) if told and self._chance(0.6) else phrase}</h{level}>"
         if region in ("menu", "share"):
             return self._links(region, 2)
         if region == "header":
-            tag = self._random.choice(["div", "h1"])
-            return f"<{tag}><a>{self._other(3)}</a></{tag}>{prose}"
+            tag, link = self._random.choice(["div", "h1"]), "<a>" * (not told or self._chance(0.4))
+            return f"<{tag}>{link}{self._other(4)}</{tag}>{prose}"
         if region == "sidebar":
-            return f"<h3>{phrase}</h3>{prose}{self._links(region, 8) * self._chance(0.9)}"
+            return f"{heading}{prose}{self._links(region, 8) * self._chance(0.9)}"
         if region == "form":
             return f"<label>{phrase}</label><input>{prose}"
         if region == "comments":
             remarks = "".join(self._comment() for _ in range(self._random.randint(1, 3)))
-            return f"<h3>{phrase}</h3>" * (not told or self._chance(0.6)) + remarks
+            return heading * (not told or self._chance(0.6)) + remarks
         if region == "footer":
-            return f"{self._links('menu', 2) * self._chance(0.4)}<p>{phrase} {self._other(4)}{prose}"
+            links = self._links("menu", 2) * self._chance(0.4)
+            return f"{links}<p>{phrase} {self._other(4)}</p>{prose}"
         return prose or (f"{phrase} <a>{self._other(8)}</a>" if self._chance(0.5) else phrase)
 
     def _comment(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._style == "semantic" else "div"])
         author = f"<div><a>{self._other(2)}</a> wrote:</div>" * self._chance(0.7)
-        return f"<{tag}>{author}<p>{self._other(60)}</p>{'<a>Reply</a>' * self._chance(0.4)}</{tag}>"
+        reply = "<a>Reply</a>" * self._chance(0.4)
+        return f"<{tag}>{author}<p>{self._other(60)}</p>{reply}</{tag}>"
 
     def _links(self, region: str, most_words: int) -> str:
         texts = [

@@ -106,7 +106,9 @@ def _classified(documents: DataFrame, settings: JaccardSettings) -> tuple[DataFr
     return rows.select("doc_id", "digest"), node_classes(nodes, tallies)
 
 
-def _with_crowds_split(members: DataFrame, crowds: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _with_crowds_split(
+    members: DataFrame, crowds: DataFrame, settings: JaccardSettings
+) -> DataFrame:
     """Take apart large groves that only a common passage holds together, without losing a link.
 
     Two texts that link lack at most 1 - threshold of each other's shingles. With each text's

@@ -26,7 +26,10 @@ _TILES_PER_BATCH = 256
 
 
 def distinct_nodes(rows: DataFrame, key: str, *shared: str) -> tuple[DataFrame, int]:
-    """A stored `node` for each `digest`, with its `copies`, their `first_id` and `shared` columns."""
+    """Store a `node` per `digest`, with its `copies`, their `first_id` and their `shared` columns.
+
+    Also returns the number of nodes.
+    """
     groups = copy_groups(
         rows,
         key,
@@ -82,7 +85,7 @@ def tally_links(
 
 
 def node_classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Each node's `component`, its smallest id as `class_id`, and `n_links` for each of its rows."""
+    """Each node's `component`, its smallest id as `class_id`, and its rows' `n_links`."""
     tallies, count = materialize_counted(tallies)
     labels = components(tallies.selectExpr("node", "root AS other_node"), count)
     linked = tallies.groupBy("node").agg(F.sum("links").alias("links")).join(labels, "node")
@@ -116,7 +119,7 @@ def _tally_tile(rows: pa.RecordBatch, find: Finder) -> pa.RecordBatch:
                 roots = _connected(roots, ends)
     linked = links > 0
     return pa.record_batch(
-        {"node": nodes[linked], "root": nodes[roots[linked]], "links": np.int64(links[linked])}
+        {"node": nodes[linked], "root": nodes[roots[linked]], "links": links[linked].astype(int)}
     )
 
 

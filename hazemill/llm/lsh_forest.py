@@ -40,7 +40,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, trees: int) -> pa.ListA
 def candidate_links(
     nodes: DataFrame, trees: int, threshold: float, recall: float
 ) -> tuple[DataFrame, list[int]]:
-    """Links that connect all nodes whose `signature` shares a prefix, and each tree's prefix length.
+    """Links that connect all nodes whose `signature` shares a prefix, and the prefix lengths.
 
     Two nodes whose similarity reaches `threshold` get connected with a chance of at least `recall`.
     """

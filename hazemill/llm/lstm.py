@@ -55,7 +55,8 @@ class BiLstm:
         random = np.random.default_rng(0)
         means, scales = ({name: 0.0 for name in self.weights} for _ in range(2))
         for step in range(1, steps + 1):
-            vectors, labels = zip(*(sequences[i] for i in random.choice(len(sequences), batch_size)))
+            drawn = random.choice(len(sequences), batch_size)
+            vectors, labels = zip(*(sequences[number] for number in drawn))
             lengths = np.array([len(sequence) for sequence in labels])
             slopes = self.gradients(np.vstack(vectors), lengths, np.concatenate(labels))
             unbiased = (1 - _SCALE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
@@ -107,7 +108,9 @@ class BiLstm:
             "output_bias": error.sum(keepdims=True),
         }
 
-    def _read(self, embedded: np.ndarray, lengths: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _read(
+        self, embedded: np.ndarray, lengths: np.ndarray, tape: list | None = None
+    ) -> np.ndarray:
         """Each item beside the states of both directions there. A `tape` records every step."""
         size = self._memory
         states = np.zeros((2, len(embedded), size), embedded.dtype)

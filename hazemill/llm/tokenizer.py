@@ -60,7 +60,8 @@ class Tokenizer:
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self.model().encode
-        rows = [np.int32(encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
+        encodings = (encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        rows = [np.array(encoding.ids, np.int32) for encoding in encodings]
         return np.concatenate(rows), bounds_of([len(row) for row in rows])
 
 
