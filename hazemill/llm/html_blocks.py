@@ -37,13 +37,18 @@ REGION_NAMES = {
     "footer": "bottom contentinfo copyright foot footer legal".split(),
 }
 
-_KNOWN = [*BLOCK_TAGS, "a", "label", *(f".{n}" for names in REGION_NAMES.values() for n in names)]
-_BITS = {name: 1 << number for number, name in enumerate(_KNOWN)}
+# All names of a part share one bit, so that a rare name is understood as well as a common one.
+_KNOWN = [[tag] for tag in (*BLOCK_TAGS, "a", "label")]
+_KNOWN += [[f".{name}" for name in names] for names in REGION_NAMES.values()]
+_BITS = {name: 1 << number for number, names in enumerate(_KNOWN) for name in names}
 _PATH_BITS = (len(_KNOWN) + 32) // 8 * 8
-_WORD_BUCKETS = 128
+_WORD_BUCKETS = 256
 _MEASURES = 6
 FEATURES = _PATH_BITS + _WORD_BUCKETS + _MEASURES
 
+# Noise to train each feature under. Hashed words collide, so no label may hang on a few of them.
+FEATURE_NOISE = np.where(np.arange(FEATURES) < _PATH_BITS, 0, 0.1).astype(np.float32)
+
 _BLOCK_TAGS = frozenset(BLOCK_TAGS)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*")
@@ -94,7 +99,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     ]
     columns = [
         np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(-1, _PATH_BITS),
-        bag / bag.sum(axis=1, keepdims=True).clip(4),
+        bag / (bag.sum(axis=1, keepdims=True) / 4).clip(2),
         np.column_stack([np.log1p(lengths.clip(max=200)) / 3, lengths < 5]),
         np.reshape(shape, (-1, _MEASURES - 2)),
     ]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.llm.arrays import bounds_of, portions
-from hazemill.llm.html_blocks import FEATURES, block_vectors, page_blocks
+from hazemill.llm.html_blocks import FEATURE_NOISE, FEATURES, block_vectors, page_blocks
 from hazemill.llm.html_training import LabelledPage, training_pages
 from hazemill.llm.lstm import BiLstm
 from hazemill.llm.tables import bounded_sample, or_empty
@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
 
 
 def fit_block_labeller(
-    pages: DataFrame, max_pages: int = 200, layouts: int = 800, steps: int = 250
+    pages: DataFrame, max_pages: int = 200, layouts: int = 1200, steps: int = 400
 ) -> BiLstm:
     """Train on at most `max_pages` pages of up to 256 KiB, and on `layouts` made of their prose."""
     require_columns(pages, ["html"])
@@ -54,7 +54,7 @@ def fit_block_labeller(
     return train_labeller(training_pages([page_blocks(html) for (html,) in sample], layouts), steps)
 
 
-def train_labeller(pages: Sequence[LabelledPage], steps: int = 250) -> BiLstm:
+def train_labeller(pages: Sequence[LabelledPage], steps: int = 400) -> BiLstm:
     """Train on pages whose blocks are labelled, by hand or by `training_pages`."""
 
     def ends(items: list) -> list:
@@ -62,7 +62,7 @@ def train_labeller(pages: Sequence[LabelledPage], steps: int = 250) -> BiLstm:
 
     labeller = BiLstm(FEATURES)
     examples = [(block_vectors(ends(blocks)), np.array(ends(labels))) for blocks, labels in pages]
-    labeller.fit(examples, steps)
+    labeller.fit(examples, steps, FEATURE_NOISE)
     return labeller
 
 

@@ -42,6 +42,9 @@ _PHRASES = {
 }
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor labore."
 
+# Starts every main block of a layout. It is no part of any word, so the model cannot see it.
+_MAIN_MARK = "\x01"
+
 _LANDMARK = path_of(_REGION_TAGS["content"])
 _HEADLINE, _HEADER = path_of(["h1"]), path_of(["header", ".header"])
 _SURROUNDINGS = path_of(
@@ -78,14 +81,14 @@ class _Layout:
         self._random = random
         self._prose = prose
         self._style = random.choice(["semantic", "semantic", "named", "named", "anonymous"])
-        self._main_texts = set()
 
     def page(self) -> LabelledPage:
         after = self._some("share", "sidebar", "advert", "comments", "form")
         inside = self._random.randint(0, len(after)) if self._style != "anonymous" else 0
         column = self._region("content", self._article() + "".join(after[:inside]))
         column += "".join(after[inside:])
-        column = self._region("content", column) if self._chance(0.3) else column
+        while self._chance(0.4):
+            column = self._region("content", column)
         columns = [*self._some("sidebar", share=0.2), column, *self._some("sidebar")]
         if self._chance(0.15):
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
@@ -95,7 +98,7 @@ class _Layout:
         body = self._article() if self._chance(0.06) else body
         body = f"<div>{body}</div>" if self._chance(0.3) else body
         blocks = page_blocks(f"<body>{body}</body>" if self._chance(0.8) else body)
-        return blocks, [block.text in self._main_texts for block in blocks]
+        return blocks, [block.text.startswith(_MAIN_MARK) for block in blocks]
 
     def _article(self) -> str:
         paragraph = "p" if self._chance(0.85) else "div"
@@ -121,11 +124,9 @@ class _Layout:
 
     def _main(self, tag: str, most_words: int | None = None) -> str:
         words = self._words(most_words)
-        self._main_texts.add(" ".join(words))
-        words = list(map(escape, words))
         if len(words) > 5 and self._chance(0.2):
             words[2] = f"<a>{words[2]}</a>"
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return f"<{tag}>{_MAIN_MARK}{' '.join(words)}</{tag}>"
 
     def _some(self, *regions: str, share: float = 0.4) -> list[str]:
         return [self._region(name, self._filling(name)) for name in regions if self._chance(share)]
@@ -154,8 +155,9 @@ class _Layout:
         return prose or (f"{phrase} <a>{self._other(8)}</a>" if self._chance(0.5) else phrase)
 
     def _comment(self) -> str:
-        tag = self._random.choice(["div", "li", "article" if self._style == "semantic" else "div"])
-        author = f"<div><a>{self._other(2)}</a> wrote:</div>" * self._chance(0.7)
+        tag = self._random.choice(["div", "li", *["article"] * 2 * (self._style == "semantic")])
+        author = f"<div><a>{self._other(2)}</a> wrote:</div>"
+        author *= self._style == "anonymous" or self._chance(0.4)
         reply = "<a>Reply</a>" * self._chance(0.4)
         return f"<{tag}>{author}<p>{self._other(60)}</p>{reply}</{tag}>"
 
@@ -170,19 +172,20 @@ class _Layout:
 
     def _region(self, region: str, inner: str) -> str:
         tag = self._random.choice(["div", "div", "section"])
-        names = ["".join(self._random.choices("bcdfgklmz", k=4))] * self._chance(0.4)
+        names = ["".join(self._random.choices("bcdfgklmz", k=4)) for _ in range(3)]
+        names = [name for name in names if self._chance(0.3)]
         if self._style == "semantic" and region in _REGION_TAGS and self._chance(0.85):
             tag = self._random.choice(_REGION_TAGS[region])
+            names += REGION_NAMES[region][:1] * self._chance(0.25)
         elif self._style != "anonymous" and (region != "content" or self._chance(0.8)):
             names.append(self._random.choice(REGION_NAMES[region]))
         return f"<{tag} class='{' '.join(names)}'>{inner}</{tag}>"
 
     def _other(self, most_words: int) -> str:
-        """Prose for the surroundings, read backwards so that it equals no block of the article."""
-        return escape(" ".join(reversed(self._words(most_words))))
+        return " ".join(self._words(most_words))
 
     def _words(self, most: int | None) -> list[str]:
-        words = self._random.choice(self._prose).split()
+        words = escape(self._random.choice(self._prose)).split()
         return words[: self._random.randint(1, most)] if most else words
 
     def _chance(self, share: float) -> bool:

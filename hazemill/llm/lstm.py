@@ -48,17 +48,23 @@ class BiLstm:
         self,
         sequences: Sequence[tuple[np.ndarray, np.ndarray]],
         steps: int,
+        noise: np.ndarray | float = 0.0,
         batch_size: int = 24,
         rate: float = 0.02,
     ) -> None:
-        """Train on pairs of vectors and labels with Adam, at a rate that falls to zero."""
+        """Train on pairs of vectors and labels with Adam, at a rate that falls to zero.
+
+        `noise` is the standard deviation of what is added to each feature, anew in every step.
+        """
         random = np.random.default_rng(0)
         means, scales = ({name: 0.0 for name in self.weights} for _ in range(2))
         for step in range(1, steps + 1):
             drawn = random.choice(len(sequences), batch_size)
             vectors, labels = zip(*(sequences[number] for number in drawn))
             lengths = np.array([len(sequence) for sequence in labels])
-            slopes = self.gradients(np.vstack(vectors), lengths, np.concatenate(labels))
+            vectors = np.vstack(vectors)
+            vectors += noise * random.standard_normal(vectors.shape, np.float32)
+            slopes = self.gradients(vectors, lengths, np.concatenate(labels))
             unbiased = (1 - _SCALE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
             pace = rate * (1 - (step - 1) / steps) * unbiased
             for name, slope in slopes.items():
