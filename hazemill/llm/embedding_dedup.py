@@ -14,6 +14,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,14 @@ from pyspark.sql import functions as F
 
 from hazemill.llm.arrays import as_binary, as_lists, bounds_of, owners, portions, ranges, raw_bytes
 from hazemill.llm.copies import digest, with_group
-from hazemill.llm.links import Finder, crowded, distinct_nodes, node_classes, tally_links
+from hazemill.llm.links import (
+    Finder,
+    crowded,
+    distinct_nodes,
+    node_classes,
+    tally_cliques,
+    tally_links,
+)
 from hazemill.llm.tables import bounded_sample
 from hazemill.llm.words import fixed_random
 from hazemill.scratch import materialize
@@ -31,19 +40,27 @@ from hazemill.validation import require_between, require_columns
 
 # The length of a rotated vector, at which 32-bit floats still hold every squared distance exactly.
 _SCALE = 1900
-_ROTATION_ROUNDS = 2
+_ROTATION_PASSES = 2
 
 _LEAST_CUTS = 2
 _CELLS_PER_PART = 4
 _PORTION_BYTES = 1 << 20
 
+# A crowd is looked for among so many sampled vectors, and has at least so many of them.
+_CROWD_SAMPLE, _LEAST_CROWD = 1024, 8
+
+_CELL = ["dims", "block", "cell"]
 _VISITS = (
-    "node long, copies long, dims int, vector binary, "
+    "node long, copies long, dims int, vector binary, clique long, "
     "visits array<struct<block: int, cell: long, visitor: boolean>>"
 )
 
-# For each vector length and block, the sorted cut points on every axis that has any.
-_Grids = dict[int, list[list[np.ndarray]]]
+
+class _Layout(NamedTuple):
+    """For vectors of one length: each block's cut points by axis, and the centres of crowds."""
+
+    grids: list[list[np.ndarray]]
+    centres: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -64,7 +81,7 @@ class _Space:
         size = self._padded(units.shape[1])
         axes = np.zeros((size, len(units)))
         axes[: units.shape[1]] = units.T
-        for draws in fixed_random(_ROTATION_ROUNDS * size).reshape(-1, size, 1):
+        for draws in fixed_random(_ROTATION_PASSES * size).reshape(-1, size, 1):
             axes *= np.where(draws & 1, 1, -1) / math.sqrt(size)
             for level in range(size.bit_length() - 1):
                 first, second = axes.reshape(1 << level, 2, -1).swapaxes(0, 1)
@@ -86,14 +103,14 @@ def embedding_classes(
     threshold: float = 0.95,
     blocks: int = 8,
     part_values: int = 1 << 21,
-    grid_sample: int = 4096,
+    sample_size: int = 4096,
 ) -> DataFrame:
     """Every `vec_id` with its `n_links`, its `component_id` and whether it is `kept`.
 
     Vectors link if their cosine, in double precision, is at least `threshold`. A component is all
     that links connect; it is named by its smallest id, and the rows with that id are kept. A task
-    holds two parts of a cell, of about `part_values` numbers each. Cells are cut at quantiles of at
-    most `grid_sample` vectors, which evens out the work and has no bearing on the result.
+    holds two parts of a cell, of about `part_values` numbers each. At most `sample_size` vectors
+    show where to cut cells and where crowds lie, which saves work and has no bearing on the result.
 
     A vector that is null, empty or zero, or holds a null or a value that is not finite, links with
     nothing, and vectors of different lengths never link. A repeated row links with its repeats. A
@@ -102,6 +119,7 @@ def embedding_classes(
     """
     require_columns(embeddings, ["vec_id", "embedding"])
     require_between("part_values", part_values, 1, 1 << 26)
+    require_between("sample_size", sample_size, 1, 100_000)
     if not 0 < threshold <= 1 or blocks < 1 or blocks & (blocks - 1):
         raise ValueError("threshold must be above 0 and at most 1, and blocks a power of two")
     single = dict(embeddings.dtypes)["embedding"] == "array<float>"
@@ -113,14 +131,15 @@ def embedding_classes(
     rows = materialize(packed.withColumn("digest", digest(F.col("vector"))))
     nodes, count = distinct_nodes(rows.filter("digest IS NOT NULL"), "vec_id", "dims", "vector")
 
-    sample = bounded_sample(nodes.select("dims", "vector"), grid_sample, count).toArrow()
-    grids = _grids(space, sample, count / max(len(sample), 1) * _CELLS_PER_PART / part_values)
+    sample = bounded_sample(nodes.select("dims", "vector"), sample_size, count).toArrow()
+    layouts = _layouts(space, sample, count / max(len(sample), 1) * _CELLS_PER_PART / part_values)
     vectors = nodes.select("node", "copies", "dims", "vector")
-    visits = materialize(vectors.mapInArrow(partial(_list_visits, space, grids), _VISITS))
-    members = visits.select(*vectors.columns, F.inline("visits"))
-    load = F.least(F.lit(1), F.col("dims") / part_values)
-    crowds, _ = crowded(members, ["dims", "block", "cell"], load)
-    tallies = tally_links(members, crowds, partial(_range_finder, space), order=["visitor"])
+    visits = materialize(vectors.mapInArrow(partial(_list_visits, space, layouts), _VISITS))
+    members = visits.select(*vectors.columns, "clique", F.inline("visits"))
+    crowds, _ = crowded(members, _CELL, F.col("dims") / part_values)
+    tallies = tally_links(members, _CELL, crowds, partial(_range_finder, space), order=["visitor"])
+    if any(len(layout.centres) for layout in layouts.values()):
+        tallies = tallies.union(tally_cliques(visits))
 
     classed = with_group(rows.select("vec_id", "digest"), "vec_id", node_classes(nodes, tallies))
     return classed.selectExpr(
@@ -147,33 +166,57 @@ def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield dims, rows.filter(pc.equal(rows["dims"], dims))
 
 
-def _grids(space: _Space, sample: pa.Table, cells_per_value: float) -> _Grids:
-    """Halve the axes of every block in turn, until cells are expected to be small enough."""
-    grids = {}
+def _layouts(space: _Space, sample: pa.Table, cells_per_value: float) -> dict[int, _Layout]:
+    """The layout for each sampled length. Grids ignore cliques, which no cut could part."""
+    layouts = {}
     for batch in sample.combine_chunks().to_batches():
         for dims, rows in _by_length(batch):
-            halvings = max(_LEAST_CUTS, math.ceil(math.log2(len(rows) * dims * cells_per_value)))
-            blocks = space.points(space.units(rows["vector"]))
-            intervals = 1 << np.bincount(np.arange(halvings) % blocks.shape[2])
-            grids[dims] = [
-                [np.quantile(axis, np.arange(1, n) / n) for axis, n in zip(points.T, intervals)]
-                for points in blocks
-            ]
-    return grids
+            units = space.units(rows["vector"])
+            centres = _crowd_centres(units[:_CROWD_SAMPLE], space.threshold)
+            apart = units[_cliques(units, centres, space.threshold).is_null()]
+            cells = apart.size * cells_per_value
+            grids = [_grid(points, cells) for points in space.points(apart)] if cells else []
+            layouts[dims] = _Layout(grids, centres)
+    return layouts
+
+
+def _grid(points: np.ndarray, cells: float) -> list[np.ndarray]:
+    """Halve a block's axes in turn, at their quantiles, until there are enough cells."""
+    halvings = max(_LEAST_CUTS, math.ceil(math.log2(cells)))
+    intervals = 1 << np.bincount(np.arange(halvings) % points.shape[1])
+    return [np.quantile(axis, np.arange(1, n) / n) for axis, n in zip(points.T, intervals)]
+
+
+def _crowd_centres(units: np.ndarray, threshold: float) -> np.ndarray:
+    linked, centres = units @ units.T >= threshold, []
+    while (crowd := linked[linked.sum(axis=1).argmax()].copy()).sum() >= _LEAST_CROWD:
+        centre = units[crowd].sum(axis=0)
+        centres.append(centre / np.linalg.norm(centre))
+        linked[:, crowd] = False
+    return np.reshape(centres, (-1, units.shape[1]))
+
+
+def _cliques(units: np.ndarray, centres: np.ndarray, threshold: float) -> pa.Array:
+    """A number for the centre, if any, from which a vector is under half the linking angle away."""
+    within = units @ centres.T > math.sqrt((1 + threshold) / 2) + 1e-9
+    number = (within * np.arange(1, len(centres) + 1)).max(axis=1, initial=0)
+    return pa.array(units.shape[1] * _CROWD_SAMPLE + number, mask=number == 0)
 
 
 def _list_visits(
-    space: _Space, grids: _Grids, batches: Iterator[pa.RecordBatch]
+    space: _Space, layouts: dict[int, _Layout], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, _PORTION_BYTES, "vector"):
         for dims, rows in _by_length(batch):
-            uncut = [[]] * space.blocks
-            blocks = zip(space.points(space.units(rows["vector"])), grids.get(dims, uncut))
+            grids, centres = layouts.get(dims, _Layout([], np.empty((0, dims))))
+            units = space.units(rows["vector"])
+            blocks = zip_longest(space.points(units), grids, fillvalue=[])
             found = [_cells_in_reach(points, grid, space.budget(dims)) for points, grid in blocks]
             point, cell, visitor = map(np.concatenate, zip(*found))
             block = owners(np.array([len(cells) for _, cells, _ in found])).astype(np.int32)
             visits = pa.record_batch({"block": block, "cell": cell, "visitor": visitor})
             by_point = visits.take(np.argsort(point)).to_struct_array()
+            rows = rows.append_column("clique", _cliques(units, centres, space.threshold))
             yield rows.append_column("visits", as_lists(by_point, bounds_of(np.bincount(point))))
 
 

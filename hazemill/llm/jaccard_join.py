@@ -6,9 +6,10 @@ in different groves.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 
 from hazemill.llm.arrays import as_lists, owners, portions, ranges, run_bounds
 from hazemill.llm.copies import digest, with_group, wrapped
-from hazemill.llm.links import Finder, crowded, distinct_nodes, node_classes, tally_links
+from hazemill.llm.links import (
+    Finder,
+    crowded,
+    distinct_nodes,
+    node_classes,
+    tally_cliques,
+    tally_links,
+)
 from hazemill.llm.lsh_forest import candidate_links, even_depth, signatures
 from hazemill.llm.tables import texts_of
 from hazemill.llm.words import PORTION_BYTES, fixed_random, hashed_shingles
@@ -31,6 +39,10 @@ _LOG = logging.getLogger(__name__)
 
 _PART_BYTES = 4 << 20
 _COLUMNS_AT_ONCE = 1024
+_GROVE = ["component"]
+
+# Says, for a threshold, whether a text's shingles put it into the clique around a centre's.
+_CliqueRule = Callable[[float, set[int], set[int]], bool]
 
 
 @dataclass(frozen=True)
@@ -63,7 +75,7 @@ def jaccard_join(documents: DataFrame, settings: JaccardSettings = JaccardSettin
     equal to the threshold links. A repeated row links with its repeats, a null id is carried along
     but names no class, an empty table gives no rows, and other columns are ignored.
     """
-    rows, classes = _classified(documents, settings)
+    rows, classes = _classified(documents, settings, _within_half_reach)
     return with_group(rows, "doc_id", classes).select("doc_id", "class_id", "n_links")
 
 
@@ -74,7 +86,7 @@ def drop_near_duplicates(
 
     Only documents that have a link are shuffled to pick it, as long as their list can be broadcast.
     """
-    _, classes = _classified(documents, settings)
+    _, classes = _classified(documents, settings, _linked_with_centre)
     linked = materialize(classes.filter("n_links > 0").select("digest", "component"))
     rows = wrapped(documents)
     alone = rows.join(broadcast_if_small(linked.select("digest")), "digest", "left_anti")
@@ -83,7 +95,20 @@ def drop_near_duplicates(
     return alone.select("row.*").union(firsts.select("row.*"))
 
 
-def _classified(documents: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, DataFrame]:
+def _within_half_reach(threshold: float, shingles: set[int], centre: set[int]) -> bool:
+    """Any two such texts link, even if they differ from the centre in wholly different places."""
+    strayed = len(centre - shingles) + threshold * len(shingles - centre)
+    return 2 * strayed < (1 - threshold) * len(centre)
+
+
+def _linked_with_centre(threshold: float, shingles: set[int], centre: set[int]) -> bool:
+    """Such texts are in one class, which is all that matters where links are not counted."""
+    return len(shingles & centre) / len(shingles | centre) >= threshold
+
+
+def _classified(
+    documents: DataFrame, settings: JaccardSettings, in_clique: _CliqueRule
+) -> tuple[DataFrame, DataFrame]:
     """The `digest` of every row, and the class of every digest."""
     texts = texts_of(documents).select("doc_id", digest(F.col("text")), "text")
     signed = f"doc_id {texts.dtypes[0][1]}, digest binary, signature array<long>"
@@ -95,28 +120,30 @@ def _classified(documents: DataFrame, settings: JaccardSettings) -> tuple[DataFr
     groves = components(*materialize_counted(links))
     wanted = materialize(nodes.select("digest", "node", "copies").join(groves, "node"))
     members = balanced_join(texts, wanted, ["digest"]).select("component", "node", "copies", "text")
-    members = materialize(members.dropDuplicates(["node"]))
+    members = materialize(members.dropDuplicates(["node"])).selectExpr("*", "bigint(NULL) clique")
 
-    load = F.least(F.lit(1), 1 / settings.part_texts + F.octet_length("text") / _PART_BYTES)
-    crowds, crowd_count = crowded(members, ["component"], load)
+    load = 1 / settings.part_texts + F.octet_length("text") / _PART_BYTES
+    crowds, crowd_count = crowded(members, _GROVE, load)
+    if crowd_count:
+        sized = balanced_join(members, crowds, _GROVE, "left")
+        crowd = _split(sized.filter("parts IS NOT NULL").select(*members.columns), settings)
+        crowd = materialize(_with_cliques(crowd, settings, in_clique))
+        crowds, _ = crowded(crowd, _GROVE, load)
+        members = sized.filter("parts IS NULL").select(*members.columns).unionByName(crowd)
+    tallies = tally_links(members, _GROVE, crowds, partial(_exact_finder, settings))
     if crowd_count:
-        members = materialize(_with_crowds_split(members, crowds, settings))
-        crowds, _ = crowded(members, ["component"], load)
-    tallies = tally_links(members, crowds, partial(_exact_finder, settings))
+        tallies = tallies.union(tally_cliques(crowd))
     return rows.select("doc_id", "digest"), node_classes(nodes, tallies)
 
 
-def _with_crowds_split(
-    members: DataFrame, crowds: DataFrame, settings: JaccardSettings
-) -> DataFrame:
+def _split(crowd: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Take apart large groves that only a common passage holds together, without losing a link.
 
     Two texts that link lack at most 1 - threshold of each other's shingles. With each text's
     shingles ordered rarest first, they thus share one in that leading share, plus one. A text stays
     connected only with the holders of these shingles, and drops out if it has them all to itself.
+    Each new grove's `centre` is the text whose shingles are commonest.
     """
-    members = balanced_join(members, crowds, ["component"], "left")
-    crowd = members.filter("parts IS NOT NULL").drop("parts")
     shingles = (
         crowd.select("component", "node", "text")
         .mapInArrow(partial(_shingle, settings), "component long, node long, shingles array<long>")
@@ -132,14 +159,35 @@ def _with_crowds_split(
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "first_holder")))
     leading = F.size("shared") - F.floor(F.col("size") * settings.threshold) + 1
     partners = F.slice("shared.first_holder", 1, F.greatest(leading, F.lit(0)))
-    links = (
+    links, count = materialize_counted(
         balanced_join(shingles, shared, ["component", "shingle"])
         .groupBy("node", "size")
-        .agg(rarest_first.alias("shared"))
-        .select("node", F.explode(F.array_distinct(partners)).alias("other_node"))
+        .agg(rarest_first.alias("shared"), F.expr("sum(holders) / size AS commonness"))
+        .select("node", "commonness", F.explode(F.array_distinct(partners)).alias("other_node"))
+    )
+    groves = components(links, count)
+    centres = materialize(
+        links.join(groves, "node")
+        .groupBy("component")
+        .agg(F.max_by("node", "commonness").alias("node"))
+        .join(crowd.selectExpr("node", "text AS centre"), "node")
+        .drop("node")
     )
-    regrouped = crowd.drop("component").join(components(*materialize_counted(links)), "node")
-    return members.filter("parts IS NULL").drop("parts").unionByName(regrouped)
+    return balanced_join(crowd.drop("component").join(groves, "node"), centres, _GROVE)
+
+
+def _with_cliques(crowd: DataFrame, settings: JaccardSettings, in_clique: _CliqueRule) -> DataFrame:
+    def shingle_sets(texts: pa.Array) -> Iterator[set[int]]:
+        shingles, bounds = hashed_shingles(texts, settings.shingle_words)
+        return (set(shingles[start:end].tolist()) for start, end in pairwise(bounds))
+
+    @F.arrow_udf("boolean")
+    def belongs(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        pairs = zip(shingle_sets(texts), shingle_sets(centres))
+        return pa.array([in_clique(settings.threshold, *pair) for pair in pairs], pa.bool_())
+
+    clique = F.when(belongs("text", "centre"), F.col("component"))
+    return crowd.withColumn("clique", clique).drop("centre")
 
 
 def _sign(settings: JaccardSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

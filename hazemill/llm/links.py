@@ -3,6 +3,9 @@
 Equal values are one node. Links between nodes never leave the task that finds them: it reports
 only each node's number of links and one node that it is connected with. So a crowd of near copies
 makes as many rows as it has members per tile, not as many as it has pairs.
+
+A member may belong to a `clique`: nodes so close to one centre that all of them must link. Their
+links are counted without comparing them, so a tight crowd costs only as much as it has members.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -41,24 +44,46 @@ def distinct_nodes(rows: DataFrame, key: str, *shared: str) -> tuple[DataFrame,
 
 
 def crowded(members: DataFrame, keys: Sequence[str], load: Column) -> tuple[DataFrame, int]:
-    """The groups that must be cut into `parts`, where each member takes `load` of one part."""
-    parts = members.groupBy(*keys).agg(F.ceil(F.sum(load)).alias("parts"))
-    return materialize_counted(parts.filter("parts > 1"))
+    """The groups too large for one task, and their number. A member takes `load` of one part.
+
+    A group's `main_clique`, its largest, is cut into `clique_parts`, and all else into `parts`.
+    """
+    of_clique = "if(clique IS NULL, NULL, load)"
+    return materialize_counted(
+        members.groupBy(*keys, "clique")
+        .agg(F.sum(F.least(load, F.lit(1))).alias("load"))
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"max_by(clique, {of_clique}) AS main_clique"),
+            F.expr(f"coalesce(max({of_clique}), 0) AS clique_load"),
+            F.sum("load").alias("load"),
+        )
+        .filter("load > 1")
+        .selectExpr(
+            *keys,
+            "main_clique",
+            "ceil(clique_load) AS clique_parts",
+            "ceil(load - clique_load) AS parts",
+        )
+    )
 
 
 def tally_links(
     members: DataFrame,
+    keys: Sequence[str],
     crowds: DataFrame,
     finder_for: Callable[[pa.RecordBatch], Finder],
     order: Sequence[str] = (),
 ) -> DataFrame:
     """Check the candidates in every group: per tile, each linked `node`, its `root` and `links`.
 
-    A group that `crowds` lists is cut into parts, and every two parts make a tile. Any other group
-    is one tile. Two members meet in exactly one tile, where a part's rows are sorted by `order`.
+    In a group that `crowds` lists, every two parts make a tile, unless both are the main clique's.
+    Any other group is one tile. No two members meet twice, and a part's rows are sorted by `order`.
     """
-    keys = [name for name in crowds.columns if name != "parts"]
     tile = [*keys, "low", "high"]
+    part = """if(clique = main_clique,
+        parts + pmod(xxhash64(node), clique_parts), pmod(xxhash64(node), parts))"""
+    others = "sequence(0, parts - 1 + if(clique = main_clique, 0, clique_parts))"
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -73,17 +98,25 @@ def tally_links(
 
     return (
         balanced_join(members, crowds, keys, "left")
-        .withColumn("parts", F.coalesce("parts", F.lit(1)))
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
+        .fillna({"parts": 1, "clique_parts": 0})
+        .filter("parts > 0")
+        .select(*members.columns, F.expr(part).alias("part"), F.explode(F.expr(others)).alias("to"))
+        .withColumns({"low": F.least("part", "to"), "high": F.greatest("part", "to")})
+        .drop("to")
         .repartition(*tile)
         .sortWithinPartitions(*tile, "part", *order)
         .mapInArrow(tally, "node long, root long, links long")
     )
 
 
+def tally_cliques(members: DataFrame) -> DataFrame:
+    """The tallies that `tally_links` leaves out: those within cliques. Each node must come once."""
+    members = members.filter("clique IS NOT NULL").select("node", "copies", "clique")
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    tallies = balanced_join(members, cliques, ["clique"]).filter("n > copies")
+    return tallies.selectExpr("node", "root", "n - copies AS links")
+
+
 def node_classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each node's `component`, its smallest id as `class_id`, and its rows' `n_links`."""
     tallies, count = materialize_counted(tallies)
@@ -106,6 +139,7 @@ def node_classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
 
 def _tally_tile(rows: pa.RecordBatch, find: Finder) -> pa.RecordBatch:
     nodes, copies, part = (rows[name].to_numpy() for name in ("node", "copies", "part"))
+    clique = rows["clique"].fill_null(-1).to_numpy()
     low_end = np.searchsorted(part, rows["low"][0].as_py(), "right")
     high_start = np.searchsorted(part, rows["high"][0].as_py())
     links, roots = np.zeros(len(nodes)), np.arange(len(nodes))
@@ -113,7 +147,8 @@ def _tally_tile(rows: pa.RecordBatch, find: Finder) -> pa.RecordBatch:
         for left in range(max(top, high_start), len(nodes), _STRIP_ROWS):
             strip = slice(top, min(top + _STRIP_ROWS, low_end))
             ends = np.array(find(strip, slice(left, left + _STRIP_ROWS))) + [[top], [left]]
-            ends = ends[:, ends[0] < ends[1]]
+            ours, theirs = clique[ends]
+            ends = ends[:, (ends[0] < ends[1]) & ((ours != theirs) | (ours < 0))]
             if ends.size:
                 links += np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(nodes))
                 roots = _connected(roots, ends)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from hazemill.llm import embedding_dedup
 from hazemill.llm.embedding_dedup import embedding_classes
 from tests.llm.support import brute_classes, table
 from tests.support import assert_same_rows, tuples
@@ -45,6 +46,13 @@ def test_pairs_around_the_threshold_and_a_crowd_are_exact(spark, dims, threshold
     assert_same_rows(found, all_pairs(vectors, threshold))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_range_finder", lambda *_: pytest.fail("a tile was read"))
+    vectors = np.random.default_rng(0).normal(1, 0.02, (5000, 16))
+    found = embedding_classes(embeddings(spark, enumerate(vectors.tolist())), part_values=16 * 200)
+    assert tuples(found.groupBy("component_id", "n_links").count()) == [(0, 4999, 5000)]
+
+
 def test_odd_vectors(spark, any_size):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [

@@ -88,6 +88,21 @@ def test_links_and_classes_are_those_of_all_pairs(spark, any_size, monkeypatch):
     assert len({row.text for row in checked[0].collect()}.intersection(sharing)) < 16
 
 
+def test_one_of_a_loose_crowd_stays_and_so_do_those_that_link_with_none(spark):
+    random = Random(8)
+    original = prose(random, 150)
+    rows = [(n, edited(random, original, random.randrange(7))) for n in range(150)]
+    kept = drop_near_duplicates(documents(spark, rows), JaccardSettings(part_texts=16))
+    assert_same_rows(kept.select("doc_id"), list({row[1:2] for row in all_pairs(rows)}))
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(join, "_exact_finder", lambda *_: pytest.fail("a tile was compared"))
+    page = prose(Random(9), 200)
+    crowd = spark.range(5000).selectExpr("id AS doc_id", f"'{page} visitor ' || id AS text")
+    assert tuples(jaccard_join(crowd).groupBy("class_id", "n_links").count()) == [(0, 4999, 5000)]
+
+
 def test_other_thresholds_and_shingle_sizes(spark):
     random = Random(4)
     bases = [prose(random, 30) for _ in range(40)]
