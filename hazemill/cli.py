@@ -46,11 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("hazemill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in _COMMANDS.items():
-        about = inspect.getdoc(function)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        for parameter in inspect.signature(function).parameters.values():
-            if parameter.annotation is not SparkSession:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        command = add_command(commands, name, function)
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         if name in ANALYSES:
             command.add_argument("--output", help="folder to write all rows to instead")
@@ -62,6 +58,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def add_command(commands: Any, name: str, function: Callable) -> argparse.ArgumentParser:
+    """Add a subcommand that has an option for each of the function's parameters."""
+    about = inspect.getdoc(function)
+    command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+    for parameter in inspect.signature(function).parameters.values():
+        if parameter.annotation is not SparkSession:
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+    return command
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if kind is bool:

@@ -24,6 +24,9 @@ CATALOG_PREFIX = "table:"
 BODIES_PREFIX = "bodies:"
 _FORMATS = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json"}
 
+# A JSON input is searched for its fields only if one of them is null in so many first rows.
+_JSON_PEEK_ROWS = 1000
+
 # Session setting, with its default: whether quoted CSV cells may span lines. Without that, Spark
 # can split one large file over many tasks.
 CSV_LINE_BREAKS = ("spark.hazemill.csvLineBreaks", "true")
@@ -101,9 +104,11 @@ def _scan(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     if file_format == "parquet":
         return spark.read.parquet(location)
     if file_format == "json":
+        rows = spark.read.schema(schema).json(location, mode="FAILFAST")
+        if all(rows.limit(_JSON_PEEK_ROWS).select(*map(F.count, schema.names)).first()):
+            return rows
         # Under a declared schema an absent field would pass for a column of nulls.
-        absent = set(schema.names) - set(spark.read.json(location).columns)
-        return spark.read.schema(schema).json(location, mode="FAILFAST").drop(*absent)
+        return rows.drop(*set(schema.names) - set(spark.read.json(location).columns))
     line_breaks = spark.conf.get(*CSV_LINE_BREAKS)
     cells = spark.read.options(**_CSV_READING).csv(location, multiLine=line_breaks)
     return cells.select(*[unless_missing(cells[f"`{name}`"]).alias(name) for name in cells.columns])
