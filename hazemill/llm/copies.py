@@ -14,9 +14,9 @@ def digest(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256).substr(1, 32)).alias("digest")
 
 
-def wrapped(documents: DataFrame) -> DataFrame:
-    """Each document as the struct `row` beside its text's `digest`; `row.*` gives it back whole."""
-    return documents.select(F.struct("*").alias("row"), digest(or_empty("text")))
+def wrapped(documents: DataFrame, column: str = "text") -> DataFrame:
+    """Each document as the struct `row` beside a column's `digest`; `row.*` gives it back whole."""
+    return documents.select(F.struct("*").alias("row"), digest(or_empty(column)))
 
 
 def copy_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

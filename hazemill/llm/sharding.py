@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.llm.copies import copy_groups, digest, with_group
+from hazemill.llm.copies import copy_groups, digest, with_group, wrapped
 from hazemill.llm.tables import or_empty
 from hazemill.operators.ordering import numbered
+from hazemill.operators.skew import balanced_join
 from hazemill.scratch import materialize
+from hazemill.sources.tables import require_replaceable
 from hazemill.validation import require_between, require_columns
 
 MAX_SHARDS = 10_000
@@ -25,6 +27,7 @@ MAX_SHARDS = 10_000
 # A group is large if fewer than this many of it fill a shard, which bounds the number of such.
 _LARGE_PER_SHARD = 64
 _LARGE_BLOCK = -1
+_BLOCK_GROUPS_PER_SHARD = 256
 
 
 def assign_shards(
@@ -32,7 +35,7 @@ def assign_shards(
     shards: int,
     group_column: str = "text",
     row_overhead: int = 16,
-    block_groups_per_shard: int = 256,
+    block_groups_per_shard: int = _BLOCK_GROUPS_PER_SHARD,
 ) -> DataFrame:
     """Every document's `doc_id`, `size`, `text_crc32`, its `shard` and its `slot` there, from 0.
 
@@ -44,18 +47,7 @@ def assign_shards(
     their digest, so the partitioning changes nothing. A repeated row takes a slot each time, a null
     id comes first, an empty table gives no rows, and other columns are ignored.
     """
-    require_between("shards", shards, 1, MAX_SHARDS)
-    require_between("row_overhead", row_overhead, 1, 2**31)
-    require_columns(documents, ["doc_id", "text", group_column])
-    rows = materialize(
-        documents.select(
-            "doc_id",
-            (F.octet_length(or_empty("text")).cast("long") + row_overhead).alias("size"),
-            F.crc32(or_empty("text")).alias("text_crc32"),
-            digest(or_empty(group_column)),
-        )
-    )
-    groups = materialize(copy_groups(rows, "doc_id", F.sum("size").alias("bytes")))
+    rows, groups = _measured(documents, shards, group_column, row_overhead)
     placed = with_group(rows, "doc_id", _scheduled(groups, shards, block_groups_per_shard))
     order = ["shard", "doc_id", "size", "text_crc32"]
     ranked = numbered(materialize(placed.select(*order)), order, "bigint")
@@ -65,6 +57,30 @@ def assign_shards(
     )
 
 
+def write_shards(
+    documents: DataFrame,
+    target: str,
+    shards: int,
+    group_column: str = "text",
+    row_overhead: int = 16,
+) -> DataFrame:
+    """Write the documents to the folders `shard=n` that `assign_shards` picks, and read them back.
+
+    A shard's files hold its rows in order of id, with all columns but an earlier `shard`.
+    A large shard is written by many tasks. An earlier output is replaced.
+    """
+    require_replaceable(target, documents, "shard=")
+    _, groups = _measured(documents, shards, group_column, row_overhead)
+    homes = materialize(_scheduled(groups, shards, _BLOCK_GROUPS_PER_SHARD).drop("salts"))
+    kept = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() != "shard"]
+    placed = balanced_join(wrapped(documents, group_column), homes, ["digest"])
+    order = ["shard", "row.doc_id", "digest"]
+    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*kept, "shard")
+    writer = placed.write.option("partitionOverwriteMode", "static")
+    writer.parquet(target, "overwrite", partitionBy="shard")
+    return documents.sparkSession.read.schema(placed.schema).parquet(target)
+
+
 def least_loaded(
     sizes: Iterable[int], loads: Sequence[float], first_shard: int = 0
 ) -> tuple[list[int], list[float]]:
@@ -81,6 +97,24 @@ def least_loaded(
     return chosen, loads
 
 
+def _measured(
+    documents: DataFrame, shards: int, group_column: str, row_overhead: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sizes of the documents and of their groups, from one scan of the texts."""
+    require_between("shards", shards, 1, MAX_SHARDS)
+    require_between("row_overhead", row_overhead, 1, 2**31)
+    require_columns(documents, ["doc_id", "text", group_column])
+    rows = materialize(
+        documents.select(
+            "doc_id",
+            (F.octet_length(or_empty("text")).cast("long") + row_overhead).alias("size"),
+            F.crc32(or_empty("text")).alias("text_crc32"),
+            digest(or_empty(group_column)),
+        )
+    )
+    return rows, materialize(copy_groups(rows, "doc_id", F.sum("size").alias("bytes")))
+
+
 def _scheduled(groups: DataFrame, shards: int, block_groups_per_shard: int) -> DataFrame:
     count, total = groups.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
     is_large = F.col("bytes") > total // (shards * _LARGE_PER_SHARD)

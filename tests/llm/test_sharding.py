@@ -5,10 +5,11 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from hazemill.llm import queries
-from hazemill.llm.sharding import assign_shards
+from hazemill.llm.sharding import assign_shards, write_shards
 from hazemill.llm.tables import read_corpus
 from tests.llm.support import ODD_DOCUMENTS, documents, table
 from tests.support import assert_same_rows, tuples
@@ -60,6 +61,15 @@ def test_odd_rows_land_alike_in_any_partitioning(spark):
     assert tuples(assign_shards(documents(spark, []), 3)) == []
 
 
+def test_written_shards_hold_the_assigned_rows_in_the_order_of_their_slots(spark, tmp_path):
+    assert write_shards(documents(spark, []), str(tmp_path), 3).isEmpty()
+    corpus = documents(spark, ODD_DOCUMENTS[::-1])
+    assert_same_rows(write_shards(corpus, str(tmp_path), 3).drop("shard"), corpus.drop("shard"))
+    in_files = pq.read_table(tmp_path, columns=["shard", "doc_id"])
+    assigned = assign_shards(corpus, 3).orderBy("shard", "slot").select("shard", "doc_id")
+    assert tuples(in_files) == tuples(assigned)
+
+
 def test_any_column_can_hold_groups_together(spark):
     rows = [(1, "aa", "x"), (2, "bb", "x"), (3, "aa", None)]
     assigned = assign_shards(table(spark, rows, "doc_id long, text string, site string"), 4, "site")
