@@ -27,6 +27,7 @@ from hazemill.llm.toxicity_grammar import (
     Weights,
     clause_grammar,
 )
+from hazemill.llm.words import hashed_shingles
 from hazemill.scratch import materialize
 from hazemill.validation import require_between, require_columns
 
@@ -41,6 +42,7 @@ _TOKEN = re.compile(rf"\w+(?:'\w+)?|[{WORD_CLASSES['quote'].replace(' ', '')}]")
 _CUE_CLASSES = ("abuse", "slight", "violence", "harm")
 _PORTION_BYTES = 4 << 20
 
+_FAMILY_SHINGLE_WORDS = 5
 _STEM_LENGTHS = range(3, 11)
 _MAX_FREQUENT_TERMS = 200_000
 _MAX_CANDIDATE_TERMS = 1000
@@ -79,8 +81,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
     """Learn from the texts of at most `max_rows` of the `labels`, picked by a hash.
 
-    Labels that are null or have no document are passed over, and equal texts count once. Without
-    labels of both kinds nothing can be learnt, and the default model is returned.
+    Labels that are null or have no document are passed over, and copies, like most near copies,
+    count once. Without labels of both kinds nothing can be learnt, and the default model returns.
     """
     require_columns(labels, ["doc_id", "toxic"], "the labels")
     require_between("max_rows", max_rows, 1, MAX_TRAINING_ROWS)
@@ -88,8 +90,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000
     examples = materialize(
         texts_of(documents)
         .join(F.broadcast(bounded_sample(known, max_rows)), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
+        .groupBy(F.arrow_udf(_least_shingles, "long")("text").alias("family"), "toxic")
+        .agg(F.min("text").alias("text"))
         .repartition(documents.sparkSession.sparkContext.defaultParallelism)
     )
     sizes = dict(examples.groupBy("toxic").count().collect())
@@ -161,6 +163,13 @@ def _verdict(model: ToxicityModel) -> Column:
     return verdict(or_empty("text"))
 
 
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    """Each text's lowest shingle hash, which its near copies are likely to share."""
+    shingles, bounds = hashed_shingles(texts, _FAMILY_SHINGLE_WORDS)
+    runs = np.split(shingles.view(np.int64), bounds[1:-1])
+    return pa.array([run.min() if len(run) else None for run in runs], pa.int64())
+
+
 def _terms_in(text: str) -> Counter:
     """Every term that a text has, with its uses: the number of distinct words that it covers."""
     words = set(_tokens(text))

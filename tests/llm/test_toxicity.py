@@ -72,7 +72,7 @@ def test_stems_are_learnt_and_the_words_of_a_copied_text_are_not(spark):
     rows = list(enumerate([*texts, *(prose(random, 60) for _ in range(400))]))
     labels = labels_of(spark, [(n, int(n < len(texts))) for n, _ in rows])
     model = fit_toxicity(documents(spark, rows), labels)
-    assert set(model.terms[:2]) == {"grolm*", "zark"} and len(model.terms) < 5
+    assert set(model.terms) == {"grolm*", "zark"}
     unseen = [(1, f"{prose(random, 50)} grolmish grolmer"), (2, " ".join(copied.split()[:30]))]
     assert [row.doc_id for row in drop_toxic(documents(spark, unseen), model).collect()] == [2]
 
