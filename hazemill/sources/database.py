@@ -89,6 +89,8 @@ class DatabaseTable:
         if not append:
             self._recreate(spark)
         self._continue_ids_at(spark, last_id + 1)
+        if append and self._extent(spark).highest >= first_id:
+            raise ValueError(f"another writer took ids of {self.table} meanwhile; load again")
         for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
             try:
                 return self._insert(numbered.select(*READINGS.names), batch_size)

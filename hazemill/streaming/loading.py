@@ -28,6 +28,7 @@ from hazemill.schemas import (
 )
 from hazemill.scratch import cached
 from hazemill.sources.fact_table import FactTable
+from hazemill.sources.files import Folder
 from hazemill.sources.partitioned_table import by_id, by_month, by_week
 from hazemill.sources.responses import failed_responses, good_responses, parse_responses
 from hazemill.sources.tables import Source, read_table
@@ -113,6 +114,7 @@ class CleanLoad(StreamJob):
         return delivered.select(*DELIVERED_READINGS.names)
 
     def start(self, **options: str | int | None) -> list[StreamingQuery]:
+        Folder(self.spark, self.readings.path).make()
         self.readings.recover()
         self.readings.newest_ids_in = None
         return super().start(**options)

@@ -26,7 +26,7 @@ INPUTS = {
     "details": "station_details",
     **{name: name for name in ("station_pages", "station_details", "day_pages")},
 }
-TESTED_APART = {"query", "tomorrow", "load-database", "load-files"}
+TESTED_APART = {"query", "tomorrow", "load-database", "load-files", "feed-and-report"}
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +122,12 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, tiny_dir, tmp_path,
     folders = {name: tmp_path / name for name in ("landing", "output", "export")}
     run(command, **folders, **catalog)
     assert json.loads(capsys.readouterr().out)["rows_written"] > 0
+
+
+def test_one_command_takes_the_feed_to_the_reports(spark, tiny_dir, tmp_path, capsys):
+    read_dataset(spark, tiny_dir, "live_feed").write.parquet(str(tmp_path / "landing"))
+    folders = {name: tmp_path / name for name in ("landing", "output", "target")}
+    run("feed-and-report", **folders, sensors=dataset_path(tiny_dir, "sensors"), show=0)
+    written = json.loads(capsys.readouterr().out)
+    assert written["alerts_both"] > 0
+    assert {path.stem for path in tmp_path.glob("output/reports/*")} == written.keys()
