@@ -59,11 +59,13 @@ def count_tokens(
     pending, left = materialize_counted(
         texts.filter(huge).withColumn("row", F.monotonically_increasing_id())
     )
+    # Given no number, Spark would merge partitions by their bytes, which understate this work.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while left:
         chunks = (
             pending.select("row", "text")
             .mapInArrow(partial(_cut_chunks, chunk_chars, overlap_chars), _CHUNKS)
-            .repartition("row", "start")
+            .repartition(tasks, "row", "start")
             .mapInArrow(
                 partial(_encode_chunks, tokenizer, chunk_chars, overlap_chars), _ENCODED_CHUNKS
             )

@@ -2,7 +2,6 @@
 
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
