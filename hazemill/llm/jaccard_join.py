@@ -84,15 +84,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of `jaccard_join`, that with the smallest id, in all columns.
 
-    Only documents that have a link are shuffled to pick it, as long as their list can be broadcast.
+    The choice is made on ids and digests, so texts are not shuffled while those can be broadcast.
     """
-    _, classes = _classified(documents, settings, _linked_with_centre)
-    linked = materialize(classes.filter("n_links > 0").select("digest", "component"))
-    rows = wrapped(documents)
-    alone = rows.join(broadcast_if_small(linked.select("digest")), "digest", "left_anti")
-    order = [F.col("row.doc_id").asc_nulls_last(), "digest"]
-    firsts = first_per_group(balanced_join(rows, linked, ["digest"]), ["component"], order)
-    return alone.select("row.*").union(firsts.select("row.*"))
+    rows, classes = _classified(documents, settings, _linked_with_centre)
+    linked = with_group(rows, "doc_id", classes).filter("n_links > 0")
+    keys = materialize(linked.groupBy(*_GROVE, F.struct("doc_id", "digest").alias("key")).count())
+    firsts = first_per_group(keys, _GROVE, [F.asc_nulls_last("key.doc_id"), "key.digest"])
+    removed = materialize(keys.select("key").join(firsts.filter("count = 1"), "key", "left_anti"))
+    keyed = wrapped(documents).select("row", F.struct("row.doc_id", "digest").alias("key"))
+    kept = keyed.join(broadcast_if_small(removed), "key", "left_anti").select("row.*")
+    if keys.filter("count > 1").isEmpty():
+        return kept
+    # No key tells the repeats of a first row apart, so all were removed and one comes back.
+    repeats = balanced_join(keyed, materialize(firsts.filter("count > 1")), ["key"])
+    return kept.union(first_per_group(repeats, _GROVE, ["key"]).select("row.*"))
 
 
 def _within_half_reach(threshold: float, shingles: set[int], centre: set[int]) -> bool:
