@@ -15,8 +15,10 @@ from hazemill.llm.arrays import as_binary, as_lists, bounds_of, raw_bytes
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 12 << 20
-_WORDS_PER_LOOKUP = 1 << 20
+# A lookup hashes both the remembered and the new words. Beyond 2**20, that table would quadruple.
+_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 10 << 20
+_WORDS_PER_LOOKUP = 440_000
 _WORDS_PER_CALL = 1 << 10
 
 
@@ -87,7 +89,7 @@ class _WordMemo:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes > _REMEMBERED_BYTES:
+        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
