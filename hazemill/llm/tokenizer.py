@@ -19,7 +19,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_BYTES = 10 << 20
 _WORDS_PER_LOOKUP = 440_000
-_WORDS_PER_CALL = 1 << 10
+_WORDS_PER_CALL = 512
 
 
 class Tokenizer:
@@ -73,7 +73,8 @@ class _WordMemo:
     def __init__(self, model: tokenizers.Tokenizer, token_bytes: np.ndarray) -> None:
         self._model = model
         self._token_bytes = token_bytes
-        self._forget()
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
@@ -84,13 +85,11 @@ class _WordMemo:
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return ids.values.to_numpy(), bounds.astype(np.int64)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
+            # The words that were seen first tend to be the frequent ones.
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = coded.dictionary
@@ -100,12 +99,16 @@ class _WordMemo:
         return self._ids.take(coded.indices[known:])
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in runs, which is cheaper, parted only where two would run together."""
+        data, word_bounds = raw_bytes(words)
+        ends = word_bounds[[0, -1]]
+        run_bounds = np.union1d(ends, np.setdiff1d(word_bounds, _word_cuts(data, ends), True))
+        runs = as_binary(data, run_bounds).view(pa.string()).to_pylist()
         (encoding,) = self._model.encode_batch_fast(
-            [words.to_pylist()], is_pretokenized=True, add_special_tokens=False
+            [runs], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, np.int32)
-        token_ends, word_ends = bounds_of(self._token_bytes[ids]), raw_bytes(words)[1]
-        return as_lists(ids, np.searchsorted(token_ends, word_ends))
+        return as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
