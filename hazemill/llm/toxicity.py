@@ -110,7 +110,7 @@ class _Matcher:
         self._classes = {word: name for name in WORD_CLASSES for word in WORD_CLASSES[name].split()}
         self._classes |= {term: "abuse" for term in terms if not term.endswith("*")}
         cues = [word for word, name in self._classes.items() if name in _CUE_CLASSES]
-        self._cue = "|".join(map(re.escape, [*cues, *self._stems]))
+        self._cue = "|".join(map(_cue_pattern, sorted({*cues, *terms})))
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, str, Any]]:
         """The text number, wording and weight of every clause that the grammar gives a weight."""
@@ -130,6 +130,12 @@ class _Matcher:
         return "abuse" if word[:-1].startswith(self._stems) else self._classes.get(word, WORD)
 
 
+def _cue_pattern(term: str) -> str:
+    """Matches wherever the term occurs. Arrow's word boundaries hold beside ASCII letters only."""
+    before, after = (r"\b" * (end.isascii() and end.isalpha()) for end in (term[0], term[-1]))
+    return before + re.escape(term.rstrip("*")) + after
+
+
 def _tokens(text: str) -> list[str]:
     return _TOKEN.findall(text.lower().replace("’", "'"))
 
