@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.llm.arrays import portions, run_bounds
+from hazemill.llm.arrays import portions
 from hazemill.llm.tables import texts_of
 from hazemill.llm.tokenizer import DEFAULT_FILE, Tokenizer
 from hazemill.scratch import materialize, materialize_counted
@@ -128,19 +128,18 @@ def _encode_chunks(
     """
 
     def encoded(start: int, text: str) -> tuple[int, dict, dict]:
-        encoding = tokenizer.model().encode(text, add_special_tokens=False)
-        first_tokens = run_bounds(np.array(encoding.word_ids, np.int64))[1:-1].tolist()
+        n_tokens, first_tokens, first_char = tokenizer.words(text)
         head, tail = {}, {}
         for token in first_tokens:
-            if (place := encoding.token_to_chars(token)[0]) >= overlap:
+            if (place := first_char(token)) >= overlap:
                 break
             head[start + place] = token
         for token in reversed(first_tokens):
-            if (place := encoding.token_to_chars(token)[0]) <= stride:
+            if (place := first_char(token)) <= stride:
                 break
             if place <= len(text) - tokenizer.longest_special:
-                tail.setdefault(start + place, len(encoding) - token)
-        return len(encoding), head, dict(list(tail.items())[_UNSETTLED_WORDS:])
+                tail.setdefault(start + place, n_tokens - token)
+        return n_tokens, head, dict(list(tail.items())[_UNSETTLED_WORDS:])
 
     boundaries = pa.map_(pa.int64(), pa.int64())
     for batch in portions(batches, _PORTION_BYTES):

@@ -2,15 +2,18 @@
 
 import json
 import os
+import re
+from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
-from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark.sql import SparkSession
 
-from hazemill.llm.arrays import as_binary, as_lists, bounds_of, raw_bytes
+from hazemill.llm.arrays import as_binary, as_lists, bounds_of, raw_bytes, run_bounds
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -21,50 +24,108 @@ _REMEMBERED_BYTES = 10 << 20
 _WORDS_PER_LOOKUP = 440_000
 _WORDS_PER_CALL = 512
 
+# How sentencepiece writes a space, and a piece that reaches from one word into the next.
+_SPACE = "▁"
+_SPANS_WORDS = re.compile(f"[^{_SPACE}]{_SPACE}")
+
+
+class Words(NamedTuple):
+    """An encoded text's length, the tokens that start its later words, and where a token starts.
+
+    Each word is encoded on its own, so nothing before the start of one changes its tokens.
+    """
+
+    n_tokens: int
+    first_tokens: list[int]
+    first_char: Callable[[int], int]
+
 
 class Tokenizer:
-    """A file of the `tokenizers` library, by path or by name in the folder `$TOKENIZER_DIR`.
+    """A tokenizer file, by path or by name in the folder `$TOKENIZER_DIR`.
 
-    Texts are encoded whole: nothing is truncated, padded or added. Special strings inside a text
-    become their special ids, as is the library's default.
+    A `.model` file is read by `sentencepiece` and any other by `tokenizers`. Texts are encoded
+    whole: nothing is truncated, padded or added. Special strings inside a text follow each
+    library's default: `tokenizers` gives their special ids, and `sentencepiece` spells them out.
     """
 
     def __init__(self, spark: SparkSession, file: str = DEFAULT_FILE) -> None:
         path = Path(file) if Path(file).is_file() else Path(os.getenv(FOLDER_VARIABLE, ""), file)
         if not path.is_file():
             raise ValueError(f"there is no tokenizer file {file}, neither in ${FOLDER_VARIABLE}")
-        model = tokenizers.Tokenizer.from_file(str(path))
-        model.no_truncation()
-        model.no_padding()
-        vocabulary, settings = model.get_vocab(), json.loads(model.to_str())
+        encoder = _PieceEncoder(path) if path.suffix == ".model" else _JsonEncoder(path)
+        self.id_limit = encoder.id_limit
+        self.longest_special = encoder.longest_special
+        self._encoder = spark.sparkContext.broadcast(encoder)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of a batch of texts, and the bounds of each text among them."""
+        return self._encoder.value.encode(texts)
+
+    def words(self, text: str) -> Words:
+        return self._encoder.value.words(text)
+
+
+class _JsonEncoder:
+    def __init__(self, path: Path) -> None:
+        self._model = tokenizers.Tokenizer.from_file(str(path))
+        self._model.no_truncation()
+        self._model.no_padding()
+        vocabulary, settings = self._model.get_vocab(), json.loads(self._model.to_str())
         self.id_limit = max(vocabulary.values()) + 1
         self.longest_special = max((len(t["content"]) for t in settings["added_tokens"]), default=0)
-        token_bytes = None
+        self._token_bytes = self._memo = None
         if _encodes_word_by_word(settings):
-            token_bytes = np.zeros(self.id_limit, np.int32)
-            token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        shared = SimpleNamespace(model=model, token_bytes=token_bytes, memo=None)
-        self._shared = spark.sparkContext.broadcast(shared)
+            self._token_bytes = np.zeros(self.id_limit, np.int32)
+            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        model = self._on_one_core()
+        if self._token_bytes is None:
+            return _each(texts, lambda text: model.encode(text, add_special_tokens=False).ids)
+        # A Python worker keeps its copy of a broadcast, so the memo serves its later tasks too.
+        self._memo = self._memo or _WordMemo(model, self._token_bytes)
+        return self._memo.encode(texts)
+
+    def words(self, text: str) -> Words:
+        encoding = self._on_one_core().encode(text, add_special_tokens=False)
+        first_tokens = run_bounds(np.array(encoding.word_ids, np.int64))[1:-1].tolist()
+        return Words(len(encoding), first_tokens, lambda token: encoding.token_to_chars(token)[0])
 
-    def model(self) -> tokenizers.Tokenizer:
+    def _on_one_core(self) -> tokenizers.Tokenizer:
         """The library's tokenizer, kept to the one core that a task has."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return self._shared.value.model
+        return self._model
+
+
+class _PieceEncoder:
+    def __init__(self, path: Path) -> None:
+        # Only those who use such a file need the library.
+        from sentencepiece import SentencePieceProcessor
+
+        self._model = SentencePieceProcessor(model_file=str(path))
+        self.id_limit = self._model.vocab_size()
+        self.longest_special = 0
+        pieces = map(self._model.id_to_piece, range(self.id_limit))
+        self._parts_words = not any(map(_SPANS_WORDS.search, pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of a batch of texts, and the bounds of each text among them."""
-        shared = self._shared.value
-        if shared.token_bytes is None:
-            return self._encode_whole(texts)
-        # A Python worker keeps its copy of a broadcast, so the memo serves its later tasks too.
-        shared.memo = shared.memo or _WordMemo(self.model(), shared.token_bytes)
-        return shared.memo.encode(texts)
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self.model().encode
-        encodings = (encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        rows = [np.array(encoding.ids, np.int32) for encoding in encodings]
-        return np.concatenate(rows), bounds_of([len(row) for row in rows])
+        return _each(texts, self._model.encode)
+
+    def words(self, text: str) -> Words:
+        """A word starts at a space after anything else, unless some piece could span that place."""
+        encoding = self._model.encode_as_offset_mapping(text)
+        pieces, offsets = encoding["pieces"], encoding["offsets"]
+        first_tokens = [
+            token
+            for token, (before, piece) in enumerate(pairwise(pieces), 1)
+            if self._parts_words and piece.startswith(_SPACE) and not before.endswith(_SPACE)
+        ]
+        return Words(len(pieces), first_tokens, lambda token: offsets[token][0])
+
+
+def _each(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    rows = [np.array(ids_of(text), np.int32) for text in texts.to_pylist()]
+    return np.concatenate(rows), bounds_of([len(row) for row in rows])
 
 
 class _WordMemo:

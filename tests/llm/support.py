@@ -11,10 +11,13 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from sentencepiece import SentencePieceProcessor
 
 from hazemill.llm.tokenizer import DEFAULT_FILE, FOLDER_VARIABLE
 from tests.support import frame
 
+PIECE_FILE = "piece_bpe_32k.model"
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """row digest node component salt salts size length piece start position block
     score verdict segment turns n_words n_chars n_tokens shard vector dims offset""".split()
@@ -58,8 +61,15 @@ def library(file: str = DEFAULT_FILE) -> tokenizers.Tokenizer:
     return tokenizers.Tokenizer.from_file(os.path.join(os.environ[FOLDER_VARIABLE], file))
 
 
+@cache
+def piece_library() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=os.path.join(os.environ[FOLDER_VARIABLE], PIECE_FILE))
+
+
 @cache
 def ids_of(text: str | None, file: str = DEFAULT_FILE) -> list[int]:
+    if file == PIECE_FILE:
+        return piece_library().encode(text or "")
     return library(file).encode(text or "", add_special_tokens=False).ids
 
 

@@ -1,5 +1,6 @@
 """Encoding and counting, against the tokenizer library on whole texts."""
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -11,13 +12,15 @@ from hypothesis import strategies as st
 from hazemill.llm import queries, tokenizer
 from hazemill.llm.tables import read_corpus
 from hazemill.llm.token_counts import count_tokens
-from tests.llm.support import ODD_DOCUMENTS, documents, ids_of
+from hazemill.llm.token_matrices import write_token_matrices
+from tests.llm.support import ODD_DOCUMENTS, PIECE_FILE, documents, ids_of
 from tests.support import assert_same_rows, tuples
 
 # What a split pattern treats specially, to be strung together at random.
 FRAGMENTS = [
     *" \n\t\r,.'sa7é́日🌲 \u0085 　\x1c",
     *["  ", "'ll", "'re", " the", "word", "Привет", "12345", "...", "<|endoftext|>", "<|"],
+    *["▁", "<s>", "</s>"],
 ]
 
 
@@ -40,10 +43,12 @@ def test_a_full_memo_is_forgotten_without_harm(byte_level, monkeypatch):
     assert byte_level.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
-@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json", PIECE_FILE])
 def test_spliced_chunks_count_as_the_whole_text(spark, file):
     random = Random(1)
-    texts = ["".join(random.choices(FRAGMENTS, k=random.randrange(400))) for _ in range(400)]
+    # Only a space starts a word in sentencepiece, so it needs more of them to find a splice.
+    fragments = FRAGMENTS + [" "] * 15 * (file == PIECE_FILE)
+    texts = ["".join(random.choices(fragments, k=random.randrange(400))) for _ in range(400)]
     counts = count_tokens(documents(spark, enumerate(texts)), file, 61, 48).toPandas()
     assert counts.n_chunks.sum() > 5 * len(texts)
     found = dict(zip(counts.doc_id, counts.n_tokens))
@@ -58,10 +63,11 @@ def test_the_overlap_widens_until_the_chunks_align(spark):
     assert chunks == (33, 7, 1)
 
 
-def test_odd_rows_and_empty_tables(spark):
-    expected = [(n, len((text or "").encode()), len(ids_of(text))) for n, text in ODD_DOCUMENTS]
-    assert_same_rows(count_tokens(documents(spark, ODD_DOCUMENTS)).drop("n_chunks"), expected)
-    assert tuples(count_tokens(documents(spark, []))) == []
+@pytest.mark.parametrize("file", [tokenizer.DEFAULT_FILE, PIECE_FILE])
+def test_odd_rows_and_empty_tables(spark, file):
+    expected = [(n, len((t or "").encode()), len(ids_of(t, file))) for n, t in ODD_DOCUMENTS]
+    assert_same_rows(count_tokens(documents(spark, ODD_DOCUMENTS), file).drop("n_chunks"), expected)
+    assert tuples(count_tokens(documents(spark, []), file)) == []
 
 
 def test_the_sample_is_counted_as_the_library_counts_it(spark, sample_dir):
@@ -70,6 +76,18 @@ def test_the_sample_is_counted_as_the_library_counts_it(spark, sample_dir):
     assert_same_rows(queries.token_counts(spark, sample_dir), expected)
 
 
+def test_stored_sentencepiece_ids_are_those_of_the_library(spark, tmp_path):
+    rows, target = list(enumerate(text for _, text in ODD_DOCUMENTS)), str(tmp_path / "matrices")
+    stored = write_token_matrices(documents(spark, rows), target, 512, 2, PIECE_FILE).collect()
+    segments = sorted(
+        (doc_id, start, np.frombuffer(row.input_ids, "<u2")[slice(*ends)].tolist())
+        for row in stored
+        for doc_id, start, ends in zip(row.doc_ids, row.doc_starts, pairwise(row.cu_seqlens))
+    )
+    found = [token for _, _, ids in segments for token in ids]
+    assert found == [token for _, text in rows for token in (*ids_of(text, PIECE_FILE), 2)]
+
+
 def test_a_missing_tokenizer_file_is_named(spark):
     with pytest.raises(ValueError, match="absent.json"):
         tokenizer.Tokenizer(spark, "absent.json")
