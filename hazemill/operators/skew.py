@@ -137,7 +137,18 @@ def balanced_join(
     require_choice("how", how, ("inner", "left"))
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
+    return salted_join(left, right, keys, how, rows_per_key)
 
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_key: int | None = None,
+) -> DataFrame:
+    """The shuffling route of `balanced_join`, for a `right` that is already known to be large."""
+    require_choice("how", how, ("inner", "left"))
     right = right.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     heavy_left, heavy_right = (heavy_keys(side, keys, rows_per_key) for side in (left, right))
     salts = []

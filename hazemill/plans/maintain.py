@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.times import month_of
-from hazemill.operators.skew import balanced_join
+from hazemill.operators.skew import balanced_join, fits_broadcast, salted_join
 from hazemill.plans.load import read_batch
 from hazemill.plans.outcome import Outcome, finished
 from hazemill.schemas import FLAG, LONG, READINGS, TRACED_READINGS, extended
@@ -77,14 +77,24 @@ def upsert_readings(
     rows, counts = read_batch(spark, batch, target, strict)
     actions = checkpoint(_compared_with(table, rows))
     tally = actions.groupBy(table.partition, "action").count().collect()
+    marks = actions.select(*SLOT, "action")
+    few_marks = fits_broadcast(marks)
+
+    def marked(months: set[int]) -> DataFrame:
+        if few_marks:
+            return table.read(months).join(F.broadcast(marks), SLOT, "left")
+        return salted_join(table.read(months), marks, SLOT, "left")
+
     if changed := {month for month, action, _ in tally if action != "unchanged"}:
+        kept = marked(changed).filter("action IS NULL OR action = 'unchanged'")
         changes = actions.filter("action <> 'unchanged'")
-        kept = balanced_join(table.read(changed), changes.select(*SLOT, "action"), SLOT, "left")
-        table.rewrite(kept.filter("action IS NULL").unionByName(changes, allowMissingColumns=True))
+        table.rewrite(kept.unionByName(changes, allowMissingColumns=True))
 
     for _, action, number in tally:
         counts[action] = counts.get(action, 0) + number
-    merged = balanced_join(table.read(), actions.select(*SLOT, "action"), SLOT, "left")
+    touched = {month for month, _, _ in tally}
+    history = table.read(set(table.partitions()) - touched)
+    merged = marked(touched).unionByName(history, allowMissingColumns=True)
     merged = merged.select(*_WITHOUT_ID, F.coalesce("action", F.lit("kept")).alias("action"))
     return finished(target, merged, **counts)
 

@@ -335,6 +335,15 @@ def test_merging_a_batch_again_rewrites_nothing(spark, table, batch):
     assert data_files(table.path) == before
 
 
+def test_a_merge_joins_no_month_that_its_batch_lacks(spark, table, batch, monkeypatch, any_size):
+    frames, joined = type(table.read()), []
+    join = frames.join
+    monkeypatch.setattr(frames, "join", lambda *a: joined.extend(a[0].inputFiles()) or join(*a))
+    merged = maintain.upsert_readings(spark, batch, table.path).rows
+    assert {Path(file).parent.name[-6:] for file in joined} == {"202201", "202202"}
+    assert values(merged.filter("action = 'kept'")) == [10.0, 12.0, 14.0, 15.0]
+
+
 def test_a_table_can_be_compacted_in_place(spark, table, batch):
     load.append_readings(spark, batch, table.path)
     removed = [
