@@ -16,7 +16,7 @@ from hazemill.sources.partitioned_table import by_id, by_month, by_week
 from hazemill.sources.tables import Source
 from hazemill.standards import LATE_HOURS, SILENCE_HOURS, TR_LIMIT, WHO_LIMIT, WINDOW_DAYS
 from hazemill.streaming.job import Flow, StreamJob
-from hazemill.streaming.loading import BY_ARRIVAL, screen_deliveries
+from hazemill.streaming.loading import BY_ARRIVAL, SensorNames, screen_deliveries
 from hazemill.streaming.tables import KeyedTable, StreamTable
 
 _FIGURES = {"tr_exceed_count": LONG, "who_exceed_count": LONG, "worst_value": DOUBLE}
@@ -46,7 +46,7 @@ class LiveAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, landing: str, output: str, sensors: Source) -> None:
         super().__init__(spark, landing, output)
-        self.sensors = sensors
+        self.names = SensorNames(sensors)
         self.window = StreamTable(spark, f"{output}/window", WINDOW_PARTS)
         self.alerts = StreamTable(spark, f"{output}/alerts", ALERTS)
 
@@ -62,7 +62,7 @@ class LiveAlerts(StreamJob):
         # A reading over the cap has no figures, but it still moves the end of the window.
         usable = below_cap()
         arrived = (
-            screen_deliveries(batch, self.sensors)
+            screen_deliveries(batch, self.names)
             .filter("reason IS NULL")
             .select(
                 city(),

@@ -18,6 +18,7 @@ from hazemill.streaming.loading import (
     REFUSED_DELIVERIES,
     UNNAMED,
     CleanLoad,
+    SensorNames,
     refused_deliveries,
     screen_deliveries,
 )
@@ -44,7 +45,7 @@ def hold_refused(spark: SparkSession, feed: Source, sensors: Source, held: str)
     """Store the deliveries of an archived feed that give no reading, as the stream would."""
     table = PartitionedTable(spark, held, REFUSED_DELIVERIES, BY_ARRIVAL)
     deliveries = read_table(spark, feed, LIVE_FEED)
-    table.replace(refused_deliveries(screen_deliveries(deliveries, sensors)))
+    table.replace(refused_deliveries(screen_deliveries(deliveries, SensorNames(sensors))))
     stored = table.read()
     return finished(held, stored, **dict(stored.groupBy("reason").count().collect()))
 
@@ -66,7 +67,8 @@ def replay_held(spark: SparkSession, held: str, sensors: Source, target: str) ->
     waiting = store.read(months).filter(is_unnamed).drop("reason")
     loaded = table.read(table.partitions_of(waiting.withColumn("timestamp", timestamp)))
     loaded = narrowed(loaded.select("delivery_id").dropna(), waiting.select("delivery_id"))
-    retried = materialize(screen_deliveries(waiting.join(loaded, "delivery_id", "anti"), sensors))
+    unloaded = waiting.join(loaded, "delivery_id", "anti")
+    retried = materialize(screen_deliveries(unloaded, SensorNames(sensors)))
     table.append(retried.filter("reason IS NULL"))
     left = store.read(months).filter(~is_unnamed).unionByName(refused_deliveries(retried))
     store.rewrite(left, partitions=months)

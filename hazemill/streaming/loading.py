@@ -9,7 +9,7 @@ from hazemill.functions.names import city
 from hazemill.functions.times import to_local
 from hazemill.functions.values import sums
 from hazemill.ingest.measurements import is_measured, usable_days, with_utc
-from hazemill.operators.skew import balanced_join
+from hazemill.operators.skew import fits_broadcast, salted_join
 from hazemill.reports.recency import newest_by
 from hazemill.schemas import (
     CLOCK_TIME,
@@ -31,7 +31,7 @@ from hazemill.sources.fact_table import FactTable
 from hazemill.sources.files import Folder
 from hazemill.sources.partitioned_table import by_id, by_month, by_week
 from hazemill.sources.responses import failed_responses, good_responses, parse_responses
-from hazemill.sources.tables import Source, read_table
+from hazemill.sources.tables import Source, read_table, version_of
 from hazemill.streaming.job import Flow, StreamJob
 from hazemill.streaming.tables import KeyedTable, StreamTable
 
@@ -65,19 +65,41 @@ STORED_PAGES = record(
 FAILED_PAGES = extended(DAY_PAGES, failure=TEXT)
 
 
-def screen_deliveries(deliveries: DataFrame, sensors: Source) -> DataFrame:
+class SensorNames:
+    """The station names of a sensor catalog, for one batch after another.
+
+    A catalog given by its location is read anew for every batch, so new sensors are known from the
+    next one on. Whether it can be broadcast is measured again only when it has changed.
+    """
+
+    def __init__(self, sensors: Source) -> None:
+        self._sensors = sensors
+        self._measured_version: str | None = None
+        self._is_small = False
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Each row once per named catalog row of its sensor, or once without a `location_name`."""
+        spark = rows.sparkSession
+        version = version_of(spark, self._sensors) if isinstance(self._sensors, str) else None
+        names = read_table(spark, self._sensors, SENSORS, ["sensor_id", "location_name"]).dropna()
+        if version is None or version != self._measured_version:
+            self._is_small, self._measured_version = fits_broadcast(names), version
+        if self._is_small:
+            return rows.join(F.broadcast(names), "sensor_id", "left")
+        return salted_join(rows, names, ["sensor_id"], "left")
+
+
+def screen_deliveries(deliveries: DataFrame, names: SensorNames) -> DataFrame:
     """Deliveries with local `timestamp` and `location_name`, or the `reason` they are no readings.
 
-    A delivery comes once per named catalog row of its sensor. A catalog given by its location is
-    read anew on every call, so new sensors are known from the next batch on.
+    A delivery comes once per named catalog row of its sensor.
     """
-    names = read_table(deliveries.sparkSession, sensors, SENSORS, ["sensor_id", "location_name"])
     reason = (
         F.when(~is_measured() | F.isnull("location_id"), "incomplete")
         .when(F.isnull("utc"), "unreadable_date")
         .when(F.isnull("location_name"), UNNAMED)
     )
-    named = balanced_join(with_utc(deliveries), names.dropna(), ["sensor_id"], "left")
+    named = names.attach(with_utc(deliveries))
     return named.withColumns({"timestamp": to_local(F.col("utc")), "reason": reason})
 
 
@@ -102,7 +124,7 @@ class CleanLoad(StreamJob):
         target: str | None = None,
     ) -> None:
         super().__init__(spark, landing, output)
-        self.sensors = sensors
+        self.names = SensorNames(sensors)
         self.readings = FactTable(spark, target or f"{output}/readings", TRACED_READINGS)
         self.set_aside = StreamTable(spark, f"{output}/set_aside", REFUSED_DELIVERIES, BY_ARRIVAL)
 
@@ -122,7 +144,7 @@ class CleanLoad(StreamJob):
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         # Other streams may have fed the same table, so the batch number alone is not a name.
         change = f"{self.stream_id('load')}-{batch_id}"
-        with cached(screen_deliveries(batch, self.sensors)) as screened:
+        with cached(screen_deliveries(batch, self.names)) as screened:
             self.set_aside.append(refused_deliveries(screened), batch_id)
             readings = screened.filter("reason IS NULL")
             months = self.readings.partitions_of(readings)

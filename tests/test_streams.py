@@ -13,7 +13,7 @@ from hazemill.sources.fact_table import FactTable, read_readings
 from hazemill.sources.files import Folder
 from hazemill.sources.partitioned_table import PartitionedTable, by_id
 from hazemill.sources.tables import dataset_path, read_dataset
-from hazemill.streaming import sql
+from hazemill.streaming import loading, sql
 from hazemill.streaming.alerting import AlertChanges, LiveAlerts, SilentSensors, SlidingAlerts
 from hazemill.streaming.follow_up import replay_held
 from hazemill.streaming.loading import CleanLoad, DayPageLoad, FeedUpsert, LatestReadings
@@ -120,6 +120,19 @@ def test_deliveries_that_cannot_be_loaded_are_set_aside_with_a_reason(deliver):
     assert_same_rows(job.set_aside.read().select("delivery_id", "reason"), reasons)
 
 
+def test_a_catalog_is_measured_again_only_when_it_changes(spark, tmp_path, monkeypatch, any_size):
+    catalog, fits, measured = str(tmp_path / "sensors.parquet"), loading.fits_broadcast, []
+    monkeypatch.setattr(loading, "fits_broadcast", lambda rows: measured.append(rows) or fits(rows))
+    names, rows = loading.SensorNames(catalog), frame(spark, [(1,), (2,)], record(sensor_id=LONG))
+    expected = {1: None, 2: None}
+    for sensor, name in [(1, "Van"), (2, "Muş")]:
+        added = frame(spark, [(sensor, "pm10", "", 1, name, "", "")], SENSORS)
+        added.write.parquet(catalog, "append")
+        expected[sensor] = name
+        assert [dict(tuples(names.attach(rows))) for _ in range(2)] == [expected] * 2
+    assert len(measured) == 2
+
+
 def test_reports_read_history_and_feed_from_one_table_after_every_batch(spark, deliver, tmp_path):
     target = str(tmp_path / "output" / "readings")
     FactTable(spark, target).replace(readings_of(spark, (7, 7, "Kars - Kale", 90.0, "2023-01-01")))
