@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import AXES, cartesian, cube, distance_km
+from hazemill.functions.values import maxima
 from hazemill.operators.ordering import top_per_group
 from hazemill.operators.skew import balanced_join, spread
 from hazemill.scratch import checkpoint, materialize
@@ -24,6 +25,9 @@ CROWD_SIZE = 16
 _SPOT_KM = 1e-9
 _HALVINGS = 32
 
+# All points are counted in the cubes of so many halvings, and only crowded ones in the others.
+_COMMON_HALVINGS = 4
+
 
 def as_other(rows: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
     """Prefix all columns but the `shared` ones with `other_`."""
@@ -93,20 +97,33 @@ def _search_radii(points: DataFrame, needed: int, radius_km: float) -> DataFrame
     per cube is enough. Few points can then search any one cube at any one radius, which keeps the
     number of candidate pairs proportional to the number of points.
     """
-    halvings = F.expr(f"transform(sequence(1, {_HALVINGS}), n -> {radius_km}D / pow(2, n))")
+    common = range(1, _COMMON_HALVINGS + 1)
+    sparse = checkpoint(_last_full_radii(points, needed, radius_km, common))
+    crowded = points.join(sparse, list(POSITION), "left_anti")
+    dense = _last_full_radii(crowded, needed, radius_km, range(common.stop, _HALVINGS + 1))
+    smallest = crowded.select(*POSITION, F.lit(radius_km / 2**_HALVINGS).alias("radius"))
+    return sparse.unionByName(dense.unionByName(smallest).groupBy(*POSITION).agg(*maxima("radius")))
+
+
+def _last_full_radii(
+    points: DataFrame, needed: int, radius_km: float, halvings: range
+) -> DataFrame:
+    """The positions whose cube runs short of points in these `halvings`, and the radius before.
+
+    Cubes nest, so `points` need only hold those whose cube was full at all earlier halvings.
+    """
     placed = (
         points.withColumns(cartesian())
-        .withColumn("radius", F.explode(halvings))
+        .withColumn("radius", F.explode(F.lit([radius_km / 2**n for n in halvings])))
         .select("node", *POSITION, "radius", cube(F.col("radius") / 2).alias("cube"))
     )
-    too_few = (
+    return (
         top_per_group(placed, ["radius", "cube"], ["node"], needed)
         .withColumn("held", F.count("*").over(Window.partitionBy("radius", "cube")))
         .filter(F.col("held") < needed)
-        .select(*POSITION, (F.col("radius") * 2).alias("radius"))
+        .groupBy(*POSITION)
+        .agg((F.max("radius") * 2).alias("radius"))
     )
-    smallest = points.select(*POSITION, F.lit(radius_km / 2**_HALVINGS).alias("radius"))
-    return too_few.unionByName(smallest).groupBy(*POSITION).agg(F.max("radius").alias("radius"))
 
 
 def links_outside_crowds(points: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame | None]:
