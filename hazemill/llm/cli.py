@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hazemill.cli import add_command
-from hazemill.llm import decontamination, html_extraction, jaccard_join, sharding, toxicity
+from hazemill.llm import decontamination, jaccard_join, sharding, toxicity
 from hazemill.llm.chat import format_conversations
 from hazemill.llm.embedding_dedup import embedding_classes
+from hazemill.llm.html_extraction import extract_main_text, fit_block_labeller
 from hazemill.llm.packing import pack_documents
+from hazemill.llm.saved_models import load_labeller, load_toxicity, save_labeller, save_toxicity
 from hazemill.llm.tables import ARROW_BATCH_BYTES
 from hazemill.llm.token_counts import count_tokens
 from hazemill.llm.token_matrices import write_token_matrices
@@ -30,19 +32,38 @@ def _near_duplicates(
     return operator(documents, jaccard_join.JaccardSettings(threshold, shingle_words))
 
 
-def _toxicity(documents: DataFrame, labels: DataFrame, drop: bool = False) -> DataFrame:
-    """Each document's toxicity by a model of the labels or, with --drop, the clean documents."""
+def _fit_toxicity(
+    documents: DataFrame, labels: DataFrame, target: str, max_rows: int = 20_000
+) -> None:
+    """Learn terms of abuse and the grammar's weights from labels, and save them."""
+    model = toxicity.fit_toxicity(documents, labels, max_rows)
+    save_toxicity(documents.sparkSession, model, target)
+
+
+def _toxicity(documents: DataFrame, model: str, drop: bool = False) -> DataFrame:
+    """Each document's toxicity by a saved model or, with --drop, the clean documents."""
     operator = toxicity.drop_toxic if drop else toxicity.score_toxicity
-    return operator(documents, toxicity.fit_toxicity(documents, labels))
+    return operator(documents, load_toxicity(documents.sparkSession, model))
+
 
+def _fit_main_text(pages: DataFrame, target: str, max_pages: int = 200) -> None:
+    """Train the block labeller on some of the pages, and save it."""
+    save_labeller(pages.sparkSession, fit_block_labeller(pages, max_pages), target)
 
-def _main_text(pages: DataFrame) -> DataFrame:
-    """The main text of every page, by a labeller that is trained on some of them."""
-    return html_extraction.extract_main_text(pages, html_extraction.fit_block_labeller(pages))
+
+def _main_text(pages: DataFrame, model: str | None = None) -> DataFrame:
+    """The main text of every page, by a saved labeller or else by one trained on some of them."""
+    labeller = load_labeller(pages.sparkSession, model) if model else fit_block_labeller(pages)
+    return extract_main_text(pages, labeller)
 
 
 # Operators that write their own files to `--target`, and those whose rows go to `--output`.
-WRITERS = {"token-matrices": write_token_matrices, "write-shards": sharding.write_shards}
+WRITERS = {
+    "fit-main-text": _fit_main_text,
+    "fit-toxicity": _fit_toxicity,
+    "token-matrices": write_token_matrices,
+    "write-shards": sharding.write_shards,
+}
 OPERATORS = {
     "main-text": _main_text,
     "toxicity": _toxicity,
@@ -73,7 +94,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if parameter.annotation is DataFrame:
             options[parameter.name] = spark.read.parquet(options[parameter.name])
     try:
-        rows = function(**options)
-        print(json.dumps({"rows_written": write_table(rows, output) if output else rows.count()}))
+        if (rows := function(**options)) is not None:
+            written = write_table(rows, output) if output else rows.count()
+            print(json.dumps({"rows_written": written}))
     except ValueError as refusal:
         parser.exit(2, f"hazemill.llm {name}: {refusal}\n")

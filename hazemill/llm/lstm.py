@@ -37,6 +37,13 @@ class BiLstm:
             "output_bias": drawn(0, 1),
         }
 
+    @classmethod
+    def from_weights(cls, weights: dict[str, np.ndarray]) -> "BiLstm":
+        """The network that has the `weights` of another."""
+        network = cls(*weights["dense"].shape, memory=weights["gates"].shape[-1] // 4)
+        network.weights = weights
+        return network
+
     def embed(self, vectors: np.ndarray) -> np.ndarray:
         return np.tanh(vectors @ self.weights["dense"] + self.weights["dense_bias"])
 

@@ -5,7 +5,11 @@ import json
 import pytest
 
 from hazemill.llm.cli import OPERATORS, WRITERS, main
-from tests.support import data_folder
+from hazemill.llm.queries import main_text
+from hazemill.llm.saved_models import load_toxicity
+from hazemill.llm.tables import read_corpus
+from hazemill.llm.toxicity import fit_toxicity, score_toxicity
+from tests.support import assert_same_rows, data_folder
 
 
 @pytest.fixture
@@ -31,3 +35,28 @@ def test_a_refused_request_exits_with_its_reason(corpus, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["write-shards", corpus, "--shards=0", f"--target={tmp_path}"])
     assert "shards must be a whole number" in capsys.readouterr().err
+
+
+def test_a_saved_toxicity_model_scores_another_corpus(spark, sample_dir, corpus, tmp_path):
+    names = ("documents", "labels")
+    inputs = [f"--{name}={sample_dir}/{name}.parquet" for name in names]
+    main(["fit-toxicity", *inputs, f"--target={tmp_path}/model"])
+    main(["toxicity", corpus, f"--model={tmp_path}/model", f"--output={tmp_path}/scores.parquet"])
+    fitted = fit_toxicity(*[read_corpus(spark, sample_dir, name) for name in names])
+    assert fitted.terms and load_toxicity(spark, f"{tmp_path}/model") == fitted
+    expected = score_toxicity(read_corpus(spark, data_folder("sf0.001"), "documents"), fitted)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scores.parquet"), expected)
+
+
+def test_a_saved_labeller_extracts_what_a_fresh_one_does(spark, tmp_path):
+    pages = f"--pages={data_folder('sf0.001')}/pages.parquet"
+    main(["fit-main-text", pages, f"--target={tmp_path}/model"])
+    main(["main-text", pages, f"--model={tmp_path}/model", f"--output={tmp_path}/texts.parquet"])
+    expected = main_text(spark, data_folder("sf0.001"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/texts.parquet"), expected)
+
+
+def test_a_folder_without_a_model_is_refused(corpus, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["toxicity", corpus, f"--model={tmp_path}", f"--output={tmp_path}/scores.parquet"])
+    assert "fit the model first" in capsys.readouterr().err
