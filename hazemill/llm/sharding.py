@@ -1,14 +1,15 @@
 """Shards of nearly equal size that keep groups together, by longest-processing-time scheduling.
 
-Groups go, largest first, to the least-loaded shard. The few that are large enough to matter on
-their own share one heap. All others are dealt to blocks, and each block continues that heap in a
-task of its own, starting from its share of the loads. Since every block levels its share, their
-sum is level too; with one block, the result is exactly that of a single heap.
+Groups go, largest first, to the least-loaded shard. The loads at any point of that order follow
+from the histogram of the sizes alone. So the order is cut into blocks, and each block continues the
+heap in a task of its own, from the loads that all earlier groups leave. With any number of blocks,
+the result is exactly that of a single heap.
 """
 
 import heapq
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,9 +25,6 @@ from hazemill.validation import require_between, require_columns
 
 MAX_SHARDS = 10_000
 
-# A group is large if fewer than this many of it fill a shard, which bounds the number of such.
-_LARGE_PER_SHARD = 64
-_LARGE_BLOCK = -1
 _BLOCK_GROUPS_PER_SHARD = 256
 
 
@@ -41,7 +39,7 @@ def assign_shards(
 
     A document's size is its UTF-8 bytes plus `row_overhead`. Documents that are equal in
     `group_column` share a shard, even if they overfill it. Slots follow the ids without a gap.
-    One heap takes about `block_groups_per_shard` groups for each shard.
+    A block has `block_groups_per_shard` groups for each shard, which does not affect the result.
 
     Null counts as the empty text, in `text` and in the group. Groups of equal size are ordered by
     their digest, so the partitioning changes nothing. A repeated row takes a slot each time, a null
@@ -81,20 +79,48 @@ def write_shards(
     return documents.sparkSession.read.schema(placed.schema).parquet(target)
 
 
-def least_loaded(
-    sizes: Iterable[int], loads: Sequence[float], first_shard: int = 0
-) -> tuple[list[int], list[float]]:
-    """The shard that each size goes to, and the loads after that. Ties start at `first_shard`."""
-    heap = sorted(
-        (load, (shard - first_shard) % len(loads), shard) for shard, load in enumerate(loads)
-    )
-    chosen, loads = [], list(loads)
-    for size in sizes:
-        _, turn, shard = heap[0]
-        loads[shard] += size
-        heapq.heapreplace(heap, (loads[shard], turn, shard))
-        chosen.append(shard)
-    return chosen, loads
+def least_loaded(sizes: Iterable[int], loads: Sequence[int]) -> list[int]:
+    """The shard that each size goes to, starting from `loads`. Ties go to the lowest shard."""
+    heap = sorted((load, shard) for shard, load in enumerate(loads))
+    return [_place(heap, size) for size in sizes]
+
+
+def _place(heap: list[tuple[int, int]], size: int) -> int:
+    load, shard = heap[0]
+    heapq.heapreplace(heap, (load + size, shard))
+    return shard
+
+
+def _place_equal(heap: list[tuple[int, int]], size: int, count: int) -> None:
+    """Place `count` groups of one size, at a cost that the number of shards bounds.
+
+    Counted in whole groups, the lightest shards rise together to the highest level that `count`
+    can fill. Fewer groups than shards are then left to place singly.
+    """
+    if count > len(heap):
+        heap.sort()
+        held = [load // size for load, _ in heap]
+        level = min((count + total) // n for n, total in enumerate(accumulate(held), 1))
+        taken = [max(level - groups, 0) for groups in held]
+        heap[:] = sorted((load + more * size, shard) for (load, shard), more in zip(heap, taken))
+        count -= sum(taken)
+    for _ in range(count):
+        _place(heap, size)
+
+
+def _starting_loads(
+    histogram: Iterable[tuple[int, int]], shards: int, block_groups: int
+) -> Iterator[list[int]]:
+    """The shards' loads before each block, from the falling sizes and their numbers of groups."""
+    heap, room = [(0, shard) for shard in range(shards)], 0
+    for size, count in histogram:
+        while count:
+            if not room:
+                yield [load for load, _ in sorted(heap, key=itemgetter(1))]
+                room = block_groups
+            run = min(count, room)
+            _place_equal(heap, size, run)
+            count, room = count - run, room - run
 
 
 def _measured(
@@ -116,23 +142,25 @@ def _measured(
 
 
 def _scheduled(groups: DataFrame, shards: int, block_groups_per_shard: int) -> DataFrame:
-    count, total = groups.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
-    is_large = F.col("bytes") > total // (shards * _LARGE_PER_SHARD)
-    large = sorted(size for (size,) in groups.filter(is_large).select("bytes").collect())
-    _, large_loads = least_loaded(reversed(large), [0] * shards)
-    small_bytes = total - sum(large)
-
-    def schedule(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("bytes", "descending"), ("digest", "ascending")])
-        sizes, number = members["bytes"].to_pylist(), members["block"][0].as_py()
-        share = 0 if number == _LARGE_BLOCK else sum(sizes) / small_bytes
-        chosen, _ = least_loaded(sizes, [share * load for load in large_loads], max(number, 0))
+    require_between("block_groups_per_shard", block_groups_per_shard, 1, 2**31)
+    block_groups = shards * block_groups_per_shard
+    # Groups of n bytes in all have fewer than sqrt(2n) distinct sizes.
+    counts = groups.groupBy("bytes").count().toArrow().sort_by([("bytes", "descending")])
+    histogram = zip(counts["bytes"].to_pylist(), counts["count"].to_pylist())
+    loads = pa.array(_starting_loads(histogram, shards, block_groups), pa.list_(pa.int64()))
+    starts = groups.sparkSession.createDataFrame(
+        pa.table({"block": pa.array(range(len(loads)), "int64"), "loads": loads})
+    )
+
+    def schedule(members: pa.Table, start: pa.Table) -> pa.Table:
+        members = members.sort_by("position")
+        chosen = least_loaded(members["bytes"].to_pylist(), start["loads"][0].as_py())
         return members.select(["digest", "salts"]).append_column("shard", pa.array(chosen, "int32"))
 
-    blocks = max(1, math.ceil(count / (shards * block_groups_per_shard)))
-    block = F.when(is_large, _LARGE_BLOCK).otherwise(F.pmod(F.xxhash64("digest"), F.lit(blocks)))
     return (
-        groups.withColumn("block", block)
+        numbered(groups, [F.desc("bytes"), "digest"], "bigint")
+        .withColumn("block", F.expr(f"(position - 1) div {block_groups}"))
         .groupBy("block")
+        .cogroup(starts.groupBy("block"))
         .applyInArrow(schedule, "digest binary, salts array<short>, shard int")
     )

@@ -54,6 +54,17 @@ def test_many_blocks_level_the_shards_around_a_large_group(spark, any_size, copi
     assert checked_loads(assigned, rows, 7) == pytest.approx(one_heap(rows, 7), rel=0.005)
 
 
+def test_a_hundred_blocks_of_mixed_groups_are_sharded_exactly_as_by_one_heap(spark, any_size):
+    random = Random(9)
+    lengths = [random.randrange(20_000, 40_000) for _ in range(45)]
+    lengths += [random.randrange(300, 700) for _ in range(400)]
+    lengths += [random.randrange(5, 30) for _ in range(8000)]
+    rows = [(n, str(n).ljust(length, "x")) for n, length in enumerate(lengths)]
+    assigned = tuples(assign_shards(documents(spark, rows), 40, block_groups_per_shard=2))
+    assert checked_loads(assigned, rows, 40) == one_heap(rows, 40)
+    assert_same_rows(assign_shards(documents(spark, rows), 40), assigned)
+
+
 def test_odd_rows_land_alike_in_any_partitioning(spark):
     assigned = tuples(assign_shards(documents(spark, ODD_DOCUMENTS), 3))
     assert checked_loads(assigned, ODD_DOCUMENTS, 3) == one_heap(ODD_DOCUMENTS, 3)
