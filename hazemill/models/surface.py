@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import AXES, cartesian, grid_index
+from hazemill.operators.ordering import numbered
 from hazemill.operators.series import BLOCK_DAYS, each_slot, slot_totals, to_days
 from hazemill.operators.skew import balanced_join
 from hazemill.scratch import checkpoint, materialize
@@ -180,29 +181,53 @@ def _with_background(cells: DataFrame, variogram: Variogram) -> DataFrame:
     return cells.withColumns({"region_days": mean, "region_cells": worth})
 
 
-def _fit_variogram(levels: DataFrame, regions: DataFrame, grid: _Map) -> Variogram:
-    """Fit the model to the same-day differences of pairs of stations, averaged into short lags.
+def _station_pairs(levels: DataFrame, grid: _Map) -> DataFrame:
+    """Per block, pairs of stations `one` and `other`, in which all of two paired cells take part.
 
-    In each block a cell puts forward two of its stations, drawn anew, to be paired with each other
-    and with those of cells nearby. So the closest stations count, and a crowd makes few pairs.
+    In each block a cell's stations line up anew by hash. Each is paired with the next in its line,
+    and with the one that faces it in each paired cell, the shorter line being repeated. So the
+    closest stations count, and the pairs of a crowd grow only in proportion to it. The pairs of two
+    cells share a `weight` of 1, since the map is one of cells and a city must not outvote the rest.
     """
-    draw, station = F.xxhash64("location_id", "block"), F.struct("location_id", *AXES, "days")
-    drawn = levels.groupBy("row", "col", "block").agg(
-        F.min_by(station, draw).alias("one"), F.max_by(station, draw).alias("other")
+    cell = ["row", "col", "block"]
+    order = [*cell, F.xxhash64("location_id", "block"), "location_id"]
+    lined_up = numbered(levels, order, "bigint")
+    line = F.expr("struct(min(position) AS head, count(*) AS length) AS line")
+    lines = materialize(lined_up.groupBy(*cell).agg(line))
+    pairs = (
+        grid.stepped(lines, _PAIRED_CELLS)
+        .join(lines.withColumnRenamed("line", "facing"), cell)
+        .withColumn("shift", F.expr("int(step = array(0, 0))"))
+        .withColumn("pairs", F.expr("greatest(line.length, facing.length) - shift"))
+        .filter("pairs > 0")
+        .withColumn("rank", F.expr("explode(sequence(0, pairs - 1))"))
+        .selectExpr(
+            "block",
+            "1 / pairs AS weight",
+            "line.head + rank % line.length AS one_at",
+            "facing.head + (rank + shift) % facing.length AS other_at",
+        )
     )
+    station = F.struct(*AXES, "days")
+    for side in ("one", "other"):
+        found = lined_up.select(F.col("position").alias(f"{side}_at"), station.alias(side))
+        pairs = balanced_join(pairs, found, [f"{side}_at"])
+    return pairs.select("block", "weight", "one", "other")
+
+
+def _fit_variogram(levels: DataFrame, regions: DataFrame, grid: _Map) -> Variogram:
+    """Fit the model to the same-day differences of pairs of stations, averaged into short lags."""
     squares = " + ".join(f"pow(one.{axis} - other.{axis}, 2)" for axis in AXES)
-    pairs = (
-        grid.stepped(drawn.drop("other"), _PAIRED_CELLS)
-        .join(drawn.drop("one"), ["row", "col", "block"])
-        .filter("one.location_id <> other.location_id")
-        .selectExpr("block", f"sqrt({squares}) AS km", "one.days", "other.days AS others")
+    pairs = _station_pairs(levels, grid).selectExpr(
+        "block", "weight", f"sqrt({squares}) AS km", "one.days", "other.days AS others"
     )
+    means = [F.expr(f"sum(weight * {name}) / sum(weight)") for name in ("km", "semivariance")]
     lags = (
         to_days(pairs, "level")
-        .selectExpr("km", "pow(level - others[slot], 2) / 2 AS semivariance")
+        .selectExpr("km", "weight", "pow(level - others[slot], 2) / 2 AS semivariance")
         .filter("semivariance IS NOT NULL")
         .groupBy(F.floor(F.col("km") / _LAG_KM))
-        .agg(F.avg("km"), F.avg("semivariance"), F.count("*"))
+        .agg(*means, F.sum("weight"))
         .collect()
     )
     if len(lags) < 3:

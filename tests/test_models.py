@@ -237,6 +237,16 @@ def test_the_surface_recovers_a_hidden_field_across_the_180th_meridian(spark, tm
     assert at_30_km == pytest.approx(0.02 - 0.3 * math.expm1(-30 / 80), rel=0.1)
 
 
+def test_every_station_of_a_crowded_cell_enters_the_variogram(spark, any_size, tmp_path):
+    lone, crowd = [(40.1, 30.35), (39.35, 30.1), (40.1, 29.35)], [(40.1, 30.1)] * 8
+    excess = 1 + np.arange(len(crowd)) ** 2 / 100
+    logs = 3 + np.concatenate([np.zeros(len(lone)), excess])
+    readings = series_of(spark, np.exp(np.tile(logs[:, None], 4)))
+    surface.surface(readings, stations_at(spark, lone + crowd), str(tmp_path))
+    learnt = Folder(spark, str(tmp_path)).read_json("variogram.json")
+    assert learnt["nugget"] + learnt["sill"] == pytest.approx(np.mean(excess**2) / 2, rel=1e-4)
+
+
 def test_approximate_percentiles_are_within_two_ranks_in_a_thousand(spark, data_dir):
     cities = dict(database(data_dir).sql(SORTED_CITY_VALUES_SQL).fetchall())
     found = tuples(approx_city_percentiles(spark, data_dir))
