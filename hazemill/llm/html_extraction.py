@@ -22,8 +22,6 @@ from hazemill.validation import require_between, require_columns
 
 MAX_TRAINING_PAGE_BYTES = 256 << 10
 
-# Training reads so many blocks from either end of a page; what lies between is more of the same.
-_TRAINING_END_BLOCKS = 24
 _PORTION_BYTES = 4 << 20
 _BLOCKS_AT_ONCE = 4096
 
@@ -55,17 +53,26 @@ def fit_block_labeller(
 
 
 def train_labeller(pages: Sequence[LabelledPage], steps: int = 400) -> BiLstm:
-    """Train on pages whose blocks are labelled, by hand or by `training_pages`."""
-
-    def ends(items: list) -> list:
-        return items[:_TRAINING_END_BLOCKS] + items[_TRAINING_END_BLOCKS:][-_TRAINING_END_BLOCKS:]
-
+    """Train on whole pages whose blocks are labelled, by hand or by `training_pages`."""
     labeller = BiLstm(FEATURES)
-    examples = [(block_vectors(ends(blocks)), np.array(ends(labels))) for blocks, labels in pages]
-    labeller.fit(examples, steps, FEATURE_NOISE)
+    labeller.fit(_Examples(pages), steps, FEATURE_NOISE)
     return labeller
 
 
+class _Examples(Sequence):
+    """Pages as vectors and labels. Vectors outweigh their page, so they are made when drawn."""
+
+    def __init__(self, pages: Sequence[LabelledPage]) -> None:
+        self._pages = pages
+
+    def __len__(self) -> int:
+        return len(self._pages)
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        blocks, labels = self._pages[number]
+        return block_vectors(blocks), np.array(labels)
+
+
 def main_texts(htmls: Sequence[str], labeller: BiLstm) -> list[str]:
     pages = [page_blocks(html) for html in htmls]
     blocks, lengths = list(chain.from_iterable(pages)), np.array([len(page) for page in pages])

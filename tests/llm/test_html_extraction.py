@@ -9,7 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazemill.llm.html_blocks import page_blocks
-from hazemill.llm.html_extraction import extract_main_text, fit_block_labeller, main_texts
+from hazemill.llm.html_extraction import (
+    extract_main_text,
+    fit_block_labeller,
+    main_texts,
+    train_labeller,
+)
 from hazemill.llm.lstm import BiLstm
 from hazemill.llm.tables import TABLES, read_corpus
 from tests.llm.support import table
@@ -114,6 +119,14 @@ def test_layouts_unlike_the_training_pages(labeller, page):
     assert main_texts([page], labeller)[0].split("\n\n") == STORY
 
 
+def test_the_middle_of_a_long_page_is_learnt_from():
+    menus = f"<nav>{LINKS * 20}</nav>"
+    page = f"{menus}<article>{BODY.format('')}</article>{menus}"
+    blocks = page_blocks(page)
+    trained = train_labeller([(blocks, [block.text in STORY for block in blocks])], steps=60)
+    assert main_texts([page], trained)[0].split("\n\n") == STORY
+
+
 def test_odd_rows_and_empty_tables(spark, labeller):
     story, long = "\n\n".join(STORY), "\n\n".join([STORY[1]] * 6000)
     rows = [
