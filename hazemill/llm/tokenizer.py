@@ -10,20 +10,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
-from hazemill.llm.arrays import as_binary, as_lists, bounds_of, raw_bytes, run_bounds
+from hazemill.llm.arrays import as_binary, as_lists, bounds_of, ranges, raw_bytes, run_bounds
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A lookup hashes both the remembered and the new words. Beyond 2**20, that table would quadruple.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 10 << 20
-_WORDS_PER_LOOKUP = 440_000
+_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 18 << 20
+_WORDS_PER_LOOKUP = 800_000
 _WORDS_PER_CALL = 512
 
+# The memo's index has four slots for each word, so that one of a word's two is nearly always free.
+_INDEX_BITS = 22
+
+# Words that the byte-level split pattern leaves whole: Latin or Cyrillic letters after a space.
+_ONE_MATCH = "^ ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+$"
+
 # How sentencepiece writes a space, and a piece that reaches from one word into the next.
 _SPACE = "▁"
 _SPANS_WORDS = re.compile(f"[^{_SPACE}]{_SPACE}")
@@ -134,8 +140,13 @@ class _WordMemo:
     def __init__(self, model: tokenizers.Tokenizer, token_bytes: np.ndarray) -> None:
         self._model = model
         self._token_bytes = token_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._letters = _byte_letters()
+        specials = [token.content for token in model.get_added_tokens_decoder().values()]
+        self._specials_in_words = any(re.match(_ONE_MATCH, f"{text}a") for text in specials)
+        self._words = pa.array([""], pa.string())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        # Positions among the words, by hash. A free slot points to the empty word.
+        self._index = np.zeros(1 << _INDEX_BITS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
@@ -151,13 +162,40 @@ class _WordMemo:
             # The words that were seen first tend to be the frequent ones.
             kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        starts = range(known, len(self._words), _WORDS_PER_CALL)
-        new = [self._encode(self._words.slice(start, _WORDS_PER_CALL)) for start in starts]
+            self._index[self._index >= kept] = 0
+        coded = words.dictionary_encode()
+        positions = self._positions(coded.dictionary)
+        return self._ids.take(positions).take(coded.indices)
+
+    def _positions(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words are in the memo, once those that it lacks have been added."""
+        choices = _index_slots(words)
+        positions, missing = np.zeros(len(words), np.int32), np.arange(len(words))
+        for slots in choices:
+            positions[missing] = self._index[slots[missing]]
+            differs = pc.not_equal(self._words.take(positions[missing]), words.take(missing))
+            missing = missing[differs.to_numpy(False)]
+        whole = pc.match_substring_regex(words.take(missing), _ONE_MATCH).to_numpy(False)
+        whole = whole & (not self._specials_in_words)
+        new = [
+            encode(words.take(part[start : start + _WORDS_PER_CALL]))
+            for encode, part in ((self._merge, missing[whole]), (self._encode, missing[~whole]))
+            for start in range(0, len(part), _WORDS_PER_CALL)
+        ]
+        missing = np.concatenate([missing[whole], missing[~whole]])
+        positions[missing] = len(self._words) + np.arange(len(missing))
         self._ids = pa.concat_arrays([self._ids, *new])
-        return self._ids.take(coded.indices[known:])
+        self._words = pa.concat_arrays([self._words, words.take(missing)])
+        first, second = (slots[missing] for slots in choices)
+        self._index[np.where(self._index[first] == 0, first, second)] = positions[missing]
+        return positions
+
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        """Have the library's BPE merge words that need no splitting, for about half the cost."""
+        data, word_bounds = raw_bytes(words)
+        spelt = np.insert(self._letters[data], word_bounds[1:-1], ord(" "))
+        merged = map(self._model.model.tokenize, spelt.tobytes().decode("utf-16-le").split(" "))
+        return self._by_word([token.id for tokens in merged for token in tokens], word_bounds)
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         """Encode words in runs, which is cheaper, parted only where two would run together."""
@@ -168,10 +206,36 @@ class _WordMemo:
         (encoding,) = self._model.encode_batch_fast(
             [runs], is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.array(encoding.ids, np.int32)
+        return self._by_word(encoding.ids, word_bounds)
+
+    def _by_word(self, tokens: list[int], word_bounds: np.ndarray) -> pa.ListArray:
+        ids = np.array(tokens, np.int32)
         return as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
 
 
+def _byte_letters() -> np.ndarray:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    alphabet = np.array(sorted(map(ord, tokenizers.pre_tokenizers.ByteLevel.alphabet())))
+    letters = np.arange(256, dtype="<u2")
+    letters[~np.isin(letters, alphabet)] = alphabet[alphabet > 255]
+    return letters
+
+
+def _index_slots(words: pa.Array) -> list[np.ndarray]:
+    """Two slots for each word, from a hash of its bytes and their places in it."""
+    data, bounds = raw_bytes(words)
+    terms = _mixed(np.arange(1, 257, dtype=np.uint64))[ranges(0, np.diff(bounds)) & 255] * data
+    hashes = _mixed(np.add.reduceat(terms, bounds[:-1])).view(np.int64)
+    return [(hashes >> shift) & ((1 << _INDEX_BITS) - 1) for shift in (0, 32)]
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        numbers = numbers * np.uint64(factor)
+        numbers ^= numbers >> np.uint64(31)
+    return numbers
+
+
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Byte positions at which the byte-level split pattern ends a match, whatever surrounds them.
 

@@ -43,6 +43,21 @@ def test_a_full_memo_is_forgotten_without_harm(byte_level, monkeypatch):
     assert byte_level.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
+def test_words_that_share_a_slot_of_the_memo_keep_their_own_ids(spark, monkeypatch):
+    monkeypatch.setattr(tokenizer, "_INDEX_BITS", 2)
+    crowded, text = tokenizer.Tokenizer(spark), " ".join(FRAGMENTS)
+    for _ in range(2):
+        assert crowded.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
+def test_words_of_letters_alone_need_no_split_pattern(spark, monkeypatch):
+    monkeypatch.setattr(tokenizer._WordMemo, "_encode", None)
+    codes = [*range(0x80), *range(0xC0, 0x180), *range(0x400, 0x460)]
+    letters = filter(str.isalpha, map(chr, codes))
+    text = " ".join(f"{letter}th{letter}ing" for letter in letters)
+    assert tokenizer.Tokenizer(spark).encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json", PIECE_FILE])
 def test_spliced_chunks_count_as_the_whole_text(spark, file):
     random = Random(1)
