@@ -1,8 +1,9 @@
 """Joins and splits for data in which a few keys hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -22,6 +23,9 @@ from hazemill.validation import require_choice
 ROWS_PER_KEY = ("spark.hazemill.rowsPerKey", "100000")
 BROADCAST_BYTES = ("spark.hazemill.broadcastBytes", str(32 << 20))
 
+# Session setting, with its default: about how many rows one task sorts or aggregates.
+ROWS_PER_TASK = ("spark.hazemill.rowsPerTask", "1000000")
+
 # Bounds the list of heavy keys, so that it can always be broadcast. A key that misses the list
 # holds less than this fraction of the rows and takes the ordinary route, with the same result.
 MAX_HEAVY_KEYS = 100_000
@@ -34,6 +38,9 @@ _SHARDS_PER_TASK = 4
 
 _WORD_BYTES = 8
 
+# With so many keys in each 64-bit word of a sieve, about one other key in a hundred gets through.
+_KEYS_PER_WORD = 4
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores, ahead of costly work.
@@ -45,6 +52,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if small else rows
 
 
+def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+    """How many tasks should share `rows`, each of which stands for `weight` plain ones.
+
+    Spark sizes tasks by compressed bytes, and readings compress so well that it would give a task
+    more of them than fit in memory. The rows are counted, so pass a scan or a materialized result.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() * weight / int(spark.conf.get(*ROWS_PER_TASK)))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def heavy_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_key: int | None = None
 ) -> DataFrame | None:
@@ -120,6 +138,33 @@ def narrowed(rows: DataFrame, *wanted: DataFrame) -> DataFrame:
     return rows if keys is None else rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+class Sieve:
+    """A Bloom filter of `keys`, to keep rows that cannot match out of a join's shuffle.
+
+    It always fits a broadcast: with very many keys it only lets more candidates through.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        most = int(keys.sparkSession.conf.get(*BROADCAST_BYTES)) // (2 * _WORD_BYTES)
+        words = max(1, min(keys.count() // _KEYS_PER_WORD, most))
+        code = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in keys.schema])
+
+        def bit(shift: int) -> Column:
+            place = F.shiftright(code, shift).bitwiseAND(63).cast("int")
+            return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+        self._word = F.pmod(code, F.lit(words))
+        self._bits = bit(40).bitwiseOR(bit(48)).bitwiseOR(bit(56))
+        by_word = keys.groupBy(self._word.alias("_word"))
+        self._masks = checkpoint(by_word.agg(F.bit_or(self._bits).alias("_mask")))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that surely have none."""
+        probed = rows.join(F.broadcast(self._masks), self._word == F.col("_word"), "left")
+        passes = F.col("_mask").bitwiseAND(self._bits).eqNullSafe(self._bits)
+        return tuple(probed.filter(side).select(*rows.columns) for side in (passes, ~passes))
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,

@@ -3,15 +3,17 @@
 All of them can be run again after a stop, or with the same batch, without losing or doubling rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.times import month_of
-from hazemill.operators.skew import balanced_join, fits_broadcast, salted_join
+from hazemill.operators.skew import Sieve, balanced_join, split_heavy, tasks_for
 from hazemill.plans.load import read_batch
 from hazemill.plans.outcome import Outcome, finished
 from hazemill.schemas import FLAG, LONG, READINGS, TRACED_READINGS, extended
-from hazemill.scratch import checkpoint, materialize
+from hazemill.scratch import checkpoint
 from hazemill.sources.fact_table import FactTable, read_readings
 from hazemill.sources.partitioned_table import PartitionedTable, by_month
 from hazemill.sources.tables import Source
@@ -29,23 +31,29 @@ COMPACTED_READINGS = extended(READINGS, copies=LONG, conflicting=FLAG)
 def with_repeats(readings: DataFrame) -> DataFrame:
     """Add the `last_id` loaded for a reading's sensor and time, their `copies` and `conflicting`.
 
-    A reading without a sensor or a time cannot be a repeat of another. Only keys and numbers are
-    shuffled to find the few repeated slots, which are then joined back.
+    A reading without a sensor or a time cannot be a repeat of another. The one shuffle also leaves
+    the rows gathered by month, ready to be stored. A slot with too many copies for one task is
+    aggregated instead, and its rows stay where they are.
     """
-    repeated = materialize(
-        readings.dropna(subset=SLOT)
-        .groupBy(*SLOT)
-        .agg(
-            F.max("id").alias("last_id"),
-            F.count("*").alias("copies"),
-            (~F.min("value").eqNullSafe(F.max("value"))).alias("conflicting"),
-        )
-        .filter("copies > 1")
-    )
-    joined = balanced_join(readings, repeated, SLOT, "left")
-    return joined.withColumn("last_id", F.coalesce("last_id", "id")).fillna(
-        {"copies": 1, "conflicting": False}
+
+    def figures(over: Callable[[Column], Column]) -> list[Column]:
+        agrees = over(F.min("value")).eqNullSafe(over(F.max("value")))
+        last_id, copies = over(F.max("id")).alias("last_id"), over(F.count("*")).alias("copies")
+        return [last_id, copies, (~agrees).alias("conflicting")]
+
+    light, heavy = split_heavy(readings, SLOT)
+    place = ["_month", *SLOT]
+    found = (
+        light.withColumn("_month", F.expr(by_month("timestamp").sql))
+        .repartitionByRange(tasks_for(readings), *place)
+        .select(*readings.columns, *figures(lambda each: each.over(Window.partitionBy(*place))))
     )
+    if heavy is not None:
+        slots = heavy.groupBy(*SLOT).agg(*figures(lambda each: each))
+        found = found.unionByName(heavy.join(F.broadcast(slots), SLOT, "left"))
+    alone = F.isnull("sensor_id") | F.isnull("timestamp")
+    own = {"last_id": F.col("id"), "copies": F.lit(1), "conflicting": F.lit(False)}
+    return found.withColumns({n: F.when(alone, own[n]).otherwise(F.col(n)) for n in own})
 
 
 def last_loaded(readings: DataFrame) -> DataFrame:
@@ -75,36 +83,40 @@ def upsert_readings(
     table = FactTable(spark, target, TRACED_READINGS)
     table.recover()
     rows, counts = read_batch(spark, batch, target, strict)
-    actions = checkpoint(_compared_with(table, rows))
+    preferred = F.min_by(F.struct(*CONTENT), F.struct(-F.col("value"), *CONTENT))
+    slots = rows.repartition(tasks_for(rows), *SLOT).groupBy(*SLOT)
+    offers = checkpoint(slots.agg(preferred.alias("offer")))
+    sieve = Sieve(offers.select(*SLOT))
+    rivals, _ = sieve.split(table.read(table.partitions_of(offers)))
+    actions = checkpoint(_compared_with(rivals, offers))
     tally = actions.groupBy(table.partition, "action").count().collect()
-    marks = actions.select(*SLOT, "action")
-    few_marks = fits_broadcast(marks)
 
-    def marked(months: set[int]) -> DataFrame:
-        if few_marks:
-            return table.read(months).join(F.broadcast(marks), SLOT, "left")
-        return salted_join(table.read(months), marks, SLOT, "left")
+    def marked(months: set[int]) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that the batch may mention, with their `action`, and all others."""
+        candidates, others = sieve.split(table.read(months))
+        return balanced_join(candidates, actions.select(*SLOT, "action"), SLOT, "left"), others
 
     if changed := {month for month, action, _ in tally if action != "unchanged"}:
-        kept = marked(changed).filter("action IS NULL OR action = 'unchanged'")
+        candidates, others = marked(changed)
+        kept = candidates.filter("action IS NULL OR action = 'unchanged'")
         changes = actions.filter("action <> 'unchanged'")
-        table.rewrite(kept.unionByName(changes, allowMissingColumns=True))
+        moved = table.gather(kept.unionByName(changes, allowMissingColumns=True).drop("action"))
+        table.rewrite(moved.unionByName(others), gathered=True)
 
     for _, action, number in tally:
         counts[action] = counts.get(action, 0) + number
     touched = {month for month, _, _ in tally}
     history = table.read(set(table.partitions()) - touched)
-    merged = marked(touched).unionByName(history, allowMissingColumns=True)
+    candidates, others = marked(touched)
+    merged = candidates.unionByName(others.unionByName(history), allowMissingColumns=True)
     merged = merged.select(*_WITHOUT_ID, F.coalesce("action", F.lit("kept")).alias("action"))
     return finished(target, merged, **counts)
 
 
-def _compared_with(table: FactTable, batch: DataFrame) -> DataFrame:
-    """One row of the batch per sensor and time, with the `action` that it calls for."""
-    preferred = F.min_by(F.struct(*CONTENT), F.struct(-F.col("value"), *CONTENT))
-    offers = checkpoint(batch.groupBy(*SLOT).agg(preferred.alias("offer")))
+def _compared_with(readings: DataFrame, offers: DataFrame) -> DataFrame:
+    """The batch's one offer per sensor and time, with the `action` that it calls for."""
     stored = (
-        balanced_join(table.read(table.partitions_of(offers)), offers, SLOT)
+        balanced_join(readings, offers, SLOT)
         .groupBy(*SLOT)
         .agg(F.bool_and(F.struct(*CONTENT) == F.col("offer")).alias("agrees"))
     )

@@ -20,9 +20,9 @@ def _output(spark: SparkSession, name: str) -> str:
     return f"{new_folder(spark, 'job')}/{name}"
 
 
-def _fact_table_of(readings: DataFrame) -> str:
+def _fact_table_of(readings: DataFrame, gathered: bool = False) -> str:
     table = FactTable(readings.sparkSession, _output(readings.sparkSession, "readings"))
-    table.replace(readings)
+    table.replace(readings, gathered)
     return table.path
 
 
@@ -131,7 +131,7 @@ def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the fact table with one row per sensor and time, merged with the clean batch."""
     keyed = read_dataset(spark, data_dir, "readings").dropna(subset=maintain.SLOT)
-    target = _fact_table_of(maintain.last_loaded(keyed))
+    target = _fact_table_of(maintain.last_loaded(keyed), gathered=True)
     return maintain.upsert_readings(spark, dataset_path(data_dir, "clean_rows"), target).rows
 
 

@@ -42,13 +42,13 @@ class FactTable(PartitionedTable):
         """Whether a row got its id from the last write through this object."""
         return F.col("id") >= self._first_fresh_id
 
-    def _arranged(self, rows: DataFrame, replacing: bool = False) -> DataFrame:
+    def _arranged(self, rows: DataFrame, gathered: bool, replacing: bool = False) -> DataFrame:
         """Ids are drawn after the last shuffle, so no retried task can repeat another's."""
         if "id" not in rows.columns:
             rows = rows.withColumn("id", F.lit(None).cast(LONG))
         self._first_fresh_id = 1 if replacing else self.last_id(self.newest_ids_in) + 1
         fresh = F.monotonically_increasing_id() + self._first_fresh_id
-        return super()._arranged(rows).withColumn("id", F.coalesce("id", fresh))
+        return super()._arranged(rows, gathered).withColumn("id", F.coalesce("id", fresh))
 
 
 def read_readings(

@@ -17,6 +17,9 @@ UNDATED = 0
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A task sorts what it writes, and this much Parquet can hold two million rows.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 # How long a reader waits for a running writer to finish moving its files.
 _PATIENCE_SECONDS = 2.0
 
@@ -97,20 +100,31 @@ class PartitionedTable:
             time.sleep(_PATIENCE_SECONDS / 10)
         return self._scan(partitions, self.schema).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which must not be read from this table, its whole content."""
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into few files; Spark splits the large ones over several tasks."""
+        return rows.select("*", self.partition).hint("rebalance", self._column).drop(self._column)
+
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Make `rows`, which must not be read from this table, its whole content.
+
+        Rows that are already `gathered`, few partitions to a task, are written without a shuffle.
+        """
         require_replaceable(self.path, rows, f"{self._column}=")
-        self._write(self._arranged(rows, replacing=True), self.path, "overwrite")
+        self._write(self._arranged(rows, gathered, replacing=True), self.path, "overwrite")
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         """Add all of `rows` or none. Name the `change` to ask later whether it `has_applied`."""
-        self._apply(rows, "append", change, ())
+        self._apply(rows, "append", change, (), False)
 
     def rewrite(
-        self, rows: DataFrame, change: str | None = None, partitions: Iterable[int] = ()
+        self,
+        rows: DataFrame,
+        change: str | None = None,
+        partitions: Iterable[int] = (),
+        gathered: bool = False,
     ) -> None:
         """Replace the given `partitions` and those in `rows`, which may come from this table."""
-        self._apply(rows, "rewrite", change, partitions)
+        self._apply(rows, "rewrite", change, partitions, gathered)
 
     def recover(self) -> None:
         """Refuse a folder of another layout, and finish a change that stopped after staging."""
@@ -136,20 +150,23 @@ class PartitionedTable:
         with configured(self.spark, {_LISTING_TASKS: cores}):
             return read_parquet(self.spark, folders, schema)
 
-    def _arranged(self, rows: DataFrame, replacing: bool = False) -> DataFrame:
-        """Gather each partition into few files; Spark splits the large ones over several tasks."""
-        return rows.select(*self.schema.names, self.partition).hint("rebalance", self._column)
+    def _arranged(self, rows: DataFrame, gathered: bool, replacing: bool = False) -> DataFrame:
+        rows = rows.select(*self.schema.names)
+        return (rows if gathered else self.gather(rows)).select("*", self.partition)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-        writer.partitionBy(self._column).parquet(path)
+        with configured(self.spark, _SMALL_SPLITS):
+            writer.partitionBy(self._column).parquet(path)
 
-    def _apply(self, rows: DataFrame, mode: str, change: str | None, also: Iterable[int]) -> None:
+    def _apply(
+        self, rows: DataFrame, mode: str, change: str | None, also: Iterable[int], gathered: bool
+    ) -> None:
         change = change and _checked(change)
         self.recover()
         with self._changes.staging() as stage:
             staged = self._changes / stage
-            self._write(self._arranged(rows), staged.path, "append")
+            self._write(self._arranged(rows, gathered), staged.path, "append")
             for number in also:
                 (staged / f"{self._column}={number}").make()
             marker = f"{stage}.{change or stage}.{mode}"
