@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.evaluation import once
-from hazemill.operators.skew import split_heavy
+from hazemill.operators.skew import split_heavy, tasks_for
 from hazemill.scratch import checkpoint
 
 MEDIAN = Fraction(1, 2)
@@ -70,7 +70,8 @@ def far_from_median(
     member = F.struct(*[name for name in rows.columns if name not in keys])
     values = F.col("_members")[column]
     result = (
-        light.groupBy(*keys)
+        light.repartition(tasks_for(rows), *keys)
+        .groupBy(*keys)
         .agg(F.count("*").alias("sample_count"), F.collect_list(member).alias("_members"))
         .withColumn("median_value", _median_of(values))
         .withColumn("median_deviation", _median_of(F.transform(values, deviation)))
