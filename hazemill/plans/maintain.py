@@ -66,7 +66,7 @@ def compact_readings(spark: SparkSession, readings: str, target: str) -> Outcome
     table = PartitionedTable(spark, target, COMPACTED_READINGS, by_month("timestamp"))
     table.recover()
     store = table.rewrite if table.is_at(readings) else table.replace
-    store(last_loaded(read_readings(spark, readings)))
+    store(last_loaded(read_readings(spark, readings)), gathered=True)
     compacted = table.read()
     kept, removed = compacted.selectExpr("count(*)", "coalesce(sum(copies - 1), 0)").first()
     return finished(target, compacted, rows_kept=kept, rows_removed=removed)
