@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hazemill.operators.skew import tasks_for
+
 BLOCK_DAYS = 16
 
 # Sums of multiples of this are exact in floating point for any realistic series.
@@ -30,13 +32,20 @@ def slot_totals() -> list[Column]:
     ]
 
 
-def to_blocks(readings: DataFrame, keys: Sequence[Column | str], aggregate: str) -> DataFrame:
-    """Per key and block, `days`: the SQL `aggregate` of each date's readings, or null."""
+def to_blocks(
+    readings: DataFrame, keys: Sequence[Column | str], aggregate: str, tasks: int | None = None
+) -> DataFrame:
+    """Per key and block, `days`: the SQL `aggregate` of each date's readings, or null.
+
+    Readings are dealt to the `tasks` before they are aggregated. A task that aggregated its own
+    part of the files would hold a whole block for each key and block that it has any reading of.
+    """
     number = F.unix_date(F.to_date("timestamp"))
     slot = F.pmod(number, BLOCK_DAYS)
     return (
         readings.filter("timestamp IS NOT NULL")
         .withColumns({"block": number - slot, "slot": slot})
+        .repartition(tasks or tasks_for(readings), *keys, "block")
         .groupBy(*keys, "block")
         .agg(each_slot(aggregate + " FILTER (WHERE slot = {slot})").alias("days"))
     )

@@ -10,6 +10,7 @@ from hazemill.plans import maintain, screening
 from hazemill.schemas import CLEAN_ROWS
 from hazemill.session import configured
 from hazemill.sources.fact_table import FactTable
+from hazemill.trends import stations
 from tests.support import assert_same_rows, at, daily_values, frame, plan_text, readings_of
 
 TASKS = 40
@@ -89,3 +90,7 @@ def test_compacting_shuffles_the_readings_once(spark, table, written, tmp_path):
     outcome = maintain.compact_readings(spark, table.path, str(tmp_path / "compacted"))
     assert outcome.counts["rows_kept"] == 800
     assert sum(plan_text(rows).count(") Exchange\n") for rows in written) == 1
+
+
+def test_yearly_compliance_builds_its_blocks_in_tasks_of_bounded_size(readings):
+    assert tasks_by(stations.yearly_compliance(readings), "location_id", "block") >= TASKS
