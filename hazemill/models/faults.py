@@ -12,8 +12,8 @@ from hazemill.functions.names import city
 from hazemill.functions.times import month_of
 from hazemill.functions.values import maxima, plausible, sums
 from hazemill.operators.ordering import numbered
-from hazemill.operators.series import in_order, to_blocks, to_days
-from hazemill.operators.skew import balanced_join
+from hazemill.operators.series import BLOCK_DAYS, each_slot, to_blocks, to_days
+from hazemill.operators.skew import balanced_join, tasks_for
 from hazemill.scratch import checkpoint, materialize
 from hazemill.spatial.positions import CELL_DEGREES, station_positions
 
@@ -42,6 +42,14 @@ NOTABLE = 4.0
 _AREAS = ("town", "region")
 _REGION_DEGREES = 8 * CELL_DEGREES
 
+# SQL for a date of a block: the `jump` of a sensor's log level, and that level's `anomaly`. Both
+# are null unless the sensor has a plausible value on that day and the one before.
+_EVE = "if({slot} = 0, eve, get(levels, {slot} - 1))"
+_FIGURES = {
+    "jump": f"ln(levels[{{slot}}]) - ln({_EVE})",
+    "anomaly": f"if({_EVE} > 0, ln(levels[{{slot}}]) - usual, NULL)",
+}
+
 _DAYS_FOR_GAP = 7
 _MONTHS_FOR_DRIFT = 3
 _QUARTILES_PER_DEVIATION = 1.349
@@ -88,8 +96,13 @@ def symptoms(readings: DataFrame, stations: DataFrame, min_days: int = 30) -> Da
     sensor alone in its town is compared with its region in like months of different years. Drift
     and noise are null without enough to compare, and shares are taken of `min_days` at least.
     """
-    days = materialize(_sensor_days(readings, stations))
-    months = _sensor_months(days.join(F.broadcast(_calendar(days)), "day"))
+    tasks = tasks_for(readings)
+    blocks = materialize(_sensor_blocks(readings, stations, tasks))
+    calendar = F.broadcast(_calendar(to_days(blocks, "value")))
+    days = to_days(_with_area_totals(blocks, tasks), "value").withColumns(
+        {name: F.expr(template.format(slot="slot")) for name, template in _FIGURES.items()}
+    )
+    months = _sensor_months(days.join(calendar, "day")).repartition(tasks, "sensor_id")
     compared = F.when(F.isnotnull("region_gap"), F.col("date"))
     like_months = Window.partitionBy("sensor_id", F.month("month"))
 
@@ -144,15 +157,14 @@ def _sensor_months(days: DataFrame) -> DataFrame:
             F.sum(F.abs(unshared)).alias(f"{area}_jumps"),
         ]
     return (
-        days.join(_area_totals(days).hint("merge"), ["town", "day"], "left")
-        .groupBy("sensor_id", "location_id", month_of("day"))
+        days.groupBy("sensor_id", "location_id", month_of("day"))
         .agg(
             F.count("*").alias("day_count"),
             F.avg(F.unix_date("day")).alias("date"),
             F.count(jump).alias("steps"),
             F.sum(F.abs(jump)).alias("jumps"),
             F.count_if(jump == 0).alias("stuck_days"),
-            F.count_if("invalid").alias("invalid_days"),
+            F.count_if(F.col("value") == 0).alias("invalid_days"),
             F.count_if("due").alias("due_days"),
             F.expr("min(due_from - int(due)) AS due_after"),
             *maxima("due_from"),
@@ -161,30 +173,23 @@ def _sensor_months(days: DataFrame) -> DataFrame:
     )
 
 
-def _sensor_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per sensor and day: its areas, the `jump` of its log level, and that level's `anomaly`.
+def _sensor_blocks(readings: DataFrame, stations: DataFrame, tasks: int) -> DataFrame:
+    """Per sensor and block: its areas, its `days`, the value on their `eve`, its `usual` log level.
 
-    The last two are null unless the sensor has a plausible value on that day and the one before.
+    A day that has readings but no plausible one has the value 0.
     """
     readings = readings.filter("sensor_id IS NOT NULL")
     marked = readings.withColumn("value", F.when(plausible(), F.col("value")).otherwise(0.0))
-    blocks = to_blocks(marked, ["sensor_id"], "max(value)").repartition("sensor_id")
-    series, level = in_order("sensor_id"), F.col("level")
-    follows = F.datediff("day", F.lag("day").over(series)) == 1
-    jump = F.when(follows, level - F.lag(level).over(series))
+    blocks = to_blocks(marked, ["sensor_id"], "max(value)", tasks).repartition(tasks, "sensor_id")
+    series = Window.partitionBy("sensor_id").orderBy("block")
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        to_days(blocks.join(_sensor_areas(readings, stations), "sensor_id"), "value")
-        .select("sensor_id", "location_id", *_AREAS, "day", F.ln("value").alias("level"))
-        .withColumns(
-            {
-                "invalid": level.isNull(),
-                "jump": jump,
-                "anomaly": F.when(jump.isNotNull(), level - F.avg(level).over(whole)),
-            }
-        )
-        .drop("level")
-    )
+    follows = F.col("block") - F.lag("block").over(series) == BLOCK_DAYS
+    eve = F.when(follows, F.lag(F.col("days")[BLOCK_DAYS - 1]).over(series))
+    valid = F.filter("days", lambda value: value > 0)
+    logs = F.aggregate(valid, F.lit(0.0), lambda total, value: total + F.ln(value))
+    usual = F.try_divide(F.sum(logs).over(whole), F.sum(F.size(valid)).over(whole))
+    areas = _sensor_areas(readings, stations).repartition(tasks, "sensor_id")
+    return blocks.withColumns({"eve": eve, "usual": usual}).join(areas, "sensor_id")
 
 
 def _sensor_areas(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -212,20 +217,26 @@ def _sensor_areas(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _area_totals(days: DataFrame) -> DataFrame:
-    """Per town and day, the count and sums of the sensors in it and in its region."""
-    figures = {"sensors": F.count("*"), "jump": F.sum("jump"), "anomaly": F.sum("anomaly")}
-    towns = (
-        days.filter("jump IS NOT NULL")
-        .groupBy("region", "town", "day")
-        .agg(*[figure.alias(f"town_{name}") for name, figure in figures.items()])
-    )
-    regions = towns.groupBy("region", "day").agg(
-        *[F.sum(f"town_{name}").alias(f"region_{name}") for name in figures]
-    )
-    return towns.join(regions, ["region", "day"]).drop("region")
+def _with_area_totals(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Add, for each date, the count and sums of the sensors in a block's town and in its region.
+
+    They are null where an area never has two sensors to compare. `levels` repeats the `days`.
+    """
+    blocks, names = blocks.withColumn("levels", F.col("days")), ["sensors", *_FIGURES]
+    parts = [f"count({_FIGURES['jump']})", *[f"sum({figure})" for figure in _FIGURES.values()]]
+
+    def totals(area: str) -> DataFrame:
+        return materialize(
+            blocks.repartition(tasks, area, "block")
+            .groupBy(area, "block")
+            .agg(*[each_slot(part).alias(f"{area}_{name}") for name, part in zip(names, parts)])
+            .filter(F.array_max(f"{area}_sensors") > 1)
+        )
+
+    in_towns = balanced_join(blocks, totals("town"), ["town", "block"], "left")
+    return balanced_join(in_towns, totals("region"), ["region", "block"], "left")
 
 
 def _of_others(name: str, area: str) -> Column:
     """The mean of a figure over the other sensors of an area, without pairing any two of them."""
-    return F.expr(f"try_divide({area}_{name} - {name}, {area}_sensors - 1)")
+    return F.expr(f"try_divide({area}_{name}[slot] - {name}, {area}_sensors[slot] - 1)")

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hazemill.models import faults
 from hazemill.operators.skew import Sieve
 from hazemill.plans import maintain, screening
-from hazemill.schemas import CLEAN_ROWS
+from hazemill.schemas import CLEAN_ROWS, STATIONS
 from hazemill.session import configured
 from hazemill.sources.fact_table import FactTable
 from hazemill.trends import stations
@@ -25,6 +26,11 @@ def readings(spark):
         yield readings_of(spark, *rows)
 
 
+@pytest.fixture
+def catalog(spark):
+    return frame(spark, [(n, "", "", "UTC", 40.1 + n / 100, 30.1) for n in range(4)], STATIONS)
+
+
 @pytest.fixture
 def table(spark, readings, tmp_path):
     stored = FactTable(spark, str(tmp_path / "readings"))
@@ -94,3 +100,9 @@ def test_compacting_shuffles_the_readings_once(spark, table, written, tmp_path):
 
 def test_yearly_compliance_builds_its_blocks_in_tasks_of_bounded_size(readings):
     assert tasks_by(stations.yearly_compliance(readings), "location_id", "block") >= TASKS
+
+
+def test_symptoms_are_carried_in_blocks_rather_than_single_days(readings, catalog, written):
+    found = faults.symptoms(readings, catalog)
+    assert [row.day_count for row in found.collect()] == [200] * 4
+    assert written and all("block" in rows.columns for rows in written)
