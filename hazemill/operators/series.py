@@ -63,7 +63,8 @@ def to_days(blocks: DataFrame, name: str) -> DataFrame:
 
 def daily_series(readings: DataFrame, keys: Sequence[str], aggregate: str, name: str) -> DataFrame:
     """The keys, `day` and its `aggregate` as `name`, partitioned for windows over the keys."""
-    blocks = to_blocks(readings, keys, aggregate).repartition(*keys)
+    tasks = tasks_for(readings)
+    blocks = to_blocks(readings, keys, aggregate, tasks).repartition(tasks, *keys)
     return to_days(blocks, name).select(*keys, "day", name)
 
 

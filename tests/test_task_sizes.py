@@ -106,3 +106,7 @@ def test_symptoms_are_carried_in_blocks_rather_than_single_days(readings, catalo
     found = faults.symptoms(readings, catalog)
     assert [row.day_count for row in found.collect()] == [200] * 4
     assert written and all("block" in rows.columns for rows in written)
+
+
+def test_gaps_are_bridged_in_tasks_of_bounded_size(readings):
+    assert tasks_by(stations.bridge_gaps(readings), "location_id") >= TASKS
