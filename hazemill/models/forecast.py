@@ -66,34 +66,45 @@ def outlooks(readings: DataFrame) -> DataFrame:
 
     `actual` is null where that day was not measured, as on the day after a station's newest.
     """
+    return _features(_histories(readings))
+
+
+def _histories(readings: DataFrame) -> DataFrame:
+    """What an outlook needs from other days. Its features follow from that row by row."""
     series = in_order("location_id")
     today, tomorrow = F.col("today"), F.date_add("day", 1)
-    season = F.dayofyear("day") * (math.tau / DAYS_PER_YEAR)
     actual = F.when(F.lead("day").over(series) == tomorrow, F.lead("day_level").over(series))
     history = {
-        "today": today,
-        "before": F.coalesce(F.lag(today).over(series), today),
+        "actual": actual,
+        "last_level": F.col("day_level"),
+        "level_before": F.coalesce(F.lag("day_level").over(series), "day_level"),
         "week": trailing_mean("today", series, 7),
+        "month": trailing_mean("today", series, 30),
         "lifetime": F.avg(today).over(series),
     }
     return (
         day_levels(readings)
         .withColumn("today", F.log1p("day_level"))
-        .withColumns({**history, "month": trailing_mean("today", series, 30), "actual": actual})
-        .withColumn("day", tomorrow)
-        .select(
-            "location_id",
-            "day",
-            "actual",
-            F.col("day_level").alias("last_level"),
-            "month",
-            # As departures from the month's level they are nearly independent, and fit faster.
-            *[(F.col(name) - F.col("month")).alias(name) for name in history],
-            # A moderate departure is weather and lasts; an extreme one does not.
-            F.expr("greatest(-1, least(1, today - month)) AS weather"),
-            F.sin(season).alias("season_sine"),
-            F.cos(season).alias("season_cosine"),
-        )
+        .withColumns(history)
+        .select("location_id", tomorrow.alias("day"), *history)
+    )
+
+
+def _features(histories: DataFrame) -> DataFrame:
+    season = F.dayofyear("day") * (math.tau / DAYS_PER_YEAR)
+    logs = {"today": F.log1p("last_level"), "before": F.log1p("level_before")}
+    return histories.withColumns(logs).select(
+        "location_id",
+        "day",
+        "actual",
+        "last_level",
+        "month",
+        # As departures from the month's level they are nearly independent, and fit faster.
+        *[(F.col(name) - F.col("month")).alias(name) for name in (*logs, "week", "lifetime")],
+        # A moderate departure is weather and lasts; an extreme one does not.
+        F.expr("greatest(-1, least(1, today - month)) AS weather"),
+        F.sin(season).alias("season_sine"),
+        F.cos(season).alias("season_cosine"),
     )
 
 
@@ -149,7 +160,7 @@ def backtest_risks(readings: DataFrame, model_path: str, cutoff: date = CUTOFF)
 
 
 def _split(readings: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    examples = materialize(outlooks(readings).filter("actual IS NOT NULL").drop("last_level"))
+    examples = _features(materialize(_histories(readings).filter("actual IS NOT NULL")))
     is_past = F.col("day") < F.lit(cutoff.isoformat()).cast("date")
     return examples.filter(is_past), examples.filter(~is_past)
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hazemill.models import faults
+from hazemill.models import faults, forecast
 from hazemill.operators.skew import Sieve
 from hazemill.plans import maintain, screening
 from hazemill.schemas import CLEAN_ROWS, STATIONS
@@ -110,3 +110,10 @@ def test_symptoms_are_carried_in_blocks_rather_than_single_days(readings, catalo
 
 def test_gaps_are_bridged_in_tasks_of_bounded_size(readings):
     assert tasks_by(stations.bridge_gaps(readings), "location_id") >= TASKS
+
+
+def test_warning_models_store_no_feature_that_follows_from_others(readings, written, tmp_path):
+    paths = str(tmp_path / "level"), str(tmp_path / "risk")
+    forecast.fit_warning_models(readings, *paths)
+    assert set(written[0].columns) & set(forecast.FEATURES) == {"week", "month", "lifetime"}
+    assert tasks_by(forecast.warn_for_tomorrow(readings, *paths), "location_id") >= TASKS
