@@ -10,6 +10,7 @@ from hazemill.functions.values import below_cap, has_value
 from hazemill.ingest.measurements import usable_days
 from hazemill.operators.quantiles import MEDIAN, exact_quantiles, far_from_median
 from hazemill.operators.series import BLOCK_DAYS, run_bounds, to_blocks, to_days, with_run
+from hazemill.operators.skew import tasks_for
 from hazemill.reports.recency import window_end
 from hazemill.scratch import materialize
 from hazemill.standards import LATE_HOURS
@@ -66,12 +67,13 @@ def stuck_runs(readings: DataFrame, min_days: int = 5) -> DataFrame:
     """
     require_between("min_days", min_days, 2, 366)
     used = readings.filter(F.expr(_ATTRIBUTABLE) & has_value())
-    blocks = to_blocks(used, ["sensor_id"], "max_by(value, id)").withColumn("beside", F.col("days"))
-    days = to_days(blocks, "value").filter(
+    tasks = tasks_for(readings)
+    blocks = to_blocks(used, ["sensor_id"], "max_by(value, id)", tasks)
+    days = to_days(blocks.withColumn("beside", F.col("days")), "value").filter(
         f"slot IN (0, {BLOCK_DAYS - 1}) OR value IN (get(beside, slot - 1), get(beside, slot + 1))"
     )
     return (
-        with_run(days, ["sensor_id", "value"])
+        with_run(days.repartition(tasks, "sensor_id"), ["sensor_id", "value"])
         .groupBy("sensor_id", "value", "run")
         .agg(*run_bounds())
         .filter(F.col("day_count") >= min_days)

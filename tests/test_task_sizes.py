@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from hazemill.models import faults, forecast
 from hazemill.operators.skew import Sieve
 from hazemill.plans import maintain, screening
+from hazemill.quality.sensor_health import stuck_runs
 from hazemill.schemas import CLEAN_ROWS, STATIONS
 from hazemill.session import configured
 from hazemill.sources.fact_table import FactTable
@@ -117,3 +118,8 @@ def test_warning_models_store_no_feature_that_follows_from_others(readings, writ
     forecast.fit_warning_models(readings, *paths)
     assert set(written[0].columns) & set(forecast.FEATURES) == {"week", "month", "lifetime"}
     assert tasks_by(forecast.warn_for_tomorrow(readings, *paths), "location_id") >= TASKS
+
+
+def test_stuck_runs_are_found_in_tasks_of_bounded_size(readings):
+    runs = stuck_runs(readings)
+    assert min(tasks_by(runs, "sensor_id", "block"), tasks_by(runs, "sensor_id")) >= TASKS
