@@ -1,11 +1,12 @@
 """Stations compared with the stations around them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazemill.functions.geo import cartesian, cube
 from hazemill.operators.proximity import POSITION, nearest, pairs_within
-from hazemill.operators.series import each_slot, slot_totals, to_days
-from hazemill.operators.skew import balanced_join, spread
+from hazemill.operators.series import BLOCK_DAYS, each_slot, slot_totals, to_days
+from hazemill.operators.skew import balanced_join, spread, tasks_for
 from hazemill.scratch import checkpoint, materialize
 from hazemill.spatial.positions import station_nodes, station_positions
 from hazemill.standards import FLAT_SPAN, NEIGHBOUR_KM
@@ -17,6 +18,10 @@ _CLOSEST_KM = 0.1
 # The most series of a crowd that one task pairs with as many others.
 _TILE_STATIONS = 500
 
+# Estimates are added up by district, a cube of so many radii, whose blocks take turns over lanes.
+_DISTRICT_RADII = 4
+_LANES = 8
+
 
 def stand_ins(stations: DataFrame, count: int = 3, radius_km: float = 25.0) -> DataFrame:
     """Every station's `count` nearest other stations within `radius_km`."""
@@ -77,23 +82,15 @@ def estimates(
     draws = checkpoint(
         pairs_within(members, sites, radius_km)
         .filter("shared OR site <> other_site")
-        .select("location_id", "site", "shared", "other_site", weight.alias("weight"))
+        .withColumns(cartesian())
+        .withColumn("district", F.xxhash64(cube(_DISTRICT_RADII * radius_km)))
+        .select("location_id", "site", "shared", "district", "other_site", weight.alias("weight"))
     )
-    involved = draws.select("location_id", "site", "shared").distinct()
+    involved = draws.select("location_id", "site", "shared", "district").distinct()
     own = materialize(level_blocks(readings).join(involved, "location_id"))
-    site_blocks = own.groupBy(F.col("site").alias("other_site"), "block").agg(*slot_totals())
-    around = (
-        balanced_join(site_blocks, draws.drop("site", "shared"), ["other_site"])
-        .groupBy("location_id", "block")
-        .agg(
-            each_slot("sum(counts[{slot}])").alias("counts"),
-            each_slot("sum(weight * counts[{slot}])").alias("weights"),
-            each_slot("sum(weight * totals[{slot}])").alias("totals"),
-        )
-    )
     own_weight = f"if(shared, pow({_CLOSEST_KM}, -2), 0)"
     return (
-        to_days(around.join(own.hint("merge"), ["location_id", "block"]), "day_level")
+        to_days(_with_surroundings(own, draws), "day_level")
         .selectExpr(
             "location_id",
             "day",
@@ -104,3 +101,38 @@ def estimates(
         )
         .filter("neighbour_count > 0")
     )
+
+
+def _with_surroundings(own: DataFrame, draws: DataFrame) -> DataFrame:
+    """Each station's blocks, with the `counts`, `weights` and weighted `totals` of its sites.
+
+    A site's block is sent once to each of the few districts that draw on it. Only there does it
+    meet the list of its `takers`, so the blocks of pairs are added up without being shuffled.
+    """
+    tasks = tasks_for(own, 2 * BLOCK_DAYS)
+    lane = F.expr(f"int(pmod(block DIV {BLOCK_DAYS}, {_LANES}))")
+    takers = materialize(
+        draws.repartition(tasks_for(draws), "district", "other_site")
+        .groupBy("district", F.col("other_site").alias("site"))
+        .agg(F.collect_list(F.struct("location_id", "weight")).alias("takers"))
+    )
+    sites = own.repartition(tasks, "site", "block").groupBy("site", "block").agg(*slot_totals())
+    offered = balanced_join(sites, takers.drop("takers"), ["site"])
+    itself = F.array(F.struct("location_id", F.lit(0.0).alias("weight")))
+    listed = Window.partitionBy("district", "lane", "site").orderBy(F.asc_nulls_first("block"))
+    return (
+        offered.unionByName(own.withColumn("takers", itself).drop("location_id"), True)
+        .withColumn("lane", lane)
+        .unionByName(takers.withColumn("lane", F.explode(F.lit(list(range(_LANES))))), True)
+        .repartition(tasks, "district", "lane")
+        .withColumn("takers", F.coalesce("takers", F.first("takers").over(listed)))
+        .select("*", F.inline("takers"))
+        .groupBy("district", "lane", "location_id", "block")
+        .agg(
+            F.max("shared").alias("shared"),
+            each_slot("max(days[{slot}])").alias("days"),
+            each_slot("sum(counts[{slot}])").alias("counts"),
+            each_slot("sum(weight * counts[{slot}])").alias("weights"),
+            each_slot("sum(weight * totals[{slot}])").alias("totals"),
+        )
+    )

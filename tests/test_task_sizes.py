@@ -12,6 +12,7 @@ from hazemill.quality.sensor_health import stuck_runs
 from hazemill.schemas import CLEAN_ROWS, STATIONS
 from hazemill.session import configured
 from hazemill.sources.fact_table import FactTable
+from hazemill.spatial.neighbours import estimates
 from hazemill.trends import stations
 from tests.support import assert_same_rows, at, daily_values, frame, plan_text, readings_of
 
@@ -123,3 +124,10 @@ def test_warning_models_store_no_feature_that_follows_from_others(readings, writ
 def test_stuck_runs_are_found_in_tasks_of_bounded_size(readings):
     runs = stuck_runs(readings)
     assert min(tasks_by(runs, "sensor_id", "block"), tasks_by(runs, "sensor_id")) >= TASKS
+
+
+def test_neighbours_are_paired_only_after_the_last_shuffle(readings, catalog):
+    found = estimates(readings, catalog)
+    assert plan_text(found).partition("Exchange")[0].count("HashAggregate") == 2
+    assert tasks_by(found, "district", "lane") >= TASKS
+    assert_same_rows(found.groupBy("neighbour_count").count(), [(3, 800)])
