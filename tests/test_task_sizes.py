@@ -131,3 +131,8 @@ def test_neighbours_are_paired_only_after_the_last_shuffle(readings, catalog):
     assert plan_text(found).partition("Exchange")[0].count("HashAggregate") == 2
     assert tasks_by(found, "district", "lane") >= TASKS
     assert_same_rows(found.groupBy("neighbour_count").count(), [(3, 800)])
+
+
+def test_risks_draw_their_examples_from_tasks_of_bounded_size(readings, written, tmp_path):
+    forecast.backtest_risks(readings, str(tmp_path))
+    assert tasks_by(written[0], "location_id") >= TASKS
