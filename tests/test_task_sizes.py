@@ -136,3 +136,8 @@ def test_neighbours_are_paired_only_after_the_last_shuffle(readings, catalog):
 def test_risks_draw_their_examples_from_tasks_of_bounded_size(readings, written, tmp_path):
     forecast.backtest_risks(readings, str(tmp_path))
     assert tasks_by(written[0], "location_id") >= TASKS
+
+
+def test_forecasts_draw_their_examples_from_tasks_of_bounded_size(readings, written, tmp_path):
+    forecast.backtest_levels(readings, str(tmp_path))
+    assert tasks_by(written[0], "location_id") >= TASKS
