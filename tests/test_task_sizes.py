@@ -141,3 +141,7 @@ def test_risks_draw_their_examples_from_tasks_of_bounded_size(readings, written,
 def test_forecasts_draw_their_examples_from_tasks_of_bounded_size(readings, written, tmp_path):
     forecast.backtest_levels(readings, str(tmp_path))
     assert tasks_by(written[0], "location_id") >= TASKS
+
+
+def test_rolling_means_are_taken_in_tasks_of_bounded_size(readings):
+    assert tasks_by(stations.rolling_means(readings), "location_id") >= TASKS
