@@ -12,7 +12,7 @@ from hazemill.functions.times import year_of
 from hazemill.functions.values import plausible
 from hazemill.operators.regression import least_squares
 from hazemill.operators.series import daily_series, slot_totals, to_blocks, to_days
-from hazemill.operators.skew import balanced_join
+from hazemill.operators.skew import balanced_join, tasks_for
 from hazemill.scratch import checkpoint, materialize
 from hazemill.standards import DAYS_PER_YEAR, FLAT_SPAN, MIN_SAMPLES, TREND_YEARS
 from hazemill.trends.stations import station_readings
@@ -45,12 +45,12 @@ def calibrations(readings: DataFrame, min_days: int = 30) -> DataFrame:
     """
     sensor, station_block = ["location_id", "sensor_id"], ["location_id", "block"]
     used = station_readings(readings).filter("sensor_id IS NOT NULL")
-    blocks = materialize(to_blocks(used, sensor, "avg(value)"))
-    totals = checkpoint(
-        blocks.groupBy(*station_block).agg(*slot_totals()).filter(F.array_max("counts") > 1)
-    )
+    tasks = tasks_for(readings)
+    blocks = materialize(to_blocks(used, sensor, "avg(value)", tasks))
+    by_station = blocks.repartition(tasks, *station_block).groupBy(*station_block)
+    totals = checkpoint(by_station.agg(*slot_totals()).filter(F.array_max("counts") > 1))
     compared = (
-        to_days(balanced_join(blocks, totals, station_block).repartition(*sensor), "x")
+        to_days(balanced_join(blocks, totals, station_block).repartition(tasks, *sensor), "x")
         .filter("counts[slot] > 1")
         .selectExpr(*sensor, "x", "(totals[slot] - x) / (counts[slot] - 1) AS y")
     )

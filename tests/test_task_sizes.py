@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hazemill.models import faults, forecast
+from hazemill.models import faults, forecast, regressions
 from hazemill.operators.skew import Sieve
 from hazemill.plans import maintain, screening
 from hazemill.quality.sensor_health import stuck_runs
@@ -145,3 +145,7 @@ def test_forecasts_draw_their_examples_from_tasks_of_bounded_size(readings, writ
 
 def test_rolling_means_are_taken_in_tasks_of_bounded_size(readings):
     assert tasks_by(stations.rolling_means(readings), "location_id") >= TASKS
+
+
+def test_sensors_are_calibrated_in_tasks_of_bounded_size(readings):
+    assert tasks_by(regressions.calibrations(readings), "location_id", "sensor_id") >= TASKS
