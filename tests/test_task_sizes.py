@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hazemill.models import faults, forecast, regressions
+from hazemill.models import faults, forecast, regressions, surface
 from hazemill.operators.skew import Sieve
 from hazemill.plans import maintain, screening
 from hazemill.quality.sensor_health import stuck_runs
@@ -149,3 +149,10 @@ def test_rolling_means_are_taken_in_tasks_of_bounded_size(readings):
 
 def test_sensors_are_calibrated_in_tasks_of_bounded_size(readings):
     assert tasks_by(regressions.calibrations(readings), "location_id", "sensor_id") >= TASKS
+
+
+def test_the_surface_builds_its_blocks_in_tasks_of_bounded_size(
+    readings, catalog, written, tmp_path
+):
+    surface.surface(readings, catalog, str(tmp_path))
+    assert tasks_by(written[0], "location_id", "block") >= TASKS
