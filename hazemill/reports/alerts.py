@@ -14,6 +14,7 @@ from hazemill.functions.names import city
 from hazemill.functions.times import SECONDS_PER_DAY, day_of, seconds_between
 from hazemill.functions.values import below_cap, exceed_counts
 from hazemill.operators.ordering import numbered
+from hazemill.operators.skew import tasks_for
 from hazemill.reports.recency import trailing_window, window_end
 from hazemill.standards import MAX_WINDOW_DAYS, TR_LIMIT, VALUE_CAP, WHO_LIMIT, WINDOW_DAYS
 from hazemill.validation import require_between, require_choice
@@ -112,12 +113,15 @@ def replay_alerts(readings: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """For every date up to the end of the data, the cities that would have been on alert."""
     require_between("days", days, 1, MAX_WINDOW_DAYS)
     last_affected = F.least(F.date_add("day", days), F.to_date(window_end(readings)))
+    tasks = tasks_for(readings)
     return (
         readings.filter(below_cap() & F.isnotnull("timestamp"))
-        .groupBy(city(), day_of())
+        .select(city(), day_of(), "value", "timestamp")
+        .repartition(tasks, "city", "day")
+        .groupBy("city", "day")
         .agg(*alert_figures())
         .filter(ANY_EXCEEDANCE)
-        .repartition("city")
+        .repartition(tasks, "city")
         .withColumn("day", F.explode(F.sequence(F.unix_date("day"), F.unix_date(last_affected))))
         .groupBy("city", F.date_from_unix_date("day").alias("day"))
         .agg(*combined_figures())

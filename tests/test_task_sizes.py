@@ -9,6 +9,7 @@ from hazemill.models import faults, forecast, regressions, surface
 from hazemill.operators.skew import Sieve
 from hazemill.plans import maintain, screening
 from hazemill.quality.sensor_health import stuck_runs
+from hazemill.reports.alerts import replay_alerts
 from hazemill.schemas import CLEAN_ROWS, STATIONS
 from hazemill.session import configured
 from hazemill.sources.fact_table import FactTable
@@ -156,3 +157,8 @@ def test_the_surface_builds_its_blocks_in_tasks_of_bounded_size(
 ):
     surface.surface(readings, catalog, str(tmp_path))
     assert tasks_by(written[0], "location_id", "block") >= TASKS
+
+
+def test_alerts_are_replayed_in_tasks_of_bounded_size(readings):
+    history = replay_alerts(readings)
+    assert min(tasks_by(history, "city", "day"), tasks_by(history, "city")) >= TASKS
