@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.geo import AXES, cartesian, grid_index
 from hazemill.operators.ordering import numbered
 from hazemill.operators.series import BLOCK_DAYS, each_slot, slot_totals, to_days
-from hazemill.operators.skew import balanced_join
+from hazemill.operators.skew import balanced_join, salted_join, tasks_for
 from hazemill.scratch import checkpoint, materialize
 from hazemill.sources.files import Folder
 from hazemill.spatial.positions import CELL_DEGREES, station_positions
@@ -35,6 +35,12 @@ _LEAST_VARIANCE = 1e-4
 # The steps north and east from a cell to those whose stations it is paired with for the variogram.
 _PAIRED_CELLS = [[0, 0], [0, 1], [1, 0], [1, 1], [0, 3], [3, 0]]
 
+# A block of levels with its position takes about as much memory as this many readings.
+_BLOCK_WEIGHT = 4
+
+# Pairs look up their stations in pages of this many, which mostly lie in one region.
+_PAGE_STATIONS = 1024
+
 # Nine in ten normal errors lie within this many standard deviations.
 _NINETY_PERCENT = 1.6449
 
@@ -133,6 +139,7 @@ def _cell_means(levels: DataFrame) -> DataFrame:
     lasting = offsets.groupBy("row", "col").agg(*[F.avg(n).alias(n) for n in (*AXES, "offset")])
     return (
         balanced_join(levels, offsets.select("location_id", "offset"), ["location_id"])
+        .repartition(tasks_for(levels, BLOCK_DAYS), "row", "col", "block")
         .groupBy("row", "col", "block")
         .agg(each_slot("avg(days[{slot}] - offset)").alias("days"))
         .join(lasting, ["row", "col"])
@@ -147,12 +154,15 @@ def _neighbourhoods(cells: DataFrame, regions: DataFrame, grid: _Map) -> DataFra
     square = [[north, east] for north in range(_REGION_CELLS) for east in range(_REGION_CELLS)]
     corners = regions.selectExpr("region[0] AS row", "region[1] AS col", "block")
     is_own = F.expr("step = array(0, 0)")
+    tasks = max(tasks_for(cells, len(ring) * _BLOCK_WEIGHT), tasks_for(regions, len(square)))
+    # Rows are dealt out before they multiply, or a task would buffer the copies of a whole split.
+    cells, corners = (rows.repartition(tasks, _region(), "block") for rows in (cells, corners))
     return (
         grid.stepped(cells, ring)
         .unionByName(grid.stepped(corners, square).drop("step"), allowMissingColumns=True)
         .withColumn("region", _region())
         # A region has a fixed number of cells, and this one shuffle serves the join as well.
-        .repartition("region", "block")
+        .repartition(tasks, "region", "block")
         .groupBy("region", "block", "row", "col")
         .agg(
             F.first(F.when(is_own, F.col("days")), ignorenulls=True).alias("own"),
@@ -188,15 +198,20 @@ def _station_pairs(levels: DataFrame, grid: _Map) -> DataFrame:
     and with the one that faces it in each paired cell, the shorter line being repeated. So the
     closest stations count, and the pairs of a crowd grow only in proportion to it. The pairs of two
     cells share a `weight` of 1, since the map is one of cells and a city must not outvote the rest.
+
+    A cell's pairs stay together and go to few pages, so their copies of a station compress well.
     """
     cell = ["row", "col", "block"]
-    order = [*cell, F.xxhash64("location_id", "block"), "location_id"]
-    lined_up = numbered(levels, order, "bigint")
+    tasks = tasks_for(levels, len(_PAIRED_CELLS) * _BLOCK_WEIGHT)
+    order = ["block", _region(), "row", "col", F.xxhash64("location_id", "block"), "location_id"]
+    lined_up = numbered(levels, order, "bigint", tasks_for(levels, _BLOCK_WEIGHT))
     line = F.expr("struct(min(position) AS head, count(*) AS length) AS line")
     lines = materialize(lined_up.groupBy(*cell).agg(line))
+    steps_back = [[-north, -east] for north, east in _PAIRED_CELLS]
+    facing = grid.stepped(lines.withColumnRenamed("line", "facing"), steps_back)
     pairs = (
-        grid.stepped(lines, _PAIRED_CELLS)
-        .join(lines.withColumnRenamed("line", "facing"), cell)
+        lines.repartition(tasks, *cell)
+        .join(facing.repartition(tasks, *cell).hint("merge"), cell)
         .withColumn("shift", F.expr("int(step = array(0, 0))"))
         .withColumn("pairs", F.expr("greatest(line.length, facing.length) - shift"))
         .filter("pairs > 0")
@@ -208,13 +223,24 @@ def _station_pairs(levels: DataFrame, grid: _Map) -> DataFrame:
             "facing.head + (rank + shift) % facing.length AS other_at",
         )
     )
-    station = F.struct(*AXES, "days")
+    pages = (
+        lined_up.withColumn("page", _page("position"))
+        .repartition(tasks, "page")
+        .groupBy("page")
+        .agg(F.sort_array(F.collect_list(F.struct("position", *AXES, "days"))).alias("stations"))
+    )
     for side in ("one", "other"):
-        found = lined_up.select(F.col("position").alias(f"{side}_at"), station.alias(side))
-        pairs = balanced_join(pairs, found, [f"{side}_at"])
+        wanted = pairs.withColumn("page", _page(f"{side}_at"))
+        station = F.expr(f"stations[({side}_at - 1) % {_PAGE_STATIONS}]")
+        found = salted_join(wanted, pages, ["page"], tasks=tasks)
+        pairs = found.withColumn(side, station).drop("page", "stations")
     return pairs.select("block", "weight", "one", "other")
 
 
+def _page(position: str) -> Column:
+    return F.expr(f"({position} - 1) DIV {_PAGE_STATIONS}")
+
+
 def _fit_variogram(levels: DataFrame, regions: DataFrame, grid: _Map) -> Variogram:
     """Fit the model to the same-day differences of pairs of stations, averaged into short lags."""
     squares = " + ".join(f"pow(one.{axis} - other.{axis}, 2)" for axis in AXES)

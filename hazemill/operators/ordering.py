@@ -30,9 +30,15 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
-def numbered(rows: DataFrame, order: Order, kind: str = "int") -> DataFrame:
-    """All rows in order, with their `position` from 1, of the SQL type `kind`."""
-    return numbered_in_place(rows.repartitionByRange(*order).sortWithinPartitions(*order), kind)
+def numbered(
+    rows: DataFrame, order: Order, kind: str = "int", tasks: int | None = None
+) -> DataFrame:
+    """All rows in order, with their `position` from 1, of the SQL type `kind`.
+
+    So many `tasks` share the sort; by default Spark chooses their number.
+    """
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return numbered_in_place(ranges.sortWithinPartitions(*order), kind)
 
 
 def numbered_in_place(rows: DataFrame, kind: str = "int") -> DataFrame:

@@ -191,8 +191,12 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_key: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The shuffling route of `balanced_join`, for a `right` that is already known to be large."""
+    """The shuffling route of `balanced_join`, for a `right` that is already known to be large.
+
+    At least so many `tasks` share the join; by default Spark chooses their number.
+    """
     require_choice("how", how, ("inner", "left"))
     right = right.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     heavy_left, heavy_right = (heavy_keys(side, keys, rows_per_key) for side in (left, right))
@@ -201,16 +205,24 @@ def salted_join(
         left, right = _sharded(left, right, keys, heavy_left, "_left_salt")
         salts.append("_left_salt")
     if heavy_right is None:
-        return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
+        return _merged(left, right, [*keys, *salts], how, tasks).drop(*salts)
 
     right, left = _sharded(right, left, keys, heavy_right, "_right_salt")
     salts.append("_right_salt")
     right = right.withColumn("_matched", F.lit(True))
-    joined = left.join(right.hint("merge"), [*keys, *salts], how)
+    joined = _merged(left, right, [*keys, *salts], how, tasks)
     # A copied left row has a match in some shard, so its copies for empty shards must not remain.
     return joined.filter(F.col("_matched") | (F.col("_right_salt") == 0)).drop(*salts, "_matched")
 
 
+def _merged(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks:
+        left, right = (side.repartition(tasks, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), keys, how)
+
+
 def _sharded(
     split: DataFrame, copied: DataFrame, keys: Sequence[str], heavy: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:

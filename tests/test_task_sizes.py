@@ -1,12 +1,14 @@
 """Tasks grow in number rather than in size, and rows are shuffled only where they must be."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from hazemill.models import faults, forecast, regressions, surface
-from hazemill.operators.skew import Sieve
+from hazemill.operators.skew import Sieve, salted_join
 from hazemill.plans import maintain, screening
 from hazemill.quality.sensor_health import stuck_runs
 from hazemill.reports.alerts import replay_alerts
@@ -159,6 +161,43 @@ def test_the_surface_builds_its_blocks_in_tasks_of_bounded_size(
     assert tasks_by(written[0], "location_id", "block") >= TASKS
 
 
+def test_the_surface_pairs_and_maps_in_tasks_of_bounded_size(
+    spark, readings, catalog, written, tmp_path, monkeypatch
+):
+    paired, pair = [], surface._station_pairs
+    monkeypatch.setattr(surface, "_station_pairs", lambda *a: paired.append(pair(*a)) or paired[0])
+    with configured(spark, {"spark.hazemill.rowsPerTask": "10"}):
+        mapped = surface.surface(readings, catalog, str(tmp_path))
+    assert tasks_by(written[1], "row", "col", "block") >= TASKS
+    assert min(tasks_by(paired[0], "row", "col", "block"), tasks_by(paired[0], "page")) >= TASKS
+    assert tasks_by(mapped, "region", "block") >= TASKS
+
+
+def test_pairs_find_their_stations_across_pages(spark, any_size, monkeypatch):
+    monkeypatch.setattr(surface, "_PAGE_STATIONS", 4)
+    levels = spark.range(31).selectExpr(
+        "id AS location_id",
+        "0L AS row",
+        "id DIV 30 AS col",
+        "0 AS block",
+        *[f"double(id) AS {axis}" for axis in surface.AXES],
+        "array(float(id)) AS days",
+    )
+    crowd = levels.filter("col = 0").orderBy(F.xxhash64("location_id", "block"))
+    line = [float(row.location_id) for row in crowd.collect()]
+    expected = [(*pair, 1 / 29) for pair in pairwise(line)] + [(n, 30.0, 1 / 30) for n in line]
+    pairs = surface._station_pairs(levels, surface._Map(0.25))
+    assert_same_rows(pairs.selectExpr("one.days[0]", "other.days[0]", "weight"), expected)
+
+
+def test_a_salted_join_runs_in_the_tasks_asked_for(spark, any_size):
+    left = spark.range(100).selectExpr("id % 3 AS key", "id")
+    right = spark.range(40).selectExpr("id % 2 AS key", "id AS other")
+    joined = salted_join(left, right, ["key"], "left", tasks=TASKS)
+    assert joined.rdd.getNumPartitions() == TASKS
+    assert_same_rows(joined, left.join(right, "key", "left"))
+
+
 def test_alerts_are_replayed_in_tasks_of_bounded_size(readings):
     history = replay_alerts(readings)
     assert min(tasks_by(history, "city", "day"), tasks_by(history, "city")) >= TASKS
