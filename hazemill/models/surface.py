@@ -137,10 +137,13 @@ def _cell_means(levels: DataFrame) -> DataFrame:
         .agg(F.expr("avg(level - network[slot]) AS offset"))
     )
     lasting = offsets.groupBy("row", "col").agg(*[F.avg(n).alias(n) for n in (*AXES, "offset")])
+    with_offsets = balanced_join(levels, offsets.select("location_id", "offset"), ["location_id"])
+    tasks = tasks_for(levels, BLOCK_DAYS)
+    # While each core's share fits one task, the scan can add up its own rows before the shuffle.
+    if tasks > levels.sparkSession.sparkContext.defaultParallelism:
+        with_offsets = with_offsets.repartition(tasks, "row", "col", "block")
     return (
-        balanced_join(levels, offsets.select("location_id", "offset"), ["location_id"])
-        .repartition(tasks_for(levels, BLOCK_DAYS), "row", "col", "block")
-        .groupBy("row", "col", "block")
+        with_offsets.groupBy("row", "col", "block")
         .agg(each_slot("avg(days[{slot}] - offset)").alias("days"))
         .join(lasting, ["row", "col"])
         .withColumn("days", each_slot("float(days[{slot}] + offset)"))
