@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.values import reaches
 from hazemill.operators.ordering import first_per_group
 from hazemill.operators.series import in_order, trailing_mean
+from hazemill.operators.skew import scans_in, tasks_for
 from hazemill.scratch import materialize
 from hazemill.sources.files import Folder
 from hazemill.standards import DAYS_PER_YEAR, TR_LIMIT, VALUE_CAP
@@ -124,7 +125,9 @@ def fit_risk(examples: DataFrame) -> LinearModel:
     if examples.isEmpty():
         return LinearModel(-math.log1p(TR_LIMIT), _LIKE_TODAY, fitted=False)
     exceeded = reaches("actual", TR_LIMIT).cast("double")
-    fit = LogisticRegression(regParam=1e-4, tol=1e-4).fit(_labelled(examples, exceeded))
+    # Every task keeps its examples, uncompressed, for the many passes of this fit.
+    with scans_in(examples.sparkSession, tasks_for(examples)):
+        fit = LogisticRegression(regParam=1e-4, tol=1e-4).fit(_labelled(examples, exceeded))
     return LinearModel(fit.intercept, dict(zip(FEATURES, fit.coefficients.toArray().tolist())))
 
 

@@ -11,10 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazemill.operators.skew import tasks_for
+from hazemill.operators.skew import scans_in, tasks_for
+from hazemill.scratch import checkpoint
 
 BLOCK_DAYS = 16
 
+# Spark's setting, with its default: a task that shuffles to more tasks holds its rows in memory.
+_UNBUFFERED_TASKS = ("spark.shuffle.sort.bypassMergeThreshold", "200")
+
 # Sums of multiples of this are exact in floating point for any realistic series.
 _GRAIN = 2.0**-20
 
@@ -39,16 +43,24 @@ def to_blocks(
 
     Readings are dealt to the `tasks` before they are aggregated. A task that aggregated its own
     part of the files would hold a whole block for each key and block that it has any reading of.
+
+    With very many tasks, a scan holds all readings that it deals out. The files are then cut by
+    row count too, for which the blocks are computed at once and kept in a checkpoint.
     """
+    spark, tasks = readings.sparkSession, tasks or tasks_for(readings)
     number = F.unix_date(F.to_date("timestamp"))
     slot = F.pmod(number, BLOCK_DAYS)
-    return (
+    blocks = (
         readings.filter("timestamp IS NOT NULL")
         .withColumns({"block": number - slot, "slot": slot})
-        .repartition(tasks or tasks_for(readings), *keys, "block")
+        .repartition(tasks, *keys, "block")
         .groupBy(*keys, "block")
         .agg(each_slot(aggregate + " FILTER (WHERE slot = {slot})").alias("days"))
     )
+    if tasks <= int(spark.conf.get(*_UNBUFFERED_TASKS)):
+        return blocks
+    with scans_in(spark, tasks):
+        return checkpoint(blocks)
 
 
 def to_days(blocks: DataFrame, name: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from hazemill.scratch import checkpoint
+from hazemill.session import configured
 from hazemill.validation import require_choice
 
 # Session settings, with their defaults: the most rows of one key that a task is given, and the
@@ -63,6 +65,14 @@ def tasks_for(rows: DataFrame, weight: int = 1) -> int:
     return max(needed, spark.sparkContext.defaultParallelism)
 
 
+def scans_in(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Cut the file scans that run inside the block into about so many `tasks`, or more.
+
+    A row group is never cut, and a small file is read by one task.
+    """
+    return configured(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+
+
 def heavy_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_key: int | None = None
 ) -> DataFrame | None:

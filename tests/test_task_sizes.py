@@ -4,15 +4,18 @@ import re
 from itertools import pairwise
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazemill.models import faults, forecast, regressions, surface
+from hazemill.operators.series import daily_series
 from hazemill.operators.skew import Sieve, salted_join
 from hazemill.plans import maintain, screening
 from hazemill.quality.sensor_health import stuck_runs
 from hazemill.reports.alerts import replay_alerts
 from hazemill.schemas import CLEAN_ROWS, STATIONS
+from hazemill.scratch import materialize
 from hazemill.session import configured
 from hazemill.sources.fact_table import FactTable
 from hazemill.spatial.neighbours import estimates
@@ -141,6 +144,30 @@ def test_risks_draw_their_examples_from_tasks_of_bounded_size(readings, written,
     assert tasks_by(written[0], "location_id") >= TASKS
 
 
+def test_a_wide_shuffle_of_readings_is_fed_by_scans_of_bounded_size(spark, readings):
+    stored = materialize(readings.repartition(TASKS)).withColumn("scan", F.spark_partition_id())
+    with configured(spark, {"spark.hazemill.rowsPerTask": "3"}):
+        series = daily_series(stored, ["location_id"], "max(struct(value, scan))", "reading")
+    days = series.select("location_id", "day", "reading.*").collect()
+    assert len({day.scan for day in days}) >= TASKS
+    assert_same_rows(stations.day_levels(readings), [day[:3] for day in days])
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_risks_are_fitted_in_tasks_of_bounded_size(readings, monkeypatch):
+    examples = forecast.outlooks(readings).filter("actual IS NOT NULL")
+    stored = materialize(examples.repartition(TASKS))
+    whole = forecast.fit_risk(stored.coalesce(1))
+    tasks, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(
+        LogisticRegression, "fit", lambda *a: tasks.append(a[1].rdd.getNumPartitions()) or fit(*a)
+    )
+    shared = forecast.fit_risk(stored)
+    assert min(tasks) >= TASKS
+    assert shared.intercept == pytest.approx(whole.intercept)
+    assert shared.weights == pytest.approx(whole.weights)
+
+
 def test_forecasts_draw_their_examples_from_tasks_of_bounded_size(readings, written, tmp_path):
     forecast.backtest_levels(readings, str(tmp_path))
     assert tasks_by(written[0], "location_id") >= TASKS
